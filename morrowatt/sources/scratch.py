@@ -9,10 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from morrowatt.sources.files import hadoop_path
 
@@ -57,12 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and take `size`, the row count, and the named aggregates on the way."""
-    written = Observation()
-    aggregates["size"] = "count(*)"
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(rows.observe(written, *measures)), written.get
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like `materialize`, and also return `size`, the row count, and the named aggregates."""
+    stored = materialize(rows)
+    measures = [f"{sql} AS {name}" for name, sql in aggregates.items()]
+    return stored, stored.selectExpr("count(*) AS size", *measures).first()
 
 
 def _application_folder(spark: SparkSession) -> str:
