@@ -32,8 +32,10 @@ def indicator_name(column: str, level: str) -> str:
 def fit_encoders(rows: DataFrame, selection: DataFrame | None = None) -> DataFrame:
     """Learn each area's encoder. A `selection` limits the areas and names the lags of each."""
     categorical = present(rows, CATEGORICAL_INPUTS)
-    levels = ", ".join(f"sort_array(collect_set(int({name})))" for name in categorical)
-    seen = rows.groupBy("load_area").agg(F.expr(f"array({levels}) AS levels"))
+    # Every level is below 32, so the set of those seen fits in the bits of one integer.
+    masks = ", ".join(f"bit_or(shiftleft(1, int({name})))" for name in categorical)
+    seen = rows.groupBy("load_area").agg(F.expr(f"array({masks}) AS masks"))
+    levels = "transform(masks, mask -> filter(sequence(0, 31), level -> getbit(mask, level) = 1))"
     numeric = text_array(present(rows, NUMERIC_INPUTS))
     if selection is not None:
         seen = seen.join(selection, "load_area")
@@ -44,7 +46,7 @@ def fit_encoders(rows: DataFrame, selection: DataFrame | None = None) -> DataFra
         "load_area",
         f"{numeric} AS numeric_inputs",
         f"{text_array(categorical)} AS categorical_inputs",
-        "levels",
+        f"{levels} AS levels",
     ).withColumn("feature_names", F.expr(names))
 
 
@@ -61,12 +63,10 @@ def with_inputs(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     slots = encoders.selectExpr(
         "load_area", f"transform(numeric_inputs || categorical_inputs, {slot}) AS slots"
     )
-    # Written out position by position, because a lambda would keep Spark from generating code.
-    picks = ", ".join(f"element_at(given, get(slots, {at}))" for at in range(len(columns)))
-    given = F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
-    return lookup(rows, slots).withColumn("given", given).selectExpr(
-        "* EXCEPT (given, slots)", f"slice(array({picks}), 1, size(slots)) AS inputs"
-    )
+    given = ", ".join(f"double({name})" for name in columns)
+    # The outer lambda only makes Spark build the array of values once per row.
+    inputs = f"transform(array(array({given})), given -> transform(slots, at -> given[at - 1]))[0]"
+    return lookup(rows, slots).selectExpr("* EXCEPT (slots)", f"{inputs} AS inputs")
 
 
 def with_vector(rows: DataFrame, encoders: DataFrame) -> DataFrame:

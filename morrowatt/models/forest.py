@@ -6,10 +6,8 @@ its rows. Below them, each tree is grown on its own bootstrap sample of each cel
 numbered like a heap, from 1 at the root, and the trees of a cell are dealt out over several tasks.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +33,12 @@ TOP_SPLIT_COLUMNS = (
 _NODE_COLUMNS = ("input", "value", "child", "gain")
 
 _ROW_HASH = "xxhash64(load_area, ts)"
+
+# Work is cut into a few tasks per core, within limits. The time to grow a cell's trees rises a
+# little faster than its rows, because the trees get deeper.
 _TASKS_PER_CORE = 4
 _MIN_ROWS_PER_TASK = 1_000
-_FULL_CELLS_PER_TASK = 4
+_WORK_EXPONENT = 1.3
 
 # Top splits try every value of an input that has this many significant binary digits. That needs
 # no pass for quantiles and gives the same candidates however the rows are partitioned.
@@ -73,9 +74,12 @@ class Forests:
         placed = rows.withColumn("cell", F.expr("1L"))
         for _ in range(last_cell.bit_length()):
             placed = _descend(placed, self.top_splits, size, self.keys)
-        slices, measured = materialize_measured(
-            placed.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS slices"))
+        cells, measured = materialize_measured(
+            placed.groupBy(*cell).count(), all_rows="coalesce(sum(count), 0)"
         )
+        fair_share = measured["all_rows"] // rows.sparkSession.sparkContext.defaultParallelism
+        slice_rows = min(max(fair_share, _MIN_ROWS_PER_TASK), rows_per_task)
+        slices = cells.selectExpr(*cell, f"ceil(count / {slice_rows}) AS slices")
         sliced = lookup(placed, slices, cell, size=measured["size"]).selectExpr(
             "* EXCEPT (slices)", f"pmod({_ROW_HASH}, slices) AS slice"
         )
@@ -128,37 +132,41 @@ def fit_forests(
     """
     placed = rows.selectExpr(*keys, f"{_ROW_HASH} AS row_hash", "label", "inputs", "1L AS cell")
     no_splits = rows.sparkSession.read.schema(Output(rows, [*keys], TOP_SPLIT_COLUMNS).definition)
-    top_splits = [no_splits.parquet()]
+    top_splits, fits = no_splits.parquet(), f"cell_rows <= {settings.rows_per_task}"
     for depth in range(settings.max_depth + 1):
-        crowded = f"cell >= {2**depth} AND cell_rows > {settings.rows_per_task}"
+        crowded = f"cell >= {2**depth} AND NOT {fits}"
         sizes = placed.groupBy(*keys, "cell").agg(
             F.expr("count(*) AS cell_rows"),
             bounded_mean("label").alias("cell_mean"),
         )
         cells, measured = materialize_measured(
-            sizes, crowded=f"count_if({crowded})", all_rows="coalesce(sum(cell_rows), 0)"
+            sizes,
+            crowded=f"count_if({crowded})",
+            work=f"coalesce(sum(pow(cell_rows, {_WORK_EXPONENT})) FILTER (WHERE {fits}), 0)",
         )
+        if depth == 0 and measured["crowded"]:
+            placed = materialize(placed)
         sized = lookup(placed, cells, [*keys, "cell"], spread_by="row_hash", size=measured["size"])
         if depth == settings.max_depth or not measured["crowded"]:
             break
-        top_splits.append(materialize(_best_splits(sized.where(crowded), keys, categories, settings)))
-        placed = _descend(placed, top_splits[-1], measured["crowded"], keys)
+        splits = materialize(_best_splits(sized.where(crowded), keys, categories, settings))
+        placed = _descend(placed, splits, measured["crowded"], keys)
+        top_splits = top_splits.unionByName(splits)
 
-    fits = f"cell_rows <= {settings.rows_per_task}"
-    trees = _grow(sized.where(fits), keys, categories, settings, measured["all_rows"])
+    trees = _grow(sized.where(fits), keys, categories, settings, measured["work"])
     if depth or measured["crowded"]:
         trees = trees.unionByName(_leaves(cells.where(f"NOT {fits}"), keys, settings))
-    return Forests(tuple(keys), materialize(trees), reduce(DataFrame.unionByName, top_splits))
+    return Forests(tuple(keys), materialize(trees), top_splits)
 
 
 def _grow(
-    rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings, all_rows: int
+    rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings, work: float
 ) -> DataFrame:
-    """Grow the trees of each cell. A cell with more than a fair share is copied to several tasks."""
+    """Grow the trees of each cell. A cell with more than a fair share of work gets several tasks."""
     output = Output(rows, [*keys], TREE_COLUMNS)
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        cell, part, parts = (value.as_py() for value in key[-3:])
+        cell, part, parts, _ = (value.as_py() for value in key[-4:])
         table = table.sort_by("row_hash")
         inputs = matrix(table["inputs"])
         first_category = inputs.shape[1] - categories
@@ -169,18 +177,21 @@ def _grow(
             starts = pa.array(trees.starts, pa.int32())
             nodes = {n: pa.ListArray.from_arrays(starts, getattr(trees, n)) for n in _NODE_COLUMNS}
             header = {"tree": list(numbers), "first_category": [first_category] * len(numbers)}
-            batches.append(output.batch(key[:-2], header | nodes))
+            batches.append(output.batch(key[:-3], header | nodes))
         return pa.Table.from_batches(batches, output.arrow).combine_chunks()
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fair_share = max(all_rows // (_TASKS_PER_CORE * cores), _MIN_ROWS_PER_TASK)
-    tasks = math.ceil(all_rows / min(fair_share, _FULL_CELLS_PER_TASK * settings.rows_per_task))
-    parts = f"least(ceil(cell_rows / {fair_share}), {settings.trees})"
+    fair_share = work / (_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    limits = np.array([_MIN_ROWS_PER_TASK, STANDARD_FOREST.rows_per_task]) ** _WORK_EXPONENT
+    task_work = float(np.clip(fair_share, *limits))
+    tasks = max(1, round(work / task_work))
+    parts = f"least(ceil(pow(cell_rows, {_WORK_EXPONENT}) / {task_work}D), {settings.trees})"
     dealt = rows.selectExpr("* EXCEPT (cell_rows, cell_mean)", f"{parts} AS parts").withColumn(
         "part", F.expr("explode(sequence(0L, parts - 1))")
     )
-    group = [*keys, "cell", "part", "parts"]
-    return dealt.repartition(tasks or 1, *group).groupBy(*group).applyInArrow(grow, output.definition)
+    # The parts of a cell go to successive tasks; hashing would let some fall together.
+    task = F.expr(f"int(pmod(hash({', '.join(keys)}, cell) + part, {tasks}))")
+    spread = dealt.withColumn("task", task).repartitionById(tasks, "task")
+    return spread.groupBy(*keys, "cell", "part", "parts", "task").applyInArrow(grow, output.definition)
 
 
 def _leaves(cells: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:

@@ -93,7 +93,9 @@ class Grower:
         cuts = [_thresholds(column, bins) for column in inputs.T[:first_category]]
         cuts += [np.unique(column) for column in inputs.T[first_category:]]
         starts = np.cumsum([0, *map(len, cuts)])
-        self.bin_of = np.array([s + c.searchsorted(x) for s, c, x in zip(starts, cuts, inputs.T)])
+        places = [start + cut.searchsorted(x) for start, cut, x in zip(starts, cuts, inputs.T)]
+        self.bin_of = np.array(places, np.min_scalar_type(starts[-1]))
+        self.counted = [at for at, cut in enumerate(cuts) if at < first_category or len(cut) > 1]
         self.number_starts = starts[: first_category + 1]
         self.value = np.concatenate(cuts)
         self.input = np.repeat(np.arange(len(cuts)), np.diff(starts))
@@ -143,8 +145,8 @@ class Grower:
         """For each node and candidate split, the sum over the rows that would go left."""
         sums = np.zeros((len(total), len(self.value)), np.int64)
         offset = node * sums.shape[1]
-        for bins in self.bin_of:
-            np.add.at(sums.ravel(), bins[row] + offset, amount)
+        for at in self.counted:
+            np.add.at(sums.ravel(), self.bin_of[at].take(row) + offset, amount)
         # Each input's bins add up to the total, so taking it off restarts the running sum.
         sums[:, self.number_starts[1:-1]] -= total[:, None]
         numeric = sums[:, : self.number_starts[-1]]
@@ -154,14 +156,15 @@ class Grower:
     def _best_splits(self, left, total) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the allowed split that removes the most squared error, and how much."""
         least, total = self.settings.min_leaf_rows, total[:, None]
-        rows, draws = self._rows(left), self._draws(left).astype(float)
-        all_draws = self._draws(total).astype(float)
-        score = self._units(left).astype(float)
-        score -= draws * (self._units(total) / all_draws)
+        rows, draws = self._rows(left), self._draws(left).astype(np.float32)
+        all_draws = self._draws(total).astype(np.float32)
+        score = self._units(left).astype(np.float32)
+        score -= draws * (self._units(total).astype(np.float32) / all_draws)
         score *= score
         score *= (rows >= least) & (rows <= self._rows(total) - least)
         score /= np.maximum(draws * (all_draws - draws), 1)
-        return score.argmax(axis=1), score.max(axis=1) * all_draws[:, 0] * self.unit**2
+        best = score.argmax(axis=1)
+        return best, score[np.arange(len(best)), best] * all_draws[:, 0] * self.unit**2
 
     def _level(self, tree, total, parents, chosen, gain, first_child) -> tuple[np.ndarray, ...]:
         means = self.centre + self._units(total) / self._draws(total) * self.unit
@@ -172,7 +175,7 @@ class Grower:
         return tree, column, value, child, gains
 
     def _rows(self, sums):
-        return sums & ((1 << self.bits) - 1)
+        return sums.astype(np.int32) & ((1 << self.bits) - 1)
 
     def _draws(self, sums):
         return self._rows(sums >> self.bits)

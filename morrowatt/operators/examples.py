@@ -60,13 +60,16 @@ def split_examples(
     candidate_lags(features)
     shaped = with_categorical_inputs(features, calendar)
     used = ["mw", *present(shaped, [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS])]
-    stored = materialize(shaped.selectExpr(*HOUR_KEY, *used))
-    return with_split(stored, rule, calendar).selectExpr(*HOUR_KEY, "split", *used)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in used)
+    stored = materialize(shaped.selectExpr(*HOUR_KEY, *used, f"{complete} AS is_complete"))
+    return with_split(stored, rule, calendar).selectExpr(
+        *HOUR_KEY, "if(is_complete, split, 'incomplete') AS split", *used
+    )
 
 
 def usable_examples(examples: DataFrame) -> DataFrame:
     """The complete rows of the train, val and test periods."""
-    return examples.where("split IN ('train', 'val', 'test')").dropna()
+    return examples.where("split IN ('train', 'val', 'test')")
 
 
 def scoring_examples(features: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,9 @@ _MAY_BE_MISSING = ["mw", "temp", *LAGS]
 
 def holiday_table(spark: SparkSession, calendar: GridCalendar = EASTERN) -> DataFrame:
     """`holiday_date` and `holiday_name`: fewer than twenty rows per modelled year."""
-    entries = [{"holiday_date": d, "holiday_name": name} for d, name in calendar.holidays.items()]
-    return spark.createDataFrame(entries, "holiday_date date, holiday_name string")
+    holidays = calendar.holidays
+    columns = {"holiday_date": list(holidays), "holiday_name": list(holidays.values())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def with_calendar(rows: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:

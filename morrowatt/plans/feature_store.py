@@ -37,16 +37,16 @@ def history_features(
     return complete_feature_rows(history_hours(inputs, fresh, areas), inputs.calendar)
 
 
-def rebuild(inputs: Inputs, workspace: Workspace) -> None:
+def rebuild(workspace: Workspace) -> None:
     """Replace the whole feature table, from the yearly and the fresh load and the weather."""
-    register, fresh = inputs.table("load_areas"), read_fresh_load(inputs, workspace)
+    register, fresh = workspace.inputs.table("load_areas"), read_fresh_load(workspace)
     if workspace.finished_features.exists():
         workspace.finished_features.overwrite(register.where("false"))
-    workspace.features.overwrite(history_features(inputs, fresh))
+    workspace.features.overwrite(history_features(workspace.inputs, fresh))
     workspace.finished_features.overwrite(register)
 
 
-def resume(inputs: Inputs, workspace: Workspace, also_done: DataFrame | None = None) -> DataFrame:
+def resume(workspace: Workspace, also_done: DataFrame | None = None) -> DataFrame:
     """Build only the unfinished areas, and return their codes.
 
     An area is recorded as finished only after all its rows are written, so one that a stopped run
@@ -55,9 +55,9 @@ def resume(inputs: Inputs, workspace: Workspace, also_done: DataFrame | None = N
     done = workspace.finished_features.read()
     if also_done is not None:
         done = done.unionByName(also_done)
-    pending = materialize(except_areas(inputs.table("load_areas").select("load_area"), done))
-    fresh = read_fresh_load(inputs, workspace)
-    workspace.features.overwrite_folders(history_features(inputs, fresh, pending))
+    pending = materialize(except_areas(workspace.inputs.table("load_areas").select("load_area"), done))
+    rows = history_features(workspace.inputs, read_fresh_load(workspace), pending)
+    workspace.features.update(rows, lambda stored: except_areas(stored, pending).unionByName(rows))
     workspace.finished_features.append(pending)
     return pending
 
@@ -77,7 +77,7 @@ def describe_build(register: DataFrame, built: DataFrame, workspace: Workspace)
     return areas.fillna({"action": "kept"})
 
 
-def update(inputs: Inputs, workspace: Workspace) -> DataFrame:
+def update(workspace: Workspace) -> DataFrame:
     """Bring the feature table up to date with the fresh load files and return what changed.
 
     A reading affects only the ten days after it, and those depend only on the ten days before. So
@@ -85,18 +85,18 @@ def update(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """
     table = workspace.features
     table.finish_pending()
-    fresh = of_areas(read_fresh_load(inputs, workspace), inputs.table("load_areas"))
+    fresh = of_areas(read_fresh_load(workspace), workspace.inputs.table("load_areas"))
     affected, span = materialize_measured(
         _days_around(fresh, before=0, after=_REACH_DAYS),
         first="coalesce(min(utc_day), 0)",
         last="coalesce(max(utc_day), 0)",
     )
     start, end = (span["first"] - _REACH_DAYS) * 86400, (span["last"] + 1) * 86400
-    hours = history_hours(inputs, fresh).where(
+    hours = history_hours(workspace.inputs, fresh).where(
         f"ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})"
     )
     needed = _on_days(hours, _days_around(affected, before=_REACH_DAYS, after=0))
-    after = _on_days(complete_feature_rows(needed, inputs.calendar), affected)
+    after = _on_days(complete_feature_rows(needed, workspace.inputs.calendar), affected)
     changes = materialize(_differences(_on_days(table.read_beside(affected), affected), after))
     table.replace_keys(HOUR_KEY, changes, changes.where("new IS NOT NULL").select("new.*"))
     return _describe_changes(changes)

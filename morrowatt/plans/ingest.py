@@ -12,51 +12,50 @@ from morrowatt.sources.deliveries import (
     parse_weather_files,
     rejected,
 )
-from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
 
 _FROM_HISTORY = ["*", "'kept' AS action", "bigint(NULL) AS file_id", "int(NULL) AS line_no"]
 
 
-def read_fresh_load(inputs: Inputs, workspace: Workspace) -> DataFrame:
+def read_fresh_load(workspace: Workspace) -> DataFrame:
     """The readable lines of the daily load files. The others go to the quarantine table."""
-    lines = materialize(parse_load_files(inputs.table("fresh_load_files")))
+    lines = materialize(parse_load_files(workspace.inputs.table("fresh_load_files")))
     workspace.load_quarantine.overwrite(rejected(lines))
     return accepted(lines)
 
 
 def read_fetched_weather(
-    inputs: Inputs, workspace: Workspace, within: TimeRange | None = None
+    workspace: Workspace, within: TimeRange | None = None
 ) -> DataFrame:
     """The readable lines of the weather files. The others go to the quarantine table."""
-    lines = materialize(parse_weather_files(inputs.table("weather_files")))
+    lines = materialize(parse_weather_files(workspace.inputs.table("weather_files")))
     workspace.weather_quarantine.overwrite(rejected(lines))
     return accepted(lines, within)
 
 
-def store_load_history(inputs: Inputs, workspace: Workspace) -> None:
+def store_load_history(workspace: Workspace) -> None:
     """Start the load table from the yearly files, with one current reading per area and hour."""
-    workspace.load.overwrite(current_load(inputs.load_history()).selectExpr(*_FROM_HISTORY))
+    workspace.load.overwrite(current_load(workspace.inputs.load_history()).selectExpr(*_FROM_HISTORY))
 
 
-def merge_fresh_load(inputs: Inputs, workspace: Workspace) -> None:
+def merge_fresh_load(workspace: Workspace) -> None:
     """Upsert the daily load files, rewriting only the months that they touch."""
-    lines = read_fresh_load(inputs, workspace)
+    lines = read_fresh_load(workspace)
     action = "if(line.mw <=> stored.mw, 'unchanged', 'updated')"
     workspace.load.update(lines, lambda stored: merge_lines(stored, lines, ["mw"], action))
 
 
-def store_weather_history(inputs: Inputs, workspace: Workspace) -> None:
+def store_weather_history(workspace: Workspace) -> None:
     """Start the weather table, with one current observation per area and hour."""
-    weather = current_weather(inputs.table("weather_hourly"), WEATHER_MEASURES)
+    weather = current_weather(workspace.inputs.table("weather_hourly"), WEATHER_MEASURES)
     workspace.weather.overwrite(weather.selectExpr(*_FROM_HISTORY))
 
 
 def merge_fetched_weather(
-    inputs: Inputs, workspace: Workspace, within: TimeRange | None = None
+    workspace: Workspace, within: TimeRange | None = None
 ) -> None:
     """Upsert the weather files, rewriting only the areas and years that they touch."""
-    lines = read_fetched_weather(inputs, workspace, within)
+    lines = read_fetched_weather(workspace, within)
     workspace.weather.update(
         lines, lambda stored: merge_lines(stored, lines, WEATHER_MEASURES, "'replaced'")
     )

@@ -16,9 +16,10 @@ from morrowatt.models.trees import ForestSettings
 from morrowatt.operators.areas import except_areas, of_areas
 from morrowatt.operators.examples import split_examples, usable_examples
 from morrowatt.operators.splits import STANDARD_SPLIT, SplitRule
+from morrowatt.plans.feature_store import history_features
 from morrowatt.plans.workspace import Workspace
 from morrowatt.sources.scratch import materialize
-from morrowatt.sources.text_files import write_area_files
+from morrowatt.sources.text_files import write_importances
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Training:
         return usable_examples(self._split_rows)
 
     def rows(self, *splits: str) -> DataFrame:
-        return self.examples.where(F.col("split").isin(*splits))
+        return self._split_rows.where(F.col("split").isin(*splits))
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -97,20 +98,19 @@ class Training:
     @cached_property
     def _areas(self) -> DataFrame:
         """Split sizes, status, and the test error of always predicting the fitted mean."""
-        sizes = self.examples.groupBy("load_area").agg(
+        sizes = self._split_rows.groupBy("load_area").agg(
             *[F.expr(f"count_if(split = '{s}') AS rows_{s}") for s in ("train", "val", "test")],
-            bounded_mean("if(split != 'test', mw, NULL)").alias("fitted_mean"),
+            bounded_mean("if(split IN ('train', 'val'), mw, NULL)").alias("fitted_mean"),
             bounded_mean("if(split = 'test', mw, NULL)").alias("test_mean"),
             F.expr("stddev_pop(if(split = 'test', mw, NULL)) AS test_deviation"),
         )
         status = """CASE
-            WHEN rows_train IS NULL THEN 'too_short'
+            WHEN rows_train + rows_val + rows_test = 0 THEN 'too_short'
             WHEN least(rows_train, rows_val, rows_test) = 0 THEN 'empty_split'
             ELSE 'trained'
         END"""
-        mean_rmse = "if(status = 'trained', hypot(test_deviation, test_mean - fitted_mean), NULL)"
-        areas = self._split_rows.select("load_area").distinct().join(sizes, "load_area", "left")
-        return materialize(areas.selectExpr("*", f"{status} AS status", f"{mean_rmse} AS mean_rmse"))
+        error = "if(status = 'trained', hypot(test_deviation, test_mean - fitted_mean), NULL)"
+        return materialize(sizes.selectExpr("*", f"{status} AS status", f"{error} AS mean_rmse"))
 
 
 def train(
@@ -126,11 +126,17 @@ def train(
     """
     training = training.only(areas)
     workspace.training_report.overwrite(training.report(areas, validate))
-    publish_importances(training.final_models.importances(), workspace, replace_all)
+    write_importances(training.final_models.importances(), workspace.importances, replace_all)
     workspace.models.save(training.final_models, replace_all)
     return workspace.training_report.read()
 
 
+def store_history_models(workspace: Workspace) -> None:
+    """Fit and store the final models straight from the input history, without evaluating them."""
+    training = Training(history_features(workspace.inputs), workspace.inputs.calendar)
+    workspace.models.save(training.final_models, replace_all=True)
+
+
 def resume(
     training: Training,
     register: DataFrame,
@@ -153,11 +159,3 @@ def resume(
         "if(status = 'trained', rows_train + rows_val, NULL) AS rows_fitted",
         "test_rmse",
     )
-
-
-def publish_importances(
-    importances: DataFrame, workspace: Workspace, replace_all: bool = True
-) -> None:
-    """Write each area's importances as CSV, the most important first."""
-    rows = importances.select("load_area", "feature", "importance")
-    write_area_files(rows, workspace.importances, ["-importance", "feature"], replace_all)

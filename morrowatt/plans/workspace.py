@@ -1,11 +1,14 @@
 """Everything that the jobs store, and where. Jobs exchange results only through these tables."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 from morrowatt.columns import FEATURE_TYPES
 from morrowatt.models.store import ModelStore
-from morrowatt.sources.inputs import MEASURE_COLUMNS
-from morrowatt.sources.layouts import BY_AREA_AND_YEAR, BY_MONTH, FLAT, Layout
+from morrowatt.sources import files
+from morrowatt.sources.inputs import MEASURE_COLUMNS, Inputs
+from morrowatt.sources.layouts import BY_AREA, BY_AREA_BUCKET_AND_YEAR, BY_MONTH, FLAT, Layout
 from morrowatt.sources.scratch import scratch_path
 from morrowatt.sources.tables import Table
 
@@ -14,28 +17,30 @@ LINE = "file_id bigint, line_no int"
 FRESH_READING = f"{LINE}, {HOUR}, zone string, mw double"
 REJECTED_LINE = f"{LINE}, file_name string, reason string, raw_line string"
 
+# Beyond this many areas, a folder for each would make too many small files.
+MAX_AREA_FOLDERS = 1_000
+
 _FEATURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
 
 
 class Workspace:
-    """A folder that all executors can reach. Daily results have one part per `target_day`."""
+    """A folder, reachable by all executors, for what is derived from one set of input tables.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    Daily results have one part per `target_day`.
+    """
+
+    def __init__(self, inputs: Inputs, root: str):
+        self.inputs, self.spark, self.root = inputs, inputs.spark, root
 
         self.fresh_readings = self.table("fresh_readings", FRESH_READING)
         self.load_quarantine = self.table("load_quarantine", REJECTED_LINE)
         self.weather_quarantine = self.table("weather_quarantine", REJECTED_LINE)
         self.load = self.table("load", f"{HOUR}, mw double, action string, {LINE}", BY_MONTH)
-        self.weather = self.table(
-            "weather", f"{HOUR}, {MEASURE_COLUMNS}, action string, {LINE}", BY_AREA_AND_YEAR
-        )
         self.weather_cache = f"{root}/weather_cache"
 
-        self.features = self.table("features", _FEATURES, BY_AREA_AND_YEAR)
         self.finished_features = self.table("finished_features", "load_area string")
 
-        self.models = ModelStore(spark, f"{root}/models")
+        self.models = ModelStore(self.spark, f"{root}/models")
         self.importances = f"{root}/importances"
         self.pooled_model = f"{root}/pooled_model"
         self.training_report = self.table(
@@ -69,9 +74,31 @@ class Workspace:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
+    def scratch(cls, spark: SparkSession, inputs_folder: str) -> "Workspace":
         """A new workspace that lasts as long as the Spark application."""
-        return cls(spark, scratch_path(spark))
+        return cls(Inputs(spark, inputs_folder), scratch_path(spark))
+
+    @cached_property
+    def weather(self) -> Table:
+        definition = f"{HOUR}, {MEASURE_COLUMNS}, action string, {LINE}"
+        return self.table("weather", definition, self._area_layout)
+
+    @cached_property
+    def features(self) -> Table:
+        return self.table("features", _FEATURES, self._area_layout)
 
     def table(self, name: str, definition: str, layout: Layout = FLAT) -> Table:
         return Table(self.spark, f"{self.root}/{name}", definition, layout)
+
+    @cached_property
+    def _area_layout(self) -> Layout:
+        """A folder per area, or for a large register per bucket of areas and year.
+
+        The choice is made once and recorded. Buckets are cut by year so that a daily update does
+        not rewrite all history.
+        """
+        flag = f"{self.root}/areas_share_folders"
+        if not files.exists(self.spark, flag):
+            areas = self.inputs.table("load_areas").count()
+            files.set_flag(self.spark, flag, areas > MAX_AREA_FOLDERS)
+        return BY_AREA_BUCKET_AND_YEAR if files.is_flag_set(self.spark, flag) else BY_AREA

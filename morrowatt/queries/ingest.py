@@ -17,15 +17,15 @@ from morrowatt.sources.scratch import materialize
 
 def ingest_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed readings of the daily load files, one per readable line, as stored."""
-    workspace = Workspace.scratch(spark)
-    workspace.fresh_readings.overwrite(ingest.read_fresh_load(Inputs(spark, sf_dir), workspace))
+    workspace = Workspace.scratch(spark, sf_dir)
+    workspace.fresh_readings.overwrite(ingest.read_fresh_load(workspace))
     return workspace.fresh_readings.read()
 
 
 def quarantine_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of the daily load files that cannot be read, each with its reason."""
-    workspace = Workspace.scratch(spark)
-    ingest.read_fresh_load(Inputs(spark, sf_dir), workspace)
+    workspace = Workspace.scratch(spark, sf_dir)
+    ingest.read_fresh_load(workspace)
     return workspace.load_quarantine.read()
 
 
@@ -33,21 +33,21 @@ def ingest_weather_files(
     spark: SparkSession, sf_dir: str, within: TimeRange = RECENT_WEATHER
 ) -> DataFrame:
     """The typed lines of the fetched weather files, with the area taken from the file name."""
-    return ingest.read_fetched_weather(Inputs(spark, sf_dir), Workspace.scratch(spark), within)
+    return ingest.read_fetched_weather(Workspace.scratch(spark, sf_dir), within)
 
 
 def union_load_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History and fresh readings appended without merging, showing where they overlap."""
     inputs = Inputs(spark, sf_dir)
-    fresh = ingest.read_fresh_load(inputs, Workspace.scratch(spark))
+    fresh = ingest.read_fresh_load(inputs, Workspace.scratch(spark, sf_dir))
     return versions.append_batches(inputs.load_history(), fresh)
 
 
 def upsert_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored load after merging the daily files, with what the merge did to each hour."""
-    inputs, workspace = Inputs(spark, sf_dir), Workspace.scratch(spark)
-    ingest.store_load_history(inputs, workspace)
-    ingest.merge_fresh_load(inputs, workspace)
+    workspace = Workspace.scratch(spark, sf_dir)
+    ingest.store_load_history(workspace)
+    ingest.merge_fresh_load(workspace)
     return workspace.load.read().drop("file_id", "line_no")
 
 
@@ -55,9 +55,9 @@ def upsert_weather_files(
     spark: SparkSession, sf_dir: str, within: TimeRange = RECENT_WEATHER
 ) -> DataFrame:
     """The stored weather after merging the fetched files, with what the merge did to each hour."""
-    inputs, workspace = Inputs(spark, sf_dir), Workspace.scratch(spark)
-    ingest.store_weather_history(inputs, workspace)
-    ingest.merge_fetched_weather(inputs, workspace, within)
+    workspace = Workspace.scratch(spark, sf_dir)
+    ingest.store_weather_history(workspace)
+    ingest.merge_fetched_weather(workspace, within)
     return workspace.weather.read().drop("file_id", "line_no")
 
 
@@ -65,7 +65,7 @@ def weather_cache_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-area CSV weather cache as read back after it was filled and then refreshed."""
     observations = Inputs(spark, sf_dir).table("weather_hourly")
     weather = materialize(versions.current_weather(observations, WEATHER_MEASURES))
-    cache = Workspace.scratch(spark).weather_cache
+    cache = Workspace.scratch(spark, sf_dir).weather_cache
     text_files.write_weather_cache(weather, cache)
     text_files.write_weather_cache(weather, cache)
     return text_files.read_weather_cache(spark, cache)

@@ -17,23 +17,17 @@ from morrowatt.queries import DEFAULT_AS_OF
 from morrowatt.queries.features import training_features
 from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
+from morrowatt.sources.text_files import write_importances
 
 # Two predictions count as the same if they differ by no more than this share.
 SAME_PREDICTION = 1e-9
 
 
-def trained_workspace(spark: SparkSession, sf_dir: str) -> Workspace:
-    """A scratch workspace with the final model of every trainable area."""
-    workspace = Workspace.scratch(spark)
-    workspace.models.save(Training(training_features(spark, sf_dir)).final_models, replace_all=True)
-    return workspace
-
-
 def train_all_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history's features, run the task `train` and return its report on every area."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.scratch(spark, sf_dir)
     workspace.features.overwrite(training_features(spark, sf_dir))
-    run_tasks(["train"], Run(Inputs(spark, sf_dir), workspace, DEFAULT_AS_OF))
+    run_tasks(["train"], Run(workspace, DEFAULT_AS_OF))
     return workspace.training_report.read()
 
 
@@ -42,7 +36,7 @@ def resume_training(spark: SparkSession, sf_dir: str, force: bool = False) -> Da
     inputs, steps = Inputs(spark, sf_dir), Training(training_features(spark, sf_dir))
     listed = areas.areas_with_file(inputs.table("stored_files"), areas.MODEL_FILE)
     register = inputs.table("load_areas")
-    return training.resume(steps, register, Workspace.scratch(spark), listed, force)
+    return training.resume(steps, register, Workspace.scratch(spark, sf_dir), listed, force)
 
 
 def forest_holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,9 +47,10 @@ def forest_holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every encoded input of each area's stored forest with its importance, also written as CSV."""
-    workspace = trained_workspace(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir)
+    training.store_history_models(workspace)
     importances = materialize(workspace.models.load().importances())
-    training.publish_importances(importances, workspace)
+    write_importances(importances, workspace.importances)
     return importances
 
 
@@ -73,7 +68,7 @@ def grouped_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save and reload each area's model, and count the test hours that it then predicts otherwise."""
-    steps, store = Training(training_features(spark, sf_dir)), Workspace.scratch(spark).models
+    steps, store = Training(training_features(spark, sf_dir)), Workspace.scratch(spark, sf_dir).models
     before = steps.test_predictions().withColumnRenamed("predicted_mw", "before_mw")
     store.save(steps.final_models)
     loaded = store.load()
@@ -91,26 +86,29 @@ def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_hourly(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The next day's unrounded hourly forecast from each area's stored model."""
-    return forecasting.score(Inputs(spark, sf_dir), trained_workspace(spark, sf_dir), as_of)
+    workspace = Workspace.scratch(spark, sf_dir)
+    training.store_history_models(workspace)
+    return forecasting.score(workspace, as_of)
 
 
 def forecast_all_areas(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run the task `predictions`: each area's 24 loads, peak hour and peak-day flag."""
-    workspace = trained_workspace(spark, sf_dir)
-    run_tasks(["predictions"], Run(Inputs(spark, sf_dir), workspace, as_of))
+    workspace = Workspace.scratch(spark, sf_dir)
+    training.store_history_models(workspace)
+    run_tasks(["predictions"], Run(workspace, as_of))
     return forecasting.of_target_day(workspace.day_forecasts, as_of).read()
 
 
 def run_all_tasks(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run `rawdata`, `train` and `predictions` in turn and return each market's submission line."""
-    workspace = Workspace.scratch(spark)
-    run_tasks(FULL_RUN, Run(Inputs(spark, sf_dir), workspace, as_of))
+    workspace = Workspace.scratch(spark, sf_dir)
+    run_tasks(FULL_RUN, Run(workspace, as_of))
     return forecasting.of_target_day(workspace.submissions, as_of).read()
 
 
 def pooled_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store one forest for all areas, and give its test error in each."""
-    steps, path = Training(training_features(spark, sf_dir)), Workspace.scratch(spark).pooled_model
+    steps, path = Training(training_features(spark, sf_dir)), Workspace.scratch(spark, sf_dir).pooled_model
     pooled.fit_pooled(steps.rows("train", "val")).save(path)
     predictions = pooled.PooledModel.load(spark, path).predict(steps.rows("test"), "mw")
     return predictions.groupBy("load_area").agg(

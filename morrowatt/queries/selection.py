@@ -46,7 +46,7 @@ def elastic_net_select(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each area's encoder, and show the size and the set indicators of each row's vector."""
     training = _training(spark, sf_dir)
-    encoders = Workspace.scratch(spark).table("encoders", encoding.ENCODER_COLUMNS)
+    encoders = Workspace.scratch(spark, sf_dir).table("encoders", encoding.ENCODER_COLUMNS)
     encoders.overwrite(encoding.fit_encoders(training.rows("train")))
     return encoding.with_vector(training.examples, encoders.read()).selectExpr(
         *HOUR_KEY, "split", "size(vector) AS vector_size", "one_positions", "one_names"

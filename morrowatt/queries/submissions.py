@@ -28,7 +28,7 @@ def area_forecast_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one text record per forecast area-day: date, 24 loads, peak hour and flag."""
     days = _forecast_days(spark, sf_dir)
     lines = materialize(days.select(*_FORECAST_DAY, submissions.area_line().alias("line")))
-    write_lines(lines, Workspace.scratch(spark).submission_text)
+    write_lines(lines, Workspace.scratch(spark, sf_dir).submission_text)
     return lines
 
 
@@ -40,7 +40,7 @@ def submission_lines(spark: SparkSession, sf_dir: str, with_header: bool = False
     stored = materialize(
         lines.selectExpr(*key, "forecast_areas AS areas_forecast", "field_count", "header", "line")
     )
-    write_lines(stored, Workspace.scratch(spark).submission_text, with_header)
+    write_lines(stored, Workspace.scratch(spark, sf_dir).submission_text, with_header)
     return stored
 
 
@@ -70,7 +70,7 @@ def compare_submissions(spark: SparkSession, sf_dir: str, baseline: str | None =
     register = inputs.table("load_areas")
     checked = submissions.check_submissions(inputs.table("peer_submissions"), register)
     invalid = checked.where("status NOT IN ('current', 'superseded')")
-    Workspace.scratch(spark).invalid_submissions.overwrite(invalid)
+    Workspace.scratch(spark, sf_dir).invalid_submissions.overwrite(invalid)
     days = materialize(submissions.submitted_days(checked, register))
     return comparisons.compare_fields(days, baseline)
 

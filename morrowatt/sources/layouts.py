@@ -22,10 +22,14 @@ AREA_FROM_FOLDER = "url_decode(substring(area, 2))"
 
 @dataclass(frozen=True)
 class Layout:
-    """Folder levels, derived from each row, and the sort order within a file."""
+    """Folder levels, derived from each row, and the sort order within a file.
+
+    `tiny_folders` is for tables whose cost lies in creating files, not in the few rows of each.
+    """
 
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    tiny_folders: bool = False
 
     def with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: _FOLDER_NAMES[name]() for name in self.folders})
@@ -35,15 +39,20 @@ class Layout:
 
         Rebalancing gives a small folder one file and splits a large one over many tasks.
         """
-        if self.folders:
-            order = [F.expr(term) for term in (*self.folders, *self.order)]
-            placed = placed.hint("rebalance", *self.folders).sortWithinPartitions(*order)
+        if self.tiny_folders:
+            cores = placed.sparkSession.sparkContext.defaultParallelism
+            placed = placed.repartition(cores, *self.folders)
+        elif self.folders:
+            placed = placed.hint("rebalance", *self.folders)
+        if self.order:
+            placed = placed.sortWithinPartitions(*map(F.expr, (*self.folders, *self.order)))
         writer = placed.write.mode("overwrite").partitionBy(*self.folders)
         return writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
 
 
 FLAT = Layout()
-BY_AREA_AND_YEAR = Layout(("area", "utc_year"), ("ts",))
+BY_AREA = Layout(("area",), ("ts",))
+BY_AREA_BUCKET_AND_YEAR = Layout(("area_bucket", "utc_year"), ("load_area", "ts"))
 BY_AREA_BUCKET = Layout(("area_bucket",), ("load_area", "ts"))
 BY_MONTH = Layout(("utc_month",), ("load_area", "ts"))
 BY_LOCAL_YEAR = Layout(("local_year",), ("load_area", "local_date"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from morrowatt.sources import files
 from morrowatt.sources.layouts import FLAT, Layout
+from morrowatt.sources.scratch import materialize
 
 # Up to this many folders are named in a filter, which spares reading the others.
 MAX_NAMED_FOLDERS = 5_000
@@ -40,12 +41,7 @@ class Table:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders in which `rows` would lie."""
-        wanted, names = self._folders_of(rows), list(self.layout.folders)
-        listed = wanted.take(MAX_NAMED_FOLDERS + 1)
-        if not 0 < len(listed) <= MAX_NAMED_FOLDERS:
-            return self._rows(self._scan().join(wanted, names, "left_semi"))
-        paths = ", ".join(f"'{'/'.join(folder)}'" for folder in listed)
-        return self._rows(self._scan().where(f"concat_ws('/', {', '.join(names)}) IN ({paths})"))
+        return self._read_folders(self._folders_of(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
@@ -71,8 +67,9 @@ class Table:
         if not self.exists():
             self.overwrite(rewrite(self.read()))
             return
-        contents = self._placed(rewrite(self.read_beside(touched)))
-        staged = contents.unionByName(self._folders_of(touched), allowMissingColumns=True)
+        folders = materialize(self._folders_of(touched))
+        contents = self._placed(rewrite(self._read_folders(folders)))
+        staged = contents.unionByName(folders, allowMissingColumns=True)
         staged.write.mode("overwrite").parquet(self._staging_path)
         files.set_flag(self.spark, self._pending_flag, True)
         self.finish_pending()
@@ -114,6 +111,13 @@ class Table:
     def _scan(self) -> DataFrame:
         return self._reader().parquet(*([self.path] if self.exists() else []))
 
+    def _read_folders(self, wanted: DataFrame) -> DataFrame:
+        names, listed = list(self.layout.folders), wanted.take(MAX_NAMED_FOLDERS + 1)
+        if not 0 < len(listed) <= MAX_NAMED_FOLDERS:
+            return self._rows(self._scan().join(wanted, names, "left_semi"))
+        paths = ", ".join(f"'{'/'.join(folder)}'" for folder in listed)
+        return self._rows(self._scan().where(f"concat_ws('/', {', '.join(names)}) IN ({paths})"))
+
     def _rows(self, scan: DataFrame) -> DataFrame:
         return scan.where(self._is_row).selectExpr(*self.schema.names)
 

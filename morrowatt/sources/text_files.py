@@ -15,9 +15,6 @@ from morrowatt.sources.layouts import AREA_FROM_FOLDER, Layout
 LOAD_FILE_COLUMNS = ("datetime_beginning_utc", "datetime_beginning_ept", "zone", "load_area", "mw")
 _REQUIRED_LOAD_COLUMNS = {"datetime_beginning_utc", "load_area", "mw"}
 
-# A file whose values may span lines is read by one task, so written files are kept small.
-_MAX_ROWS_PER_FILE = 2_000_000
-
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -28,14 +25,11 @@ _CSV_OPTIONS = {
 }
 
 
-def write_area_files(
-    rows: DataFrame, path: str, order: Sequence[str], replace_all: bool = False
-) -> None:
+def write_area_files(rows: DataFrame, path: str, layout: Layout, replace_all: bool = False) -> None:
     """Write each area's rows as sorted CSV, with the area only in the path.
 
     Areas that are not in `rows` keep their files, unless `replace_all` is set.
     """
-    layout = Layout(("area",), tuple(order))
     placed = layout.with_folders(rows).drop("load_area")
     layout.writer(placed, replace_all).options(**_CSV_OPTIONS).csv(path)
 
@@ -50,7 +44,7 @@ def read_area_files(spark: SparkSession, path: str, definition: str) -> DataFram
 def write_weather_cache(weather: DataFrame, path: str) -> None:
     """Store hourly weather per area, in time order."""
     rows = weather.selectExpr("load_area", "ts AS time", *WEATHER_MEASURES)
-    write_area_files(rows, path, ["time"])
+    write_area_files(rows, path, Layout(("area",), ("time",)))
 
 
 def read_weather_cache(spark: SparkSession, path: str) -> DataFrame:
@@ -58,14 +52,21 @@ def read_weather_cache(spark: SparkSession, path: str) -> DataFrame:
     return cached.withColumnRenamed("time", "ts")
 
 
+def write_importances(importances: DataFrame, path: str, replace_all: bool = True) -> None:
+    """Store each area's feature importances, the most important first."""
+    layout = Layout(("area",), ("-importance", "feature"), tiny_folders=True)
+    rows = importances.select("load_area", "feature", "importance")
+    write_area_files(rows, path, layout, replace_all)
+
+
 def write_yearly_load_files(
     readings: DataFrame, path: str, columns: Sequence[str] = LOAD_FILE_COLUMNS
 ) -> None:
     """Write readings as CSV under `file_year=<year>`, replacing the years that they cover."""
     named = readings.withColumnRenamed("ts", "datetime_beginning_utc")
-    writer = Layout(("file_year",)).writer(named.select(*columns, "file_year"), replace_all=False)
-    writer = writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-    writer.csv(path, timestampFormat=US_TIME_FORMAT)
+    writer = named.select(*columns, "file_year").hint("rebalance").write.partitionBy("file_year")
+    writer = writer.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    writer.csv(path, mode="overwrite", timestampFormat=US_TIME_FORMAT)
 
 
 def read_yearly_load_files(

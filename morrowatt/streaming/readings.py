@@ -18,7 +18,6 @@ from morrowatt.operators.versions import (
     usable_forecasts,
 )
 from morrowatt.plans.workspace import HOUR, Workspace
-from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.layouts import BY_AREA_BUCKET, BY_LOCAL_YEAR, BY_MONTH
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.tables import Table
@@ -31,18 +30,18 @@ _READING = f"{HOUR}, reading_id bigint, mw double"
 _AREA_DAY = ["load_area", "local_date"]
 
 
-def current_readings(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
+def current_readings(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """The reading with the highest id for every area and hour."""
-    stream = Stream("current_readings", inputs, workspace, pace)
+    stream = Stream("current_readings", workspace, pace)
     readings = stream.table("readings", f"{_READING}, received_at timestamp", BY_MONTH)
     arrivals = stream.source("metered_load").select(*readings.schema.names)
     query = stream.start(arrivals, lambda batch, _: _upsert(readings, batch))
     return LiveTable(query, readings.read)
 
 
-def daily_peaks(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
+def daily_peaks(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each area's energy and peak per local day. A restatement can lower a peak or remove a day."""
-    stream, calendar = Stream("daily_peaks", inputs, workspace, pace), inputs.calendar
+    stream, calendar = Stream("daily_peaks", workspace, pace), workspace.inputs.calendar
     readings = stream.table("readings", _READING, BY_MONTH)
     days = stream.table(
         "days",
@@ -60,9 +59,9 @@ def daily_peaks(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) ->
     return LiveTable(stream.start(arrivals, apply), days.read)
 
 
-def daily_errors(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
+def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each forecaster's error per area and local day, against a fixed table of forecasts."""
-    stream, calendar = Stream("daily_errors", inputs, workspace, pace), inputs.calendar
+    stream, calendar = Stream("daily_errors", workspace, pace), workspace.inputs.calendar
     readings = stream.table("readings", _READING, BY_MONTH)
     errors = stream.table(
         "errors",
@@ -70,7 +69,7 @@ def daily_errors(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) ->
         " bias double",
         BY_LOCAL_YEAR,
     )
-    forecasts = materialize(usable_forecasts(inputs.table("peer_forecasts")))
+    forecasts = materialize(usable_forecasts(workspace.inputs.table("peer_forecasts")))
 
     def apply(batch: DataFrame, _: int) -> None:
         wanted = materialize(
@@ -85,9 +84,9 @@ def daily_errors(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) ->
     return LiveTable(stream.start(arrivals, apply), errors.read)
 
 
-def load_with_weather(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
+def load_with_weather(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Load hours with temperature and degrees. Whichever side comes first waits in the table."""
-    stream = Stream("load_with_weather", inputs, workspace, pace)
+    stream = Stream("load_with_weather", workspace, pace)
     hours = stream.table("hours", f"{_READING}, obs_id bigint, temp double", BY_MONTH)
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -101,12 +100,12 @@ def load_with_weather(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_U
     return LiveTable(stream.start(arrivals, apply), read)
 
 
-def upcoming_lags(inputs: Inputs, workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
+def upcoming_lags(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """The load lags of the 72 hours after each area's newest reading.
 
     Only the readings that such a lag can still reach are kept, ten days for each area.
     """
-    stream = Stream("upcoming_lags", inputs, workspace, pace)
+    stream = Stream("upcoming_lags", workspace, pace)
     recent = stream.table("recent_readings", _READING, BY_AREA_BUCKET)
     lag_columns = ", ".join(f"{name} double" for name in CANDIDATE_LOAD_LAGS)
     lags = stream.table(

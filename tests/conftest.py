@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from morrowatt.plans.workspace import Workspace
 from morrowatt.session import build_session
 from tests.awkward import write_awkward_inputs
 from tests.support import write_inputs
@@ -14,7 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,8 +38,3 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))

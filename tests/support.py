@@ -70,6 +70,11 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return rows.toArrow().sort_by([(key, "ascending") for key in order or ["ts"]])[name].to_pylist()
 
 
+def data_files(folder: str, pattern: str = "*") -> set[Path]:
+    """The written files under a folder. Spark never reuses a name, so a rewrite shows here."""
+    return set(Path(folder).glob(f"{pattern}/**/part-*")) - set(Path(folder).glob("_*/**/*"))
+
+
 def assert_matches_sql(rows: DataFrame, sql: str, folder: str, may_be_empty: bool = False) -> None:
     expected = duck(folder).sql(sql).to_arrow_table()
     assert may_be_empty or expected.num_rows, "the tables do not exercise this statement"
