@@ -86,7 +86,8 @@ def _settle(gram, target, lasso, ridge, weights) -> np.ndarray:
     """Move to the optimum for the current signs, stopping early where a weight reaches zero."""
     signs = np.sign(weights)
     used = signs != 0
-    system = gram * (used[:, :, None] & used[:, None, :]) + ridge[:, None, None] * np.eye(len(gram))
+    diagonal = np.maximum(ridge, _TOLERANCE)[:, None, None] * np.eye(len(gram))
+    system = gram * (used[:, :, None] & used[:, None, :]) + diagonal
     right_side = (target - lasso[:, None] * signs) * used
     goal = np.linalg.solve(system, right_side[:, :, None])[:, :, 0]
     flips = goal * signs < 0

@@ -66,7 +66,8 @@ def with_inputs(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     given = ", ".join(f"double({name})" for name in columns)
     # The outer lambda only makes Spark build the array of values once per row.
     inputs = f"transform(array(array({given})), given -> transform(slots, at -> given[at - 1]))[0]"
-    return lookup(rows, slots).selectExpr("* EXCEPT (slots)", f"{inputs} AS inputs")
+    named = lookup(rows, slots, size=encoders.count())
+    return named.selectExpr("* EXCEPT (slots)", f"{inputs} AS inputs")
 
 
 def with_vector(rows: DataFrame, encoders: DataFrame) -> DataFrame:

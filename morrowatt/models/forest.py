@@ -20,6 +20,7 @@ from morrowatt.models.arrow import Output, flat, matrix
 from morrowatt.models.trees import LEAF, ForestSettings, Grower, Trees
 from morrowatt.operators.skew import lookup
 from morrowatt.sources.scratch import materialize, materialize_measured
+from morrowatt.sources.tables import no_rows
 
 STANDARD_FOREST = ForestSettings()
 
@@ -131,8 +132,8 @@ def fit_forests(
     the settings, not on their order, the other keys or the size of the cluster.
     """
     placed = rows.selectExpr(*keys, f"{_ROW_HASH} AS row_hash", "label", "inputs", "1L AS cell")
-    no_splits = rows.sparkSession.read.schema(Output(rows, [*keys], TOP_SPLIT_COLUMNS).definition)
-    top_splits, fits = no_splits.parquet(), f"cell_rows <= {settings.rows_per_task}"
+    top_splits = no_rows(rows.sparkSession, Output(rows, [*keys], TOP_SPLIT_COLUMNS).definition)
+    fits = f"cell_rows <= {settings.rows_per_task}"
     for depth in range(settings.max_depth + 1):
         crowded = f"cell >= {2**depth} AND NOT {fits}"
         sizes = placed.groupBy(*keys, "cell").agg(

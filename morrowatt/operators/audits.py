@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.columns import HOUR_KEY, WEATHER_MEASURES
-from morrowatt.functions.clock import EASTERN, UTC, GridCalendar
+from morrowatt.columns import HOUR_KEY, LAG_HOURS, WEATHER_MEASURES
+from morrowatt.functions.clock import EASTERN, MICROS_PER_HOUR, UTC, GridCalendar
 from morrowatt.functions.parsing import has_offset, parse_instant
+from morrowatt.operators.features import with_usable_delay
+from morrowatt.operators.peaks import WEEK_HOURS
+from morrowatt.operators.series import hours_ago, with_history
 
 # The code under which the yearly files carry the total of the whole system.
 SYSTEM_TOTAL = "RTO"
 AUDITED_YEARS = range(2016, 2026)
 
+# No weather makes an area's load double or halve within a week.
+SUSPECT_FACTOR = 2.0
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -82,6 +88,43 @@ def revisions(readings: DataFrame) -> DataFrame:
     return hours.where("versions > 1")
 
 
+def delivery_delays(readings: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:
+    """Per area and local month, how long hours took to arrive with a load for the first time.
+
+    `late_hours` came too late to serve as the shortest lag of a forecast.
+    """
+    arrivals = readings.where("mw IS NOT NULL").groupBy(*HOUR_KEY)
+    first = with_usable_delay(arrivals.agg(F.expr("min(received_at) AS received_at")), calendar)
+    months = first.withColumn("month_start", F.trunc(calendar.date(), "month"))
+    waited = f"(unix_micros(received_at) - unix_micros(ts)) / {MICROS_PER_HOUR}"
+    return months.groupBy("load_area", "month_start").agg(
+        F.expr("count(*) AS hours"),
+        F.expr(f"avg({waited}) AS mean_delay_hours"),
+        F.expr(f"max({waited}) AS max_delay_hours"),
+        F.expr(f"count_if(usable_after_hours > {min(LAG_HOURS['mw'])}) AS late_hours"),
+    )
+
+
+def suspect_loads(load: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """Loads that are not positive, or that differ by `factor` from `usual_mw`.
+
+    That is the middle load of the same hour on the past seven days, if at least three have one.
+    Unlike a mean, it is not itself thrown off by an earlier spike.
+    """
+    past_days = ", ".join(hours_ago("mw", hours) for hours in range(24, WEEK_HOURS + 1, 24))
+    terms = {"past": f"sort_array(array_compact(array({past_days})))"}
+    usual = "if(size(past) >= 3, past[size(past) DIV 2], NULL)"
+    reason = f"""CASE
+        WHEN mw <= 0 THEN 'not_positive'
+        WHEN usual_mw > 0 AND mw > usual_mw * {factor}D THEN 'spike'
+        WHEN mw < usual_mw / {factor}D THEN 'dip'
+    END"""
+    judged = with_history(load, terms, WEEK_HOURS).selectExpr(
+        *HOUR_KEY, "mw", f"{usual} AS usual_mw", f"{reason} AS reason"
+    )
+    return judged.where("reason IS NOT NULL")
+
+
 def measure_completeness(weather: DataFrame) -> DataFrame:
     """Per area, UTC year and measure: how many hours have a value, and the range of the values."""
     profiles = ", ".join(

@@ -56,6 +56,17 @@ def compare_fields(days: DataFrame, baseline: str | None = None) -> DataFrame:
     )
 
 
+def consensus(forecasts: DataFrame) -> DataFrame:
+    """Per area-hour, the mean of all teams' forecasts and how far they lie apart, without pairs."""
+    return forecasts.groupBy("load_area", "ts").agg(
+        F.expr("count(*) AS forecasters"),
+        F.expr("avg(predicted_mw) AS mean_mw"),
+        F.expr("min(predicted_mw) AS min_mw"),
+        F.expr("max(predicted_mw) AS max_mw"),
+        F.expr("stddev_pop(predicted_mw) AS spread_mw"),
+    )
+
+
 def _pairs(roster: DataFrame, baseline: str | None) -> DataFrame:
     """Pair teams by name alone. Values are joined per team, which spreads a crowded area-day."""
     others = roster.withColumnRenamed("forecaster", "other")

@@ -16,7 +16,6 @@ from morrowatt.columns import (
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators.fills import fill_from_neighbours
 from morrowatt.operators.splits import STANDARD_SPLIT, SplitRule, with_split
-from morrowatt.sources.scratch import materialize
 
 # An error message names at most this many offenders.
 NAMED_IN_ERRORS = 20
@@ -50,26 +49,20 @@ def with_categorical_inputs(rows: DataFrame, calendar: GridCalendar = EASTERN) -
     return rows.withColumns(absent | flags)
 
 
-def split_examples(
-    features: DataFrame, rule: SplitRule = STANDARD_SPLIT, calendar: GridCalendar = EASTERN
-) -> DataFrame:
-    """Every feature row with its `split`, the label `mw` and the model inputs only.
-
-    The rows are stored once, because the bounds and each later step of training read them again.
-    """
+def model_columns(features: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:
+    """The key, the label `mw` and those model inputs that the feature table has."""
     candidate_lags(features)
     shaped = with_categorical_inputs(features, calendar)
-    used = ["mw", *present(shaped, [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS])]
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in used)
-    stored = materialize(shaped.selectExpr(*HOUR_KEY, *used, f"{complete} AS is_complete"))
-    return with_split(stored, rule, calendar).selectExpr(
-        *HOUR_KEY, "if(is_complete, split, 'incomplete') AS split", *used
-    )
+    inputs = present(shaped, [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS])
+    return shaped.selectExpr(*HOUR_KEY, "mw", *inputs)
 
 
-def usable_examples(examples: DataFrame) -> DataFrame:
-    """The complete rows of the train, val and test periods."""
-    return examples.where("split IN ('train', 'val', 'test')")
+def split_examples(
+    features: DataFrame, rule: SplitRule = STANDARD_SPLIT, calendar: GridCalendar = EASTERN
+) -> DataFrame:
+    """The model columns of every feature row, with its `split`. `features` is read twice."""
+    labelled = with_split(model_columns(features, calendar), rule, calendar)
+    return labelled.selectExpr(*HOUR_KEY, "split", "* EXCEPT (load_area, ts, split)")
 
 
 def scoring_examples(features: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:

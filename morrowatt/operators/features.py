@@ -111,6 +111,16 @@ def explain_incomplete_rows(hours: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def with_usable_delay(readings: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:
+    """Add `usable_after_hours`: from `ts` to the first day whose forecast can use the reading."""
+    arrivals = readings.withColumn("arrival_date", calendar.date("received_at"))
+    in_time = F.col("received_at") <= calendar.instant("arrival_date", FORECAST_HOUR)
+    waiting = arrivals.withColumn("days_to_wait", F.when(in_time, 1).otherwise(2))
+    first_day = calendar.instant("date_add(arrival_date, days_to_wait)")
+    delay = (F.unix_micros(first_day) - F.unix_micros("ts")) / MICROS_PER_HOUR
+    return waiting.withColumn("usable_after_hours", delay).drop("arrival_date", "days_to_wait")
+
+
 def lags_known_the_day_before(readings: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:
     """For every metered hour, the load lags as they stood at its `cutoff`, noon of the day before.
 
@@ -118,15 +128,9 @@ def lags_known_the_day_before(readings: DataFrame, calendar: GridCalendar = EAST
     every H. That takes one aggregation however often the hour was restated, and ordinary lags then
     carry the values forward.
     """
-    arrivals = readings.withColumn("arrival_date", calendar.date("received_at"))
-    in_time = F.col("received_at") <= calendar.instant("arrival_date", FORECAST_HOUR)
-    usable = arrivals.withColumn("days_to_wait", F.when(in_time, 1).otherwise(2)).withColumn(
-        "usable_from", calendar.instant("date_add(arrival_date, days_to_wait)")
-    )
-    delayed = usable.withColumn("delay", F.expr("unix_micros(usable_from) - unix_micros(ts)"))
-    known = delayed.groupBy(*HOUR_KEY).agg(
+    known = with_usable_delay(readings, calendar).groupBy(*HOUR_KEY).agg(
         *[
-            F.expr(f"max_by(mw, if(delay <= {h * MICROS_PER_HOUR}, reading_id, NULL)) AS known_{h}")
+            F.expr(f"max_by(mw, if(usable_after_hours <= {h}, reading_id, NULL)) AS known_{h}")
             for h in LAG_HOURS["mw"]
         ]
     )

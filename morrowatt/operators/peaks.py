@@ -59,3 +59,21 @@ def with_place_in_month(days: DataFrame) -> DataFrame:
     order = "PARTITION BY load_area, month_start ORDER BY peak_mw DESC NULLS LAST, local_date"
     months = days.withColumn("month_start", F.trunc("local_date", "month"))
     return months.withColumn("place", F.expr(f"row_number() OVER ({order})"))
+
+
+def coincident_peaks(
+    load: DataFrame, register: DataFrame, calendar: GridCalendar = EASTERN
+) -> DataFrame:
+    """Per market and local day, the hour in which the summed load of its areas is highest.
+
+    `peak_areas` tells how many areas were metered in that hour, as a missing one lowers the sum.
+    """
+    members = load.join(register.select("load_area", "market_id"), "load_area")
+    totals = members.groupBy("market_id", "ts").agg(
+        F.expr("sum(mw) AS mw"), F.expr("count(*) AS peak_areas")
+    )
+    days = summarize_days(totals, ["market_id"], calendar=calendar)
+    metered = totals.withColumnRenamed("ts", "peak_ts")
+    return days.join(metered, ["market_id", "peak_ts"]).selectExpr(
+        "market_id", "local_date", "hours", "energy_mwh", "peak_hour", "mw AS peak_mw", "peak_areas"
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from morrowatt.sources.scratch import materialize_measured
 
-MAX_BROADCAST_ROWS = 100_000
+# The widest table that is looked up has rows of some 600 bytes, so at most 150 MB is broadcast.
+MAX_BROADCAST_ROWS = 250_000
 SALTS = 32
 
 

@@ -83,20 +83,19 @@ def update(workspace: Workspace) -> DataFrame:
     A reading affects only the ten days after it, and those depend only on the ten days before. So
     just that stretch of the inputs is read, and just the folders with a change are rewritten.
     """
-    table = workspace.features
-    table.finish_pending()
-    fresh = of_areas(read_fresh_load(workspace), workspace.inputs.table("load_areas"))
+    inputs, table = workspace.inputs, workspace.built_features()
+    fresh = of_areas(read_fresh_load(workspace), inputs.table("load_areas"))
     affected, span = materialize_measured(
         _days_around(fresh, before=0, after=_REACH_DAYS),
         first="coalesce(min(utc_day), 0)",
         last="coalesce(max(utc_day), 0)",
     )
     start, end = (span["first"] - _REACH_DAYS) * 86400, (span["last"] + 1) * 86400
-    hours = history_hours(workspace.inputs, fresh).where(
+    hours = history_hours(inputs, fresh).where(
         f"ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})"
     )
     needed = _on_days(hours, _days_around(affected, before=_REACH_DAYS, after=0))
-    after = _on_days(complete_feature_rows(needed, workspace.inputs.calendar), affected)
+    after = _on_days(complete_feature_rows(needed, inputs.calendar), affected)
     changes = materialize(_differences(_on_days(table.read_beside(affected), affected), after))
     table.replace_keys(HOUR_KEY, changes, changes.where("new IS NOT NULL").select("new.*"))
     return _describe_changes(changes)

@@ -14,10 +14,11 @@ from morrowatt.models.forest import STANDARD_FOREST
 from morrowatt.models.selection import FULL_GRID, selected_lag_lists
 from morrowatt.models.trees import ForestSettings
 from morrowatt.operators.areas import except_areas, of_areas
-from morrowatt.operators.examples import split_examples, usable_examples
+from morrowatt.operators.examples import model_columns, split_examples
 from morrowatt.operators.splits import STANDARD_SPLIT, SplitRule
 from morrowatt.plans.feature_store import history_features
 from morrowatt.plans.workspace import Workspace
+from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.text_files import write_importances
 
@@ -32,24 +33,30 @@ class TrainingSettings:
 STANDARD_TRAINING = TrainingSettings()
 
 
+def history_model_columns(inputs: Inputs) -> DataFrame:
+    """The history's feature rows, cut to what models use and computed once."""
+    return materialize(model_columns(history_features(inputs), inputs.calendar))
+
+
 @dataclass(frozen=True)
 class Training:
-    """The steps of training on a feature table. Each runs once, when it is first needed."""
+    """The steps of training on a stored feature table. Each runs once, when it is first needed."""
 
     features: DataFrame
     calendar: GridCalendar = EASTERN
     settings: TrainingSettings = STANDARD_TRAINING
 
+    @classmethod
+    def from_history(cls, inputs: Inputs) -> "Training":
+        """Train straight from the input tables, where no feature table is stored."""
+        return cls(history_model_columns(inputs), inputs.calendar)
+
     def only(self, areas: DataFrame) -> "Training":
         return Training(of_areas(self.features, areas), self.calendar, self.settings)
 
-    @cached_property
-    def examples(self) -> DataFrame:
-        """The labelled train, val and test rows."""
-        return usable_examples(self._split_rows)
-
     def rows(self, *splits: str) -> DataFrame:
-        return self._split_rows.where(F.col("split").isin(*splits))
+        """The complete rows of some splits, with the label and the model inputs."""
+        return self._examples.where(F.col("split").isin(*splits))
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -92,13 +99,14 @@ class Training:
         return report.fillna(blank)
 
     @cached_property
-    def _split_rows(self) -> DataFrame:
-        return split_examples(self.features, self.settings.split, self.calendar)
+    def _examples(self) -> DataFrame:
+        examples = split_examples(self.features, self.settings.split, self.calendar)
+        return materialize(examples.dropna())
 
     @cached_property
     def _areas(self) -> DataFrame:
         """Split sizes, status, and the test error of always predicting the fitted mean."""
-        sizes = self._split_rows.groupBy("load_area").agg(
+        sizes = self._examples.groupBy("load_area").agg(
             *[F.expr(f"count_if(split = '{s}') AS rows_{s}") for s in ("train", "val", "test")],
             bounded_mean("if(split IN ('train', 'val'), mw, NULL)").alias("fitted_mean"),
             bounded_mean("if(split = 'test', mw, NULL)").alias("test_mean"),
@@ -133,13 +141,11 @@ def train(
 
 def store_history_models(workspace: Workspace) -> None:
     """Fit and store the final models straight from the input history, without evaluating them."""
-    training = Training(history_features(workspace.inputs), workspace.inputs.calendar)
-    workspace.models.save(training.final_models, replace_all=True)
+    workspace.models.save(Training.from_history(workspace.inputs).final_models, replace_all=True)
 
 
 def resume(
     training: Training,
-    register: DataFrame,
     workspace: Workspace,
     also_done: DataFrame | None = None,
     force: bool = False,
@@ -148,7 +154,7 @@ def resume(
 
     `also_done` names areas whose model is kept elsewhere.
     """
-    pending = register.select("load_area")
+    pending = register = workspace.inputs.table("load_areas").select("load_area")
     if not force:
         pending = except_areas(pending, workspace.models.manifest())
         pending = pending if also_done is None else except_areas(pending, also_done)

@@ -20,6 +20,7 @@ REJECTED_LINE = f"{LINE}, file_name string, reason string, raw_line string"
 # Beyond this many areas, a folder for each would make too many small files.
 MAX_AREA_FOLDERS = 1_000
 
+_MARKER = "is_workspace"
 _FEATURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
 
 
@@ -31,6 +32,7 @@ class Workspace:
 
     def __init__(self, inputs: Inputs, root: str):
         self.inputs, self.spark, self.root = inputs, inputs.spark, root
+        self._claim_root()
 
         self.fresh_readings = self.table("fresh_readings", FRESH_READING)
         self.load_quarantine = self.table("load_quarantine", REJECTED_LINE)
@@ -90,6 +92,21 @@ class Workspace:
     def table(self, name: str, definition: str, layout: Layout = FLAT) -> Table:
         return Table(self.spark, f"{self.root}/{name}", definition, layout)
 
+    def built_features(self) -> Table:
+        """The feature table, which must exist, with any stopped update completed."""
+        if not self.features.exists():
+            raise FileNotFoundError(f"No feature table at {self.features.path}; run rawdata first")
+        self.features.finish_pending()
+        return self.features
+
+    def _claim_root(self) -> None:
+        """Jobs replace their own results, so a folder that holds anything else is refused."""
+        entries = files.names_in(self.spark, self.root)
+        if not entries:
+            files.set_flag(self.spark, f"{self.root}/{_MARKER}", True)
+        elif _MARKER not in entries:
+            raise FileExistsError(f"{self.root} is neither empty nor a workspace")
+
     @cached_property
     def _area_layout(self) -> Layout:
         """A folder per area, or for a large register per bucket of areas and year.

@@ -33,6 +33,16 @@ def load_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.revisions(Inputs(spark, sf_dir).table("metered_load"))
 
 
+def load_delivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late each area's load arrives per month, and how often too late for the shortest lag."""
+    return audits.delivery_delays(Inputs(spark, sf_dir).table("metered_load"))
+
+
+def suspect_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current loads that look like meter faults and would mislead a model as labels or lags."""
+    return audits.suspect_loads(versions.metered_hours(Inputs(spark, sf_dir).table("metered_load")))
+
+
 def weather_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How complete each weather measure is, per area and year."""
     observations = Inputs(spark, sf_dir).table("weather_hourly")

@@ -57,6 +57,32 @@ SELECT load_area, ts, count(DISTINCT reading_id) AS versions, count(DISTINCT mw)
 FROM ({READINGS}) GROUP BY load_area, ts HAVING versions > 1
 """
 
+DELIVERY_DELAYS = f"""
+SELECT load_area, date_trunc('month', {LOCAL})::DATE AS month_start, count(*) AS hours,
+       avg(waited) AS mean_delay_hours, max(waited) AS max_delay_hours,
+       count(*) FILTER (
+           timezone('America/New_York', arrived)
+           > timezone('America/New_York', ts + INTERVAL 72 HOUR)::DATE - INTERVAL 12 HOUR
+       ) AS late_hours
+FROM (
+    SELECT load_area, ts, min(received_at) AS arrived, (epoch(arrived) - epoch(ts)) / 3600 AS waited
+    FROM ({READINGS}) WHERE mw IS NOT NULL GROUP BY 1, 2
+)
+GROUP BY 1, 2
+"""
+
+SUSPECT_READINGS = f"""
+WITH hours AS ({METERED_HOURS}), usual AS (
+    SELECT load_area, ts + to_hours(lag) AS ts, list(mw ORDER BY mw)[count(*) // 2 + 1] AS usual_mw
+    FROM (SELECT *, unnest(range(24, 169, 24)) AS lag FROM hours) GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT load_area, ts, mw, usual_mw, CASE
+    WHEN mw <= 0 THEN 'not_positive' WHEN mw / nullif(usual_mw, 0) > 2 THEN 'spike'
+    WHEN usual_mw / mw > 2 THEN 'dip'
+END AS reason
+FROM hours LEFT JOIN usual USING (load_area, ts) WHERE reason IS NOT NULL
+"""
+
 WEATHER_COMPLETENESS = f"""
 SELECT load_area, year(timezone('UTC', ts))::INT AS utc_year, measure, count(*) AS hours,
        count(value) AS filled_hours, min(value) AS min_value, max(value) AS max_value

@@ -38,9 +38,9 @@ def ingest_weather_files(
 
 def union_load_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History and fresh readings appended without merging, showing where they overlap."""
-    inputs = Inputs(spark, sf_dir)
-    fresh = ingest.read_fresh_load(inputs, Workspace.scratch(spark, sf_dir))
-    return versions.append_batches(inputs.load_history(), fresh)
+    workspace = Workspace.scratch(spark, sf_dir)
+    fresh = ingest.read_fresh_load(workspace)
+    return versions.append_batches(workspace.inputs.load_history(), fresh)
 
 
 def upsert_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:

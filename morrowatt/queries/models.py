@@ -33,15 +33,15 @@ def train_all_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, sf_dir: str, force: bool = False) -> DataFrame:
     """Train just those areas for which the file listing shows no model, or with `force` all."""
-    inputs, steps = Inputs(spark, sf_dir), Training(training_features(spark, sf_dir))
+    workspace = Workspace.scratch(spark, sf_dir)
+    inputs = workspace.inputs
     listed = areas.areas_with_file(inputs.table("stored_files"), areas.MODEL_FILE)
-    register = inputs.table("load_areas")
-    return training.resume(steps, register, Workspace.scratch(spark, sf_dir), listed, force)
+    return training.resume(Training.from_history(inputs), workspace, listed, force)
 
 
 def forest_holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every val and test hour as predicted by a forest that was not fitted on it."""
-    steps = Training(training_features(spark, sf_dir))
+    steps = Training.from_history(Inputs(spark, sf_dir))
     return steps.val_predictions().unionByName(steps.test_predictions())
 
 
@@ -56,19 +56,20 @@ def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty most important encoded inputs of each area's forest."""
-    models = Training(training_features(spark, sf_dir)).final_models
+    models = Training.from_history(Inputs(spark, sf_dir)).final_models
     return area_models.leading_features(models.importances())
 
 
 def grouped_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's importances summed over the indicators of each original column."""
-    models = Training(training_features(spark, sf_dir)).final_models
+    models = Training.from_history(Inputs(spark, sf_dir)).final_models
     return area_models.importance_by_column(models.importances())
 
 
 def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save and reload each area's model, and count the test hours that it then predicts otherwise."""
-    steps, store = Training(training_features(spark, sf_dir)), Workspace.scratch(spark, sf_dir).models
+    workspace = Workspace.scratch(spark, sf_dir)
+    steps, store = Training.from_history(workspace.inputs), workspace.models
     before = steps.test_predictions().withColumnRenamed("predicted_mw", "before_mw")
     store.save(steps.final_models)
     loaded = store.load()
@@ -80,7 +81,7 @@ def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     described = loaded.encoders.selectExpr(
         "load_area", "'loaded' AS status", "numeric_inputs", "categorical_inputs"
     ).join(checks, "load_area")
-    register = Inputs(spark, sf_dir).table("load_areas").select("load_area")
+    register = workspace.inputs.table("load_areas").select("load_area")
     return register.join(described, "load_area", "left").fillna({"status": "missing"})
 
 
@@ -108,7 +109,8 @@ def run_all_tasks(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF)
 
 def pooled_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store one forest for all areas, and give its test error in each."""
-    steps, path = Training(training_features(spark, sf_dir)), Workspace.scratch(spark, sf_dir).pooled_model
+    workspace = Workspace.scratch(spark, sf_dir)
+    steps, path = Training.from_history(workspace.inputs), workspace.pooled_model
     pooled.fit_pooled(steps.rows("train", "val")).save(path)
     predictions = pooled.PooledModel.load(spark, path).predict(steps.rows("test"), "mw")
     return predictions.groupBy("load_area").agg(

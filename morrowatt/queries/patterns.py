@@ -26,6 +26,11 @@ def top_peak_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def market_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each market's daily energy and the hour in which its areas together draw the most."""
+    return peaks.coincident_peaks(_load(spark, sf_dir), Inputs(spark, sf_dir).table("load_areas"))
+
+
 def approx_load_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated points of each area's yearly load-duration curve."""
     return patterns.duration_curve(_load(spark, sf_dir))

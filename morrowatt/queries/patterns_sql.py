@@ -25,6 +25,17 @@ SELECT load_area, date_trunc('month', local_date)::DATE AS month_start,
 FROM ({DAILY_PEAKS}) QUALIFY place <= 3
 """
 
+MARKET_PEAKS = f"""
+SELECT market_id, {LOCAL_DATE} AS local_date, count(*) AS hours, sum(total) AS energy_mwh,
+       first({LOCAL_HOUR} ORDER BY total DESC, ts) AS peak_hour, max(total) AS peak_mw,
+       first(areas ORDER BY total DESC, ts) AS peak_areas
+FROM (
+    SELECT market_id, ts, sum(mw) AS total, count(*) AS areas
+    FROM ({METERED_HOURS}) JOIN load_areas USING (load_area) GROUP BY 1, 2
+)
+GROUP BY 1, 2
+"""
+
 HOLIDAY_LOAD_EFFECT = f"""
 WITH named AS (SELECT * FROM ({METERED_HOURS}) {HOLIDAY_JOIN})
 SELECT h.load_area, h.holiday_name, count(*) AS hours, avg(h.mw) AS holiday_mw,

@@ -7,11 +7,15 @@ from morrowatt.columns import HOUR_KEY
 from morrowatt.functions.numeric import root_mean_square
 from morrowatt.models import encoding, ridge, selection
 from morrowatt.operators import accuracy, splits
-from morrowatt.plans.training import Training
+from morrowatt.operators.examples import split_examples
+from morrowatt.plans.training import history_model_columns
 from morrowatt.plans.workspace import Workspace
 from morrowatt.queries.features import training_features
+from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
 
+_IS_TRAIN = "split = 'train'"
+
 
 def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's time bounds, cut-offs and row counts for the split of its feature rows."""
@@ -20,35 +24,36 @@ def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled train, val and test rows with just the columns that models may use."""
-    return _training(spark, sf_dir).examples
+    examples = split_examples(history_model_columns(Inputs(spark, sf_dir)))
+    return examples.where("split IN ('train', 'val', 'test')")
 
 
 def standardize_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The candidate lags of the train rows as z-scores within each area."""
-    return selection.standardize(_training(spark, sf_dir).rows("train"))
+    return selection.standardize(_train_rows(spark, sf_dir))
 
 
 def top_correlated_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's two lags most correlated with load, used when selection keeps none."""
-    return selection.most_correlated(_training(spark, sf_dir).rows("train"))
+    return selection.most_correlated(_train_rows(spark, sf_dir))
 
 
 def elastic_net_cv_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's cross-validated elastic-net error at all 300 points of the penalty grid."""
-    return _with_exact_ratio(selection.cross_validate(_training(spark, sf_dir).rows("train")))
+    return _with_exact_ratio(selection.cross_validate(_train_rows(spark, sf_dir)))
 
 
 def elastic_net_select(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's lag weights at its best penalty, and which lags it keeps."""
-    return _with_exact_ratio(selection.select_lags(_training(spark, sf_dir).rows("train")))
+    return _with_exact_ratio(selection.select_lags(_train_rows(spark, sf_dir)))
 
 
 def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each area's encoder, and show the size and the set indicators of each row's vector."""
-    training = _training(spark, sf_dir)
+    examples = model_inputs(spark, sf_dir)
     encoders = Workspace.scratch(spark, sf_dir).table("encoders", encoding.ENCODER_COLUMNS)
-    encoders.overwrite(encoding.fit_encoders(training.rows("train")))
-    return encoding.with_vector(training.examples, encoders.read()).selectExpr(
+    encoders.overwrite(encoding.fit_encoders(examples.where(_IS_TRAIN)))
+    return encoding.with_vector(examples, encoders.read()).selectExpr(
         *HOUR_KEY, "split", "size(vector) AS vector_size", "one_positions", "one_names"
     )
 
@@ -60,17 +65,17 @@ def naive_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ridge_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hold-out error of a linear ridge model that is fitted on each area's train rows."""
-    training = _training(spark, sf_dir)
-    encoded = encoding.with_vector(training.examples, encoding.fit_encoders(training.rows("train")))
-    models = ridge.fit_ridge(encoded.where("split = 'train'"))
-    predictions = ridge.predict_ridge(encoded.where("split != 'train'"), models)
+    examples = model_inputs(spark, sf_dir)
+    encoded = encoding.with_vector(examples, encoding.fit_encoders(examples.where(_IS_TRAIN)))
+    models = ridge.fit_ridge(encoded.where(_IS_TRAIN))
+    predictions = ridge.predict_ridge(encoded.where(f"NOT {_IS_TRAIN}"), models)
     return predictions.groupBy("load_area", "split").agg(
         F.expr("count(*) AS row_count"), root_mean_square("predicted_mw - mw").alias("rmse")
     )
 
 
-def _training(spark: SparkSession, sf_dir: str) -> Training:
-    return Training(training_features(spark, sf_dir))
+def _train_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return model_inputs(spark, sf_dir).where(_IS_TRAIN)
 
 
 def _with_exact_ratio(rows: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def compare_forecasts(spark: SparkSession, sf_dir: str, baseline: str | None = N
     return comparisons.compare_hours(forecasts, baseline)
 
 
+def forecast_consensus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mean of all forecasters for each area-hour, and how much they disagree."""
+    forecasts = versions.usable_forecasts(Inputs(spark, sf_dir).table("peer_forecasts"))
+    return comparisons.consensus(forecasts)
+
+
 def _forecast_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     forecasts = versions.usable_forecasts(Inputs(spark, sf_dir).table("peer_forecasts"))
     return peaks.day_forecasts(forecasts, ["forecaster", "load_area"])

@@ -110,3 +110,10 @@ FROM (
     FROM facing WHERE forecaster > rival
 ) USING (forecaster_a, forecaster_b, load_area, ts)
 """
+
+FORECAST_CONSENSUS = f"""
+SELECT load_area, ts, count(*) AS forecasters, avg(predicted_mw) AS mean_mw,
+       min(predicted_mw) AS min_mw, max(predicted_mw) AS max_mw,
+       sqrt(var_pop(predicted_mw)) AS spread_mw
+FROM ({USABLE_FORECASTS}) GROUP BY 1, 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from morrowatt.sources.files import hadoop_path
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,11 +63,12 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark)}/morrowatt-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = f"{shared}/morrowatt-{uuid.uuid4().hex}"
         system, own_folder = hadoop_path(spark, folder)
         system.mkdirs(own_folder)
         system.deleteOnExit(own_folder)
-        _application_folders[application] = folder
-    return _application_folders[application]
+        _application_folders[key] = folder
+    return _application_folders[key]

@@ -15,6 +15,11 @@ from morrowatt.sources.scratch import materialize
 MAX_NAMED_FOLDERS = 5_000
 
 
+def no_rows(spark: SparkSession, definition: str) -> DataFrame:
+    """An empty table with these columns, which the optimizer removes from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{definition}>>))").where("false")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at `path` with the given column definitions, of which the first is never null."""
@@ -37,7 +42,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._rows(self._scan())
+        return self._rows(self._scan(self.path))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders in which `rows` would lie."""
@@ -83,7 +88,7 @@ class Table:
         """Swap in the staged folders of an update that has not been completed."""
         if not files.is_flag_set(self.spark, self._pending_flag):
             return
-        staged, folders = self._reader().parquet(self._staging_path), list(self.layout.folders)
+        staged, folders = self._scan(self._staging_path), list(self.layout.folders)
         filled = staged.where(self._is_row)
         # A write replaces only folders that get a row, so one that became empty gets a blank row.
         emptied = staged.where(f"NOT {self._is_row}").join(
@@ -104,19 +109,19 @@ class Table:
     def _is_row(self) -> str:
         return f"({self.schema.names[0]} IS NOT NULL)"
 
-    def _reader(self):
-        folders = "".join(f", {name} string" for name in self.layout.folders)
-        return self.spark.read.schema(self.definition + folders)
-
-    def _scan(self) -> DataFrame:
-        return self._reader().parquet(*([self.path] if self.exists() else []))
+    def _scan(self, path: str) -> DataFrame:
+        definition = self.definition + "".join(f", {name} string" for name in self.layout.folders)
+        if not files.exists(self.spark, path):
+            return no_rows(self.spark, definition)
+        return self.spark.read.schema(definition).parquet(path)
 
     def _read_folders(self, wanted: DataFrame) -> DataFrame:
-        names, listed = list(self.layout.folders), wanted.take(MAX_NAMED_FOLDERS + 1)
+        scan, names = self._scan(self.path), list(self.layout.folders)
+        listed = wanted.take(MAX_NAMED_FOLDERS + 1)
         if not 0 < len(listed) <= MAX_NAMED_FOLDERS:
-            return self._rows(self._scan().join(wanted, names, "left_semi"))
+            return self._rows(scan.join(wanted, names, "left_semi"))
         paths = ", ".join(f"'{'/'.join(folder)}'" for folder in listed)
-        return self._rows(self._scan().where(f"concat_ws('/', {', '.join(names)}) IN ({paths})"))
+        return self._rows(scan.where(f"concat_ws('/', {', '.join(names)}) IN ({paths})"))
 
     def _rows(self, scan: DataFrame) -> DataFrame:
         return scan.where(self._is_row).selectExpr(*self.schema.names)

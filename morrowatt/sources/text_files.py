@@ -11,6 +11,7 @@ from morrowatt.functions.numeric import finite
 from morrowatt.functions.parsing import US_TIME_FORMAT, parse_instant
 from morrowatt.sources.inputs import MEASURE_COLUMNS
 from morrowatt.sources.layouts import AREA_FROM_FOLDER, Layout
+from morrowatt.sources.tables import no_rows
 
 LOAD_FILE_COLUMNS = ("datetime_beginning_utc", "datetime_beginning_ept", "zone", "load_area", "mw")
 _REQUIRED_LOAD_COLUMNS = {"datetime_beginning_utc", "load_area", "mw"}
@@ -80,7 +81,7 @@ def read_yearly_load_files(
     """
     as_text = ", ".join(f"{name} string" for name in LOAD_FILE_COLUMNS)
     reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, multiLine=multi_line)
-    years = [spark.read.schema(f"{as_text}, file_year int").csv([])]
+    years = [no_rows(spark, f"{as_text}, file_year int")]
     for year, path in paths.items():
         rows = reader.csv(path)
         if missing := _REQUIRED_LOAD_COLUMNS.difference(rows.columns):

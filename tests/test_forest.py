@@ -7,6 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from morrowatt.models.forest import fit_forests
 from morrowatt.models.trees import ForestSettings
+from morrowatt.operators import skew
 from tests.support import HOUR, column, frame, to_pandas, utc
 
 SETTINGS = ForestSettings(trees=20)
@@ -90,6 +91,12 @@ def test_a_key_too_large_for_one_task_is_cut_into_cells(train, held_out, forests
     np.testing.assert_allclose(in_cells["importance"], whole["importance"], atol=0.01)
 
 
+def test_cells_are_the_same_with_salted_joins(train, held_out, monkeypatch):
+    broadcast = column(fit(train, CRAMPED).predict(held_out), "prediction")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert column(fit(train, CRAMPED).predict(held_out), "prediction") == broadcast
+
+
 def test_cells_that_stay_too_large_become_leaves(train):
     big = train.where("load_area = 'BIG'")
     stumps = fit(big, replace(CRAMPED, max_depth=1))

@@ -137,15 +137,14 @@ def test_resumed_training_fits_only_what_is_missing(finished, tmp_path):
     workspace = Workspace(finished.inputs, str(tmp_path))
     workspace.models.save(finished.models.load(["EAST"]))
     steps = Training(finished.features.read(), settings=SMALL_MODELS)
-    register = finished.inputs.table("load_areas")
 
-    report = by_area(training.resume(steps, register, workspace))
+    report = by_area(training.resume(steps, workspace))
     assert (report["EAST"].status, report["WEST"].status) == ("skipped", "trained")
     unbroken = by_area(finished.training_report.read())
     assert report["WEST"].test_rmse == pytest.approx(unbroken["WEST"].test_rmse, rel=1e-12)
     assert column(workspace.models.manifest(), "saved_in", "load_area") == [1, 2]
 
-    training.resume(steps, register, workspace, force=True)
+    training.resume(steps, workspace, force=True)
     assert column(workspace.models.manifest(), "saved_in", "load_area") == [3, 3]
 
 
