@@ -34,5 +34,5 @@ def root_mean_square(error: str) -> Column:
 
 
 def bounded_mean(value: str) -> Column:
-    """Aggregate: the mean, held within the values' range so that a constant gives exactly itself."""
+    """Aggregate: the mean, kept within the values' range so that a constant gives just itself."""
     return F.expr(f"least(greatest(avg({value}), min({value})), max({value}))")

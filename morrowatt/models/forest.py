@@ -35,10 +35,10 @@ _NODE_COLUMNS = ("input", "value", "child", "gain")
 
 _ROW_HASH = "xxhash64(load_area, ts)"
 
-# Work is cut into a few tasks per core, within limits. The time to grow a cell's trees rises a
-# little faster than its rows, because the trees get deeper.
-_TASKS_PER_CORE = 4
+_MIN_TASKS_PER_CORE, _MAX_TASKS_PER_CORE = 4, 50
 _MIN_ROWS_PER_TASK = 1_000
+
+# The time to grow a cell's trees rises a little faster than its rows, as the trees get deeper.
 _WORK_EXPONENT = 1.3
 
 # Top splits try every value of an input that has this many significant binary digits. That needs
@@ -163,7 +163,7 @@ def fit_forests(
 def _grow(
     rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings, work: float
 ) -> DataFrame:
-    """Grow the trees of each cell. A cell with more than a fair share of work gets several tasks."""
+    """Grow the trees of each cell, each `part` of it making its share of them."""
     output = Output(rows, [*keys], TREE_COLUMNS)
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -181,18 +181,25 @@ def _grow(
             batches.append(output.batch(key[:-3], header | nodes))
         return pa.Table.from_batches(batches, output.arrow).combine_chunks()
 
-    fair_share = work / (_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    limits = np.array([_MIN_ROWS_PER_TASK, STANDARD_FOREST.rows_per_task]) ** _WORK_EXPONENT
-    task_work = float(np.clip(fair_share, *limits))
-    tasks = max(1, round(work / task_work))
-    parts = f"least(ceil(pow(cell_rows, {_WORK_EXPONENT}) / {task_work}D), {settings.trees})"
-    dealt = rows.selectExpr("* EXCEPT (cell_rows, cell_mean)", f"{parts} AS parts").withColumn(
+    dealt = _deal_out(rows, keys, settings.trees, work)
+    parts = dealt.groupBy(*keys, "cell", "part", "parts", "task")
+    return parts.applyInArrow(grow, output.definition)
+
+
+def _deal_out(rows: DataFrame, keys: Sequence[str], trees: int, work: float) -> DataFrame:
+    """Spread cells over tasks. One with more than a task's share is copied into several parts."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    full_cells = work / STANDARD_FOREST.rows_per_task**_WORK_EXPONENT
+    wanted = min(max(full_cells, _MIN_TASKS_PER_CORE * cores), _MAX_TASKS_PER_CORE * cores)
+    share = max(work / wanted, _MIN_ROWS_PER_TASK**_WORK_EXPONENT)
+    tasks = max(1, round(work / share))
+    parts = f"least(ceil(pow(cell_rows, {_WORK_EXPONENT}) / {share}D), {trees})"
+    copies = rows.selectExpr("* EXCEPT (cell_rows, cell_mean)", f"{parts} AS parts").withColumn(
         "part", F.expr("explode(sequence(0L, parts - 1))")
     )
     # The parts of a cell go to successive tasks; hashing would let some fall together.
     task = F.expr(f"int(pmod(hash({', '.join(keys)}, cell) + part, {tasks}))")
-    spread = dealt.withColumn("task", task).repartitionById(tasks, "task")
-    return spread.groupBy(*keys, "cell", "part", "parts", "task").applyInArrow(grow, output.definition)
+    return copies.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def _leaves(cells: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
@@ -222,7 +229,7 @@ def _best_splits(
     ).selectExpr(
         "*",
         "input >= first_category AS is_category",
-        f"pow(2, floor(log2(greatest(abs(exact), 1E-3))) - {_TOP_SPLIT_BITS})  AS step",
+        f"pow(2, floor(log2(greatest(abs(exact), 1E-3))) - {_TOP_SPLIT_BITS}) AS step",
     )
     binned = values.withColumn("value", F.expr("if(is_category, exact, ceil(exact / step) * step)"))
     histograms = binned.groupBy(*cell, "input", "is_category", "value").agg(

@@ -54,7 +54,8 @@ def cross_validate(train: DataFrame, grid: PenaltyGrid = FULL_GRID) -> DataFrame
             return dict.fromkeys([*columns, "cv_mse"], np.empty(0))
         return {**columns, "cv_mse": path.cv_errors()}
 
-    return _along_path(train, grid, errors, "l1_ratio double, step int, alpha double, cv_mse double")
+    definition = "l1_ratio double, step int, alpha double, cv_mse double"
+    return _along_path(train, grid, errors, definition)
 
 
 def select_lags(train: DataFrame, grid: PenaltyGrid = FULL_GRID) -> DataFrame:

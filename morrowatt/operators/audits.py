@@ -63,10 +63,10 @@ def check_wall_clocks(readings: DataFrame, calendar: GridCalendar = EASTERN) ->
     distinct = readings.select("reading_id", *HOUR_KEY, text).distinct()
     parsed = distinct.withColumn("parsed", parse_instant(text))
     kind = F.when(F.isnull("parsed"), "unparsable").when(has_offset(text), "zoned")
-    zoned = F.col("kind") == "zoned"
+    zoned, as_written = F.col("kind") == "zoned", UTC.wall_clock("parsed")
     times = {
         "ts_utc": F.when(zoned, F.col("parsed")),
-        "ts_local": F.when(zoned, calendar.wall_clock("parsed")).otherwise(UTC.wall_clock("parsed")),
+        "ts_local": F.when(zoned, calendar.wall_clock("parsed")).otherwise(as_written),
     }
     checked = parsed.withColumn("kind", kind.otherwise("naive")).withColumns(times)
     agrees = F.col("ts_local") == calendar.wall_clock()
@@ -119,10 +119,10 @@ def suspect_loads(load: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
         WHEN usual_mw > 0 AND mw > usual_mw * {factor}D THEN 'spike'
         WHEN mw < usual_mw / {factor}D THEN 'dip'
     END"""
-    judged = with_history(load, terms, WEEK_HOURS).selectExpr(
+    compared = with_history(load, terms, WEEK_HOURS).selectExpr(
         *HOUR_KEY, "mw", f"{usual} AS usual_mw", f"{reason} AS reason"
     )
-    return judged.where("reason IS NOT NULL")
+    return compared.where("reason IS NOT NULL")
 
 
 def measure_completeness(weather: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from morrowatt.columns import (
 from morrowatt.functions.clock import EASTERN, MICROS_PER_HOUR, GridCalendar
 from morrowatt.operators.skew import number_rows
 
-BLOCK_HOURS = 180 * 24
+# With its ten days of history, a block stays below the 4,096 rows that a window keeps in memory.
+BLOCK_HOURS = 160 * 24
 
 
 def time_block(hours_later: int = 0) -> str:

@@ -55,7 +55,8 @@ def resume(workspace: Workspace, also_done: DataFrame | None = None) -> DataFram
     done = workspace.finished_features.read()
     if also_done is not None:
         done = done.unionByName(also_done)
-    pending = materialize(except_areas(workspace.inputs.table("load_areas").select("load_area"), done))
+    register = workspace.inputs.table("load_areas").select("load_area")
+    pending = materialize(except_areas(register, done))
     rows = history_features(workspace.inputs, read_fresh_load(workspace), pending)
     workspace.features.update(rows, lambda stored: except_areas(stored, pending).unionByName(rows))
     workspace.finished_features.append(pending)

@@ -35,7 +35,8 @@ def read_fetched_weather(
 
 def store_load_history(workspace: Workspace) -> None:
     """Start the load table from the yearly files, with one current reading per area and hour."""
-    workspace.load.overwrite(current_load(workspace.inputs.load_history()).selectExpr(*_FROM_HISTORY))
+    load = current_load(workspace.inputs.load_history())
+    workspace.load.overwrite(load.selectExpr(*_FROM_HISTORY))
 
 
 def merge_fresh_load(workspace: Workspace) -> None:

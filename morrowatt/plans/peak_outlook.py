@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import peak_day_flag
@@ -29,16 +29,14 @@ def peak_outlook(inputs: Inputs, as_of: date, flag_from: float = FLAG_PROBABILIT
     hours = load_or_weather_hours(readings, inputs.table("weather_hourly"))
     days = materialize(describe_days(of_areas(hours, inputs.table("load_areas")), calendar))
 
-    day = F.col("local_date")
-    holdout_start = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
-    held_out = (day >= holdout_start) & F.col("is_peak_day").isNotNull()
-    periods = {"holdout": (day < holdout_start, held_out), "coming": (day <= as_of, day > as_of)}
-    holdout, coming = (
-        with_peak_probability(days.where(judged), fit_peak_days(days.where(learned))).withColumn(
-            "period", F.lit(period)
-        )
-        for period, (learned, judged) in periods.items()
-    )
+    def assess(period: str, learn_from: Column, apply_to: Column) -> DataFrame:
+        chosen = days.where(apply_to).withColumn("period", F.lit(period))
+        return with_peak_probability(chosen, fit_peak_days(days.where(learn_from)))
+
+    day, is_known = F.col("local_date"), F.col("is_peak_day").isNotNull()
+    last_month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+    holdout = assess("holdout", day < last_month, (day >= last_month) & is_known)
+    coming = assess("coming", day <= as_of, day > as_of)
     return holdout.unionByName(coming).select(
         "load_area",
         "local_date",

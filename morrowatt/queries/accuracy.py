@@ -33,4 +33,5 @@ def score_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _scored_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
-    return accuracy.forecasts_with_load(inputs.table("peer_forecasts"), inputs.table("metered_load"))
+    forecasts, readings = inputs.table("peer_forecasts"), inputs.table("metered_load")
+    return accuracy.forecasts_with_load(forecasts, readings)

@@ -39,7 +39,7 @@ _HISTORY_ROWS = _feature_rows(CURRENT_HISTORY, "LEFT", CURRENT_WEATHER)
 TRAINING_FEATURES = f"SELECT * FROM ({_HISTORY_ROWS}) WHERE COLUMNS(*) IS NOT NULL"
 
 INCOMPLETE_ROWS = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT load_area, mw + temp + {" + ".join(CANDIDATE_LAGS)} AS model_sum, CASE
         WHEN mw IS NULL THEN 'no_mw'
         WHEN temp IS NULL THEN 'no_temp'
@@ -52,7 +52,7 @@ WITH judged AS (
 SELECT load_area, count(fate) AS load_rows,
        {each("count(*) FILTER (fate = '{0}') AS {0}", "no_mw no_temp warm_up no_lag kept".split())},
        count(model_sum) AS kept_for_model
-FROM load_areas LEFT JOIN judged USING (load_area) GROUP BY load_area
+FROM load_areas LEFT JOIN classified USING (load_area) GROUP BY load_area
 """
 
 STORED_FEATURES = f"""

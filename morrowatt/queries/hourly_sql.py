@@ -27,7 +27,9 @@ holiday_name IS NOT DISTINCT FROM 'Thanksgiving Day' AS is_thanksgiving,
 holiday_name IS NOT DISTINCT FROM 'Thanksgiving Eve' AS is_thanksgiving_eve,
 holiday_name IS NOT DISTINCT FROM 'Black Friday' AS is_black_friday
 """
-DEGREE_COLUMNS = "(abs(18 - temp) + (18 - temp)) / 2 AS hdd, (abs(temp - 18) + (temp - 18)) / 2 AS cdd"
+DEGREE_COLUMNS = """
+(abs(18 - temp) + (18 - temp)) / 2 AS hdd, (abs(temp - 18) + (temp - 18)) / 2 AS cdd
+"""
 ROLLING_COLUMNS = each(
     """avg(temp) OVER (PARTITION BY load_area ORDER BY epoch_us(ts)
        RANGE {0} * 3600000000 - 1 PRECEDING) AS temp_rolling_{0}""",

@@ -67,7 +67,7 @@ def grouped_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save and reload each area's model, and count the test hours that it then predicts otherwise."""
+    """Save and reload each area's model, and count the test predictions that this changes."""
     workspace = Workspace.scratch(spark, sf_dir)
     steps, store = Training.from_history(workspace.inputs), workspace.models
     before = steps.test_predictions().withColumnRenamed("predicted_mw", "before_mw")
@@ -76,7 +76,8 @@ def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     same = f"abs(predicted_mw - before_mw) <= {SAME_PREDICTION} * abs(before_mw)"
     both = before.join(loaded.predict(steps.rows("test")), HOUR_KEY, "left")
     checks = both.groupBy("load_area").agg(
-        F.expr("count(*) AS rows_checked"), F.expr(f"count_if(({same}) IS NOT TRUE) AS rows_changed")
+        F.expr("count(*) AS rows_checked"),
+        F.expr(f"count_if(({same}) IS NOT TRUE) AS rows_changed"),
     )
     described = loaded.encoders.selectExpr(
         "load_area", "'loaded' AS status", "numeric_inputs", "categorical_inputs"

@@ -26,7 +26,8 @@ FROM ({_SPLIT_FEATURES}) WHERE split IN ('train', 'val', 'test')
 _TRAIN_ROWS = f"SELECT * FROM ({MODEL_INPUTS}) WHERE split = 'train'"
 
 _Z_SCORE = """if(
-    min({0}) OVER area = max({0}) OVER area, 0, ({0} - avg({0}) OVER area) / stddev_pop({0}) OVER area
+    min({0}) OVER area = max({0}) OVER area, 0,
+    ({0} - avg({0}) OVER area) / stddev_pop({0}) OVER area
 ) AS {0}"""
 
 STANDARDIZED_LAGS = f"""

@@ -33,7 +33,9 @@ SELECT * REPLACE (if(isfinite(mw), mw, NULL) AS mw), datetime_beginning_utc AS t
 
 HISTORY_READINGS = f"SELECT * FROM ({READINGS}) WHERE file_year BETWEEN 2018 AND 2025"
 
-_LAST_READING = "QUALIFY row_number() OVER (PARTITION BY load_area, ts ORDER BY reading_id DESC) = 1"
+_LAST_READING = """
+QUALIFY row_number() OVER (PARTITION BY load_area, ts ORDER BY reading_id DESC) = 1
+"""
 
 CURRENT_LOAD = f"SELECT * FROM ({READINGS}) {_LAST_READING}"
 

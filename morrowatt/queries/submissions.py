@@ -65,7 +65,7 @@ def parse_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compare_submissions(spark: SparkSession, sf_dir: str, baseline: str | None = None) -> DataFrame:
-    """Field-by-field differences between teams' lines. Invalid lines are set aside with a reason."""
+    """Field-by-field differences between teams' lines; invalid ones are set aside with a reason."""
     inputs = Inputs(spark, sf_dir)
     register = inputs.table("load_areas")
     checked = submissions.check_submissions(inputs.table("peer_submissions"), register)

@@ -61,8 +61,8 @@ WITH cut AS (
            END AS fault
     FROM cut
 )
-SELECT *, coalesce(fault, if(submission_id = max(submission_id) OVER rivals, 'current', 'superseded'))
-           AS status
+SELECT *, submission_id = max(submission_id) OVER rivals AS is_last,
+       coalesce(fault, if(is_last, 'current', 'superseded')) AS status
 FROM faults WINDOW rivals AS (PARTITION BY market_id, forecaster, target_date, fault)
 """
 
@@ -78,7 +78,7 @@ WITH fields AS (
     FROM ({_CHECKED_LINES}) WHERE status = 'current'
 )
 SELECT f.market_id, forecaster, target_date, (i + 2)::INT AS field_no, load_area,
-       CASE WHEN i < 24 * n THEN 'load' WHEN i < 25 * n THEN 'peak_hour' ELSE 'peak_day' END AS kind,
+       if(i < 24 * n, 'load', if(i < 25 * n, 'peak_hour', 'peak_day')) AS kind,
        if(i < 24 * n, i % 24, NULL)::INT AS hour, nullif(field, '')::BIGINT AS field_value
 FROM fields f JOIN ({AREA_ORDINALS}) a
   ON a.market_id = f.market_id AND ordinal = 1 + if(i < 24 * n, i // 24, i % n)

@@ -94,6 +94,6 @@ def _split_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _parsed_lines(lines: DataFrame, reason: str, values: Mapping[str, Column]) -> DataFrame:
-    judged = lines.withColumns({"reason": F.expr(reason), **values})
+    parsed = lines.withColumns({"reason": F.expr(reason), **values})
     # Filters stop at a generator. Pushed further down, each would parse the line once more.
-    return judged.selectExpr(*_LINE_COLUMNS, f"inline(array(struct(reason, {', '.join(values)})))")
+    return parsed.selectExpr(*_LINE_COLUMNS, f"inline(array(struct(reason, {', '.join(values)})))")

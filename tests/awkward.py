@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, the corrupted text too, is made up for tests."""
+"""Small input tables of edge cases. All of it, the corrupted text too, is made up for tests."""
 
 import itertools
 import math
@@ -14,7 +14,8 @@ EASTERN = ZoneInfo("America/New_York")
 LAST_METERED = utc("2025-11-22 04:00")
 
 # Codes that paths, CSV and type inference tend to mangle.
-ODD_CODES = ["", " ", "007", "7", "a/b=c%20", 'q"uo,te', "Ünï", "NORTH ", "north", "_x", "\U0001f50c"]
+PLUG = "\N{ELECTRIC PLUG}"
+ODD_CODES = ["", " ", "007", "7", "a/b=c%20", 'q"uo,te', "Ünï", "NORTH ", "north", "_x", PLUG]
 
 WRITTEN_TIMES = [
     "11/20/2025 5:00:00 AM",
@@ -49,7 +50,7 @@ WRITTEN_TIMES = [
     "45931.375",
     "",
 ]
-WRITTEN_NUMBERS = ["1", "-0.5", "007.50", "", "NaN", "nan", "1e3", "+1", ".5", "5.", " 5", "1.2.3", "٣"]
+WRITTEN_NUMBERS = "1|-0.5|007.50||NaN|nan|1e3|+1|.5|5.| 5|1.2.3|٣".split("|")
 
 
 def write_awkward_inputs(folder: Path) -> str:
@@ -72,7 +73,7 @@ def write_awkward_inputs(folder: Path) -> str:
             ("DRY", 2, ["03003"]),
             ("LOCKED", 2, ["01001-77"]),
             ("SILENT", 2, None),
-            *[(code, 3, ["01001"]) for code in ("", "007", "7", "a/b=c%20", "\U0001f50c", "Ａ")],
+            *[(code, 3, ["01001"]) for code in ("", "007", "7", "a/b=c%20", PLUG, "Ａ")],
         ],
         postal_codes=[
             ("01001", "Twice", 40.0, -75.0),
@@ -221,10 +222,11 @@ def _load_files() -> list[tuple[str, str | None]]:
 
 def _weather_files() -> list[tuple[str, str | None]]:
     def day(temp: float) -> str:
-        lines = [f"{ts:%F %T}+00:00,{temp + ts.hour},3" for ts in _hours(utc("2025-11-26 20:00"), 30)]
+        hours = _hours(utc("2025-11-26 20:00"), 30)
+        lines = [f"{ts:%F %T}+00:00,{temp + ts.hour},3" for ts in hours]
         return "\n".join(["time,temp,coco", *lines])
 
-    edges = ["2025-10-31 23:00:00", "2025-11-01 00:00:00", "2025-12-31 00:00:00", "2025-12-31 01:00:00"]
+    edges = [f"2025-{hour}:00:00" for hour in ("10-31 23", "11-01 00", "12-31 00", "12-31 01")]
     faulty = [
         "pres,time,temp",
         *[f"1000,{text},5" for text in WRITTEN_TIMES + edges],

@@ -10,11 +10,7 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

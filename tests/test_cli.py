@@ -19,7 +19,8 @@ def csv_folder(tmp_path_factory):
     (folder / "weather").mkdir()
     for area, rows in tables["weather_hourly"].groupby("load_area"):
         rows[["time", "temp"]].to_csv(folder / "weather" / f"{area}.csv", index=False)
-    (folder / "fresh.csv").write_text("load_area,mw,datetime_beginning_utc\nEAST,900,2025-11-23 05:00:00")
+    fresh = "load_area,mw,datetime_beginning_utc\nEAST,900,2025-11-23 05:00:00"
+    (folder / "fresh.csv").write_text(fresh)
     return folder
 
 
@@ -52,8 +53,9 @@ def test_a_delivered_file_is_imported_once(inputs, csv_folder, tmp_path):
 
 
 def test_a_folder_with_other_files_is_not_used_as_a_workspace(inputs, csv_folder):
+    folders = [f"--inputs={inputs}", f"--workspace={csv_folder}"]
     with pytest.raises(FileExistsError, match="neither empty nor a workspace"):
-        main(["run", "rawdata", f"--inputs={inputs}", f"--workspace={csv_folder}", "--as-of=2025-11-25"])
+        main(["run", "rawdata", *folders, "--as-of=2025-11-25"])
 
 
 def test_a_series_is_given_only_for_registered_areas(spark, inputs):

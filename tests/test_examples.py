@@ -18,7 +18,8 @@ def hours(spark, count):
 
 def test_rows_on_a_cut_off_belong_to_the_earlier_split(spark):
     labels = column(splits.with_split(hours(spark, 1337), calendar=UTC), "split")
-    assert labels == ["train"] * 701 + ["gap"] * 168 + ["val"] * 150 + ["gap"] * 168 + ["test"] * 150
+    gap = ["gap"] * 168
+    assert labels == ["train"] * 701 + gap + ["val"] * 150 + gap + ["test"] * 150
 
 
 def test_a_span_of_just_the_two_gaps_is_too_short(spark):
@@ -44,7 +45,7 @@ def test_the_excluded_period_is_closed_and_optional(spark):
 def test_a_foreign_feature_table_is_used_as_far_as_it_goes(spark):
     lags = [f"1D AS mw_lag_{h}" for h in (48, 120, 72, 192)]
     foreign = hours(spark, 400).selectExpr("*", "1D AS mw", *lags, "1 AS blackFriday", "7 AS hour")
-    shaped = examples.usable_examples(examples.split_examples(foreign, calendar=UTC))
+    shaped = examples.split_examples(foreign, calendar=UTC)
     inputs = ["mw_lag_72", "mw_lag_120", "hour", "dow", "month", "is_black_friday"]
     assert shaped.columns == ["load_area", "ts", "split", "mw", *inputs]
     assert tuple(shaped.orderBy("ts").select(*inputs).first()) == (1, 1, 7, 0, 1, True)

@@ -183,7 +183,8 @@ def test_rebuilding_discards_what_the_store_held(awkward, finished):
 
 def test_a_resumed_build_redoes_half_written_areas(awkward):
     whole = feature_store.history_features(awkward.inputs, ingest.read_fresh_load(awkward))
-    awkward.features.overwrite(whole.where("load_area = 'OLD' OR (load_area = 'NORTH' AND hour < 9)"))
+    written = "load_area = 'OLD' OR (load_area = 'NORTH' AND hour < 9)"
+    awkward.features.overwrite(whole.where(written))
     awkward.finished_features.overwrite(awkward.spark.sql("SELECT 'OLD' AS load_area"))
     built = set(by_area(feature_store.resume(awkward)))
     assert "NORTH" in built and "OLD" not in built

@@ -86,12 +86,12 @@ def test_selected_lags_are_the_non_zero_weights(spark, folder, examples):
 
 def test_lags_that_mislead_across_folds_give_way_to_the_most_correlated(spark):
     # Within the folds the lags follow the load, oppose it, then follow it weakly.
-    lagged = [1, -1, -1, 1, 0.1, -0.1]
+    start, lagged = utc("2025-01-01 00:00"), [1, -1, -1, 1, 0.1, -0.1]
     rows = frame(
         spark,
         "load_area string, ts timestamp, mw double, mw_lag_72 double, mw_lag_96 double,"
         " temp_lag_24 double",
-        [("A", utc("2025-01-01") + h * HOUR, (-1.0) ** h, 5.0, v, -v) for h, v in enumerate(lagged)],
+        [("A", start + h * HOUR, (-1.0) ** h, 5.0, v, -v) for h, v in enumerate(lagged)],
     )
     chosen = to_pandas(select_lags(rows), "lag_name")
     assert chosen["fallback"].all()

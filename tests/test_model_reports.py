@@ -54,7 +54,8 @@ def test_holdout_predictions_give_the_reported_errors(spark, awkward_dir, traine
     assert len(predictions) == trained[["rows_val", "rows_test"]].to_numpy().sum()
     fitted_on = {"val": ["train"], "test": ["train", "val"]}
     for (area, split), rows in predictions.groupby(["load_area", "split"]):
-        seen = examples["mw"][(examples["load_area"] == area) & examples["split"].isin(fitted_on[split])]
+        own = examples[examples["load_area"] == area]
+        seen = own["mw"][own["split"].isin(fitted_on[split])]
         assert rows["predicted_mw"].between(seen.min(), seen.max()).all()
         rmse = np.sqrt(np.mean((rows["predicted_mw"] - rows["mw"]) ** 2))
         assert trained.loc[area, f"{split}_rmse"] == pytest.approx(rmse)

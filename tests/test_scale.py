@@ -62,7 +62,8 @@ def test_no_shuffle_gathers_a_whole_area(spark, tiny_dir, plan_of, query):
 
 def test_the_daily_forecast_scans_only_its_look_back(spark, tiny_dir, plan_of):
     inputs = Inputs(spark, tiny_dir)
-    fresh, fetched = (read(spark, tiny_dir) for read in (ingest.ingest_fresh_load, ingest.ingest_weather_files))
+    fresh = ingest.ingest_fresh_load(spark, tiny_dir)
+    fetched = ingest.ingest_weather_files(spark, tiny_dir)
     rows = target_features(inputs, fresh, fetched, inputs.table("load_areas"), AS_OF)
     plan = plan_of(rows, "formatted")
     assert "GreaterThanOrEqual(datetime_beginning_utc,2025-11-1" in plan

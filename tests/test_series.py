@@ -1,7 +1,6 @@
 from datetime import UTC, datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from morrowatt.columns import LAGS, ROLLING_MEANS
