@@ -17,7 +17,8 @@ AUDITED_YEARS = range(2016, 2026)
 # No weather makes an area's load double or halve within a week.
 SUSPECT_FACTOR = 2.0
 
-# 2**14 registers give a standard error of 0.8%.
+# A sketch keeps the 2**14 smallest hashes. Its error is about 0.8%, and neither repeated rows nor
+# their order move the estimate.
 _SKETCH_BITS = 14
 
 
@@ -49,7 +50,7 @@ def control_totals(readings: DataFrame) -> DataFrame:
 
 def estimate_distinct_hours(readings: DataFrame) -> DataFrame:
     """Per yearly file, its rows and sketched counts of its distinct areas and area-hours."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({{}}), {_SKETCH_BITS}))"
+    estimate = f"theta_sketch_estimate(theta_sketch_agg(xxhash64({{}}), {_SKETCH_BITS}))"
     return readings.groupBy("file_year").agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"{estimate.format('load_area')} AS approx_areas"),

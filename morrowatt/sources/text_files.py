@@ -10,7 +10,7 @@ from morrowatt.columns import WEATHER_MEASURES
 from morrowatt.functions.numeric import finite
 from morrowatt.functions.parsing import US_TIME_FORMAT, parse_instant
 from morrowatt.sources.inputs import MEASURE_COLUMNS
-from morrowatt.sources.layouts import AREA_FROM_FOLDER, Layout
+from morrowatt.sources.layouts import AREA_FROM_FOLDER, Layout, by_area_in_time_order
 from morrowatt.sources.tables import no_rows
 
 LOAD_FILE_COLUMNS = ("datetime_beginning_utc", "datetime_beginning_ept", "zone", "load_area", "mw")
@@ -45,7 +45,7 @@ def read_area_files(spark: SparkSession, path: str, definition: str) -> DataFram
 def write_weather_cache(weather: DataFrame, path: str) -> None:
     """Store hourly weather per area, in time order."""
     rows = weather.selectExpr("load_area", "ts AS time", *WEATHER_MEASURES)
-    write_area_files(rows, path, Layout(("area",), ("time",)))
+    write_area_files(rows, path, by_area_in_time_order("time"))
 
 
 def read_weather_cache(spark: SparkSession, path: str) -> DataFrame:

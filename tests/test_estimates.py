@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from morrowatt.operators.audits import estimate_distinct_hours
 from morrowatt.queries import accuracy, accuracy_sql, audits, patterns, shared_sql
+from morrowatt.sources.inputs import Inputs
 from tests.support import duck, to_pandas
 
 
@@ -31,6 +33,15 @@ def test_distinct_counts(spark, folder):
     np.testing.assert_allclose(estimates[:, 2:], counts[:, 2:], rtol=0.05)
 
 
+def test_repeated_and_reordered_rows_move_no_distinct_estimate(spark, sample_dir):
+    readings = Inputs(spark, sample_dir).table("metered_load")
+    once, twice = (
+        sorted(estimate_distinct_hours(rows).drop("row_count").collect())
+        for rows in (readings, readings.union(readings).repartition(7))
+    )
+    assert once == twice
+
+
 def test_load_quantiles(spark, folder):
     curve = to_pandas(patterns.approx_load_quantiles(spark, folder))
     load = f"SELECT *, year({shared_sql.LOCAL}) AS year FROM ({shared_sql.METERED_HOURS})"
