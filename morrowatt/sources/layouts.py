@@ -24,13 +24,13 @@ AREA_FROM_FOLDER = "url_decode(substring(area, 2))"
 class Layout:
     """Folder levels, derived from each row, and the sort order within a file.
 
-    Rows of one folder that differ in the `spread` expressions may be written by different tasks.
+    Rows of one folder that differ in the `stretch` expression may be written by different tasks.
     `tiny_folders` is for tables whose cost lies in creating files, not in the few rows of each.
     """
 
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    spread: tuple[str, ...] = ()
+    stretch: str = "0"
     tiny_folders: bool = False
 
     def with_folders(self, rows: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ class Layout:
             cores = placed.sparkSession.sparkContext.defaultParallelism
             placed = placed.repartition(cores, *self.folders)
         elif self.folders:
-            placed = placed.hint("rebalance", *map(F.expr, (*self.folders, *self.spread)))
+            cut = placed.withColumn("stretch", F.expr(self.stretch))
+            placed = cut.hint("rebalance", *self.folders, "stretch").drop("stretch")
         if self.order:
             placed = placed.sortWithinPartitions(*map(F.expr, (*self.folders, *self.order)))
         writer = placed.write.mode("overwrite").partitionBy(*self.folders)
@@ -54,7 +55,7 @@ class Layout:
 
 def by_area_in_time_order(instant: str) -> Layout:
     """A folder per area. A long series is cut into files of some four years."""
-    return Layout(("area",), (instant,), (f"unix_seconds({instant}) DIV {1461 * 86400}",))
+    return Layout(("area",), (instant,), stretch=f"unix_seconds({instant}) DIV {1461 * 86400}")
 
 
 FLAT = Layout()
