@@ -1,9 +1,8 @@
 """Random regression forests, one per key, grown and applied for all keys in the same Spark jobs.
 
-A forest is a table with one row per tree. No task holds more than `rows_per_task` rows: a key with
-more is first cut into cells by top splits that all its trees share, found by aggregating over all
-its rows. Below them, each tree is grown on its own bootstrap sample of each cell. Cells are
-numbered like a heap, from 1 at the root, and the trees of a cell are dealt out over several tasks.
+A forest is a table with one row per tree and cell. Most keys are a single cell; see `cells` for
+those that are too large for one task. Each tree is grown on its own bootstrap sample of the cell,
+and the trees of a large cell are dealt out over several tasks.
 """
 
 from collections.abc import Sequence
@@ -15,12 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.numeric import bounded_mean
 from morrowatt.models.arrow import Output, flat, matrix
+from morrowatt.models.cells import WORK_EXPONENT, cut_into_cells, with_cell
 from morrowatt.models.trees import LEAF, ForestSettings, Grower, Trees
 from morrowatt.operators.skew import lookup
 from morrowatt.sources.scratch import materialize, materialize_measured
-from morrowatt.sources.tables import no_rows
 
 STANDARD_FOREST = ForestSettings()
 
@@ -28,23 +26,14 @@ TREE_COLUMNS = (
     "cell bigint, tree int, first_category int, input array<smallint>, value array<double>,"
     " child array<int>, gain array<double>"
 )
-TOP_SPLIT_COLUMNS = (
-    "cell bigint, trees int, input smallint, is_category boolean, value double, gain double"
-)
 _NODE_COLUMNS = ("input", "value", "child", "gain")
 
-_ROW_HASH = "xxhash64(load_area, ts)"
+# Orders and spreads rows the same way in every run.
+_ROW_HASH = "xxhash64(load_area, ts) AS row_hash"
 
 _MIN_TASKS_PER_CORE, _MAX_TASKS_PER_CORE = 4, 50
 _MIN_ROWS_PER_TASK = 1_000
 
-# The time to grow a cell's trees rises a little faster than its rows, as the trees get deeper.
-_WORK_EXPONENT = 1.3
-
-# Top splits try every value of an input that has this many significant binary digits. That needs
-# no pass for quantiles and gives the same candidates however the rows are partitioned.
-_TOP_SPLIT_BITS = 8
-
 
 @dataclass(frozen=True)
 class Forests:
@@ -58,7 +47,6 @@ class Forests:
         self, rows: DataFrame, rows_per_task: int = STANDARD_FOREST.rows_per_task
     ) -> DataFrame:
         """Replace `inputs` by the `prediction` of the row's forest; drop rows that have none."""
-        cell, group = [*self.keys, "cell"], [*self.keys, "cell", "slice"]
         kept = [name for name in rows.columns if name != "inputs"]
         output = Output(rows, kept, "prediction double")
 
@@ -71,23 +59,9 @@ class Forests:
             values = trees.predict(matrix(batch["inputs"]), forest["first_category"][0].as_py())
             return batch.select(kept).append_column("prediction", [values]).cast(output.arrow)
 
-        size, last_cell = self.top_splits.selectExpr("count(*)", "coalesce(max(cell), 0)").first()
-        placed = rows.withColumn("cell", F.expr("1L"))
-        for _ in range(last_cell.bit_length()):
-            placed = _descend(placed, self.top_splits, size, self.keys)
-        cells, measured = materialize_measured(
-            placed.groupBy(*cell).count(), all_rows="coalesce(sum(count), 0)"
-        )
-        fair_share = measured["all_rows"] // rows.sparkSession.sparkContext.defaultParallelism
-        slice_rows = min(max(fair_share, _MIN_ROWS_PER_TASK), rows_per_task)
-        slices = cells.selectExpr(*cell, f"ceil(count / {slice_rows}) AS slices")
-        sliced = lookup(placed, slices, cell, size=measured["size"]).selectExpr(
-            "* EXCEPT (slices)", f"pmod({_ROW_HASH}, slices) AS slice"
-        )
-        copies = lookup(self.trees, slices, cell, spread_by="tree", size=measured["size"])
-        copies = copies.selectExpr(
-            "* EXCEPT (gain, slices)", "explode(sequence(0L, slices - 1)) AS slice"
-        )
+        placed = with_cell(rows.selectExpr("*", _ROW_HASH), self.top_splits, self.keys)
+        sliced, copies = _slice_cells(placed, self.trees, [*self.keys, "cell"], rows_per_task)
+        group = [*self.keys, "cell", "slice"]
         both = sliced.groupBy(*group).cogroup(copies.groupBy(*group))
         return both.applyInArrow(apply, output.definition)
 
@@ -131,33 +105,12 @@ def fit_forests(
     `load_area` and `ts` identify a row within its key. A forest depends only on its own rows and
     the settings, not on their order, the other keys or the size of the cluster.
     """
-    placed = rows.selectExpr(*keys, f"{_ROW_HASH} AS row_hash", "label", "inputs", "1L AS cell")
-    top_splits = no_rows(rows.sparkSession, Output(rows, [*keys], TOP_SPLIT_COLUMNS).definition)
-    fits = f"cell_rows <= {settings.rows_per_task}"
-    for depth in range(settings.max_depth + 1):
-        crowded = f"cell >= {2**depth} AND NOT {fits}"
-        sizes = placed.groupBy(*keys, "cell").agg(
-            F.expr("count(*) AS cell_rows"),
-            bounded_mean("label").alias("cell_mean"),
-        )
-        cells, measured = materialize_measured(
-            sizes,
-            crowded=f"count_if({crowded})",
-            work=f"coalesce(sum(pow(cell_rows, {_WORK_EXPONENT})) FILTER (WHERE {fits}), 0)",
-        )
-        if depth == 0 and measured["crowded"]:
-            placed = materialize(placed)
-        sized = lookup(placed, cells, [*keys, "cell"], spread_by="row_hash", size=measured["size"])
-        if depth == settings.max_depth or not measured["crowded"]:
-            break
-        splits = materialize(_best_splits(sized.where(crowded), keys, categories, settings))
-        placed = _descend(placed, splits, measured["crowded"], keys)
-        top_splits = top_splits.unionByName(splits)
-
-    trees = _grow(sized.where(fits), keys, categories, settings, measured["work"])
-    if depth or measured["crowded"]:
-        trees = trees.unionByName(_leaves(cells.where(f"NOT {fits}"), keys, settings))
-    return Forests(tuple(keys), materialize(trees), top_splits)
+    examples = rows.selectExpr(*keys, _ROW_HASH, "label", "inputs")
+    cells = cut_into_cells(examples, keys, categories, settings)
+    fits = F.col("cell_rows") <= settings.rows_per_task
+    grown = _grow(cells.rows.where(fits), keys, categories, settings, cells.work)
+    trees = grown.unionByName(_leaves(cells.sizes.where(~fits), keys, settings))
+    return Forests(tuple(keys), materialize(trees), cells.top_splits)
 
 
 def _grow(
@@ -189,11 +142,11 @@ def _grow(
 def _deal_out(rows: DataFrame, keys: Sequence[str], trees: int, work: float) -> DataFrame:
     """Spread cells over tasks. One with more than a task's share is copied into several parts."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    full_cells = work / STANDARD_FOREST.rows_per_task**_WORK_EXPONENT
+    full_cells = work / STANDARD_FOREST.rows_per_task**WORK_EXPONENT
     wanted = min(max(full_cells, _MIN_TASKS_PER_CORE * cores), _MAX_TASKS_PER_CORE * cores)
-    share = max(work / wanted, _MIN_ROWS_PER_TASK**_WORK_EXPONENT)
+    share = max(work / wanted, _MIN_ROWS_PER_TASK**WORK_EXPONENT)
     tasks = max(1, round(work / share))
-    parts = f"least(ceil(pow(cell_rows, {_WORK_EXPONENT}) / {share}D), {trees})"
+    parts = f"least(ceil(pow(cell_rows, {WORK_EXPONENT}) / {share}D), {trees})"
     copies = rows.selectExpr("* EXCEPT (cell_rows, cell_mean)", f"{parts} AS parts").withColumn(
         "part", F.expr("explode(sequence(0L, parts - 1))")
     )
@@ -216,51 +169,19 @@ def _leaves(cells: DataFrame, keys: Sequence[str], settings: ForestSettings) ->
     )
 
 
-def _best_splits(
-    rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings
-) -> DataFrame:
-    """For each cell, the split that removes the most squared error, from per-input histograms."""
-    cell = [*keys, "cell"]
-    values = rows.selectExpr(
-        *cell,
-        "label - cell_mean AS excess",
-        f"size(inputs) - {categories} AS first_category",
-        "posexplode(inputs) AS (input, exact)",
-    ).selectExpr(
-        "*",
-        "input >= first_category AS is_category",
-        f"pow(2, floor(log2(greatest(abs(exact), 1E-3))) - {_TOP_SPLIT_BITS}) AS step",
+def _slice_cells(
+    rows: DataFrame, trees: DataFrame, cell: list[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each cell's rows into slices of a fair size, and copy its trees to every `slice`."""
+    sizes, measured = materialize_measured(
+        rows.groupBy(*cell).count(), all_rows="coalesce(sum(count), 0)"
     )
-    binned = values.withColumn("value", F.expr("if(is_category, exact, ceil(exact / step) * step)"))
-    histograms = binned.groupBy(*cell, "input", "is_category", "value").agg(
-        F.expr("count(*) AS bin_rows"), F.expr("sum(excess) AS excess")
+    fair_share = measured["all_rows"] // rows.sparkSession.sparkContext.defaultParallelism
+    slice_rows = min(max(fair_share, _MIN_ROWS_PER_TASK), rows_per_task)
+    slices = sizes.selectExpr(*cell, f"ceil(count / {slice_rows}) AS slices")
+    rows = lookup(rows, slices, cell, spread_by="row_hash", size=measured["size"])
+    trees = lookup(trees, slices, cell, spread_by="tree", size=measured["size"])
+    return (
+        rows.selectExpr("* EXCEPT (row_hash, slices)", "pmod(row_hash, slices) AS slice"),
+        trees.selectExpr("* EXCEPT (gain, slices)", "explode(sequence(0L, slices - 1)) AS slice"),
     )
-    of_input = f"PARTITION BY {', '.join(cell)}, input"
-    to_left = f"if(is_category, {{0}}, sum({{0}}) OVER ({of_input} ORDER BY value))"
-    candidates = histograms.selectExpr(
-        "*",
-        f"{to_left.format('bin_rows')} AS left_rows",
-        f"{to_left.format('excess')} AS left_excess",
-        f"sum(bin_rows) OVER ({of_input}) - {to_left.format('bin_rows')} AS right_rows",
-    ).where(f"least(left_rows, right_rows) >= {settings.min_leaf_rows}")
-    gain = "left_excess * left_excess * (1 / left_rows + 1 / right_rows)"
-    # Gains are ranked in single precision, so that summation order cannot decide between equals.
-    best = f"min(struct(-float({gain}) AS rank, input, is_category, value, {gain} AS gain)) AS best"
-    return candidates.groupBy(*cell).agg(F.expr(best)).where("best.gain > 0").selectExpr(
-        *cell,
-        f"{settings.trees} AS trees",
-        "smallint(best.input) AS input",
-        "best.is_category",
-        "best.value",
-        "best.gain",
-    )
-
-
-def _descend(rows: DataFrame, splits: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
-    """Move each row whose cell has a top split into the matching child cell."""
-    tests = splits.selectExpr(*keys, "cell", "struct(input, is_category, value) AS test")
-    tested = lookup(rows, tests, [*keys, "cell"], "left", spread_by="inputs", size=size)
-    seen = "inputs[test.input]"
-    goes_right = f"if(test.is_category, {seen} != test.value, {seen} > test.value)"
-    child = F.expr(f"coalesce(2 * cell + int({goes_right}), cell)")
-    return tested.withColumn("cell", child).drop("test")

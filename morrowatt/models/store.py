@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.models.area_models import AreaModels
+from morrowatt.models.cells import TOP_SPLIT_COLUMNS
 from morrowatt.models.encoding import ENCODER_COLUMNS
-from morrowatt.models.forest import TOP_SPLIT_COLUMNS, TREE_COLUMNS, Forests
+from morrowatt.models.forest import TREE_COLUMNS, Forests
 from morrowatt.operators.areas import choose_areas, except_areas
 from morrowatt.sources import files
 from morrowatt.sources.tables import Table

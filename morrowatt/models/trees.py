@@ -13,7 +13,7 @@ import numpy as np
 
 LEAF = -1
 
-# Rows times trees that are handled at once; small enough to stay in the processor's cache.
+# Array elements that are handled at once; few enough to stay in the processor's cache.
 _BATCH_CELLS = 32_000
 # A bootstrap sample holds a row at most this often. The chance of more is below 1e-13.
 _MAX_DRAWS = 15
@@ -71,117 +71,149 @@ class Trees(NamedTuple):
         return np.concatenate(means)
 
 
-class Grower:
-    """Binned training rows, from which any numbered tree of a forest can be grown repeatably.
+class _Tally:
+    """Sums up a set of sampled rows in one integer, so that one pass fills three histograms.
 
-    A set of sampled rows is summed up in one integer: the label sum in its high bits, then the
-    number of draws, then the number of distinct rows. One pass thus fills all three histograms.
+    The high bits hold the sum of the labels in fixed-point units; below them come the number of
+    draws and the number of distinct rows.
     """
 
-    def __init__(
-        self, inputs: np.ndarray, label: np.ndarray, first_category: int, settings: ForestSettings
-    ):
-        self.settings, self.label = settings, label
+    def __init__(self, label: np.ndarray):
         self.bits = len(label).bit_length()
-        self.centre = np.median(label)
-        spread = np.abs(label - self.centre).sum()
-        self.unit = spread * _MAX_DRAWS / 2.0 ** (62 - 2 * self.bits) or 1.0
+        self.least, self.centre, self.most = np.quantile(label, [0, 0.5, 1], method="lower")
+        largest_sum = np.abs(label - self.centre).sum() * _MAX_DRAWS
+        self.unit = largest_sum / 2.0 ** (62 - 2 * self.bits) or 1.0
         units = np.rint((label - self.centre) / self.unit).astype(np.int64)
         self.per_draw = (units << 2 * self.bits) + (1 << self.bits)
 
-        bins = min(settings.max_bins, max(_MIN_BINS, len(label) // (4 * settings.min_leaf_rows)))
-        cuts = [_thresholds(column, bins) for column in inputs.T[:first_category]]
+    def of(self, draws: np.ndarray) -> np.ndarray:
+        return draws * self.per_draw + (draws > 0)
+
+    def rows(self, sums: np.ndarray) -> np.ndarray:
+        return sums.astype(np.int32) & ((1 << self.bits) - 1)
+
+    def draws(self, sums: np.ndarray) -> np.ndarray:
+        return self.rows(sums >> self.bits)
+
+    def units(self, sums: np.ndarray) -> np.ndarray:
+        return sums >> 2 * self.bits
+
+    def mean(self, sums: np.ndarray) -> np.ndarray:
+        mean = self.centre + self.units(sums) / self.draws(sums) * self.unit
+        return mean.clip(self.least, self.most)
+
+
+class _Bins:
+    """The bins of all inputs, numbered through. Each bin is also a candidate split."""
+
+    def __init__(self, inputs: np.ndarray, first_category: int, per_input: int):
+        cuts = [_thresholds(column, per_input) for column in inputs.T[:first_category]]
         cuts += [np.unique(column) for column in inputs.T[first_category:]]
         starts = np.cumsum([0, *map(len, cuts)])
         places = [start + cut.searchsorted(x) for start, cut, x in zip(starts, cuts, inputs.T)]
-        self.bin_of = np.array(places, np.min_scalar_type(starts[-1]))
+        self.of_row = np.array(places, np.min_scalar_type(starts[-1]))
         self.counted = [at for at, cut in enumerate(cuts) if at < first_category or len(cut) > 1]
         self.number_starts = starts[: first_category + 1]
         self.value = np.concatenate(cuts)
         self.input = np.repeat(np.arange(len(cuts)), np.diff(starts))
-        # Candidate split `c` sends the bins from `first_bin[c]` to `c` to the left.
+        # Split `s` sends the bins from `first_left[s]` to `s` to the left.
         is_number = self.input < first_category
-        self.first_bin = np.where(is_number, starts[self.input], np.arange(starts[-1]))
+        self.first_left = np.where(is_number, starts[self.input], np.arange(starts[-1]))
+
+    def left_sums(self, node, row, amount, total) -> np.ndarray:
+        """For each node and candidate split, the sum of the amounts that would go left."""
+        sums = np.zeros((len(total), len(self.value)), np.int64)
+        offset = node * sums.shape[1]
+        for at in self.counted:
+            np.add.at(sums.ravel(), self.of_row[at].take(row) + offset, amount)
+        # Each input's bins add up to the total, so taking it off restarts the running sum.
+        sums[:, self.number_starts[1:-1]] -= total[:, None]
+        numeric = sums[:, : self.number_starts[-1]]
+        np.cumsum(numeric, axis=1, out=numeric)
+        return sums
+
+    def goes_right(self, node, row, split) -> np.ndarray:
+        """Whether each row fails the `split` of its node."""
+        bins = self.of_row.take((self.input[split] * self.of_row.shape[1])[node] + row)
+        return (bins > split[node]) | (bins < self.first_left[split][node])
+
+
+class Grower:
+    """Binned training rows, from which any numbered tree of a forest can be grown repeatably."""
+
+    def __init__(
+        self, inputs: np.ndarray, label: np.ndarray, first_category: int, settings: ForestSettings
+    ):
+        self.settings, self.rows, self.tally = settings, len(label), _Tally(label)
+        useful_bins = max(_MIN_BINS, self.rows // (4 * settings.min_leaf_rows))
+        self.bins = _Bins(inputs, first_category, min(useful_bins, settings.max_bins))
 
     def grow(self, trees: range, depth: int, stream: int) -> Iterator[tuple[range, Trees]]:
         """Grow the numbered trees in batches. `stream` tells apart the cells of one forest."""
-        rows = len(self.label)
-        source = np.random.PCG64([self.settings.seed, stream]).advance(trees.start * rows)
+        source = np.random.PCG64([self.settings.seed, stream]).advance(trees.start * self.rows)
         random = np.random.Generator(source)
-        step = max(1, _BATCH_CELLS // rows)
+        step = max(1, _BATCH_CELLS // self.rows)
         for batch in (trees[at : at + step] for at in range(0, len(trees), step)):
-            picks = (random.random((len(batch), rows)) * rows).astype(np.intp)
-            draws = np.array([np.bincount(picked, minlength=rows) for picked in picks])
-            yield batch, self._grow_batch(np.minimum(draws, _MAX_DRAWS), depth)
-
-    def _grow_batch(self, draws: np.ndarray, depth: int) -> Trees:
-        """`tree` and `total` describe the nodes of a level; `node` numbers the open ones."""
-        node, row = np.nonzero(draws)
-        amount = (draws * self.per_draw + 1)[node, row]
-        total = draws @ self.per_draw + np.count_nonzero(draws, axis=1)
-        tree = open_nodes = np.arange(len(draws))
-        levels, made = [], 0
-        while len(tree):
-            left = self._left_sums(node, row, amount, total[open_nodes])
-            best, gain = self._best_splits(left, total[open_nodes])
-            splits = np.flatnonzero((gain > 0) & (len(levels) < depth))
+            picks = (random.random((len(batch), self.rows)) * self.rows).astype(np.intp)
+            draws = np.array([np.bincount(picked, minlength=self.rows) for picked in picks])
+            levels = self._levels(self.tally.of(np.minimum(draws, _MAX_DRAWS)), depth)
+            yield batch, _tree_by_tree(*map(np.concatenate, zip(*levels)))
+
+    def _levels(self, sample: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The tree, input, value, child and gain of the nodes, one level of all trees at a time.
+
+        A node is open if it has enough rows to be split. For each sampled row that is still in an
+        open node, `node` tells in which of them.
+        """
+        node, row = np.nonzero(sample)
+        amount, total = sample[node, row], sample.sum(axis=1)
+        tree = open_nodes = np.arange(len(sample))
+        made = 0
+        for level in range(depth + 1):
+            left = self.bins.left_sums(node, row, amount, total[open_nodes])
+            best, best_gain = self._best_splits(left, total[open_nodes])
+            splits = np.flatnonzero((best_gain > 0) & (level < depth))
             parents, chosen = open_nodes[splits], best[splits]
+
             made += len(tree)
-            levels.append(self._level(tree, total, parents, chosen, gain[splits], made))
+            column, value = np.full(len(tree), LEAF), self.tally.mean(total)
+            child, gain = np.zeros_like(tree), np.zeros(len(tree))
+            column[parents], value[parents] = self.bins.input[chosen], self.bins.value[chosen]
+            child[parents], gain[parents] = made + 2 * np.arange(len(splits)), best_gain[splits]
+            yield tree, column, value, child, gain
+            if not len(splits):
+                return
 
             to_left = left[splits, chosen]
             total = np.column_stack([to_left, total[parents] - to_left]).ravel()
             tree = np.repeat(tree[parents], 2)
-            open_nodes = np.flatnonzero(self._rows(total) >= 2 * self.settings.min_leaf_rows)
+            open_nodes = np.flatnonzero(self.tally.rows(total) >= 2 * self.settings.min_leaf_rows)
             next_node = np.full(2 * len(best), -1)
             next_node[2 * splits[open_nodes // 2] + open_nodes % 2] = np.arange(len(open_nodes))
-            bins = self.bin_of.take((self.input[best] * len(self.label))[node] + row)
-            node = next_node[2 * node + ((bins > best[node]) | (bins < self.first_bin[best][node]))]
+            node = next_node[2 * node + self.bins.goes_right(node, row, best)]
             kept = np.flatnonzero(node >= 0)
             node, row, amount = node[kept], row[kept], amount[kept]
-        return _tree_by_tree(*map(np.concatenate, zip(*levels)))
-
-    def _left_sums(self, node, row, amount, total) -> np.ndarray:
-        """For each node and candidate split, the sum over the rows that would go left."""
-        sums = np.zeros((len(total), len(self.value)), np.int64)
-        offset = node * sums.shape[1]
-        for at in self.counted:
-            np.add.at(sums.ravel(), self.bin_of[at].take(row) + offset, amount)
-        # Each input's bins add up to the total, so taking it off restarts the running sum.
-        sums[:, self.number_starts[1:-1]] -= total[:, None]
-        numeric = sums[:, : self.number_starts[-1]]
-        np.cumsum(numeric, axis=1, out=numeric)
-        return sums
 
-    def _best_splits(self, left, total) -> tuple[np.ndarray, np.ndarray]:
+    def _best_splits(self, left: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the allowed split that removes the most squared error, and how much."""
-        least, total = self.settings.min_leaf_rows, total[:, None]
-        rows, draws = self._rows(left), self._draws(left).astype(np.float32)
-        all_draws = self._draws(total).astype(np.float32)
-        score = self._units(left).astype(np.float32)
-        score -= draws * (self._units(total).astype(np.float32) / all_draws)
-        score *= score
-        score *= (rows >= least) & (rows <= self._rows(total) - least)
-        score /= np.maximum(draws * (all_draws - draws), 1)
-        best = score.argmax(axis=1)
-        return best, score[np.arange(len(best)), best] * all_draws[:, 0] * self.unit**2
-
-    def _level(self, tree, total, parents, chosen, gain, first_child) -> tuple[np.ndarray, ...]:
-        means = self.centre + self._units(total) / self._draws(total) * self.unit
-        value = means.clip(self.label.min(), self.label.max())
-        column, child, gains = np.full(len(tree), LEAF), np.zeros_like(tree), np.zeros(len(tree))
-        column[parents], value[parents] = self.input[chosen], self.value[chosen]
-        child[parents], gains[parents] = first_child + 2 * np.arange(len(parents)), gain
-        return tree, column, value, child, gains
-
-    def _rows(self, sums):
-        return sums.astype(np.int32) & ((1 << self.bits) - 1)
-
-    def _draws(self, sums):
-        return self._rows(sums >> self.bits)
-
-    def _units(self, sums):
-        return sums >> 2 * self.bits
+        best, gain = np.zeros(len(total), np.intp), np.zeros(len(total))
+        step = max(1, _BATCH_CELLS // left.shape[1])
+        for nodes in (slice(at, at + step) for at in range(0, len(total), step)):
+            scores = self._scores(left[nodes], total[nodes, None])
+            best[nodes], gain[nodes] = scores.argmax(axis=1), scores.max(axis=1)
+        return best, gain * self.tally.draws(total) * self.tally.unit**2
+
+    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The variance that each split explains; zero if it leaves a side too few rows."""
+        tally, least = self.tally, self.settings.min_leaf_rows
+        rows, draws = tally.rows(left), tally.draws(left).astype(np.float32)
+        all_draws = tally.draws(total).astype(np.float32)
+        scores = tally.units(left).astype(np.float32)
+        scores -= draws * (tally.units(total).astype(np.float32) / all_draws)
+        scores *= scores
+        scores *= (rows >= least) & (rows <= tally.rows(total) - least)
+        scores /= np.maximum(draws * (all_draws - draws), 1)
+        return scores
 
 
 def _thresholds(column: np.ndarray, bins: int) -> np.ndarray:

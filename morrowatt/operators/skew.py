@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from morrowatt.sources.scratch import materialize_measured
 
-# The widest table that is looked up has rows of some 600 bytes, so at most 150 MB is broadcast.
-MAX_BROADCAST_ROWS = 250_000
+# The widest table that is looked up has rows of some 600 bytes, so at most 180 MB is broadcast.
+MAX_BROADCAST_ROWS = 300_000
 SALTS = 32
 
 
@@ -40,7 +40,10 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "ts",
 ) -> DataFrame:
-    """An inner or left join in which the rows of one key are spread over many tasks."""
+    """An inner or left join in which the rows of one key are spread over many tasks.
+
+    Both sides get a shuffle of their own, so Spark can split a salt that is still too large.
+    """
     salted = rows.withColumn("salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
     copies = table.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
