@@ -40,8 +40,7 @@ def history_features(
 def rebuild(workspace: Workspace) -> None:
     """Replace the whole feature table, from the yearly and the fresh load and the weather."""
     register, fresh = workspace.inputs.table("load_areas"), read_fresh_load(workspace)
-    if workspace.finished_features.exists():
-        workspace.finished_features.overwrite(register.where("false"))
+    workspace.finished_features.overwrite(register.where("false"))
     workspace.features.overwrite(history_features(workspace.inputs, fresh))
     workspace.finished_features.overwrite(register)
 
@@ -63,7 +62,7 @@ def resume(workspace: Workspace, also_done: DataFrame | None = None) -> DataFram
     return pending
 
 
-def describe_build(register: DataFrame, built: DataFrame, workspace: Workspace) -> DataFrame:
+def describe_build(workspace: Workspace, built: DataFrame) -> DataFrame:
     """Per registered area: whether it was built or kept, and control totals of what was built."""
     totals = of_areas(workspace.features.read(), built).groupBy("load_area").agg(
         F.expr("count(*) AS feature_rows"),
@@ -72,9 +71,8 @@ def describe_build(register: DataFrame, built: DataFrame, workspace: Workspace)
         F.expr("sum(mw) AS total_mw"),
     )
     described = built.withColumn("action", F.lit("built")).join(totals, "load_area", "left")
-    areas = register.select("load_area").join(
-        described.fillna({"feature_rows": 0}), "load_area", "left"
-    )
+    register = workspace.inputs.table("load_areas").select("load_area")
+    areas = register.join(described.fillna({"feature_rows": 0}), "load_area", "left")
     return areas.fillna({"action": "kept"})
 
 

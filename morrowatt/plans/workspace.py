@@ -8,7 +8,14 @@ from morrowatt.columns import FEATURE_TYPES
 from morrowatt.models.store import ModelStore
 from morrowatt.sources import files
 from morrowatt.sources.inputs import MEASURE_COLUMNS, Inputs
-from morrowatt.sources.layouts import BY_AREA, BY_AREA_BUCKET_AND_YEAR, BY_MONTH, FLAT, Layout
+from morrowatt.sources.layouts import (
+    BY_AREA,
+    BY_AREA_BUCKET_AND_YEAR,
+    BY_DAY,
+    BY_MONTH,
+    FLAT,
+    Layout,
+)
 from morrowatt.sources.scratch import scratch_path
 from morrowatt.sources.tables import Table
 
@@ -19,6 +26,8 @@ REJECTED_LINE = f"{LINE}, file_name string, reason string, raw_line string"
 
 # Beyond this many areas, a folder for each would make too many small files.
 MAX_AREA_FOLDERS = 1_000
+# Beyond this many areas, a single day of readings fills files of a useful size.
+MAX_AREAS_IN_MONTH_FOLDERS = 30_000
 
 _MARKER = "is_workspace"
 _FEATURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
@@ -37,7 +46,6 @@ class Workspace:
         self.fresh_readings = self.table("fresh_readings", FRESH_READING)
         self.load_quarantine = self.table("load_quarantine", REJECTED_LINE)
         self.weather_quarantine = self.table("weather_quarantine", REJECTED_LINE)
-        self.load = self.table("load", f"{HOUR}, mw double, action string, {LINE}", BY_MONTH)
         self.weather_cache = f"{root}/weather_cache"
 
         self.finished_features = self.table("finished_features", "load_area string")
@@ -80,25 +88,46 @@ class Workspace:
         """A new workspace that lasts as long as the Spark application."""
         return cls(Inputs(spark, inputs_folder), scratch_path(spark))
 
+    @cached_property
+    def by_area(self) -> Layout:
+        """A folder per area, or per bucket of areas and year so that updates spare old years."""
+        shared = self._has_more_areas_than(MAX_AREA_FOLDERS, "areas_share_folders")
+        return BY_AREA_BUCKET_AND_YEAR if shared else BY_AREA
+
+    @cached_property
+    def by_time(self) -> Layout:
+        """A folder per month, or per day where a month is too much to rewrite for a delivery."""
+        daily = self._has_more_areas_than(MAX_AREAS_IN_MONTH_FOLDERS, "a_folder_per_day")
+        return BY_DAY if daily else BY_MONTH
+
+    @cached_property
+    def load(self) -> Table:
+        return self.table("load", f"{HOUR}, mw double, action string, {LINE}", self.by_time)
+
     @cached_property
     def weather(self) -> Table:
         definition = f"{HOUR}, {MEASURE_COLUMNS}, action string, {LINE}"
-        return self.table("weather", definition, self._area_layout)
+        return self.table("weather", definition, self.by_area)
 
     @cached_property
     def features(self) -> Table:
-        return self.table("features", _FEATURES, self._area_layout)
+        return self.table("features", _FEATURES, self.by_area)
 
     def table(self, name: str, definition: str, layout: Layout = FLAT) -> Table:
         return Table(self.spark, f"{self.root}/{name}", definition, layout)
 
     def built_features(self) -> Table:
-        """The feature table, which must exist, with any stopped update completed."""
-        if not self.features.exists():
-            raise FileNotFoundError(f"No feature table at {self.features.path}; run rawdata first")
+        """The feature table, which must be whole, with any stopped update completed."""
+        if not self.features.exists() or self._rebuild_stopped():
+            raise FileNotFoundError(f"{self.features.path} is not complete; run rawdata first")
         self.features.finish_pending()
         return self.features
 
+    def _rebuild_stopped(self) -> bool:
+        """A rebuild empties the list of finished areas first and fills it last."""
+        finished, register = self.finished_features, self.inputs.table("load_areas")
+        return finished.exists() and finished.read().isEmpty() and not register.isEmpty()
+
     def _claim_root(self) -> None:
         """Jobs replace their own results, so a folder that holds anything else is refused."""
         entries = files.names_in(self.spark, self.root)
@@ -107,15 +136,11 @@ class Workspace:
         elif _MARKER not in entries:
             raise FileExistsError(f"{self.root} is neither empty nor a workspace")
 
-    @cached_property
-    def _area_layout(self) -> Layout:
-        """A folder per area, or for a large register per bucket of areas and year.
-
-        The choice is made once and recorded. Buckets are cut by year so that a daily update does
-        not rewrite all history.
-        """
-        flag = f"{self.root}/areas_share_folders"
+    def _has_more_areas_than(self, limit: int, flag_name: str) -> bool:
+        """Decided once and recorded, so that a growing register never changes a table's layout."""
+        flag = f"{self.root}/layout/{flag_name}"
         if not files.exists(self.spark, flag):
-            areas = self.inputs.table("load_areas").count()
-            files.set_flag(self.spark, flag, areas > MAX_AREA_FOLDERS)
-        return BY_AREA_BUCKET_AND_YEAR if files.is_flag_set(self.spark, flag) else BY_AREA
+            has_register = files.exists(self.spark, self.inputs.path("load_areas"))
+            areas = self.inputs.table("load_areas").count() if has_register else 0
+            files.set_flag(self.spark, flag, areas > limit)
+        return files.is_flag_set(self.spark, flag)

@@ -13,6 +13,7 @@ _FOLDER_NAMES: dict[str, Callable[[], Column]] = {
     "area": lambda: F.expr("'@' || url_encode(load_area)"),
     "utc_year": lambda: UTC.year().cast("string"),
     "utc_month": lambda: F.substring(UTC.date().cast("string"), 1, 7),
+    "utc_date": lambda: UTC.date().cast("string"),
     "local_year": lambda: F.expr("string(year(local_date))"),
     "area_bucket": lambda: F.expr("string(pmod(xxhash64(load_area), 16))"),
 }
@@ -63,4 +64,5 @@ BY_AREA = by_area_in_time_order("ts")
 BY_AREA_BUCKET_AND_YEAR = Layout(("area_bucket", "utc_year"), ("load_area", "ts"))
 BY_AREA_BUCKET = Layout(("area_bucket",), ("load_area", "ts"))
 BY_MONTH = Layout(("utc_month",), ("load_area", "ts"))
+BY_DAY = Layout(("utc_date",), ("load_area", "ts"))
 BY_LOCAL_YEAR = Layout(("local_year",), ("load_area", "local_date"))

@@ -18,7 +18,7 @@ from morrowatt.operators.versions import (
     usable_forecasts,
 )
 from morrowatt.plans.workspace import HOUR, Workspace
-from morrowatt.sources.layouts import BY_AREA_BUCKET, BY_LOCAL_YEAR, BY_MONTH
+from morrowatt.sources.layouts import BY_AREA_BUCKET, BY_LOCAL_YEAR
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.tables import Table
 from morrowatt.streaming.runner import CATCH_UP, LiveTable, Pace, Stream
@@ -33,7 +33,7 @@ _AREA_DAY = ["load_area", "local_date"]
 def current_readings(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """The reading with the highest id for every area and hour."""
     stream = Stream("current_readings", workspace, pace)
-    readings = stream.table("readings", f"{_READING}, received_at timestamp", BY_MONTH)
+    readings = stream.table("readings", f"{_READING}, received_at timestamp", workspace.by_time)
     arrivals = stream.source("metered_load").select(*readings.schema.names)
     query = stream.start(arrivals, lambda batch, _: _upsert(readings, batch))
     return LiveTable(query, readings.read)
@@ -42,7 +42,7 @@ def current_readings(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def daily_peaks(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each area's energy and peak per local day. A restatement can lower a peak or remove a day."""
     stream, calendar = Stream("daily_peaks", workspace, pace), workspace.inputs.calendar
-    readings = stream.table("readings", _READING, BY_MONTH)
+    readings = stream.table("readings", _READING, workspace.by_time)
     days = stream.table(
         "days",
         "load_area string, local_date date, hours bigint, energy_mwh double, peak_mw double,"
@@ -62,7 +62,7 @@ def daily_peaks(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each forecaster's error per area and local day, against a fixed table of forecasts."""
     stream, calendar = Stream("daily_errors", workspace, pace), workspace.inputs.calendar
-    readings = stream.table("readings", _READING, BY_MONTH)
+    readings = stream.table("readings", _READING, workspace.by_time)
     errors = stream.table(
         "errors",
         "forecaster string, load_area string, local_date date, scored_hours bigint, rmse double,"
@@ -87,7 +87,7 @@ def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def load_with_weather(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Load hours with temperature and degrees. Whichever side comes first waits in the table."""
     stream = Stream("load_with_weather", workspace, pace)
-    hours = stream.table("hours", f"{_READING}, obs_id bigint, temp double", BY_MONTH)
+    hours = stream.table("hours", f"{_READING}, obs_id bigint, temp double", workspace.by_time)
 
     def apply(batch: DataFrame, _: int) -> None:
         hours.update(batch, lambda stored: current_of_both(stored.unionByName(batch)))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from morrowatt.models.store import ModelStore
 from morrowatt.plans import feature_store, forecasting, ingest, tasks, training
@@ -15,6 +16,7 @@ from morrowatt.plans.training import Training
 from morrowatt.plans.workspace import Workspace
 from morrowatt.queries import features_sql, ingest_sql
 from morrowatt.sources import files
+from morrowatt.sources.deliveries import RECENT_WEATHER
 from morrowatt.sources.inputs import Inputs
 from tests.grid import AREAS, AS_OF, SMALL_MODELS, grid_tables, new_workspace, true_load
 from tests.support import assert_matches_sql, column, data_files, to_pandas, utc
@@ -170,9 +172,27 @@ def test_a_run_restarts_at_the_unfinished_task(finished, tmp_path, monkeypatch):
     assert ran == list(FULL_RUN)
 
 
-def test_training_needs_a_feature_table(finished, tmp_path):
-    with pytest.raises(FileNotFoundError, match="run rawdata first"):
-        run_tasks(["train"], Run(Workspace(finished.inputs, str(tmp_path)), AS_OF))
+@pytest.mark.parametrize(
+    ("task", "needed"), [("train", "rawdata"), ("update", "rawdata"), ("predictions", "train")]
+)
+def test_a_task_names_the_one_that_must_run_before_it(finished, tmp_path, task, needed):
+    with pytest.raises(FileNotFoundError, match=f"run {needed} first"):
+        run_tasks([task], Run(Workspace(finished.inputs, str(tmp_path)), AS_OF))
+
+
+def test_nothing_is_trained_on_a_stopped_rebuild_until_it_is_made_up(
+    finished, tmp_path, monkeypatch
+):
+    run = Run(Workspace(finished.inputs, str(tmp_path)), AS_OF, SMALL_MODELS)
+    run.workspace.features.overwrite(finished.features.read())
+    failing = finished.features.read().where("assert_true(hour < 23, 'stopped') IS NULL")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(feature_store, "history_features", lambda *arguments: failing)
+        run_tasks(["rawdata"], run)
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        run_tasks(["train"], run)
+    run_tasks(["missing-features", "missing-models"], run)
+    assert set(by_area(run.workspace.models.manifest())) == {"EAST", "WEST"}
 
 
 def test_rebuilding_discards_what_the_store_held(awkward, finished):
@@ -200,12 +220,27 @@ def test_an_update_ends_like_a_rebuild_and_can_be_repeated(awkward):
     assert_matches_sql(awkward.features.read(), features_sql.STORED_FEATURES, awkward.inputs.folder)
 
 
-def test_merging_the_same_load_files_again_changes_nothing(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("limit", "old"), [(99, "utc_month=2018-01"), (0, "utc_date=2025-11-19")])
+def test_merging_load_spares_other_folders_and_can_be_repeated(
+    spark, awkward_dir, tmp_path, monkeypatch, limit, old
+):
+    monkeypatch.setattr(workspaces, "MAX_AREAS_IN_MONTH_FOLDERS", limit)
     workspace = Workspace(Inputs(spark, awkward_dir), str(tmp_path))
     ingest.store_load_history(workspace)
-    old_month = data_files(workspace.load.path, "utc_month=2018-01")
+    untouched = data_files(workspace.load.path, old)
     ingest.merge_fresh_load(workspace)
     ingest.merge_fresh_load(workspace)
     stored = workspace.load.read().drop("file_id", "line_no")
     assert_matches_sql(stored, ingest_sql.MERGED_LOAD, awkward_dir)
-    assert old_month and data_files(workspace.load.path, "utc_month=2018-01") == old_month
+    assert untouched and data_files(workspace.load.path, old) == untouched
+
+
+def test_merging_weather_spares_other_areas_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    workspace = Workspace(Inputs(spark, awkward_dir), str(tmp_path))
+    ingest.store_weather_history(workspace)
+    untouched = data_files(workspace.weather.path, "area=@OLD")
+    ingest.merge_fetched_weather(workspace, RECENT_WEATHER)
+    ingest.merge_fetched_weather(workspace, RECENT_WEATHER)
+    stored = workspace.weather.read().drop("file_id", "line_no")
+    assert_matches_sql(stored, ingest_sql.MERGED_WEATHER, awkward_dir)
+    assert untouched and data_files(workspace.weather.path, "area=@OLD") == untouched
