@@ -7,7 +7,6 @@ The input has at most one row per `load_area` and `ts`.
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +46,8 @@ def lags(lag_hours: Mapping[str, Iterable[int]] = LAG_HOURS) -> dict[str, str]:
 
 
 def rolling_means(column: str = "temp", widths: Sequence[int] = ROLLING_HOURS) -> dict[str, str]:
-    """Window terms named `<column>_rolling_<hours>`: trailing means of the non-null values.
-
-    Spark sums a sliding frame anew for each row, so wider means reuse the sums of narrower ones.
-    """
-    terms, sums, counts = {}, [], []
-    for narrower, width in pairwise([0, *sorted(widths)]):
-        sums.append(f"coalesce({trailing(f'sum({column})', width, narrower)}, 0)")
-        counts.append(trailing(f"count({column})", width, narrower))
-        terms[rolling_name(column, width)] = f"try_divide({' + '.join(sums)}, {' + '.join(counts)})"
-    return terms
+    """Window terms named `<column>_rolling_<hours>`: trailing means of the non-null values."""
+    return {rolling_name(column, hours): trailing(f"avg({column})", hours) for hours in widths}
 
 
 def with_history(

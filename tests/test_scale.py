@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from morrowatt.operators import skew
+from morrowatt.operators import skew, versions
 from morrowatt.plans.forecasting import target_features
 from morrowatt.queries import (
     accuracy,
@@ -21,7 +21,7 @@ from morrowatt.queries import (
 )
 from morrowatt.sources.inputs import Inputs
 from tests.grid import AS_OF
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
 
 @pytest.fixture
@@ -97,6 +97,26 @@ def test_reports_are_the_same_with_salted_joins(spark, awkward_dir, monkeypatch,
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
+def test_the_copies_of_one_hot_hour_are_joined_in_several_tasks(spark, plan_of):
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "'A' AS load_area",
+        "timestamp_seconds(if(id % 10 = 0, id * 3600, 0)) AS ts",
+        "sqrt(id) AS mw",
+        "2025 AS file_year",
+        "id AS file_id",
+    )
+    with session_settings(spark, tiny_limits):
+        appended = versions.append_batches(rows, rows.where("id = 10"))
+        assert set(appended.toArrow()["copies"].to_pylist()) == {1, 2, 90_001}
+        assert "skew=true" in plan_of(appended)
+
+
 def test_comparing_with_a_baseline_gives_just_its_pairs(spark, awkward_dir):
     only = "SELECT * FROM ({}) WHERE 'oak' IN (forecaster_a, forecaster_b)"
     for query, statement in (
