@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from morrowatt.columns import CANDIDATE_LAGS, CATEGORICAL_INPUTS, WEATHER_INPUTS
-from morrowatt.queries import features_sql, models, selection_sql, streams
+from morrowatt.queries import features_sql, models, patterns_sql, selection_sql, streams
 from tests.support import duck, to_pandas
 
 
@@ -135,6 +135,38 @@ def test_a_full_run_gives_every_market_a_line_of_the_right_width(spark, awkward_
     assert markets["field_count"].tolist() == [53, 157, 157]
 
 
+def test_the_pooled_forest_scales_each_area_and_serves_short_ones(spark, awkward_dir, examples):
+    pooled = to_pandas(models.pooled_forest(spark, awkward_dir)).set_index("load_area")
+    assert set(pooled.index) == {"NORTH", "OLD", "FLAT", "HOLLOW"}
+    assert pooled.notna().all(axis=None)
+    for area, rows in examples.groupby("load_area"):
+        is_test = rows["split"] == "test"
+        tested, scale = rows["mw"][is_test], rows["mw"][~is_test].mean()
+        expected = [len(tested), scale, np.sqrt(np.mean((tested - scale) ** 2))]
+        figures = pooled.loc[area, ["rows_test", "scale_mw", "mean_rmse"]]
+        assert figures.tolist() == pytest.approx(expected)
+    assert pooled.loc["NORTH", "test_rmse"] < 0.6 * pooled.loc["NORTH", "mean_rmse"]
+
+
+def test_the_backtest_scores_against_the_finally_metered_load(spark, awkward_dir):
+    days = to_pandas(models.rolling_origin_backtest(spark, awkward_dir))
+    assert days.notna().all(axis=None)
+    assert not days.duplicated(["load_area", "target_date"]).any()
+    metered = duck(awkward_dir).sql(patterns_sql.DAILY_PEAKS).to_arrow_table().to_pandas()
+    renamed = metered.rename(columns={"local_date": "target_date", "hours": "scored_hours"})
+    whole_days = days.merge(renamed, on=["load_area", "target_date", "scored_hours"])
+    assert len(whole_days) > 10
+    assert whole_days["actual_peak_hour"].tolist() == whole_days["peak_hour"].tolist()
+
+
+def test_peak_day_outcomes_are_the_highest_days_of_their_month(spark, awkward_dir):
+    days = models.peak_day_model(spark, awkward_dir).where("period = 'holdout'").collect()
+    highest = duck(awkward_dir).sql(patterns_sql.TOP_PEAK_DAYS).select("load_area, local_date")
+    peak_days = set(highest.fetchall())
+    assert {day.actual_peak_day for day in days} == {0, 1}
+    assert all(day.actual_peak_day == (tuple(day[:2]) in peak_days) for day in days)
+
+
 @pytest.mark.parametrize("query", [models.train_all_areas, models.pooled_forest])
 def test_forests_clearly_beat_the_mean_on_held_out_hours(spark, sample_dir, query):
     errors = to_pandas(query(spark, sample_dir).where("mean_rmse > 0"))
