@@ -1,8 +1,9 @@
 """Joins and samples whose tasks stay small when one key holds a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from morrowatt.llm.expressions import columns_of
 from morrowatt.operators.skew import lookup
 from morrowatt.sources.scratch import materialize_measured
 
@@ -28,11 +29,6 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> Da
     return join_by_id(rows, unwanted.select(key), key, "left_anti").select(columns_of(rows))
 
 
-def columns_of(rows: DataFrame) -> list[Column]:
-    """The columns by name, whatever characters the names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
-
-
 def grouped_apart(rows: DataFrame, *keys: str) -> GroupedData:
     """One side of a cogroup, with columns of its own even if the other side has the same source."""
     return rows.toDF(*rows.columns).groupBy(*keys)

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.curve_search import nearest_neighbours
 from morrowatt.llm.exact_search import top_inner_products
+from morrowatt.llm.language import declared_language, identify_languages
+from morrowatt.llm.line_dedup import dedup_lines
+from morrowatt.llm.main_text import extract_main_text, fit_token_weights
+from morrowatt.llm.near_duplicates import NearSettings, near_duplicate_classes
 from morrowatt.llm.packing import pack_documents
 from morrowatt.llm.secret_model import fit_randomness_model, labelled_samples
 from morrowatt.llm.secret_scan import PATTERN_KINDS, find_secrets
 from morrowatt.llm.sentence_pieces import decode_ids, encode_texts, load_model
+from morrowatt.llm.trigrams import fit_trigram_model
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -47,6 +52,28 @@ def cosine_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
 
 
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and of every page; a row has a doc_id or a page_id.
+
+    A page brings its main text, its address and the language in its markup. A document brings its
+    text and its source; its `lang` only labels the training sample.
+    """
+    documents, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
+    marked = pages.select("page_id", "url", declared_language("html").alias("declared"), "html")
+    texts = documents.selectExpr("doc_id", "source AS url", "text").unionByName(
+        extract_main_text(marked, fit_token_weights(pages)), allowMissingColumns=True
+    )
+    model = fit_trigram_model(documents)
+    return identify_languages(texts, model, ("doc_id", "page_id"), "url", "declared")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages, fit_token_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and a digest of the secrets that patterns find, and all spans."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -77,3 +104,19 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class among those that share 80% of their two-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return near_duplicate_classes(documents, NearSettings(shingle_words=2))
+
+
+def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its lines belong to an earlier one, and a digest of the rest."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(dropped.of) AS n_lines",
+        "bigint(size(dropped.lines)) AS n_dropped",
+        "sha2(coalesce(text, ''), 256) AS kept_sha256",
+    )

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morrowatt.llm.expressions import bind
 from morrowatt.llm.secret_model import RandomnessModel
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -46,7 +47,7 @@ def mask_secrets(
 ) -> DataFrame:
     """Replace each secret in `text`, or stretch of touching secrets, by MASK. Nulls stay null."""
     text = F.col("text")
-    masked = _bind(
+    masked = bind(
         secret_spans(text, model, min_evidence),
         lambda spans: F.when(F.size(spans) == 0, text).otherwise(_masked(text, spans)),
     )
@@ -93,7 +94,7 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
         found = F.array_contains(matches["accepted"], True)
         return F.when(found, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
-    return _bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), accepted)
+    return bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), accepted)
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -117,7 +118,7 @@ def _running_sums(numbers: Column) -> Column:
             bases, chunks, lambda base, chunk: F.slice(sums_from(base, chunk), 2, _SUMS_AT_ONCE)
         )
 
-    return F.flatten(_bind(_bind(numbers, chunks_of), summed))
+    return F.flatten(bind(bind(numbers, chunks_of), summed))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -139,11 +140,6 @@ def _masked(text: Column, spans: Column) -> Column:
 
         return F.array_join(F.transform(stretches, piece), "")
 
-    padded = _bind(F.encode(F.concat(F.lit(" "), text, F.lit(" ")), "UTF-32"), pieces)
+    padded = bind(F.encode(F.concat(F.lit(" "), text, F.lit(" ")), "UTF-32"), pieces)
     extra = len(MASK) + 2
-    return _bind(padded, lambda whole: F.substr(whole, F.lit(extra), F.length(whole) - extra))
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return bind(padded, lambda whole: F.substr(whole, F.lit(extra), F.length(whole) - extra))
