@@ -26,8 +26,10 @@ from morrowatt.llm.batches import (
 from morrowatt.llm.merge_rounds import MergeTable, merge_words, pair_keys, search
 
 SPACE_MARK = "▁"
-_UNKNOWN_SURFACE = " ⁇ "
-_NORMALISER_PROBE = " A  ﬁ\té "
+_UNKNOWN_SURFACE = " \u2047 "
+# A control id shows nothing but ends a run of bytes. UTF-8 uses neither this byte nor the one below.
+_CONTROL_BYTE = 0xFF
+_NORMALISER_PROBE = " A  \ufb01\te\u0301 "
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class PieceModel:
         ids = ids.copy()
         ids[first[first < offsets[1:]]] += len(self.is_control)
         data, byte_offsets = text_bytes(self.surfaces.take(ids))
-        codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace_each_byte", _replace_byte)
         texts = binary_array(data, byte_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace_each_byte") for text in texts], pa.string())
 
@@ -143,9 +145,14 @@ def load_model(model_file: str) -> PieceModel:
 def _surface(library: SentencePieceProcessor, piece_id: int, opens_text: bool) -> bytes:
     piece = library.id_to_piece(piece_id)
     if library.is_control(piece_id):
-        return b""
+        return bytes([_CONTROL_BYTE])
     if library.is_unknown(piece_id):
         return _UNKNOWN_SURFACE.encode()
     if library.is_byte(piece_id):
-        return bytes([int(piece[1:-1], 16)])
+        return bytes([min(int(piece[1:-1], 16), _CONTROL_BYTE - 1)])
     return piece.removeprefix(SPACE_MARK if opens_text else "").replace(SPACE_MARK, " ").encode()
+
+
+def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    is_control = error.object[error.start] == _CONTROL_BYTE
+    return "" if is_control else "\N{REPLACEMENT CHARACTER}", error.start + 1

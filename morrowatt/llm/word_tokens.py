@@ -14,7 +14,7 @@ from morrowatt.llm.batches import list_array, list_parts, offsets_of, split_word
 
 REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 20_000
-_SPACING_PROBE = " It's  a\ttest,\n\n12 3 ! ? ́e\x0b\x0c\r'll ΟΔΟΣ x "
+_SPACING_PROBE = " It's  a\ttest,\n\n12 3 ! ? \u0301e\x0b\x0c\r'll ΟΔΟΣ x "
 # Printable Latin characters, on whose classes all regular expression engines agree.
 _LATIN_WORD = r"^[\x{21}-\x{7E}\x{A1}-\x{24F}]+$"
 # Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
