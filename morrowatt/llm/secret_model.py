@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,7 @@ class RandomnessModel:
 
     def evidence(self, value: Column) -> Column:
         """The log-likelihood ratio of a string; positive values speak for a random one."""
-        # Spark folds this into one array literal, which is far cheaper to send than its elements.
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        table = F.lit(np.array(self.log_ratios))
         start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total"))
 
         def step(walk: Column, state: Column) -> Column:
