@@ -69,7 +69,7 @@ def convert_arc_files(
         .withColumn("capture", F.struct("precedence", "record_id", "url", "date"))
         .select("name", "offset", "payload_digest", "capture")
     )
-    originals = materialize(
+    originals = (
         large.groupBy("payload_digest")
         .agg(F.min("capture").alias("original"), F.count("*").alias("members"))
         .where("members > 1")
@@ -125,7 +125,7 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     revisits = records.where("refers_to IS NOT NULL")
     demand = revisits.groupBy("refers_to").agg(F.count("*").alias("members"))
     offered = records.select("record_id", F.struct(*columns)).toDF("refers_to", "original")
-    originals = materialize(demand.join(offered, "refers_to", "left").dropDuplicates(["refers_to"]))
+    originals = demand.join(offered, "refers_to", "left").dropDuplicates(["refers_to"])
     resolved = spread_join(revisits, originals, "refers_to", by="record_id")
     return records.where("refers_to IS NULL").unionByName(resolved, allowMissingColumns=True)
 

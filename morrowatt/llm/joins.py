@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.expressions import columns_of
 from morrowatt.operators.skew import lookup
-from morrowatt.sources.scratch import materialize_measured
+from morrowatt.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 # The largest keys are cut into at most this many parts. No other key exceeds that share of rows.
 HOT_KEYS = 4096
+_WIDEST_ROW_BYTES = "1024"
+
+
+def join_side(stored: DataFrame, row_bytes: str = "32") -> DataFrame:
+    """A stored table, marked for broadcast if it proves small. `row_bytes` gives a row's size."""
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
 
 
 def join_by_id(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", row_bytes: str = "32"
 ) -> DataFrame:
-    """Join on a key that has no hot values, without moving `rows` if `table` proves small.
-
-    `row_bytes` is an expression for the size of one of the table's rows.
-    """
-    table, measured = materialize_measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
-    small = measured["bytes"] <= MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(table) if small else table, key, how)
+    """Join on a key that has no hot values, without moving `rows` if `table` proves small."""
+    return rows.join(join_side(materialize(table), row_bytes), key, how)
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -56,7 +57,13 @@ def spread(
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of the two sides of `spread`."""
+    """An inner or left join with a table like that of `spread`, which is computed once.
+
+    A tiny table is broadcast whole. Of any other, only the list of its largest keys is.
+    """
+    table = materialize(table)
+    if _is_small(table, _WIDEST_ROW_BYTES):
+        return rows.join(F.broadcast(table.drop("members")), key, how)
     salted, copies = spread(rows, table, key, by)
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
@@ -73,3 +80,7 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     thinned = counted.where(F.col("draw") * F.col("count") <= 2 * size).distinct()
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= size).select("row.*")
+
+
+def _is_small(stored: DataFrame, row_bytes: str) -> bool:
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES

@@ -146,9 +146,8 @@ def _host_priors(voting: DataFrame, classes: list[str]) -> DataFrame:
         own = children.withColumnsRenamed({"votes": "own", "members": "own_members"})
         joined = spread_join(own, parents, parent_key, by=key)
         prior = _smoothed("votes", "own", F.col("prior"))
-        return materialize(
-            joined.select(key, "own", "own_members", prior).toDF(key, "votes", "members", "prior")
-        )
+        inherited = joined.select(key, "own", "own_members", prior)
+        return inherited.toDF(key, "votes", "members", "prior")
 
     hosts = level(voting.withColumnRenamed("vote", "votes"), "suffix", "domain", "host")
     domains = level(hosts, "suffix", "domain")

@@ -26,7 +26,7 @@ from morrowatt.llm.cuckoo import BUCKETS, SLOTS, CuckooFilter
 from morrowatt.llm.expressions import bind, columns_of
 from morrowatt.llm.joins import grouped_apart, join_by_id, spread, spread_join, without_ids
 from morrowatt.operators.skew import lookup
-from morrowatt.sources.scratch import materialize, materialize_measured
+from morrowatt.sources.scratch import materialize
 
 MIN_KEY_LENGTH = 10
 # A shard stands for at most this many keys, of which its filter holds the shared ones.
@@ -107,7 +107,7 @@ class LineIndex:
             .applyInArrow(probe, lines.drop("shard").schema)
         )
         asked = suspects.groupBy("key").agg(F.count("*").alias("members"))
-        owners = materialize(asked.join(self.counts.where("documents > 1"), "key"))
+        owners = asked.join(self.counts.where("documents > 1"), "key")
         owned = spread_join(suspects, owners, "key", by="place")
         return owned.where("place.doc_id != owner").select("place.*")
 

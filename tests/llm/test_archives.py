@@ -3,7 +3,6 @@
 import base64
 import gzip
 import io
-import zlib
 from hashlib import sha1
 
 import pytest

@@ -1,9 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 from morrowatt.llm.joins import bounded_sample, spread, spread_join
 from tests.llm.support import tuples
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_hot_key_is_split_and_only_it_is_copied(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     table = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("first"))

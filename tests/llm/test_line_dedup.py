@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from morrowatt.llm import joins, line_dedup
+from morrowatt.llm import line_dedup
 from morrowatt.llm.cuckoo import BUCKETS, SLOTS, CuckooFilter
 from morrowatt.llm.line_dedup import LineIndex, dedup_lines, restore_lines
 from morrowatt.llm.queries import shared_line_report
@@ -51,8 +51,8 @@ def test_a_filter_never_loses_a_key_even_when_overfull(load):
         cuckoo.remove(keys[:5000])
 
 
-def test_odd_rows_are_deduplicated_and_restored(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.usefixtures("large_tables")
+def test_odd_rows_are_deduplicated_and_restored(spark):
     long = "\n".join(f"line number {n % 50_000}" for n in range(120_000))
     texts = [
         *ODD_TEXTS,

@@ -80,6 +80,7 @@ def test_components_of_a_chain_and_a_hub_spread_over_tasks(spark):
     assert tuples(found) == sorted(expected.items())
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_crowded_buckets_cut_into_small_blocks_lose_no_link(spark):
     draw, stream = random.Random(1), [f"w{n}" for n in range(400)]
 
