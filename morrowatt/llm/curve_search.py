@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.batches import offsets_of, slices
+from morrowatt.llm.batches import slices
 from morrowatt.llm.hilbert import Curves
 from morrowatt.llm.joins import grouped_apart, spread
+from morrowatt.llm.ordering import with_weight_before
 from morrowatt.llm.vectors import best_per_query, finite_vectors, matrix_of, places_in_runs
 from morrowatt.sources.scratch import materialize, materialize_measured
 
@@ -96,29 +97,13 @@ def curve_places(queries: DataFrame, rows: DataFrame, curves: Curves) -> DataFra
                 columns = [np.full(len(part), curve), curves.keys(units, curve)]
                 yield pa.record_batch([*columns, part["indexed"], part["vec_id"]], order)
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            counts = before + offsets_of(batch["indexed"].to_numpy(zero_copy_only=False))
-            before = counts[-1]
-            yield batch.append_column("before", pa.array(counts[:-1]))
-
     order = ["curve", "key", "indexed", "vec_id"]
     both = rows.withColumn("indexed", F.lit(True)).unionByName(
         queries.withColumn("indexed", F.lit(False))
     )
     keys = materialize(both.mapInArrow(keyed, "curve long, key long, indexed boolean, vec_id long"))
-    ranges = materialize(
-        keys.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("curve", "indexed", "vec_id", F.spark_partition_id().alias("part"))
-        .mapInArrow(numbered, "curve long, indexed boolean, vec_id long, part int, before long")
-    )
-    sizes = dict(ranges.groupBy("part").agg(F.count_if("indexed")).collect())
-    starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes) + 1)])
-    on_earlier_curves = F.col("curve") * int(starts[-1] // count)
-    place = F.lit(starts)[F.col("part")] + F.col("before") - on_earlier_curves
-    return ranges.select("curve", "indexed", "vec_id", place.alias("place"))
+    place = f"before - curve * {rows.count()} AS place"
+    return with_weight_before(keys, order, "indexed").selectExpr("curve", "indexed", "vec_id", place)
 
 
 def scanned_neighbours(probes: pa.Table, rows: DataFrame, k: int, width: int) -> DataFrame:

@@ -11,7 +11,6 @@ copies at linear cost. Then all bucket mates meet that are still in different co
 bucket is capped, so the components are those that checking every two bucket mates would give.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,8 @@ from morrowatt.llm.batches import (
     whole_text,
 )
 from morrowatt.llm.components import connected_components
-from morrowatt.llm.joins import join_by_id, spread, spread_join
+from morrowatt.llm.joins import join_side, spread_join
+from morrowatt.llm.ordering import with_weight_before
 from morrowatt.llm.set_sketch import estimate_similarity, shingle_sets, sketch_sets
 from morrowatt.sources.scratch import materialize, materialize_measured
 
@@ -59,7 +59,9 @@ class NearSettings:
         return threshold - 5 * (threshold * (1 - threshold) / self.registers) ** 0.5
 
 
-def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, settings: NearSettings = NearSettings()
+) -> DataFrame:
     """Per row of `documents` (doc_id, text): doc_id, `n_shingles`, `component_id` and `kept`.
 
     Documents are linked if their shingle sets have a Jaccard similarity of `min_percent` or more.
@@ -69,24 +71,17 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     sketches = materialize(sketch_documents(texts, settings))
-    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    copies = sketches.where(linkable).select("doc_id", "fingerprint")
-    originals = materialize(
-        copies.groupBy("fingerprint")
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    originals = (
+        linkable.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("parent"), F.count("*").alias("members"))
         .where("members > 1")
     )
-
-    def copies_with(table: DataFrame) -> DataFrame:
-        return spread_join(copies, table, "fingerprint", by="doc_id").where("doc_id > parent")
-
-    later_copies = copies_with(originals).select("doc_id")
-    representatives = join_by_id(sketches.where(linkable), later_copies, "doc_id", "left_anti")
-    roots = _link_representatives(representatives, texts, settings).toDF("parent", "root")
-    rooted = materialize(originals.join(roots, "parent", "left"))
-    moved = roots.union(copies_with(rooted).select("doc_id", F.coalesce("root", "parent")))
-    moved = moved.groupBy(F.col("parent").alias("doc_id")).agg(F.min("root").alias("root"))
-    return sketches.join(moved, "doc_id", "left").selectExpr(
+    copies = spread_join(linkable.select("doc_id", "fingerprint"), originals, "fingerprint", "doc_id")
+    copies = materialize(copies.where("doc_id > parent").select("doc_id", "parent"))
+    representatives = linkable.join(join_side(copies), "doc_id", "left_anti")
+    roots = _components(representatives, texts, copies.toDF("node", "parent"), settings)
+    return sketches.join(join_side(roots.toDF("doc_id", "root")), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
 
@@ -108,15 +103,14 @@ def sketch_documents(documents: DataFrame, settings: NearSettings = NearSettings
     return map_column(texts, "text", sketch, added, row_cost=_SKETCH_ROW_COST)
 
 
-def _link_representatives(sketches: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Each linked representative as `node`, with the smallest of its component as `parent`."""
+def _components(
+    sketches: DataFrame, texts: DataFrame, given_links: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """Each linked document as `node`, with the smallest of its component as `parent`."""
     members = _bucket_members(sketches, settings)
-    blocks = _blocks(members, settings)
-    suspects = materialize(
-        join_by_id(texts, blocks, "doc_id").join(
-            join_by_id(sketches.select("doc_id", "registers"), blocks, "doc_id", "left_semi"), "doc_id"
-        )
-    )
+    blocks = join_side(_blocks(members, settings))
+    registers = sketches.select("doc_id", "registers").join(blocks, "doc_id")
+    suspects = materialize(texts.join(blocks, "doc_id", "left_semi").join(registers, "doc_id"))
     members = members.join(blocks, "doc_id")
 
     def links_at(seats: DataFrame) -> DataFrame:
@@ -128,11 +122,13 @@ def _link_representatives(sketches: DataFrame, texts: DataFrame, settings: NearS
             lambda tile: _link_tile(tile, settings), "node long, parent long"
         )
 
-    first = connected_components(links_at(_seats_with_pivots(members, blocks)))
-    known = members.join(first.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "block", "coalesce(root, doc_id) AS component"
+    first = connected_components(given_links.union(links_at(_seats_with_pivots(members, blocks))))
+    known = members.join(join_side(first.toDF("doc_id", "root")), "doc_id", "left")
+    parties, found = materialize_measured(
+        _unsettled_parties(known.withColumn("component", F.coalesce("root", "doc_id")))
     )
-    more, found = materialize_measured(links_at(_seats_with_strangers(known)))
+    if found["size"]:
+        more, found = materialize_measured(links_at(_seats_with_strangers(parties)))
     return connected_components(first.union(more)) if found["size"] else first
 
 
@@ -144,13 +140,9 @@ def _bucket_members(sketches: DataFrame, settings: NearSettings) -> DataFrame:
         for band in range(settings.bands)
     )
     banded = sketches.select("doc_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
-    shared = materialize(
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    sized = shared.withColumn("size", F.col("members"))
-    return materialize(spread_join(banded, sized, "bucket", by="doc_id"))
+    buckets = banded.groupBy("bucket").agg(F.expr("min(doc_id) AS pivot"), F.expr("count(*) AS size"))
+    shared = buckets.where("size > 1").withColumn("members", F.col("size"))
+    return materialize(spread_join(banded, shared, "bucket", by="doc_id"))
 
 
 def _blocks(members: DataFrame, settings: NearSettings) -> DataFrame:
@@ -160,64 +152,51 @@ def _blocks(members: DataFrame, settings: NearSettings) -> DataFrame:
         F.max(F.struct("size", "pivot"))["pivot"].alias("home"),
         F.greatest(F.max("n_shingles"), least_weight).alias("weight"),
     )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            number = offsets_of(batch["weight"].to_numpy())[:-1] // settings.block_shingles
-            first_member = batch["doc_id"].take(np.searchsorted(number, number))
-            yield pa.record_batch([batch["doc_id"], first_member], ["doc_id", "block"])
-
-    ordered = homes.repartitionByRange("home", "doc_id").sortWithinPartitions("home", "doc_id")
-    return materialize(ordered.mapInArrow(cut, "doc_id long, block long"))
+    ordered = with_weight_before(homes, ["home", "doc_id"], "weight")
+    return ordered.selectExpr("doc_id", f"before div {settings.block_shingles} AS block")
 
 
 def _seats_with_pivots(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Seats at which each member meets its buckets' pivots, and so all its mates in its block."""
     visits = materialize(members.select("doc_id", "block", "pivot").distinct())
     pivots = visits.groupBy("pivot").agg(F.count("*").alias("members"))
-    pivots = materialize(pivots.join(blocks.toDF("pivot", "other"), "pivot"))
+    pivots = pivots.join(blocks.toDF("pivot", "other"), "pivot")
     return spread_join(visits, pivots, "pivot", by="doc_id").selectExpr(
         "stack(2, doc_id, doc_id, other, pivot, pivot, block) AS (doc_id, component, other)"
     )
 
 
-def _seats_with_strangers(members: DataFrame) -> DataFrame:
-    """Seats at which bucket mates of different blocks and components meet.
+def _unsettled_parties(members: DataFrame) -> DataFrame:
+    """The members, block by block, of the buckets that span several blocks and components.
 
-    A bucket's members in one block form a party. Parties that lie wholly in the bucket's prevailing
-    component need not meet each other, so one outsider among a million copies costs linear work.
+    `only` names a party's component if it has just one. The party is `strange` unless that is the
+    bucket's prevailing one, for which the component of a member picked by hash stands.
     """
-    parties = materialize(
-        members.groupBy("bucket", "block").agg(
-            F.expr("if(min(component) = max(component), min(component), NULL) AS only"),
-            F.collect_set(F.struct("doc_id", "component")).alias("guests"),
-        )
-    )
-    unsettled = materialize(
-        parties.groupBy("bucket", "only")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(only, if(only IS NULL, 0, count)) AS prevailing"),
-            F.expr("count(*) > 1 OR count(only) = 0 AS mixed"),
-            F.sum("count").alias("members"),
-        )
-        .where("mixed AND members > 1")
+    unsettled = members.groupBy("bucket").agg(
+        F.expr("min(component) < max(component) AND min(block) < max(block) AS mixed"),
+        F.expr("min_by(component, xxhash64(doc_id)) AS prevailing"),
+        F.expr("count(*) AS members"),
     )
-    salted, copies = spread(parties, unsettled, "bucket", by="block")
-    parties = salted.join(copies, ["bucket", "salt"]).withColumn(
-        "strange", F.expr("only IS NULL OR only != prevailing")
+    mates = spread_join(members, unsettled.where("mixed"), "bucket", by="doc_id")
+    return mates.groupBy("bucket", "block").agg(
+        F.expr("if(min(component) = max(component), min(component), NULL) AS only"),
+        F.expr("any(component != prevailing) AS strange"),
+        F.expr("collect_set(struct(doc_id, component)) AS guests"),
     )
-    parties = materialize(parties)
+
+
+def _seats_with_strangers(parties: DataFrame) -> DataFrame:
+    """Seats at which bucket mates of different blocks and components meet.
+
+    Two parties meet only if one is strange, so an outsider among a million copies costs linear work.
+    """
     hosts = parties.where("strange").selectExpr("bucket", "block AS other", "only AS other_only")
-    hosts = hosts.join(copies.select("bucket", "salt"), "bucket")
+    both_ways = "stack(2, block, other, other_only, other, block, only) AS (block, other, met)"
     meetings = (
-        parties.join(hosts, ["bucket", "salt"])
+        parties.join(hosts, "bucket")
         .where("block != other AND coalesce(only != other_only, true)")
-        .selectExpr(
-            "bucket", "stack(2, block, other, other_only, other, block, only) AS (block, other, met)"
-        )
-        .distinct()
+        .where("block < other OR NOT strange")
+        .selectExpr("bucket", both_ways)
     )
     guests = meetings.join(parties, ["bucket", "block"]).select(F.inline("guests"), "other", "met")
     return guests.where("NOT component <=> met").drop("met")
