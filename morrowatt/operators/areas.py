@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions import clock
 from morrowatt.functions.clock import EASTERN, GridCalendar
-from morrowatt.operators.skew import number_rows
+from morrowatt.operators.skew import lookup, number_rows
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,12 @@ MODEL_FILE = AreaFile("models/", "_rf_model.pkl")
 
 def of_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """The rows whose exact code is in `areas`."""
-    return rows.join(areas.select("load_area"), "load_area", "left_semi")
+    return _sift(rows, areas, "left_semi")
 
 
 def except_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """The rows whose exact code is not in `areas`."""
-    return rows.join(areas.select("load_area"), "load_area", "left_anti")
+    return _sift(rows, areas, "left_anti")
 
 
 def choose_areas(
@@ -63,18 +63,28 @@ def with_ordinals(register: DataFrame) -> DataFrame:
 
 def geocode(register: DataFrame, postal_codes: DataFrame) -> DataFrame:
     """Each area's first postal code with the mean of the coordinates listed for it."""
-    located = postal_codes.dropna(subset=["latitude", "longitude"])
-    centres = located.groupBy("zip").agg(
-        F.expr("count(*) AS matches"),
-        F.expr("avg(latitude) AS latitude"),
-        F.expr("avg(longitude) AS longitude"),
-    )
     first_codes = register.selectExpr("load_area", "get(zips, 0) AS zip")
-    return first_codes.join(centres, "zip", "left").selectExpr(
+    return first_codes.join(_centres(postal_codes), "zip", "left").selectExpr(
         "load_area", "zip", "coalesce(matches, 0) AS matches", "latitude", "longitude"
     )
 
 
+def explain_locations(register: DataFrame, postal_codes: DataFrame) -> DataFrame:
+    """The register with each area's place and coordinates, or as `status` why it has none."""
+    places = postal_codes.groupBy("zip").agg(
+        F.expr("count(*) AS listings"), F.expr("min(place_name) AS place_name")
+    )
+    status = """CASE
+        WHEN zip IS NULL THEN 'no_zip'
+        WHEN listings IS NULL THEN 'unknown_zip'
+        WHEN latitude IS NULL THEN 'no_coordinates'
+        ELSE 'located'
+    END"""
+    known = places.join(_centres(postal_codes).drop("matches"), "zip", "left")
+    placed = register.withColumn("zip", F.get("zips", 0)).join(known, "zip", "left")
+    return placed.withColumn("status", F.expr(status)).fillna({"listings": 0}).drop("zip")
+
+
 def areas_with_file(listing: DataFrame, kind: AreaFile) -> DataFrame:
     """The codes that have a file of this kind. An empty file is a stopped write and is ignored."""
     before, after = len(kind.prefix), len(kind.suffix)
@@ -128,3 +138,20 @@ def plan_weather_fetches(
     return known.withColumn("action", F.expr(action)).select(
         "load_area", "action", *[F.when(fetch, v).alias(name) for name, v in request.items()]
     )
+
+
+def _centres(postal_codes: DataFrame) -> DataFrame:
+    located = postal_codes.dropna(subset=["latitude", "longitude"])
+    return located.groupBy("zip").agg(
+        F.expr("count(*) AS matches"),
+        F.expr("avg(latitude) AS latitude"),
+        F.expr("avg(longitude) AS longitude"),
+    )
+
+
+def _sift(rows: DataFrame, areas: DataFrame, how: str) -> DataFrame:
+    """Hourly rows are never shuffled by area alone, as one area may hold a large share of them."""
+    codes = areas.select("load_area")
+    if "ts" in rows.columns:
+        return lookup(rows, codes, how=how, size=codes.count())
+    return rows.join(codes, "load_area", how)

@@ -40,7 +40,7 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "ts",
 ) -> DataFrame:
-    """An inner or left join in which the rows of one key are spread over many tasks.
+    """An inner, left, semi or anti join in which the rows of one key are spread over many tasks.
 
     Both sides get a shuffle of their own, so Spark can split a salt that is still too large.
     """

@@ -1,5 +1,7 @@
 """Building the stored feature table: from scratch, for unfinished areas, or from new readings."""
 
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,16 @@ from morrowatt.columns import FEATURE_COLUMNS, HOUR_KEY, LAGS, LONGEST_LAG_HOURS
 from morrowatt.operators.areas import except_areas, of_areas
 from morrowatt.operators.features import complete_feature_rows
 from morrowatt.operators.versions import load_hours_with_weather, override
-from morrowatt.plans.ingest import read_fresh_load
+from morrowatt.plans.ingest import read_fresh_load, unapplied
 from morrowatt.plans.workspace import Workspace
 from morrowatt.sources.inputs import Inputs
-from morrowatt.sources.scratch import materialize, materialize_measured
+from morrowatt.sources.scratch import materialize
 
 # Smaller differences between two versions of a feature row are not reported as a change.
 CHANGE_TOLERANCE = 1e-9
 
 _REACH_DAYS = LONGEST_LAG_HOURS // 24
+_MAX_SKIPPED_GAPS = 30
 _UTC_DAY = "floor(unix_seconds(ts) / 86400)"
 
 
@@ -41,7 +44,8 @@ def rebuild(workspace: Workspace) -> None:
     """Replace the whole feature table, from the yearly and the fresh load and the weather."""
     register, fresh = workspace.inputs.table("load_areas"), read_fresh_load(workspace)
     workspace.finished_features.overwrite(register.where("false"))
-    workspace.features.overwrite(history_features(workspace.inputs, fresh))
+    with unapplied(workspace, "fresh_load_files", fresh, workspace.features):
+        workspace.features.overwrite(history_features(workspace.inputs, fresh))
     workspace.finished_features.overwrite(register)
 
 
@@ -57,7 +61,7 @@ def resume(workspace: Workspace, also_done: DataFrame | None = None) -> DataFram
     register = workspace.inputs.table("load_areas").select("load_area")
     pending = materialize(except_areas(register, done))
     rows = history_features(workspace.inputs, read_fresh_load(workspace), pending)
-    workspace.features.update(rows, lambda stored: except_areas(stored, pending).unionByName(rows))
+    workspace.features.replace_folders(pending, rows)
     workspace.finished_features.append(pending)
     return pending
 
@@ -77,29 +81,39 @@ def describe_build(workspace: Workspace, built: DataFrame) -> DataFrame:
 
 
 def update(workspace: Workspace) -> DataFrame:
-    """Bring the feature table up to date with the fresh load files and return what changed.
+    """Bring the feature table up to date with the new load files and return what changed.
 
     A reading affects only the ten days after it, and those depend only on the ten days before. So
-    just that stretch of the inputs is read, and just the folders with a change are rewritten.
+    just those stretches of the inputs are read, and just the changed rows are written.
     """
     inputs, table = workspace.inputs, workspace.built_features()
     fresh = of_areas(read_fresh_load(workspace), inputs.table("load_areas"))
-    affected, span = materialize_measured(
-        _days_around(fresh, before=0, after=_REACH_DAYS),
-        first="coalesce(min(utc_day), 0)",
-        last="coalesce(max(utc_day), 0)",
-    )
-    start, end = (span["first"] - _REACH_DAYS) * 86400, (span["last"] + 1) * 86400
-    hours = history_hours(inputs, fresh).where(
-        f"ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})"
-    )
-    needed = _on_days(hours, _days_around(affected, before=_REACH_DAYS, after=0))
-    after = _on_days(complete_feature_rows(needed, inputs.calendar), affected)
-    changes = materialize(_differences(_on_days(table.read_beside(affected), affected), after))
-    table.replace_keys(HOUR_KEY, changes, changes.where("new IS NOT NULL").select("new.*"))
+    with unapplied(workspace, "fresh_load_files", fresh, table) as new:
+        affected = materialize(_days_around(new, before=0, after=_REACH_DAYS))
+        needed = _days_around(affected, before=_REACH_DAYS, after=0)
+        in_reach = _covering(needed)
+        hours = _on_days(history_hours(inputs, fresh).where(in_reach), needed)
+        after = _on_days(complete_feature_rows(hours, inputs.calendar), affected)
+        before = _on_days(table.read_beside(affected).where(in_reach), affected)
+        changes = materialize(_differences(before, after))
+        table.replace_keys(changes, changes.where("new IS NOT NULL").select("new.*"))
     return _describe_changes(changes)
 
 
+def _covering(days: DataFrame) -> str:
+    """A filter on `ts` that scans can use: it keeps these days and skips the widest gaps."""
+    listed = sorted(day for (day,) in days.select("utc_day").distinct().collect())
+    if not listed:
+        return "false"
+    gaps = [(before, after) for before, after in pairwise(listed) if after - before > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_SKIPPED_GAPS]
+    edges = sorted([listed[0], listed[-1], *chain(*widest)])
+    return " OR ".join(
+        f"ts >= timestamp_seconds({first * 86400}) AND ts < timestamp_seconds({(last + 1) * 86400})"
+        for first, last in batched(edges, 2)
+    )
+
+
 def _days_around(rows: DataFrame, before: int, after: int) -> DataFrame:
     """The distinct UTC days near each area's rows, each with its first instant as `ts`."""
     days = rows.selectExpr("load_area", f"{_UTC_DAY} AS utc_day").distinct()

@@ -1,10 +1,15 @@
 """Taking in delivered load and weather files, and merging them into the stored history."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from morrowatt.columns import WEATHER_MEASURES
 from morrowatt.operators.versions import current_load, current_weather, merge_lines
 from morrowatt.plans.workspace import Workspace
+from morrowatt.sources import files
 from morrowatt.sources.deliveries import (
     TimeRange,
     accepted,
@@ -12,25 +17,29 @@ from morrowatt.sources.deliveries import (
     parse_weather_files,
     rejected,
 )
-from morrowatt.sources.scratch import materialize
+from morrowatt.sources.scratch import materialize, materialize_measured
+from morrowatt.sources.tables import Table
 
 _FROM_HISTORY = ["*", "'kept' AS action", "bigint(NULL) AS file_id", "int(NULL) AS line_no"]
 
 
 def read_fresh_load(workspace: Workspace) -> DataFrame:
     """The readable lines of the daily load files. The others go to the quarantine table."""
-    lines = materialize(parse_load_files(workspace.inputs.table("fresh_load_files")))
-    workspace.load_quarantine.overwrite(rejected(lines))
-    return accepted(lines)
+    lines, quarantine = workspace.fresh_readings, workspace.load_quarantine
+    _parse_new_files(workspace, "fresh_load_files", parse_load_files, lines, quarantine)
+    return lines.read()
 
 
-def read_fetched_weather(
-    workspace: Workspace, within: TimeRange | None = None
-) -> DataFrame:
+def read_fetched_weather(workspace: Workspace, within: TimeRange | None = None) -> DataFrame:
     """The readable lines of the weather files. The others go to the quarantine table."""
-    lines = materialize(parse_weather_files(workspace.inputs.table("weather_files")))
-    workspace.weather_quarantine.overwrite(rejected(lines))
-    return accepted(lines, within)
+    lines, quarantine = workspace.fetched_weather, workspace.weather_quarantine
+    _parse_new_files(workspace, "weather_files", parse_weather_files, lines, quarantine)
+    return lines.read().where(F.col("ts").between(*within)) if within else lines.read()
+
+
+def parsed_files(workspace: Workspace, source: str) -> Table:
+    """The ids of an input table's files that were parsed, each with the `batch_no` that did it."""
+    return workspace.parsed_files.part("source", source)
 
 
 def store_load_history(workspace: Workspace) -> None:
@@ -39,11 +48,22 @@ def store_load_history(workspace: Workspace) -> None:
     workspace.load.overwrite(load.selectExpr(*_FROM_HISTORY))
 
 
+@contextmanager
+def unapplied(
+    workspace: Workspace, source: str, lines: DataFrame, to: Table
+) -> Iterator[DataFrame]:
+    """The `lines` that are new to a table. They count as applied once the block ends."""
+    spark, log = workspace.spark, parsed_files(workspace, source)
+    new = log.read().where(f"batch_no > {files.last_mark(spark, to.path)}")
+    yield lines.join(new.select("file_id"), "file_id", "left_semi")
+    files.add_mark(spark, to.path, files.last_mark(spark, log.path))
+
+
 def merge_fresh_load(workspace: Workspace) -> None:
-    """Upsert the daily load files, rewriting only the months that they touch."""
-    lines = read_fresh_load(workspace)
-    action = "if(line.mw <=> stored.mw, 'unchanged', 'updated')"
-    workspace.load.update(lines, lambda stored: merge_lines(stored, lines, ["mw"], action))
+    """Upsert the new daily load files, writing only the hours that they hold."""
+    action, table = "if(line.mw <=> stored.mw, 'unchanged', 'updated')", workspace.load
+    with unapplied(workspace, "fresh_load_files", read_fresh_load(workspace), table) as lines:
+        table.update(lines, lambda stored: merge_lines(stored, lines, ["mw"], action))
 
 
 def store_weather_history(workspace: Workspace) -> None:
@@ -52,11 +72,32 @@ def store_weather_history(workspace: Workspace) -> None:
     workspace.weather.overwrite(weather.selectExpr(*_FROM_HISTORY))
 
 
-def merge_fetched_weather(
-    workspace: Workspace, within: TimeRange | None = None
+def merge_fetched_weather(workspace: Workspace, within: TimeRange | None = None) -> None:
+    """Upsert the new weather files, writing only the hours that they hold."""
+    fetched, table = read_fetched_weather(workspace, within), workspace.weather
+    with unapplied(workspace, "weather_files", fetched, table) as lines:
+        table.update(lines, lambda old: merge_lines(old, lines, WEATHER_MEASURES, "'replaced'"))
+
+
+def _parse_new_files(
+    workspace: Workspace,
+    source: str,
+    parse: Callable[[DataFrame], DataFrame],
+    lines: Table,
+    quarantine: Table,
 ) -> None:
-    """Upsert the weather files, rewriting only the areas and years that they touch."""
-    lines = read_fetched_weather(workspace, within)
-    workspace.weather.update(
-        lines, lambda stored: merge_lines(stored, lines, WEATHER_MEASURES, "'replaced'")
+    """Add the files that no earlier run parsed as one batch. A stopped batch is written again."""
+    delivered, log = workspace.inputs.table(source), parsed_files(workspace, source)
+    number = files.last_mark(workspace.spark, log.path) + 1
+    known = log.read().where(f"batch_no < {number}")
+    new, found = materialize_measured(
+        delivered.select("file_id").join(known, "file_id", "left_anti"), first="min(file_id)"
     )
+    if found["size"]:
+        # The bound lets the scan skip the contents of older files.
+        recent = delivered.where(F.col("file_id") >= found["first"])
+        parsed = materialize(parse(recent.join(new, "file_id", "left_semi")))
+        lines.part("batch", number).overwrite(accepted(parsed))
+        quarantine.part("batch", number).overwrite(rejected(parsed))
+        log.part("batch", number).overwrite(new.withColumn("batch_no", F.lit(number)))
+        files.add_mark(workspace.spark, log.path, number)

@@ -1,21 +1,14 @@
 """Everything that the jobs store, and where. Jobs exchange results only through these tables."""
 
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from morrowatt.columns import FEATURE_TYPES
+from morrowatt.columns import FEATURE_TYPES, HOUR_KEY
 from morrowatt.models.store import ModelStore
 from morrowatt.sources import files
 from morrowatt.sources.inputs import MEASURE_COLUMNS, Inputs
-from morrowatt.sources.layouts import (
-    BY_AREA,
-    BY_AREA_BUCKET_AND_YEAR,
-    BY_DAY,
-    BY_MONTH,
-    FLAT,
-    Layout,
-)
+from morrowatt.sources.layouts import BY_AREA, BY_MONTH, FLAT, Layout
 from morrowatt.sources.scratch import scratch_path
 from morrowatt.sources.tables import Table
 
@@ -24,12 +17,9 @@ LINE = "file_id bigint, line_no int"
 FRESH_READING = f"{LINE}, {HOUR}, zone string, mw double"
 REJECTED_LINE = f"{LINE}, file_name string, reason string, raw_line string"
 
-# Beyond this many areas, a folder for each would make too many small files.
-MAX_AREA_FOLDERS = 1_000
-# Beyond this many areas, a single day of readings fills files of a useful size.
-MAX_AREAS_IN_MONTH_FOLDERS = 30_000
-
 _MARKER = "is_workspace"
+_MERGED = f"action string, {LINE}"
+_WEATHER = f"{HOUR}, {MEASURE_COLUMNS}"
 _FEATURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
 
 
@@ -44,19 +34,26 @@ class Workspace:
         self._claim_root()
 
         self.fresh_readings = self.table("fresh_readings", FRESH_READING)
+        self.fetched_weather = self.table("fetched_weather", f"{LINE}, {_WEATHER}")
+        self.parsed_files = self.table("parsed_files", "file_id bigint, batch_no int")
         self.load_quarantine = self.table("load_quarantine", REJECTED_LINE)
         self.weather_quarantine = self.table("weather_quarantine", REJECTED_LINE)
         self.weather_cache = f"{root}/weather_cache"
 
+        self.load = self.table("load", f"{HOUR}, mw double, {_MERGED}", BY_MONTH, HOUR_KEY)
+        self.weather = self.table("weather", f"{_WEATHER}, {_MERGED}", BY_AREA, HOUR_KEY)
+        self.features = self.table("features", _FEATURES, BY_AREA, HOUR_KEY)
         self.finished_features = self.table("finished_features", "load_area string")
 
         self.models = ModelStore(self.spark, f"{root}/models")
         self.importances = f"{root}/importances"
         self.pooled_model = f"{root}/pooled_model"
+        self.peak_day_model = f"{root}/peak_day_model"
         self.training_report = self.table(
             "training_report",
             "load_area string, status string, rows_train bigint, rows_val bigint, rows_test bigint,"
             " selected_lags array<string>, val_rmse double, test_rmse double, mean_rmse double",
+            keys=["load_area"],
         )
 
         self.target_rows = self.table(
@@ -88,36 +85,13 @@ class Workspace:
         """A new workspace that lasts as long as the Spark application."""
         return cls(Inputs(spark, inputs_folder), scratch_path(spark))
 
-    @cached_property
-    def by_area(self) -> Layout:
-        """A folder per area, or per bucket of areas and year so that updates spare old years."""
-        shared = self._has_more_areas_than(MAX_AREA_FOLDERS, "areas_share_folders")
-        return BY_AREA_BUCKET_AND_YEAR if shared else BY_AREA
-
-    @cached_property
-    def by_time(self) -> Layout:
-        """A folder per month, or per day where a month is too much to rewrite for a delivery."""
-        daily = self._has_more_areas_than(MAX_AREAS_IN_MONTH_FOLDERS, "a_folder_per_day")
-        return BY_DAY if daily else BY_MONTH
-
-    @cached_property
-    def load(self) -> Table:
-        return self.table("load", f"{HOUR}, mw double, action string, {LINE}", self.by_time)
-
-    @cached_property
-    def weather(self) -> Table:
-        definition = f"{HOUR}, {MEASURE_COLUMNS}, action string, {LINE}"
-        return self.table("weather", definition, self.by_area)
-
-    @cached_property
-    def features(self) -> Table:
-        return self.table("features", _FEATURES, self.by_area)
-
-    def table(self, name: str, definition: str, layout: Layout = FLAT) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", definition, layout)
+    def table(
+        self, name: str, definition: str, layout: Layout = FLAT, keys: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", definition, layout, keys)
 
     def built_features(self) -> Table:
-        """The feature table, which must be whole, with any stopped update completed."""
+        """The feature table, which must be whole, with any stopped compaction completed."""
         if not self.features.exists() or self._rebuild_stopped():
             raise FileNotFoundError(f"{self.features.path} is not complete; run rawdata first")
         self.features.finish_pending()
@@ -135,12 +109,3 @@ class Workspace:
             files.set_flag(self.spark, f"{self.root}/{_MARKER}", True)
         elif _MARKER not in entries:
             raise FileExistsError(f"{self.root} is neither empty nor a workspace")
-
-    def _has_more_areas_than(self, limit: int, flag_name: str) -> bool:
-        """Decided once and recorded, so that a growing register never changes a table's layout."""
-        flag = f"{self.root}/layout/{flag_name}"
-        if not files.exists(self.spark, flag):
-            has_register = files.exists(self.spark, self.inputs.path("load_areas"))
-            areas = self.inputs.table("load_areas").count() if has_register else 0
-            files.set_flag(self.spark, flag, areas > limit)
-        return files.is_flag_set(self.spark, flag)

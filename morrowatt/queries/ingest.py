@@ -17,9 +17,7 @@ from morrowatt.sources.scratch import materialize
 
 def ingest_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed readings of the daily load files, one per readable line, as stored."""
-    workspace = Workspace.scratch(spark, sf_dir)
-    workspace.fresh_readings.overwrite(ingest.read_fresh_load(workspace))
-    return workspace.fresh_readings.read()
+    return ingest.read_fresh_load(Workspace.scratch(spark, sf_dir))
 
 
 def quarantine_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,3 +36,13 @@ def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
 def is_flag_set(spark: SparkSession, path: str) -> bool:
     system, location = hadoop_path(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
+
+
+def add_mark(spark: SparkSession, folder: str, number: int) -> None:
+    """Record in a folder that its step with this number is complete."""
+    set_flag(spark, f"{folder}/_complete/{number}", True)
+
+
+def last_mark(spark: SparkSession, folder: str) -> int:
+    """The highest number that `add_mark` has recorded there; 0 before the first."""
+    return max(map(int, names_in(spark, f"{folder}/_complete")), default=0)

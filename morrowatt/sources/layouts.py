@@ -1,6 +1,6 @@
 """How the rows of a stored table are spread over folders and ordered inside files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -11,9 +11,7 @@ from morrowatt.functions.clock import UTC
 # The escaping and the prefix keep any area code intact in a path, even an empty or numeric one.
 _FOLDER_NAMES: dict[str, Callable[[], Column]] = {
     "area": lambda: F.expr("'@' || url_encode(load_area)"),
-    "utc_year": lambda: UTC.year().cast("string"),
     "utc_month": lambda: F.substring(UTC.date().cast("string"), 1, 7),
-    "utc_date": lambda: UTC.date().cast("string"),
     "local_year": lambda: F.expr("string(year(local_date))"),
     "area_bucket": lambda: F.expr("string(pmod(xxhash64(load_area), 16))"),
 }
@@ -37,6 +35,11 @@ class Layout:
     def with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: _FOLDER_NAMES[name]() for name in self.folders})
 
+    def path_of(self, folder: Sequence[str]) -> str:
+        """Where Spark writes a folder. Its names hold no other character that Spark escapes."""
+        path = "/".join(f"{name}={value}" for name, value in zip(self.folders, folder))
+        return path.replace("%", "%25").replace("*", "%2A")
+
     def writer(self, placed: DataFrame, replace_all: bool) -> DataFrameWriter:
         """Replace the whole table, or only the folders that the rows of `with_folders` name.
 
@@ -61,8 +64,6 @@ def by_area_in_time_order(instant: str) -> Layout:
 
 FLAT = Layout()
 BY_AREA = by_area_in_time_order("ts")
-BY_AREA_BUCKET_AND_YEAR = Layout(("area_bucket", "utc_year"), ("load_area", "ts"))
 BY_AREA_BUCKET = Layout(("area_bucket",), ("load_area", "ts"))
 BY_MONTH = Layout(("utc_month",), ("load_area", "ts"))
-BY_DAY = Layout(("utc_date",), ("load_area", "ts"))
 BY_LOCAL_YEAR = Layout(("local_year",), ("load_area", "local_date"))

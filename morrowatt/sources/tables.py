@@ -1,4 +1,8 @@
-"""Stored Parquet tables that jobs replace or update folder by folder. One job writes at a time."""
+"""Stored Parquet tables that jobs replace, or update key by key. One job writes at a time.
+
+An update only adds a numbered folder of changed rows, which `read` lays over the others, so it
+writes no more than it changes. `compact` later folds the changes into the table's own folders.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -22,12 +26,13 @@ def no_rows(spark: SparkSession, definition: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path` with the given column definitions, of which the first is never null."""
+    """A table at `path`. Updates replace all rows with the same `keys`, which fix their folder."""
 
     spark: SparkSession
     path: str
     definition: str
     layout: Layout = FLAT
+    keys: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -42,11 +47,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._rows(self._scan(self.path))
+        return self._current(lambda placed: placed)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders in which `rows` would lie."""
-        return self._read_folders(self._folders_of(rows))
+        return self._current(self._folder_filter(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
@@ -54,77 +59,134 @@ class Table:
             files.set_flag(self.spark, self._pending_flag, False)
         self.layout.writer(self._placed(rows), replace_all=True).parquet(self.path)
 
-    def overwrite_folders(self, rows: DataFrame) -> None:
-        """Replace the folders in which `rows` lie and leave the others untouched."""
-        self.finish_pending()
-        self.layout.writer(self._placed(rows), replace_all=False).parquet(self.path)
-
     def append(self, rows: DataFrame) -> None:
         self.layout.writer(self._placed(rows), replace_all=False).mode("append").parquet(self.path)
 
     def update(self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the folders in which `touched` lies by `rewrite(those rows)`.
+        """Replace the rows whose keys occur in `touched` by `rewrite(those rows)`."""
+        self.finish_pending()
+        if not self.exists():
+            self.overwrite(rewrite(self.read()))
+            return
+        touched = materialize(touched.select(*self.keys).distinct())
+        stored = self.read_beside(touched).join(touched, [*self.keys], "left_semi")
+        self.replace_keys(touched, rewrite(stored))
 
-        The new contents are staged beside the table before any folder is replaced. If the job
-        stops while they are swapped in, the next update finishes the swap first, so no row is lost.
+    def replace_keys(self, touched: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows whose keys occur in `touched`, and put `rows` in their place.
+
+        A change counts only once it is marked, so one that stopped halfway is simply made again.
         """
         self.finish_pending()
         if not self.exists():
-            self.overwrite(rewrite(self.read()))
+            self.overwrite(rows)
             return
-        folders = materialize(self._folders_of(touched))
-        contents = self._placed(rewrite(self._read_folders(folders)))
-        staged = contents.unionByName(folders, allowMissingColumns=True)
-        staged.write.mode("overwrite").parquet(self._staging_path)
-        files.set_flag(self.spark, self._pending_flag, True)
+        rows = materialize(rows.selectExpr(*self.schema.names, "false AS deleted"))
+        gone = touched.select(*self.keys).distinct().join(rows, [*self.keys], "left_anti")
+        change = rows.unionByName(gone.selectExpr("*", "true AS deleted"), allowMissingColumns=True)
+        number = self._last_change() + 1
+        numbered = change.selectExpr("*", f"{number} AS change_no").hint("rebalance")
+        self._changes.part("change", number).overwrite(numbered)
+        files.add_mark(self.spark, self._changes.path, number)
+
+    def replace_folders(self, touched: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the whole contents of the folders in which `touched` lies.
+
+        If this stops, those folders are left incomplete until it is repeated. No other is at risk.
+        """
         self.finish_pending()
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        rows, in_folders = materialize(rows), self._folder_filter(touched)
+        self._swap(rows, materialize(self._folders_of(in_folders(self._scan()))))
+        if self._last_change():
+            stale = in_folders(self.layout.with_folders(self._changes.read())).select(*self.keys)
+            stale = materialize(stale)
+            self.replace_keys(stale, rows.join(stale, [*self.keys], "left_semi"))
+
+    def compact(self) -> None:
+        """Rewrite the folders that have changes, so that any Parquet reader sees current rows.
 
-    def replace_keys(self, keys: Sequence[str], touched: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows whose `keys` occur in `touched`, and put `rows` in their place."""
-        stale, fresh = touched.select(*keys), rows.select(*self.schema.names)
-        self.update(touched, lambda old: old.join(stale, [*keys], "left_anti").unionByName(fresh))
+        The new contents are staged beside the table before any folder is replaced. If the job
+        stops while they are swapped in, the next update finishes the swap first, so no row is lost.
+        """
+        self.finish_pending()
+        if self._last_change():
+            changed = self._changes.read()
+            self._staged_folders.overwrite(self._folders_of(changed))
+            self._staged_rows.overwrite(self.read_beside(changed))
+            files.set_flag(self.spark, self._pending_flag, True)
+            self.finish_pending()
 
     def finish_pending(self) -> None:
-        """Swap in the staged folders of an update that has not been completed."""
-        if not files.is_flag_set(self.spark, self._pending_flag):
-            return
-        staged, folders = self._scan(self._staging_path), list(self.layout.folders)
-        filled = staged.where(self._is_row)
-        # A write replaces only folders that get a row, so one that became empty gets a blank row.
-        emptied = staged.where(f"NOT {self._is_row}").join(
-            filled.select(*folders).distinct(), folders, "left_anti"
-        )
-        self.layout.writer(filled.unionByName(emptied), replace_all=False).parquet(self.path)
-        files.set_flag(self.spark, self._pending_flag, False)
+        """Swap in the staged folders of a compaction that has not been completed."""
+        if files.is_flag_set(self.spark, self._pending_flag):
+            self._swap(self._staged_rows.read(), self._staged_folders.read())
+            self._changes._clear()
+            files.set_flag(self.spark, self._pending_flag, False)
+            self._staged_rows._clear()
+            self._staged_folders._clear()
+
+    @property
+    def _changes(self) -> "Table":
+        return self._beside("changes", f"{self.definition}, deleted boolean, change_no int")
+
+    @property
+    def _staged_rows(self) -> "Table":
+        return self._beside("rows", self.definition)
 
     @property
-    def _staging_path(self) -> str:
-        return f"{self.path}/_update/staged"
+    def _staged_folders(self) -> "Table":
+        return self._beside("folders", ", ".join(f"{name} string" for name in self.layout.folders))
 
     @property
     def _pending_flag(self) -> str:
         return f"{self.path}/_update/pending"
 
-    @property
-    def _is_row(self) -> str:
-        return f"({self.schema.names[0]} IS NOT NULL)"
+    def _beside(self, name: str, definition: str) -> "Table":
+        return Table(self.spark, f"{self.path}/_update/{name}", definition)
+
+    def _last_change(self) -> int:
+        return files.last_mark(self.spark, self._changes.path) if self.keys else 0
+
+    def _current(self, in_folders: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored rows, with those of each key's last change in their place."""
+        rows = in_folders(self._scan()).select(*self.schema.names)
+        if not (last := self._last_change()):
+            return rows
+        marked = self._changes.read().where(f"change_no <= {last}")
+        changes = in_folders(self.layout.with_folders(marked))
+        newest = f"max(change_no) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
+        changed = changes.selectExpr("*", newest).where("change_no = newest AND NOT deleted")
+        unchanged = rows.join(changes.select(*self.keys), [*self.keys], "left_anti")
+        return changed.select(*self.schema.names).unionByName(unchanged)
+
+    def _swap(self, rows: DataFrame, folders: DataFrame) -> None:
+        """Write `rows` over their folders, and empty the other `folders`."""
+        self.layout.writer(self._placed(rows), replace_all=False).parquet(self.path)
+        for folder in folders.subtract(self._folders_of(rows)).toLocalIterator():
+            replace(self, path=f"{self.path}/{self.layout.path_of(folder)}")._clear()
+
+    def _clear(self) -> None:
+        """Overwrite with no rows. Being partitioned, this write leaves no data file."""
+        nothing = no_rows(self.spark, f"{self.definition}, unused int")
+        writer = nothing.write.partitionBy("unused").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite")
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self) -> DataFrame:
         definition = self.definition + "".join(f", {name} string" for name in self.layout.folders)
-        if not files.exists(self.spark, path):
+        if not self.exists():
             return no_rows(self.spark, definition)
-        return self.spark.read.schema(definition).parquet(path)
+        return self.spark.read.schema(definition).parquet(self.path)
 
-    def _read_folders(self, wanted: DataFrame) -> DataFrame:
-        scan, names = self._scan(self.path), list(self.layout.folders)
+    def _folder_filter(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        wanted, names = self._folders_of(rows), list(self.layout.folders)
         listed = wanted.take(MAX_NAMED_FOLDERS + 1)
         if not 0 < len(listed) <= MAX_NAMED_FOLDERS:
-            return self._rows(scan.join(wanted, names, "left_semi"))
+            return lambda placed: placed.join(wanted, names, "left_semi")
         paths = ", ".join(f"'{'/'.join(folder)}'" for folder in listed)
-        return self._rows(scan.where(f"concat_ws('/', {', '.join(names)}) IN ({paths})"))
-
-    def _rows(self, scan: DataFrame) -> DataFrame:
-        return scan.where(self._is_row).selectExpr(*self.schema.names)
+        return lambda placed: placed.where(f"concat_ws('/', {', '.join(names)}) IN ({paths})")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.layout.with_folders(rows.selectExpr(*self.schema.names))

@@ -7,6 +7,7 @@ from morrowatt.columns import CANDIDATE_LOAD_LAGS, HOUR_KEY, LAG_HOURS, LONGEST_
 from morrowatt.functions.clock import GridCalendar, hours_later
 from morrowatt.operators import series
 from morrowatt.operators.accuracy import errors_by_day
+from morrowatt.operators.areas import of_areas
 from morrowatt.operators.features import with_degrees
 from morrowatt.operators.fills import LOAD_LAG_CHAIN, cascade
 from morrowatt.operators.peaks import summarize_days
@@ -18,7 +19,7 @@ from morrowatt.operators.versions import (
     usable_forecasts,
 )
 from morrowatt.plans.workspace import HOUR, Workspace
-from morrowatt.sources.layouts import BY_AREA_BUCKET, BY_LOCAL_YEAR
+from morrowatt.sources.layouts import BY_AREA_BUCKET, BY_LOCAL_YEAR, BY_MONTH
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.tables import Table
 from morrowatt.streaming.runner import CATCH_UP, LiveTable, Pace, Stream
@@ -33,7 +34,7 @@ _AREA_DAY = ["load_area", "local_date"]
 def current_readings(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """The reading with the highest id for every area and hour."""
     stream = Stream("current_readings", workspace, pace)
-    readings = stream.table("readings", f"{_READING}, received_at timestamp", workspace.by_time)
+    readings = stream.table("readings", f"{_READING}, received_at timestamp", BY_MONTH, HOUR_KEY)
     arrivals = stream.source("metered_load").select(*readings.schema.names)
     query = stream.start(arrivals, lambda batch, _: _upsert(readings, batch))
     return LiveTable(query, readings.read)
@@ -42,18 +43,19 @@ def current_readings(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def daily_peaks(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each area's energy and peak per local day. A restatement can lower a peak or remove a day."""
     stream, calendar = Stream("daily_peaks", workspace, pace), workspace.inputs.calendar
-    readings = stream.table("readings", _READING, workspace.by_time)
+    readings = stream.table("readings", _READING, BY_MONTH, HOUR_KEY)
     days = stream.table(
         "days",
         "load_area string, local_date date, hours bigint, energy_mwh double, peak_mw double,"
         " peak_hour int",
         BY_LOCAL_YEAR,
+        _AREA_DAY,
     )
 
     def apply(batch: DataFrame, _: int) -> None:
         _upsert(readings, batch)
         touched, load = _touched_days(readings, batch, calendar)
-        days.replace_keys(_AREA_DAY, touched, summarize_days(load, calendar=calendar))
+        days.replace_keys(touched, summarize_days(load, calendar=calendar))
 
     arrivals = stream.source("metered_load").select(*readings.schema.names)
     return LiveTable(stream.start(arrivals, apply), days.read)
@@ -62,12 +64,13 @@ def daily_peaks(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Each forecaster's error per area and local day, against a fixed table of forecasts."""
     stream, calendar = Stream("daily_errors", workspace, pace), workspace.inputs.calendar
-    readings = stream.table("readings", _READING, workspace.by_time)
+    readings = stream.table("readings", _READING, BY_MONTH, HOUR_KEY)
     errors = stream.table(
         "errors",
         "forecaster string, load_area string, local_date date, scored_hours bigint, rmse double,"
         " bias double",
         BY_LOCAL_YEAR,
+        _AREA_DAY,
     )
     forecasts = materialize(usable_forecasts(workspace.inputs.table("peer_forecasts")))
 
@@ -78,7 +81,7 @@ def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
         _upsert(readings, wanted)
         touched, load = _touched_days(readings, wanted, calendar)
         scored = forecasts.join(load, HOUR_KEY).withColumn("error", F.expr("predicted_mw - mw"))
-        errors.replace_keys(_AREA_DAY, touched, errors_by_day(scored, calendar))
+        errors.replace_keys(touched, errors_by_day(scored, calendar))
 
     arrivals = stream.source("metered_load").select(*readings.schema.names)
     return LiveTable(stream.start(arrivals, apply), errors.read)
@@ -87,7 +90,7 @@ def daily_errors(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
 def load_with_weather(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     """Load hours with temperature and degrees. Whichever side comes first waits in the table."""
     stream = Stream("load_with_weather", workspace, pace)
-    hours = stream.table("hours", f"{_READING}, obs_id bigint, temp double", workspace.by_time)
+    hours = stream.table("hours", f"{_READING}, obs_id bigint, temp double", BY_MONTH, HOUR_KEY)
 
     def apply(batch: DataFrame, _: int) -> None:
         hours.update(batch, lambda stored: current_of_both(stored.unionByName(batch)))
@@ -106,15 +109,15 @@ def upcoming_lags(workspace: Workspace, pace: Pace = CATCH_UP) -> LiveTable:
     Only the readings that such a lag can still reach are kept, ten days for each area.
     """
     stream = Stream("upcoming_lags", workspace, pace)
-    recent = stream.table("recent_readings", _READING, BY_AREA_BUCKET)
+    recent = stream.table("recent_readings", _READING, BY_AREA_BUCKET, ["load_area"])
     lag_columns = ", ".join(f"{name} double" for name in CANDIDATE_LOAD_LAGS)
-    lags = stream.table(
-        "lags", f"load_area string, lead_hours int, ts timestamp, {lag_columns}", BY_AREA_BUCKET
-    )
+    definition = f"load_area string, lead_hours int, ts timestamp, {lag_columns}"
+    lags = stream.table("lags", definition, BY_AREA_BUCKET, ["load_area"])
 
     def apply(batch: DataFrame, _: int) -> None:
-        recent.update(batch, lambda stored: _within_reach(stored.unionByName(batch)))
-        lags.overwrite_folders(_lags_ahead(recent.read_beside(batch)))
+        areas = materialize(batch.select("load_area").distinct())
+        recent.update(areas, lambda stored: _within_reach(stored.unionByName(batch)))
+        lags.replace_keys(areas, _lags_ahead(of_areas(recent.read_beside(areas), areas)))
 
     arrivals = stream.source("metered_load").select(*recent.schema.names)
     return LiveTable(stream.start(arrivals, apply), lags.read)

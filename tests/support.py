@@ -75,6 +75,15 @@ def data_files(folder: str, pattern: str = "*") -> set[Path]:
     return set(Path(folder).glob(f"{pattern}/**/part-*")) - set(Path(folder).glob("_*/**/*"))
 
 
+def parquet_files(folder: str) -> set[Path]:
+    """Every Parquet file under a folder, also those that hold changes or staged rows."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def stored_rows(folder: str, besides: Iterable[Path] = ()) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in parquet_files(folder) - set(besides))
+
+
 def assert_matches_sql(rows: DataFrame, sql: str, folder: str, may_be_empty: bool = False) -> None:
     expected = duck(folder).sql(sql).to_arrow_table()
     assert may_be_empty or expected.num_rows, "the tables do not exercise this statement"

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from morrowatt.operators import skew, versions
+from morrowatt.operators import areas, skew, versions
 from morrowatt.plans.forecasting import target_features
 from morrowatt.queries import (
     accuracy,
@@ -60,6 +60,21 @@ def test_no_shuffle_gathers_a_whole_area(spark, tiny_dir, plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("sift", [areas.of_areas, areas.except_areas])
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_choosing_areas_never_shuffles_readings_by_area(
+    spark, tiny_dir, plan_of, monkeypatch, sift, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    inputs = Inputs(spark, tiny_dir)
+    readings, register = inputs.load_history(), inputs.table("load_areas")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = sift(readings, register)
+        assert not re.search(r"hashpartitioning\(load_area#\d+, \d+\)", plan_of(chosen))
+    how = "left_semi" if sift is areas.of_areas else "left_anti"
+    assert chosen.count() == readings.join(register, "load_area", how).count()
+
+
 def test_the_daily_forecast_scans_only_its_look_back(spark, tiny_dir, plan_of):
     inputs = Inputs(spark, tiny_dir)
     fresh = ingest.ingest_fresh_load(spark, tiny_dir)

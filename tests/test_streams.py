@@ -59,7 +59,8 @@ def test_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path, monke
         fail_after_writing(patch)
         stream(workspace).result()
     land_third(1)
-    assert_matches_sql(stream(workspace, Pace(files_per_batch=1)).result(), statement, awkward_dir)
+    last_run = stream(workspace, Pace(files_per_batch=1, compact_every=2))
+    assert_matches_sql(last_run.result(), statement, awkward_dir)
 
 
 def test_a_restatement_lowers_a_peak_and_removes_a_day(spark, tmp_path):

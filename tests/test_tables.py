@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from morrowatt.sources import scratch, tables
+from morrowatt.sources import files, scratch, tables
 from morrowatt.sources.layouts import BY_AREA
 from morrowatt.sources.tables import Table
-from tests.support import HOUR, data_files, frame, utc
+from tests.support import HOUR, data_files, frame, stored_rows, utc
 
 DEFINITION = "load_area string, ts timestamp, mw double"
 KEY = ["load_area", "ts"]
@@ -24,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    stored = Table(spark, str(tmp_path / "table"), DEFINITION, BY_AREA)
+    stored = Table(spark, str(tmp_path / "table"), DEFINITION, BY_AREA, KEY)
     stored.overwrite(rows(("A", 0, 1.0), ("A", 1, 2.0), ("B", 0, 3.0)))
     return stored
 
@@ -38,36 +38,64 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
 
 
 @pytest.mark.parametrize("named_folders", [1, 100])
-def test_an_update_rewrites_only_the_folders_it_touches(table, rows, monkeypatch, named_folders):
+def test_an_update_writes_its_rows_and_compaction_only_their_folders(
+    spark, table, rows, monkeypatch, named_folders
+):
     monkeypatch.setattr(tables, "MAX_NAMED_FOLDERS", named_folders)
-    untouched = data_files(table.path, "area=@B")
-    change = rows(("A", 1, 9.0), ("C", 0, 4.0))
-    table.replace_keys(KEY, change, change)
-    assert contents(table) == [("A", 1), ("A", 9), ("B", 3), ("C", 4)]
+    before, untouched = data_files(table.path), data_files(table.path, "area=@B")
+    for change in (rows(("A", 1, 8.0), ("C", 0, 4.0)), rows(("A", 1, 9.0))):
+        table.replace_keys(change, change)
+    expected = [("A", 1), ("A", 9), ("B", 3), ("C", 4)]
+    assert contents(table) == expected
+    assert data_files(table.path) == before and stored_rows(table.path) == 3 + 3
+
+    table.compact()
+    assert contents(table) == expected and stored_rows(table.path) == 4
+    assert sorted(spark.read.parquet(table.path).select("load_area", "mw").collect()) == expected
     assert untouched and data_files(table.path, "area=@B") == untouched
 
 
-def test_deleting_the_last_row_of_a_folder(table, rows):
-    table.replace_keys(KEY, rows(("B", 0, None)), rows())
+def test_deleting_the_last_row_of_a_folder_leaves_nothing_behind(table, rows):
+    table.append(rows(("a/b*%", 0, 5.0)))
+    table.replace_keys(rows(("B", 0, None), ("a/b*%", 0, None)), rows())
     assert contents(table) == [("A", 1), ("A", 2)]
+    table.compact()
+    assert contents(table) == [("A", 1), ("A", 2)] and stored_rows(table.path) == 2
+
+
+def test_a_change_that_stopped_does_not_count(table, rows, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "add_mark", lambda *arguments: None)
+        table.replace_keys(rows(("A", 0, None)), rows())
+    assert contents(table) == [("A", 1), ("A", 2), ("B", 3)]
+    table.update(rows(("B", 0, None)), lambda stored: stored.withColumn("mw", stored["mw"] + 1))
+    assert contents(table) == [("A", 1), ("A", 2), ("B", 4)]
+
+
+def test_replacing_folders_also_ends_their_changes(table, rows):
+    change = rows(("A", 5, 8.0), ("C", 0, 4.0))
+    table.replace_keys(change, change)
+    table.replace_folders(rows(("A", 0, None), ("B", 0, None)), rows(("A", 7, 7.0)))
+    assert contents(table) == [("A", 7), ("C", 4)]
 
 
 def stop_while_swapping(table, change, monkeypatch):
-    """Stop an update at the worst moment: the old folder is gone and the new one is not there."""
+    """Stop a compaction at the worst moment: between the old folder and the new one."""
+    table.replace_keys(change, change)
     with monkeypatch.context() as patch:
         patch.setattr(Table, "finish_pending", lambda self: None)
-        table.replace_keys(KEY, change, change)
+        table.compact()
     shutil.rmtree(Path(table.path) / "area=@A")
 
 
-def test_the_next_update_finishes_one_that_stopped(table, rows, monkeypatch):
+def test_the_next_update_finishes_a_compaction_that_stopped(table, rows, monkeypatch):
     stop_while_swapping(table, rows(("A", 1, 9.0)), monkeypatch)
     later = rows(("B", 1, 5.0))
-    table.replace_keys(KEY, later, later)
+    table.replace_keys(later, later)
     assert contents(table) == [("A", 1), ("A", 9), ("B", 3), ("B", 5)]
 
 
-def test_overwriting_discards_an_update_that_stopped(table, rows, monkeypatch):
+def test_overwriting_discards_a_compaction_that_stopped(table, rows, monkeypatch):
     stop_while_swapping(table, rows(("A", 1, 9.0)), monkeypatch)
     table.overwrite(rows(("C", 0, 4.0)))
     table.finish_pending()
