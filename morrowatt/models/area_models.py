@@ -10,7 +10,7 @@ from morrowatt.models.encoding import fit_encoders, indicator_name, with_inputs
 from morrowatt.models.forest import STANDARD_FOREST, Forests, fit_forests
 from morrowatt.models.trees import ForestSettings
 from morrowatt.operators.examples import present
-from morrowatt.sources.scratch import materialize
+from morrowatt.sources.scratch import materialize_measured
 
 TOP_FEATURES = 20
 
@@ -21,10 +21,11 @@ class AreaModels:
 
     encoders: DataFrame
     forests: Forests
+    areas: int | None = None
 
     def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
         """`predicted_mw` and the `kept` columns, for the rows of areas that have a model."""
-        encoded = with_inputs(rows, self.encoders).select(*HOUR_KEY, *kept, "inputs")
+        encoded = with_inputs(rows, self.encoders, self.areas).select(*HOUR_KEY, *kept, "inputs")
         return self.forests.predict(encoded).withColumnRenamed("prediction", "predicted_mw")
 
     def importances(self) -> DataFrame:
@@ -43,10 +44,10 @@ def fit_area_models(
     rows: DataFrame, selection: DataFrame, settings: ForestSettings = STANDARD_FOREST
 ) -> AreaModels:
     """Fit encoder and forest for the areas in `selection`, each on its `selected_lags`."""
-    encoders = materialize(fit_encoders(rows, selection))
-    labelled = with_inputs(rows, encoders).withColumnRenamed("mw", "label")
+    encoders, (areas,) = materialize_measured(fit_encoders(rows, selection))
+    labelled = with_inputs(rows, encoders, areas).withColumnRenamed("mw", "label")
     categories = len(present(rows, CATEGORICAL_INPUTS))
-    return AreaModels(encoders, fit_forests(labelled, ["load_area"], categories, settings))
+    return AreaModels(encoders, fit_forests(labelled, ["load_area"], categories, settings), areas)
 
 
 def leading_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:

@@ -1,135 +1,250 @@
-"""Cutting the rows of a forest into cells that each fit in one task.
+"""Growing the trees of a key too large for one task, with the result that one task would get.
 
-A key with more than `rows_per_task` rows is cut by top splits that all its trees share. Each is the
-best split over all rows of its cell, found by aggregation. Cells are numbered like a heap: the root
-is 1, and the children of `c` are `2c` and `2c + 1`.
+The rows are binned once and stored in batches. While a node of some tree is crowded, every batch
+adds up that tree's bootstrap sample, and Spark merges the histograms into the node's split. A node
+that fits in a task is a cell: its rows are sent there and the rest of the tree is grown below it.
+All sums are integers, so it makes no difference how rows are batched.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from morrowatt.functions.numeric import bounded_mean
-from morrowatt.models.arrow import Output
-from morrowatt.models.trees import ForestSettings
+from morrowatt.models.arrow import Output, matrix
+from morrowatt.models.binning import BinnedRows, Scale, value_counts
+from morrowatt.models.tree_rows import PATH, TREE_COLUMNS, rows_in_cell, tree_rows
+from morrowatt.models.trees import LEAF, ForestSettings, Grower, best_splits
 from morrowatt.operators.skew import lookup
 from morrowatt.sources.scratch import materialize, materialize_measured
-from morrowatt.sources.tables import no_rows
 
-TOP_SPLIT_COLUMNS = (
-    "cell bigint, trees int, input smallint, is_category boolean, value double, gain double"
-)
+# After this many levels a batch's histograms would outweigh its rows, so the rows are regrouped.
+LEVELS_PER_SHUFFLE = 4
 
-# The time to grow a cell's trees rises a little faster than its rows, as the trees get deeper.
-WORK_EXPONENT = 1.3
+# A batch holds rows of the cell `base` in the tree `owner`; at first, of the root in every tree.
+_HOME = ["forest", "owner", "base"]
+_NODE = f"owner int, base bigint, tree int, cell bigint, cell_rows bigint, path {PATH}"
+_NODE_NAMES = [*_HOME, "tree", "cell", "cell_rows", "path"]
+_ROWS_PER_PARTITION = 2_000_000
 
-# Top splits try every value of an input that has this many significant binary digits. That needs
-# no pass for quantiles and gives the same candidates however the rows are partitioned.
-_SIGNIFICANT_BITS = 8
 
-
-class Cells(NamedTuple):
-    """`rows` and `sizes` both have `cell`, `cell_rows` and `cell_mean`; `sizes` once per cell."""
-
-    rows: DataFrame
-    sizes: DataFrame
-    top_splits: DataFrame
-    work: float
-
-
-def cut_into_cells(
+def grow_in_cells(
     rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings
-) -> Cells:
-    """Split crowded cells level by level, until each fits or cannot be split any further."""
-    placed = rows.withColumn("cell", F.expr("1L"))
-    top_splits = no_rows(rows.sparkSession, Output(rows, [*keys], TOP_SPLIT_COLUMNS).definition)
-    fits = f"cell_rows <= {settings.rows_per_task}"
-    for depth in range(settings.max_depth + 1):
-        crowded = f"cell >= {2**depth} AND NOT {fits}"
-        counted = placed.groupBy(*keys, "cell").agg(
-            F.expr("count(*) AS cell_rows"), bounded_mean("label").alias("cell_mean")
-        )
-        sizes, measured = materialize_measured(
-            counted,
-            crowded=f"count_if({crowded})",
-            work=f"coalesce(sum(pow(cell_rows, {WORK_EXPONENT})) FILTER (WHERE {fits}), 0)",
-        )
-        if depth == 0 and measured["crowded"]:
-            placed = materialize(placed)
-        sized = lookup(placed, sizes, [*keys, "cell"], spread_by="row_hash", size=measured["size"])
-        if depth == settings.max_depth or not measured["crowded"]:
-            break
-        candidates = _candidate_splits(sized.where(crowded), keys, categories)
-        splits = materialize(_best_splits(candidates, keys, settings))
-        placed = _descend(placed, splits, measured["crowded"], keys)
-        top_splits = top_splits.unionByName(splits)
-    return Cells(sized, sizes, top_splits, measured["work"])
-
-
-def with_cell(rows: DataFrame, top_splits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the `cell` to which the top splits lead each row."""
-    size, last_cell = top_splits.selectExpr("count(*)", "coalesce(max(cell), 0)").first()
-    placed = rows.withColumn("cell", F.expr("1L"))
-    for _ in range(last_cell.bit_length()):
-        placed = _descend(placed, top_splits, size, keys)
-    return placed
-
-
-def _candidate_splits(rows: DataFrame, keys: Sequence[str], categories: int) -> DataFrame:
-    """Per cell, input and tested value: the rows on each side, and the left labels' excess."""
-    cell = [*keys, "cell"]
-    values = rows.selectExpr(
-        *cell,
-        "label - cell_mean AS excess",
-        f"size(inputs) - {categories} AS first_category",
-        "posexplode(inputs) AS (input, exact)",
-    ).selectExpr(
-        "*",
-        "input >= first_category AS is_category",
-        f"pow(2, floor(log2(greatest(abs(exact), 1E-3))) - {_SIGNIFICANT_BITS}) AS step",
-    )
-    binned = values.withColumn("value", F.expr("if(is_category, exact, ceil(exact / step) * step)"))
-    histograms = binned.groupBy(*cell, "input", "is_category", "value").agg(
-        F.expr("count(*) AS bin_rows"), F.expr("sum(excess) AS excess")
+) -> DataFrame:
+    """The tree rows for `rows`, which carry their key's `key_rows` and `least` and `most` label."""
+    rows = materialize(rows.withColumn("forest", F.struct(*keys)).drop(*keys))
+    first_category = len(rows.select("inputs").first()[0]) - categories
+    scales = materialize(_scales(rows, categories, settings))
+    batches = materialize(_root_batches(rows, scales, settings))
+    nodes = scales.selectExpr(
+        "forest",
+        "-1 AS owner",
+        "1L AS base",
+        f"explode(sequence(0, {settings.trees - 1})) AS tree",
+        "1L AS cell",
+        "key_rows AS cell_rows",
+        f"CAST(array() AS {PATH}) AS path",
+        "double(NULL) AS leaf",
     )
-    of_input = f"PARTITION BY {', '.join(cell)}, input"
+    crowded = f"leaf IS NULL AND cell_rows > {settings.rows_per_task}"
+    measured, grown = {"size": nodes.count(), "crowded": True}, []
+    while measured["crowded"]:
+        for _ in range(LEVELS_PER_SHUFFLE):
+            below = _split(batches, nodes.where(crowded), measured["size"], settings)
+            nodes, measured = materialize_measured(
+                nodes.where(f"NOT ({crowded})").unionByName(below), crowded=f"count_if({crowded})"
+            )
+            if not measured["crowded"]:
+                break
+        cells = nodes.where(f"leaf IS NULL AND NOT ({crowded})")
+        grown.append(_grow_cells(batches, cells, measured["size"], settings))
+        grown.append(_leaves(nodes.where("leaf IS NOT NULL"), first_category))
+        if measured["crowded"]:
+            nodes = nodes.where(crowded)
+            batches = materialize(_regroup(batches, nodes, measured["size"], settings))
+            nodes = nodes.withColumns({"owner": F.col("tree"), "base": F.col("cell")})
+    return reduce(DataFrame.unionByName, grown).selectExpr("forest.*", "* EXCEPT (forest)")
+
+
+def _scales(rows: DataFrame, categories: int, settings: ForestSettings) -> DataFrame:
+    """Each key's `scale`, from the value counts of all its rows."""
+    group = ["forest", "key_rows", "least", "most"]
+    partial = Output(rows, group, "at int, value double, count bigint")
+    output = Output(rows, group[:2], "scale binary")
+
+    def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        counted = map(value_counts, [*matrix(table["inputs"]).T, table["label"].to_numpy()])
+        return pa.Table.from_batches(
+            partial.batch(key[:-1], {"at": np.full(len(values), at), "value": values, "count": n})
+            for at, (values, n) in enumerate(counted)
+        )
 
-    def to_left(amount: str) -> str:
-        return f"if(is_category, {amount}, sum({amount}) OVER ({of_input} ORDER BY value))"
+    def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("at", "ascending"), ("value", "ascending")])
+        ends = np.flatnonzero(np.diff(table["at"].to_numpy())) + 1
+        values, counts = (np.split(table[name].to_numpy(), ends) for name in ("value", "count"))
+        counted = list(zip(values, counts))
+        scale = Scale.fit(counted, key[2].as_py(), key[3].as_py(), categories, settings.max_bins)
+        return pa.table(output.batch(key[:2], {"scale": [scale.to_bytes()]}))
+
+    slices = _sliced(rows, settings).groupBy(*group, "slice")
+    counts = slices.applyInArrow(count, partial.definition)
+    merged = counts.groupBy(*group, "at", "value").agg(F.expr("sum(count) AS count"))
+    return merged.groupBy(*group).applyInArrow(fit, output.definition)
 
-    return histograms.selectExpr(
-        "*",
-        f"{to_left('bin_rows')} AS left_rows",
-        f"{to_left('excess')} AS left_excess",
-        f"sum(bin_rows) OVER ({of_input}) - {to_left('bin_rows')} AS right_rows",
-    )
 
+def _root_batches(rows: DataFrame, scales: DataFrame, settings: ForestSettings) -> DataFrame:
+    output = Output(rows, ["forest"], "slice bigint, owner int, base bigint, rows binary")
 
-def _best_splits(candidates: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """For each cell, the allowed candidate that removes the most squared error."""
-    allowed = candidates.where(f"least(left_rows, right_rows) >= {settings.min_leaf_rows}")
-    gain = "left_excess * left_excess * (1 / left_rows + 1 / right_rows)"
-    # Gains are ranked in single precision, so that summation order cannot decide between equals.
-    best = f"min(struct(-float({gain}) AS rank, input, is_category, value, {gain} AS gain)) AS best"
-    chosen = allowed.groupBy(*keys, "cell").agg(F.expr(best)).where("best.gain > 0")
-    return chosen.selectExpr(
-        *keys,
+    def bin_rows(key: tuple[pa.Scalar, ...], table: pa.Table, scale: pa.Table) -> pa.Table:
+        if not len(table):
+            return output.arrow.empty_table()
+        binned = Scale.from_bytes(scale["scale"][0].as_py()).bin(
+            matrix(table["inputs"]), table["label"].to_numpy(), table["row_hash"].to_numpy()
+        )
+        batch = {"owner": [-1], "base": [1], "rows": [binned.to_bytes()]}
+        return pa.table(output.batch(key, batch))
+
+    every_slice = f"explode(sequence(0L, {_root_slices(rows, settings)} - 1)) AS slice"
+    copies = scales.selectExpr("forest", every_slice, "scale").groupBy("forest", "slice")
+    sliced = _sliced(rows, settings).groupBy("forest", "slice")
+    return sliced.cogroup(copies).applyInArrow(bin_rows, output.definition)
+
+
+def _root_slices(rows: DataFrame, settings: ForestSettings) -> str:
+    """SQL for a key's number of batches: up to four times the least, if there are idle cores."""
+    needed = f"ceil(key_rows / {settings.rows_per_task})"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return f"greatest({needed}, least(4 * {needed}, {cores}))"
+
+
+def _sliced(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    return rows.withColumn("slice", F.expr(f"pmod(row_hash, {_root_slices(rows, settings)})"))
+
+
+def _visit(
+    batches: DataFrame,
+    nodes: DataFrame,
+    size: int,
+    settings: ForestSettings,
+    report: Callable[[BinnedRows, np.ndarray, np.ndarray], bytes],
+) -> DataFrame:
+    """For each node and batch above it, a `report` on the rows drawn into it, with their draws.
+
+    The first batch of each node also gives its `scale`.
+    """
+    output = Output(nodes, ["forest"], f"{_NODE}, slice bigint, report binary, scale binary")
+
+    def visit(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (some.slice(at, 1) for some in incoming for at in range(len(some))):
+            (batch,) = batch.to_pylist()
+            rows, tree = BinnedRows.from_bytes([batch["rows"]]), None
+            scale = rows.scale.to_bytes() if batch["slice"] == batch["first_slice"] else None
+
+            def cuts_of(at: int, some: np.ndarray, rows: BinnedRows = rows) -> np.ndarray:
+                return rows.scale.cuts[at].take(rows.bins[at].take(some))
+
+            for node in sorted(batch["nodes"], key=lambda node: node["tree"]):
+                if node["tree"] != tree:
+                    tree, (draws,) = node["tree"], rows.draws([node["tree"]], settings.seed)
+                    drawn = np.flatnonzero(draws > 0)
+                steps = node["path"][node["base"].bit_length() - 1 :]
+                first_category = rows.scale.first_category
+                inside = rows_in_cell(drawn, node["cell"], steps, first_category, cuts_of)
+                found = {"slice": batch["slice"], "report": report(rows, inside, draws[inside])}
+                yield pa.RecordBatch.from_pylist([node | found | {"scale": scale}], output.arrow)
+
+    below = nodes.groupBy(*_HOME).agg(F.collect_list(F.struct(*_NODE_NAMES)).alias("nodes"))
+    first = batches.groupBy(*_HOME).agg(F.expr("min(slice) AS first_slice"))
+    wanted = lookup(batches, below.join(first, _HOME), _HOME, spread_by="slice", size=size)
+    return wanted.mapInArrow(visit, output.definition)
+
+
+def _split(batches: DataFrame, nodes: DataFrame, size: int, settings: ForestSettings) -> DataFrame:
+    """The two children of each node, or the node with its `leaf` value if it has no split."""
+    output = Output(nodes, ["forest"], f"{_NODE}, leaf double")
+
+    def histogram(rows: BinnedRows, inside: np.ndarray, draws: np.ndarray) -> bytes:
+        return Grower(rows, settings).histogram(inside, draws).tobytes()
+
+    def choose(reports: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for node in (node for some in reports for node in some.to_pylist()):
+            sums = sums + np.frombuffer(node["report"], np.int64).reshape(3, 1, -1)
+            if node["scale"]:
+                scale = Scale.from_bytes(node["scale"])
+        left, total = sums[..., :-1], sums[..., -1:]
+        (best,), (gain,) = best_splits(left, total, settings.min_leaf_rows, scale.unit)
+        rows, draws, units = total.ravel()
+        if gain > 0 and len(node["path"]) < settings.max_depth:
+            split = {"input": scale.input[best], "value": scale.value[best], "gain": gain}
+            cell, path, left_rows = 2 * node["cell"], [*node["path"], split], left[0, 0, best]
+            counted_elsewhere = [step | {"gain": 0.0} for step in path]
+            below = [
+                node | {"cell": cell, "cell_rows": left_rows, "path": path},
+                node | {"cell": cell + 1, "cell_rows": rows - left_rows, "path": counted_elsewhere},
+            ]
+        else:
+            below = [node | {"leaf": scale.mean(units, draws)}]
+        yield pa.RecordBatch.from_pylist(below, output.arrow)
+
+    histograms = _visit(batches, nodes, size, settings, histogram)
+    return histograms.groupBy("forest", "tree", "cell").applyInArrow(choose, output.definition)
+
+
+def _gather(
+    batches: DataFrame, nodes: DataFrame, size: int, settings: ForestSettings
+) -> GroupedData:
+    """Each node's drawn rows, grouped into slices that fit in a task."""
+    slices = f"ceil(cell_rows / {settings.rows_per_task})"
+    (groups,) = nodes.selectExpr(f"coalesce(sum({slices}), 1)").first()
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(groups, 2 * cores), groups * settings.rows_per_task // _ROWS_PER_PARTITION)
+    pieces = _visit(batches, nodes, size, settings, lambda rows, at, _: rows.take(at).to_bytes())
+    group = ["forest", "tree", "cell", "slice"]
+    dealt = pieces.drop("scale").withColumn("slice", F.expr(f"pmod(slice, {slices})"))
+    return dealt.repartition(tasks, *group).groupBy(*group)
+
+
+def _regroup(
+    batches: DataFrame, nodes: DataFrame, size: int, settings: ForestSettings
+) -> DataFrame:
+    """New batches, each with rows of a single node."""
+    output = Output(nodes, ["forest"], "owner int, base bigint, slice bigint, rows binary")
+
+    def join(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        rows = BinnedRows.from_bytes(pieces["report"].to_pylist())
+        return pa.table(output.batch(key, {"rows": [rows.to_bytes()]}))
+
+    return _gather(batches, nodes, size, settings).applyInArrow(join, output.definition)
+
+
+def _grow_cells(
+    batches: DataFrame, cells: DataFrame, size: int, settings: ForestSettings
+) -> DataFrame:
+    output = Output(cells, ["forest"], TREE_COLUMNS)
+
+    def grow(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        tree, cell, path = key[1].as_py(), key[2].as_py(), pieces["path"][0].as_py()
+        rows = BinnedRows.from_bytes(pieces["report"].to_pylist())
+        grown = Grower(rows, settings).grow(range(tree, tree + 1), settings.max_depth - len(path))
+        return tree_rows(output, key[:1], grown, rows.scale.first_category, cell, path)
+
+    return _gather(batches, cells, size, settings).applyInArrow(grow, output.definition)
+
+
+def _leaves(nodes: DataFrame, first_category: int) -> DataFrame:
+    return nodes.selectExpr(
+        "forest",
         "cell",
-        f"{settings.trees} AS trees",
-        "smallint(best.input) AS input",
-        "best.is_category",
-        "best.value",
-        "best.gain",
+        "tree",
+        f"{first_category} AS first_category",
+        "path",
+        f"array({LEAF}S) AS input",
+        "array(leaf) AS value",
+        "array(0) AS child",
+        "array(0D) AS gain",
     )
-
-
-def _descend(rows: DataFrame, splits: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
-    """Move each row whose cell has a top split into the matching child cell."""
-    tests = splits.selectExpr(*keys, "cell", "struct(input, is_category, value) AS test")
-    tested = lookup(rows, tests, [*keys, "cell"], "left", spread_by="row_hash", size=size)
-    seen = "inputs[test.input]"
-    goes_right = f"if(test.is_category, {seen} != test.value, {seen} > test.value)"
-    child = F.expr(f"coalesce(2 * cell + int({goes_right}), cell)")
-    return tested.withColumn("cell", child).drop("test")

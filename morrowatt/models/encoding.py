@@ -15,6 +15,7 @@ ENCODER_COLUMNS = (
     "load_area string, numeric_inputs array<string>, categorical_inputs array<string>,"
     " levels array<array<int>>, feature_names array<string>"
 )
+VECTOR_COLUMNS = "vector array<double>, one_positions array<int>, one_names array<string>"
 
 
 def text_array(names: list[str]) -> str:
@@ -50,10 +51,11 @@ def fit_encoders(rows: DataFrame, selection: DataFrame | None = None) -> DataFra
     ).withColumn("feature_names", F.expr(names))
 
 
-def with_inputs(rows: DataFrame, encoders: DataFrame) -> DataFrame:
+def with_inputs(rows: DataFrame, encoders: DataFrame, areas: int | None = None) -> DataFrame:
     """Add `inputs`: the values of the columns that the area's encoder names, categories last.
 
     This is the compact form of the encoded vector. Rows of areas without an encoder are dropped.
+    `areas` is the number of encoders, if it is known.
     """
     columns = present(rows, [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS])
     slot = f"""name -> int(coalesce(
@@ -66,7 +68,7 @@ def with_inputs(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     given = ", ".join(f"double({name})" for name in columns)
     # The outer lambda only makes Spark build the array of values once per row.
     inputs = f"transform(array(array({given})), given -> transform(slots, at -> given[at - 1]))[0]"
-    named = lookup(rows, slots, size=encoders.count())
+    named = lookup(rows, slots, size=encoders.count() if areas is None else areas)
     return named.selectExpr("* EXCEPT (slots)", f"{inputs} AS inputs")
 
 

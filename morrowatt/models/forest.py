@@ -1,69 +1,71 @@
 """Random regression forests, one per key, grown and applied for all keys in the same Spark jobs.
 
-A forest is a table with one row per tree and cell. Most keys are a single cell; see `cells` for
-those that are too large for one task. Each tree is grown on its own bootstrap sample of the cell,
-and the trees of a large cell are dealt out over several tasks.
+A forest is a table of trees; see `tree_rows`. Each tree is grown from the root on its own bootstrap
+sample, in which a hash of row and tree says how often a row occurs. A key that fits in a task is
+grown there, its trees dealt out over several if it is large; `cells` grows the others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.models.arrow import Output, flat, matrix
-from morrowatt.models.cells import WORK_EXPONENT, cut_into_cells, with_cell
-from morrowatt.models.trees import LEAF, ForestSettings, Grower, Trees
+from morrowatt.models.arrow import Output, matrix
+from morrowatt.models.binning import Scale, value_counts
+from morrowatt.models.cells import grow_in_cells
+from morrowatt.models.tree_rows import TREE_COLUMNS, count_votes, tree_rows
+from morrowatt.models.trees import LEAF, ForestSettings, Grower
 from morrowatt.operators.skew import lookup
 from morrowatt.sources.scratch import materialize, materialize_measured
 
 STANDARD_FOREST = ForestSettings()
+# A task that predicts holds about this many tree rows, each grown on at most `rows_per_task` rows.
+TREE_ROWS_PER_TASK = 2_000
 
-TREE_COLUMNS = (
-    "cell bigint, tree int, first_category int, input array<smallint>, value array<double>,"
-    " child array<int>, gain array<double>"
-)
-_NODE_COLUMNS = ("input", "value", "child", "gain")
-
-# Orders and spreads rows the same way in every run.
+# Identifies a row within its key, the same way in every run.
 _ROW_HASH = "xxhash64(load_area, ts) AS row_hash"
+_VOTES = ("votes", "vote_sum", "least_vote", "most_vote")
 
+# The time to grow a key's trees rises a little faster than its rows, as the trees get deeper.
+_WORK_EXPONENT = 1.3
 _MIN_TASKS_PER_CORE, _MAX_TASKS_PER_CORE = 4, 50
 _MIN_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
 class Forests:
-    """The trees and top splits of the forests that the `keys` columns tell apart."""
+    """The trees of the forests that the `keys` columns tell apart."""
 
     keys: tuple[str, ...]
     trees: DataFrame
-    top_splits: DataFrame
 
     def predict(
         self, rows: DataFrame, rows_per_task: int = STANDARD_FOREST.rows_per_task
     ) -> DataFrame:
-        """Replace `inputs` by the `prediction` of the row's forest; drop rows that have none."""
+        """Replace `inputs` by the `prediction` of the row's forest; drop rows that have none.
+
+        A task takes one slice of a key's rows and one share of its trees.
+        """
         kept = [name for name in rows.columns if name != "inputs"]
-        output = Output(rows, kept, "prediction double")
+        output = Output(rows, kept, ", ".join(f"{name} double" for name in _VOTES))
 
-        def apply(batch: pa.Table, forest: pa.Table) -> pa.Table:
+        def vote(batch: pa.Table, forest: pa.Table) -> pa.Table:
             if not batch.num_rows or not forest.num_rows:
                 return output.arrow.empty_table()
-            forest = forest.sort_by("tree")
-            starts = np.cumsum([0, *pc.list_value_length(forest["input"]).to_numpy()])
-            trees = Trees(starts, *(flat(forest[name]) for name in ("input", "value", "child")))
-            values = trees.predict(matrix(batch["inputs"]), forest["first_category"][0].as_py())
-            return batch.select(kept).append_column("prediction", [values]).cast(output.arrow)
-
-        placed = with_cell(rows.selectExpr("*", _ROW_HASH), self.top_splits, self.keys)
-        sliced, copies = _slice_cells(placed, self.trees, [*self.keys, "cell"], rows_per_task)
-        group = [*self.keys, "cell", "slice"]
-        both = sliced.groupBy(*group).cogroup(copies.groupBy(*group))
-        return both.applyInArrow(apply, output.definition)
+            columns = [*batch.select(kept).columns, *count_votes(forest, matrix(batch["inputs"]))]
+            return pa.table(columns, output.arrow.names).cast(output.arrow)
+
+        sliced, shared, most_shares = _tiles(rows, self.trees, [*self.keys], rows_per_task)
+        group = [*self.keys, "slice", "share"]
+        both = sliced.groupBy(*group).cogroup(shared.groupBy(*group))
+        votes = both.applyInArrow(vote, output.definition)
+        if most_shares > 1:
+            merges = zip((F.sum, F.sum, F.min, F.max), _VOTES)
+            votes = votes.groupBy(*kept).agg(*(merge(name).alias(name) for merge, name in merges))
+        mean = "least(greatest(vote_sum / votes, least_vote), most_vote)"
+        return votes.selectExpr(*kept, f"{mean} AS prediction")
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that a tree removes, averaged over the trees that split.
@@ -72,19 +74,12 @@ class Forests:
         """
         keys = ", ".join(self.keys)
         nodes = self.trees.selectExpr(
-            *self.keys, "tree", "first_category", "inline(arrays_zip(input, value, gain))"
-        )
-        own = nodes.where(f"input != {LEAF}").selectExpr(
-            *self.keys, "tree", "input", "if(input >= first_category, value, NULL) AS level", "gain"
+            *self.keys, "tree", "first_category", "inline(path || arrays_zip(input, value, gain))"
         )
-        shared = self.top_splits.selectExpr(
-            *self.keys,
-            "explode(sequence(0, trees - 1)) AS tree",
-            "input",
-            "if(is_category, value, NULL) AS level",
-            "gain",
+        splits = nodes.where(f"input != {LEAF}").withColumn(
+            "level", F.expr("if(input >= first_category, value, NULL)")
         )
-        per_tree = own.unionByName(shared).groupBy(*self.keys, "tree", "input", "level")
+        per_tree = splits.groupBy(*self.keys, "tree", "input", "level")
         shares = per_tree.agg(F.expr("sum(gain) AS gain")).withColumn(
             "share", F.expr(f"gain / sum(gain) OVER (PARTITION BY {keys}, tree)")
         )
@@ -103,85 +98,84 @@ def fit_forests(
     """Fit a forest of `label` on `inputs` for each key; the last `categories` inputs are levels.
 
     `load_area` and `ts` identify a row within its key. A forest depends only on its own rows and
-    the settings, not on their order, the other keys or the size of the cluster.
+    its size, not on their order, the other keys, `rows_per_task` or the size of the cluster.
     """
     examples = rows.selectExpr(*keys, _ROW_HASH, "label", "inputs")
-    cells = cut_into_cells(examples, keys, categories, settings)
-    fits = F.col("cell_rows") <= settings.rows_per_task
-    grown = _grow(cells.rows.where(fits), keys, categories, settings, cells.work)
-    trees = grown.unionByName(_leaves(cells.sizes.where(~fits), keys, settings))
-    return Forests(tuple(keys), materialize(trees), cells.top_splits)
+    fits = f"key_rows <= {settings.rows_per_task}"
+    sizes, measured = materialize_measured(
+        examples.groupBy(*keys).agg(
+            *map(F.expr, ("count(*) AS key_rows", "min(label) AS least", "max(label) AS most"))
+        ),
+        large=f"count_if(NOT {fits})",
+        work=f"coalesce(sum(pow(key_rows, {_WORK_EXPONENT})) FILTER (WHERE {fits}), 0)",
+    )
+    sized = lookup(examples, sizes, keys, spread_by="row_hash", size=measured["size"])
+    trees = _grow(sized.where(fits), keys, categories, settings, measured["work"])
+    if measured["large"]:
+        large = sized.where(f"NOT {fits}")
+        trees = trees.unionByName(grow_in_cells(large, keys, categories, settings))
+    return Forests(tuple(keys), materialize(trees))
 
 
 def _grow(
     rows: DataFrame, keys: Sequence[str], categories: int, settings: ForestSettings, work: float
 ) -> DataFrame:
-    """Grow the trees of each cell, each `part` of it making its share of them."""
+    """Grow the trees of each key, each `part` of it making its share of them."""
     output = Output(rows, [*keys], TREE_COLUMNS)
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        cell, part, parts, _ = (value.as_py() for value in key[-4:])
-        table = table.sort_by("row_hash")
-        inputs = matrix(table["inputs"])
-        first_category = inputs.shape[1] - categories
-        grower = Grower(inputs, table["label"].to_numpy(), first_category, settings)
+        part, parts, _ = (value.as_py() for value in key[-3:])
+        inputs, label = matrix(table["inputs"]), table["label"].to_numpy()
+        counted = [value_counts(column) for column in (*inputs.T, label)]
+        scale = Scale.fit(counted, label.min(), label.max(), categories, settings.max_bins)
+        grower = Grower(scale.bin(inputs, label, table["row_hash"].to_numpy()), settings)
         own = range(settings.trees * part // parts, settings.trees * (part + 1) // parts)
-        batches = []
-        for numbers, trees in grower.grow(own, settings.max_depth + 1 - cell.bit_length(), cell):
-            starts = pa.array(trees.starts, pa.int32())
-            nodes = {n: pa.ListArray.from_arrays(starts, getattr(trees, n)) for n in _NODE_COLUMNS}
-            header = {"tree": list(numbers), "first_category": [first_category] * len(numbers)}
-            batches.append(output.batch(key[:-3], header | nodes))
-        return pa.Table.from_batches(batches, output.arrow).combine_chunks()
-
-    dealt = _deal_out(rows, keys, settings.trees, work)
-    parts = dealt.groupBy(*keys, "cell", "part", "parts", "task")
+        grown = grower.grow(own, settings.max_depth)
+        return tree_rows(output, key[:-3], grown, scale.first_category)
+
+    parts = _deal_out(rows, keys, settings.trees, work).groupBy(*keys, "part", "parts", "task")
     return parts.applyInArrow(grow, output.definition)
 
 
 def _deal_out(rows: DataFrame, keys: Sequence[str], trees: int, work: float) -> DataFrame:
-    """Spread cells over tasks. One with more than a task's share is copied into several parts."""
+    """Spread keys over tasks. One with more than a task's share is copied into several parts."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    full_cells = work / STANDARD_FOREST.rows_per_task**WORK_EXPONENT
-    wanted = min(max(full_cells, _MIN_TASKS_PER_CORE * cores), _MAX_TASKS_PER_CORE * cores)
-    share = max(work / wanted, _MIN_ROWS_PER_TASK**WORK_EXPONENT)
+    full_keys = work / STANDARD_FOREST.rows_per_task**_WORK_EXPONENT
+    wanted = min(max(full_keys, _MIN_TASKS_PER_CORE * cores), _MAX_TASKS_PER_CORE * cores)
+    share = max(work / wanted, _MIN_ROWS_PER_TASK**_WORK_EXPONENT)
     tasks = max(1, round(work / share))
-    parts = f"least(ceil(pow(cell_rows, {WORK_EXPONENT}) / {share}D), {trees})"
-    copies = rows.selectExpr("* EXCEPT (cell_rows, cell_mean)", f"{parts} AS parts").withColumn(
+    parts = f"least(ceil(pow(key_rows, {_WORK_EXPONENT}) / {share}D), {trees})"
+    copies = rows.selectExpr("* EXCEPT (key_rows, least, most)", f"{parts} AS parts").withColumn(
         "part", F.expr("explode(sequence(0L, parts - 1))")
     )
-    # The parts of a cell go to successive tasks; hashing would let some fall together.
-    task = F.expr(f"int(pmod(hash({', '.join(keys)}, cell) + part, {tasks}))")
+    # The parts of a key go to successive tasks; hashing would let some fall together.
+    task = F.expr(f"int(pmod(hash({', '.join(keys)}) + part, {tasks}))")
     return copies.withColumn("task", task).repartitionById(tasks, "task")
 
 
-def _leaves(cells: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """A crowded cell that cannot be split further is one leaf in every tree."""
-    return cells.selectExpr(
-        *keys,
-        "cell",
-        f"explode(sequence(0, {settings.trees - 1})) AS tree",
-        "0 AS first_category",
-        f"array({LEAF}S) AS input",
-        "array(cell_mean) AS value",
-        "array(0) AS child",
-        "array(0D) AS gain",
-    )
-
-
-def _slice_cells(
-    rows: DataFrame, trees: DataFrame, cell: list[str], rows_per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cut each cell's rows into slices of a fair size, and copy its trees to every `slice`."""
+def _tiles(
+    rows: DataFrame, trees: DataFrame, keys: list[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Rows and trees, each copied to every `slice` and `share` it meets, and the most shares."""
+    shares = trees.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {TREE_ROWS_PER_TASK}) AS shares"))
     sizes, measured = materialize_measured(
-        rows.groupBy(*cell).count(), all_rows="coalesce(sum(count), 0)"
+        rows.groupBy(*keys).count().join(shares, keys),
+        all_rows="coalesce(sum(count), 0)",
+        most_shares="coalesce(max(shares), 0)",
     )
     fair_share = measured["all_rows"] // rows.sparkSession.sparkContext.defaultParallelism
     slice_rows = min(max(fair_share, _MIN_ROWS_PER_TASK), rows_per_task)
-    slices = sizes.selectExpr(*cell, f"ceil(count / {slice_rows}) AS slices")
-    rows = lookup(rows, slices, cell, spread_by="row_hash", size=measured["size"])
-    trees = lookup(trees, slices, cell, spread_by="tree", size=measured["size"])
+    cuts = sizes.selectExpr(*keys, "shares", f"ceil(count / {slice_rows}) AS slices")
+
+    def dealt(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        return lookup(side, cuts, keys, spread_by=by, size=measured["size"]).selectExpr(
+            "* EXCEPT (slices, shares)",
+            f"pmod(xxhash64({by}), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
+
     return (
-        rows.selectExpr("* EXCEPT (row_hash, slices)", "pmod(row_hash, slices) AS slice"),
-        trees.selectExpr("* EXCEPT (gain, slices)", "explode(sequence(0L, slices - 1)) AS slice"),
+        dealt(rows, "load_area, ts", "slice", "share"),
+        dealt(trees.drop("gain"), "tree, cell", "share", "slice"),
+        measured["most_shares"],
     )

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.models.area_models import AreaModels
-from morrowatt.models.cells import TOP_SPLIT_COLUMNS
 from morrowatt.models.encoding import ENCODER_COLUMNS
-from morrowatt.models.forest import TREE_COLUMNS, Forests
+from morrowatt.models.forest import Forests
+from morrowatt.models.tree_rows import TREE_COLUMNS
 from morrowatt.operators.areas import choose_areas, except_areas
 from morrowatt.sources import files
 from morrowatt.sources.tables import Table
@@ -31,25 +31,19 @@ class ModelStore:
         manifest = models.encoders.withColumn("saved_in", F.lit(version))
         if not replace_all:
             manifest = manifest.unionByName(except_areas(self.manifest(), models.encoders))
-        for table, rows in (
-            (self._trees, models.forests.trees),
-            (self._top_splits, models.forests.top_splits),
-        ):
-            table.part("version", version).overwrite(rows.withColumn("saved_in", F.lit(version)))
+        trees = models.forests.trees.withColumn("saved_in", F.lit(version))
+        self._trees.part("version", version).overwrite(trees)
         self._manifests.part("version", version).overwrite(manifest)
-        files.set_flag(self.spark, f"{self.path}/complete/{version}", True)
+        files.add_mark(self.spark, self.path, version)
 
     def load(self, areas: Collection[str] | None = None) -> AreaModels:
         """The current models, or those of some areas; an area without one is an error."""
         manifest = choose_areas(self.manifest(), areas, complaint="No stored model for")
         current = manifest.select("load_area", "saved_in")
         (oldest,) = current.selectExpr("coalesce(min(saved_in), 0)").first()
-        trees, top_splits = (
-            table.read().where(f"saved_in >= {oldest}").join(current, current.columns, "left_semi")
-            for table in (self._trees, self._top_splits)
-        )
-        forests = Forests(("load_area",), trees.drop("saved_in"), top_splits.drop("saved_in"))
-        return AreaModels(manifest.drop("saved_in"), forests)
+        saved = self._trees.read().where(f"saved_in >= {oldest}")
+        trees = saved.join(current, current.columns, "left_semi").drop("saved_in")
+        return AreaModels(manifest.drop("saved_in"), Forests(("load_area",), trees))
 
     def manifest(self) -> DataFrame:
         """One row per area with a model: its encoder, and the version that holds its trees."""
@@ -57,7 +51,7 @@ class ModelStore:
 
     def version(self) -> int:
         """The number of the last complete save; 0 before the first."""
-        return max(map(int, files.names_in(self.spark, f"{self.path}/complete")), default=0)
+        return files.last_mark(self.spark, self.path)
 
     @property
     def _manifests(self) -> Table:
@@ -67,9 +61,5 @@ class ModelStore:
     def _trees(self) -> Table:
         return self._table("trees", f"load_area string, {TREE_COLUMNS}")
 
-    @property
-    def _top_splits(self) -> Table:
-        return self._table("top_splits", f"load_area string, {TOP_SPLIT_COLUMNS}")
-
     def _table(self, name: str, definition: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", f"{definition}, saved_in int")

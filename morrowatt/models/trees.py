@@ -11,30 +11,25 @@ from typing import NamedTuple
 
 import numpy as np
 
+from morrowatt.models.binning import BinnedRows
+
 LEAF = -1
 
 # Array elements that are handled at once; few enough to stay in the processor's cache.
 _BATCH_CELLS = 32_000
-# A bootstrap sample holds a row at most this often. The chance of more is below 1e-13.
-_MAX_DRAWS = 15
-_MIN_BINS = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest, and the most rows that one task holds while growing or using it."""
+    """The size of a forest. `rows_per_task` decides only where the work runs, never the model."""
 
     trees: int = 300
     max_depth: int = 18
     min_leaf_rows: int = 30
-    max_bins: int = 64
+    max_bins: int = 128
     seed: int = 0
     rows_per_task: int = 100_000
 
-    def __post_init__(self) -> None:
-        if not 0 < self.rows_per_task < 2**17:
-            raise ValueError("rows_per_task must be positive and below 131,072")
-
 
 class Trees(NamedTuple):
     """The nodes of several trees; tree `t` has those from `starts[t]` up to `starts[t + 1]`.
@@ -50,8 +45,8 @@ class Trees(NamedTuple):
     child: np.ndarray
     gain: np.ndarray | None = None
 
-    def predict(self, inputs: np.ndarray, first_category: int) -> np.ndarray:
-        """The mean over the trees for each row."""
+    def votes(self, inputs: np.ndarray, first_category: int) -> np.ndarray:
+        """For each row, the sum, the least and the greatest of the trees' predictions."""
         own = np.arange(len(self.input))
         splits = self.input != LEAF
         first_child = np.repeat(self.starts[:-1], np.diff(self.starts)) + self.child
@@ -59,7 +54,7 @@ class Trees(NamedTuple):
         column = np.where(splits, self.input, 0).astype(np.intp)
         highest = np.where(splits, self.value, np.inf)
         lowest = np.where(self.input >= first_category, self.value, -np.inf)
-        means = []
+        tallies = []
         for part in np.array_split(inputs, 1 + len(inputs) * len(self.starts) // _BATCH_CELLS):
             row_start = np.arange(len(part))[:, None] * part.shape[1]
             node = np.tile(self.starts[:-1], (len(part), 1))
@@ -67,162 +62,126 @@ class Trees(NamedTuple):
                 seen = part.take(row_start + column[node])
                 node = onward[node] + ((seen > highest[node]) | (seen < lowest[node]))
             votes = self.value[node]
-            means.append(votes.mean(axis=1).clip(votes.min(axis=1), votes.max(axis=1)))
-        return np.concatenate(means)
+            tallies.append([votes.sum(axis=1), votes.min(axis=1), votes.max(axis=1)])
+        return np.concatenate(tallies, axis=1)
 
 
 class _Tally:
     """Sums up a set of sampled rows in one integer, so that one pass fills three histograms.
 
-    The high bits hold the sum of the labels in fixed-point units; below them come the number of
-    draws and the number of distinct rows.
+    The high bits hold the sum of the labels' units; below them come the number of draws and the
+    number of distinct rows. A sum too large for that gets a second lane of integers to itself.
     """
 
-    def __init__(self, label: np.ndarray):
-        self.bits = len(label).bit_length()
-        self.least, self.centre, self.most = np.quantile(label, [0, 0.5, 1], method="lower")
-        largest_sum = np.abs(label - self.centre).sum() * _MAX_DRAWS
-        self.unit = largest_sum / 2.0 ** (62 - 2 * self.bits) or 1.0
-        units = np.rint((label - self.centre) / self.unit).astype(np.int64)
-        self.per_draw = (units << 2 * self.bits) + (1 << self.bits)
-
-    def of(self, draws: np.ndarray) -> np.ndarray:
-        return draws * self.per_draw + (draws > 0)
-
-    def rows(self, sums: np.ndarray) -> np.ndarray:
-        return sums.astype(np.int32) & ((1 << self.bits) - 1)
-
-    def draws(self, sums: np.ndarray) -> np.ndarray:
-        return self.rows(sums >> self.bits)
-
-    def units(self, sums: np.ndarray) -> np.ndarray:
-        return sums >> 2 * self.bits
-
-    def mean(self, sums: np.ndarray) -> np.ndarray:
-        mean = self.centre + self.units(sums) / self.draws(sums) * self.unit
-        return mean.clip(self.least, self.most)
-
-
-class _Bins:
-    """The bins of all inputs, numbered through. Each bin is also a candidate split."""
-
-    def __init__(self, inputs: np.ndarray, first_category: int, per_input: int):
-        cuts = [_thresholds(column, per_input) for column in inputs.T[:first_category]]
-        cuts += [np.unique(column) for column in inputs.T[first_category:]]
-        starts = np.cumsum([0, *map(len, cuts)])
-        places = [start + cut.searchsorted(x) for start, cut, x in zip(starts, cuts, inputs.T)]
-        self.of_row = np.array(places, np.min_scalar_type(starts[-1]))
-        self.counted = [at for at, cut in enumerate(cuts) if at < first_category or len(cut) > 1]
-        self.number_starts = starts[: first_category + 1]
-        self.value = np.concatenate(cuts)
-        self.input = np.repeat(np.arange(len(cuts)), np.diff(starts))
-        # Split `s` sends the bins from `first_left[s]` to `s` to the left.
-        is_number = self.input < first_category
-        self.first_left = np.where(is_number, starts[self.input], np.arange(starts[-1]))
-
-    def left_sums(self, node, row, amount, total) -> np.ndarray:
-        """For each node and candidate split, the sum of the amounts that would go left."""
-        sums = np.zeros((len(total), len(self.value)), np.int64)
-        offset = node * sums.shape[1]
-        for at in self.counted:
-            np.add.at(sums.ravel(), self.of_row[at].take(row) + offset, amount)
-        # Each input's bins add up to the total, so taking it off restarts the running sum.
-        sums[:, self.number_starts[1:-1]] -= total[:, None]
-        numeric = sums[:, : self.number_starts[-1]]
-        np.cumsum(numeric, axis=1, out=numeric)
-        return sums
+    def __init__(self, units: np.ndarray, draws: np.ndarray):
+        self.bits = int(draws.sum(axis=1).max()).bit_length()
+        fits = int((draws @ np.abs(units)).max()) < 2 ** (63 - 2 * self.bits)
+        self.shift = 2 * self.bits if fits else 0
+        counts, sums = (draws << self.bits) + (draws > 0), draws * units << self.shift
+        self.amounts = (counts + sums)[None] if fits else np.stack([counts, sums])
 
-    def goes_right(self, node, row, split) -> np.ndarray:
-        """Whether each row fails the `split` of its node."""
-        bins = self.of_row.take((self.input[split] * self.of_row.shape[1])[node] + row)
-        return (bins > split[node]) | (bins < self.first_left[split][node])
+    def unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct rows, the draws and the units."""
+        rows, draws = (sums[0].astype(np.int32), (sums[0] >> self.bits).astype(np.int32))
+        return rows & (1 << self.bits) - 1, draws & (1 << self.bits) - 1, sums[-1] >> self.shift
 
 
 class Grower:
     """Binned training rows, from which any numbered tree of a forest can be grown repeatably."""
 
-    def __init__(
-        self, inputs: np.ndarray, label: np.ndarray, first_category: int, settings: ForestSettings
-    ):
-        self.settings, self.rows, self.tally = settings, len(label), _Tally(label)
-        useful_bins = max(_MIN_BINS, self.rows // (4 * settings.min_leaf_rows))
-        self.bins = _Bins(inputs, first_category, min(useful_bins, settings.max_bins))
-
-    def grow(self, trees: range, depth: int, stream: int) -> Iterator[tuple[range, Trees]]:
-        """Grow the numbered trees in batches. `stream` tells apart the cells of one forest."""
-        source = np.random.PCG64([self.settings.seed, stream]).advance(trees.start * self.rows)
-        random = np.random.Generator(source)
-        step = max(1, _BATCH_CELLS // self.rows)
+    def __init__(self, rows: BinnedRows, settings: ForestSettings):
+        self.rows, self.scale, self.settings = rows, rows.scale, settings
+
+    def grow(self, trees: range, depth: int) -> Iterator[tuple[range, Trees]]:
+        """Grow the numbered trees in batches."""
+        step = max(1, _BATCH_CELLS // len(self.rows.units))
         for batch in (trees[at : at + step] for at in range(0, len(trees), step)):
-            picks = (random.random((len(batch), self.rows)) * self.rows).astype(np.intp)
-            draws = np.array([np.bincount(picked, minlength=self.rows) for picked in picks])
-            levels = self._levels(self.tally.of(np.minimum(draws, _MAX_DRAWS)), depth)
-            yield batch, _tree_by_tree(*map(np.concatenate, zip(*levels)))
+            tally = _Tally(self.rows.units, self.rows.draws(batch, self.settings.seed))
+            yield batch, _tree_by_tree(*map(np.concatenate, zip(*self._levels(tally, depth))))
 
-    def _levels(self, sample: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def histogram(self, row: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The distinct rows, draws and units that each split sends left, and last their totals."""
+        tally = _Tally(self.rows.units[row], draws[None])
+        total = tally.amounts.sum(axis=2)
+        left = self._left_sums(0, row, tally.amounts[:, 0], total)
+        return np.array(tally.unpack(np.hstack([left[:, 0], total])))
+
+    def _levels(self, tally: _Tally, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The tree, input, value, child and gain of the nodes, one level of all trees at a time.
 
         A node is open if it has enough rows to be split. For each sampled row that is still in an
         open node, `node` tells in which of them.
         """
-        node, row = np.nonzero(sample)
-        amount, total = sample[node, row], sample.sum(axis=1)
-        tree = open_nodes = np.arange(len(sample))
-        made = 0
+        scale, least = self.scale, self.settings.min_leaf_rows
+        node, row = np.nonzero(tally.amounts[0])
+        amount, total = np.ascontiguousarray(tally.amounts[:, node, row]), tally.amounts.sum(axis=2)
+        tree = open_nodes = np.arange(total.shape[1])
+        made, step = 0, max(1, _BATCH_CELLS // len(scale.value))
         for level in range(depth + 1):
-            left = self.bins.left_sums(node, row, amount, total[open_nodes])
-            best, best_gain = self._best_splits(left, total[open_nodes])
+            left = self._left_sums(node, row, amount, total[:, open_nodes])
+            best, best_gain = np.zeros(len(open_nodes), np.intp), np.zeros(len(open_nodes))
+            for some in (slice(at, at + step) for at in range(0, len(open_nodes), step)):
+                sums = map(tally.unpack, (left[:, some], total[:, open_nodes[some], None]))
+                best[some], best_gain[some] = best_splits(*sums, least, scale.unit)
             splits = np.flatnonzero((best_gain > 0) & (level < depth))
             parents, chosen = open_nodes[splits], best[splits]
 
             made += len(tree)
-            column, value = np.full(len(tree), LEAF), self.tally.mean(total)
+            _, draws, units = tally.unpack(total)
+            column, value = np.full(len(tree), LEAF), scale.mean(units, draws)
             child, gain = np.zeros_like(tree), np.zeros(len(tree))
-            column[parents], value[parents] = self.bins.input[chosen], self.bins.value[chosen]
+            column[parents], value[parents] = scale.input[chosen], scale.value[chosen]
             child[parents], gain[parents] = made + 2 * np.arange(len(splits)), best_gain[splits]
             yield tree, column, value, child, gain
             if not len(splits):
                 return
 
-            to_left = left[splits, chosen]
-            total = np.column_stack([to_left, total[parents] - to_left]).ravel()
+            to_left = left[:, splits, chosen]
+            total = np.stack([to_left, total[:, parents] - to_left], -1).reshape(len(total), -1)
             tree = np.repeat(tree[parents], 2)
-            open_nodes = np.flatnonzero(self.tally.rows(total) >= 2 * self.settings.min_leaf_rows)
+            open_nodes = np.flatnonzero(tally.unpack(total)[0] >= 2 * least)
             next_node = np.full(2 * len(best), -1)
             next_node[2 * splits[open_nodes // 2] + open_nodes % 2] = np.arange(len(open_nodes))
-            node = next_node[2 * node + self.bins.goes_right(node, row, best)]
+            node = next_node[2 * node + self._goes_right(node, row, best)]
             kept = np.flatnonzero(node >= 0)
-            node, row, amount = node[kept], row[kept], amount[kept]
-
-    def _best_splits(self, left: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the allowed split that removes the most squared error, and how much."""
-        best, gain = np.zeros(len(total), np.intp), np.zeros(len(total))
-        step = max(1, _BATCH_CELLS // left.shape[1])
-        for nodes in (slice(at, at + step) for at in range(0, len(total), step)):
-            scores = self._scores(left[nodes], total[nodes, None])
-            best[nodes], gain[nodes] = scores.argmax(axis=1), scores.max(axis=1)
-        return best, gain * self.tally.draws(total) * self.tally.unit**2
-
-    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """The variance that each split explains; zero if it leaves a side too few rows."""
-        tally, least = self.tally, self.settings.min_leaf_rows
-        rows, draws = tally.rows(left), tally.draws(left).astype(np.float32)
-        all_draws = tally.draws(total).astype(np.float32)
-        scores = tally.units(left).astype(np.float32)
-        scores -= draws * (tally.units(total).astype(np.float32) / all_draws)
-        scores *= scores
-        scores *= (rows >= least) & (rows <= tally.rows(total) - least)
-        scores /= np.maximum(draws * (all_draws - draws), 1)
-        return scores
-
-
-def _thresholds(column: np.ndarray, bins: int) -> np.ndarray:
-    """Midpoints between neighbouring values at even ranks, and infinity for the last bin."""
-    distinct, counts = np.unique(column, return_counts=True)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > bins:
-        below = np.flatnonzero(np.diff(counts.cumsum()[:-1] * bins // len(column), prepend=0))
-    return np.append(distinct[below] / 2 + distinct[below + 1] / 2, np.inf)
+            node, row, amount = node[kept], row[kept], amount.take(kept, 1)
+
+    def _left_sums(self, node, row, amount, total) -> np.ndarray:
+        """For each lane, node and candidate split, the sum of the amounts that would go left."""
+        starts, first_category = self.scale.starts, self.scale.first_category
+        sums = np.zeros((*total.shape, starts[-1]), np.int64)
+        offset = np.intp(starts[-1]) * node
+        for at, bins in enumerate(self.rows.bins):
+            if at < first_category or len(self.scale.cuts[at]) > 1:
+                places = bins.take(row) + offset
+                for lane, amounts in zip(sums, amount):
+                    np.add.at(lane.ravel()[starts[at] :], places, amounts)
+        # Each input's bins add up to the total, so taking it off restarts the running sum.
+        sums[..., starts[1:first_category]] -= total[..., None]
+        numeric = sums[..., : starts[first_category]]
+        np.cumsum(numeric, axis=-1, out=numeric)
+        return sums
+
+    def _goes_right(self, node, row, split) -> np.ndarray:
+        """Whether each row fails the `split` of its node."""
+        column = self.scale.input[split]
+        highest = split - self.scale.starts[column]
+        lowest = np.where(column >= self.scale.first_category, highest, 0)
+        bins = self.rows.bins.take((column * self.rows.bins.shape[1])[node] + row)
+        return (bins > highest[node]) | (bins < lowest[node])
+
+
+def best_splits(left, total, least_rows: int, unit: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the allowed split that removes the most squared error, and how much.
+
+    `left` and `total` each hold distinct rows, draws and units, with a line per node.
+    """
+    draws, scores, all_draws, all_units = (x.astype(np.float32) for x in (*left[1:], *total[1:]))
+    scores -= draws * (all_units / np.maximum(all_draws, 1))
+    scores *= scores
+    scores *= (left[0] >= least_rows) & (left[0] <= total[0] - least_rows)
+    scores /= np.maximum(draws * (all_draws - draws), 1)
+    return scores.argmax(axis=1), scores.max(axis=1) * total[1][:, 0] * unit**2
 
 
 def _tree_by_tree(tree, column, value, child, gain) -> Trees:

@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
+from morrowatt.models import cells, forest
 from morrowatt.models.forest import fit_forests
 from morrowatt.models.trees import ForestSettings
 from morrowatt.operators import skew
-from tests.support import HOUR, column, frame, to_pandas, utc
+from tests.support import HOUR, assert_same_rows, column, frame, to_pandas, utc
 
 SETTINGS = ForestSettings(trees=20)
 CRAMPED = replace(SETTINGS, rows_per_task=1_500)
@@ -71,24 +72,33 @@ def test_rows_without_a_forest_get_no_prediction(spark, forests):
     assert column(forests.predict(rows), "load_area") == ["SMALL"] * 3
 
 
-def test_a_key_too_large_for_one_task_is_cut_into_cells(train, held_out, forests):
-    cut = fit(train, CRAMPED)
-    cells = to_pandas(cut.trees.groupBy("load_area", "cell").count())
-    assert set(cells["count"]) == {SETTINGS.trees}
-    assert cells.groupby("load_area").size().to_dict()["BIG"] >= 3
-    assert cells.groupby("load_area").size().to_dict()["SMALL"] == 1
+@pytest.mark.parametrize(("rows_per_task", "levels"), [(1_500, 4), (700, 1)])
+def test_the_limit_per_task_changes_only_where_the_work_runs(
+    train, held_out, forests, monkeypatch, rows_per_task, levels
+):
+    whole = column(forests.predict(held_out), "prediction")
+    monkeypatch.setattr(cells, "LEVELS_PER_SHUFFLE", levels)
+    monkeypatch.setattr(forest, "TREE_ROWS_PER_TASK", 60)
+    cut = fit(train, replace(SETTINGS, rows_per_task=rows_per_task))
+    lowest_cells = dict(cut.trees.groupBy("load_area").min("cell").collect())
+    assert lowest_cells["BIG"] > 1 and lowest_cells["SMALL"] == 1
+    np.testing.assert_allclose(column(cut.predict(held_out), "prediction"), whole, rtol=1e-13)
 
-    predictions = cut.predict(held_out)
-    assert predictions.count() == held_out.count()
-    assert rmse(predictions) < 1.05 * rmse(forests.predict(held_out))
+    def nodes(fitted):
+        every_node = "inline(path || arrays_zip(input, value, gain))"
+        listed = fitted.trees.selectExpr("load_area", "tree", every_node)
+        return sorted(listed.where("gain > 0 OR input < 0").collect())
 
-    whole, in_cells = (
-        to_pandas(f.importances().where("importance > 0.01"), "load_area", "input")
-        for f in (forests, cut)
-    )
-    assert in_cells["input"].tolist() == [0, 2, 0, 2]
-    assert in_cells["level"].dropna().tolist() == [2, 2]
-    np.testing.assert_allclose(in_cells["importance"], whole["importance"], atol=0.01)
+    assert nodes(cut) == nodes(forests)
+    assert_same_rows(cut.importances().toArrow(), forests.importances().toArrow())
+    roots = cut.trees.where("load_area = 'BIG'").selectExpr("path[0].input", "path[0].value")
+    assert roots.distinct().count() > 3
+
+
+def test_importances_find_the_inputs_that_matter(forests):
+    leading = to_pandas(forests.importances().where("importance > 0.01"), "load_area", "input")
+    assert leading["input"].tolist() == [0, 2, 0, 2]
+    assert leading["level"].dropna().tolist() == [2, 2]
 
 
 def test_cells_are_the_same_with_salted_joins(train, held_out, monkeypatch):
@@ -97,18 +107,11 @@ def test_cells_are_the_same_with_salted_joins(train, held_out, monkeypatch):
     assert column(fit(train, CRAMPED).predict(held_out), "prediction") == broadcast
 
 
-def test_cells_that_stay_too_large_become_leaves(train):
-    big = train.where("load_area = 'BIG'")
-    stumps = fit(big, replace(CRAMPED, max_depth=1))
-    leaves = to_pandas(stumps.predict(big)).groupby("prediction")["label"].mean()
-    assert len(leaves) == 2
-    np.testing.assert_allclose(leaves.index, leaves)
-
-
-def test_a_large_key_with_identical_inputs_predicts_its_mean(train):
-    same = train.where("load_area = 'BIG'").selectExpr(
-        "* EXCEPT (inputs)", "array(1D, 1D, 1D) AS inputs"
-    )
-    predicted = to_pandas(fit(same, CRAMPED).predict(same))
-    assert len(predicted) == 4_000
-    np.testing.assert_allclose(predicted["prediction"], predicted["label"].mean())
+@pytest.mark.parametrize(("inputs", "depth"), [("inputs", 1), ("array(1D, 1D, 1D)", 18)])
+def test_a_crowded_node_without_a_split_is_the_same_leaf(train, inputs, depth):
+    big = train.where("load_area = 'BIG'").selectExpr("* EXCEPT (inputs)", f"{inputs} AS inputs")
+    limits = (replace(SETTINGS, max_depth=depth, rows_per_task=rows) for rows in (4_000, 1_000))
+    whole, cut = (to_pandas(fit(big, settings).predict(big), "ts") for settings in limits)
+    assert len(cut) == 4_000
+    np.testing.assert_allclose(cut["prediction"], whole["prediction"], rtol=1e-13)
+    assert cut["prediction"].mean() == pytest.approx(cut["label"].mean(), rel=0.01)

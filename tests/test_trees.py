@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+from morrowatt.models.binning import Scale, value_counts
 from morrowatt.models.trees import LEAF, ForestSettings, Grower
 
 FIRST_CATEGORY = 2
@@ -15,9 +16,10 @@ def make_rows(seed, count):
     return inputs, inputs[:, 0] + 8 * (inputs[:, 2] == 3) + rng.normal(size=count)
 
 
-def bootstrap_draws(count, tree):
-    uniform = np.random.default_rng([0, 1]).random((tree + 1, count))[tree]
-    return np.bincount((uniform * count).astype(int), minlength=count)
+def grower_for(inputs, label, forest=ForestSettings()):
+    counted = [value_counts(column) for column in (*inputs.T, label)]
+    scale = Scale.fit(counted, label.min(), label.max(), 1, forest.max_bins)
+    return Grower(scale.bin(inputs, label, np.arange(len(label))), forest)
 
 
 def squared_error(label, draws):
@@ -50,12 +52,13 @@ def best_gain(inputs, label, draws, least):
 )
 def test_every_node_agrees_with_exhaustive_search(seed, count, least, depth, tree):
     inputs, label = make_rows(seed, count)
-    grower = Grower(inputs, label, FIRST_CATEGORY, ForestSettings(min_leaf_rows=least))
-    ((_, grown),) = grower.grow(range(tree, tree + 1), depth, stream=1)
-    predictions = grown.predict(inputs, FIRST_CATEGORY)
+    grower = grower_for(inputs, label, ForestSettings(min_leaf_rows=least))
+    ((_, grown),) = grower.grow(range(tree, tree + 1), depth)
+    predictions = grown.votes(inputs, FIRST_CATEGORY)[0]
     nodes = [(0, 0, np.ones(count, bool))]
     for node, level, inside in nodes:
-        draws = bootstrap_draws(count, tree) * inside
+        draws = grower.rows.draws([tree], seed=0)[0] * inside
+        assume(draws.any())
         wanted = best_gain(inputs, label, draws, least) if level < depth else 0
         assert grown.gain[node] == pytest.approx(wanted, rel=1e-3, abs=1e-6)
         if grown.input[node] == LEAF:
@@ -68,23 +71,36 @@ def test_every_node_agrees_with_exhaustive_search(seed, count, least, depth, tre
 
 
 def test_a_tree_is_the_same_whichever_others_are_grown_with_it():
-    grower = Grower(*make_rows(0, 500), FIRST_CATEGORY, ForestSettings())
-    ((_, together),) = grower.grow(range(10), 18, stream=1)
-    ((_, alone),) = grower.grow(range(7, 8), 18, stream=1)
+    grower = grower_for(*make_rows(0, 500))
+    ((_, together),) = grower.grow(range(10), 18)
+    ((_, alone),) = grower.grow(range(7, 8), 18)
     assert np.array_equal(together.value[together.starts[7] : together.starts[8]], alone.value)
 
 
 def test_a_constant_label_gives_leaves_that_predict_it_exactly():
     inputs, _ = make_rows(0, 500)
-    grower = Grower(inputs, np.full(500, 0.1), FIRST_CATEGORY, ForestSettings())
-    ((_, grown),) = grower.grow(range(30), 18, stream=1)
+    grower = grower_for(inputs, np.full(500, 0.1))
+    ((_, grown),) = grower.grow(range(30), 18)
     assert set(grown.input) == {LEAF}
-    assert set(grown.predict(inputs, FIRST_CATEGORY)) == {0.1}
+    assert set(grown.votes(inputs, FIRST_CATEGORY)[1:].ravel()) == {0.1}
 
 
-def test_sums_do_not_overflow_in_the_largest_allowed_cell():
-    inputs, label = make_rows(0, 2**17 - 1)
+@pytest.mark.parametrize("count", [2**17 - 1, 2**19])
+def test_sums_do_not_overflow_in_a_large_task(count):
+    inputs, label = make_rows(0, count)
     spiked = np.where(np.arange(len(label)) == 0, 1e5, label)
-    grower = Grower(inputs, spiked, FIRST_CATEGORY, ForestSettings())
-    ((_, grown),) = grower.grow(range(1), 18, stream=1)
-    assert np.median(np.abs(grown.predict(inputs, FIRST_CATEGORY) - label)) < 1
+    ((_, grown),) = grower_for(inputs, spiked).grow(range(1), 18)
+    assert np.median(np.abs(grown.votes(inputs, FIRST_CATEGORY)[0] - label)) < 1
+
+
+@pytest.mark.parametrize("count", [300, 30_000])
+def test_the_configured_number_of_bins_holds_at_every_size(count):
+    inputs = np.random.default_rng(0).uniform(size=(count, 3)) * [1, 1, 0]
+    assert list(map(len, grower_for(inputs, inputs[:, 0]).scale.cuts)) == [128, 128, 1]
+
+
+def test_trees_draw_independent_bootstrap_samples():
+    draws = grower_for(*make_rows(0, 50_000)).rows.draws(range(4), seed=0)
+    assert draws.mean() == pytest.approx(1, abs=0.01)
+    assert (draws == 0).mean() == pytest.approx(1 / np.e, abs=0.01)
+    np.testing.assert_allclose(np.cov(draws), np.eye(4), atol=0.03)
