@@ -57,6 +57,12 @@ class GridCalendar:
     def holidays(self) -> dict[dt.date, str]:
         return us_holidays(self.first_year, self.last_year)
 
+    def require_modelled(self, day: dt.date) -> None:
+        """Refuse a day of another year, whose load file and holidays would be missed."""
+        if day.year not in self.years:
+            years = f"{self.first_year} to {self.last_year}"
+            raise ValueError(f"{day} lies outside the modelled years {years}")
+
     def wall_micros(self, ts: str = "ts") -> Column:
         """The local wall clock as microseconds since 1970, for exact arithmetic on that clock."""
         return F.expr(self._wall_micros(ts))

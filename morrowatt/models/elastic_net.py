@@ -78,8 +78,8 @@ def solve(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, l2: np.ndarray)
         slack = np.abs(slope - lasso[:, None] * np.sign(weights)) - lasso[:, None] * (weights == 0)
         pending = pending[slack.max(axis=1) > _TOLERANCE * np.abs(target).max()]
         if not len(pending):
-            break
-    return solved
+            return solved
+    raise ArithmeticError(f"The elastic net did not converge in {_MAX_PASSES} passes")
 
 
 def _settle(gram, target, lasso, ridge, weights) -> np.ndarray:

@@ -58,12 +58,16 @@ class Training:
         """The complete rows of some splits, with the label and the model inputs."""
         return self._examples.where(F.col("split").isin(*splits))
 
+    @property
+    def trainable(self) -> DataFrame:
+        """The areas that have rows in every split."""
+        return self._areas.where("status = 'trained'")
+
     @cached_property
     def selection(self) -> DataFrame:
         """The lags of each trainable area, chosen once and on its train rows alone."""
-        trainable = self._areas.where("status = 'trained'")
         lags = selected_lag_lists(self.rows("train"), self.settings.grid)
-        return materialize(of_areas(lags, trainable))
+        return materialize(of_areas(lags, self.trainable))
 
     @cached_property
     def final_models(self) -> AreaModels:
@@ -78,25 +82,22 @@ class Training:
     def test_predictions(self) -> DataFrame:
         return self.final_models.predict(self.rows("test"), "split", "mw")
 
-    def report(self, areas: DataFrame, validate: bool = True) -> DataFrame:
-        """Per area: its status and split sizes, and for trained areas the lags and errors.
-
-        Without `validate` the forests on train alone are not fitted, and `val_rmse` is null.
-        """
-        predictions = self.test_predictions()
-        if validate:
-            predictions = predictions.unionByName(self.val_predictions())
+    def report(self, areas: DataFrame) -> DataFrame:
+        """Per area: its status and split sizes, and for trained areas the lags and errors."""
+        predictions = self.test_predictions().unionByName(self.val_predictions())
         errors = predictions.groupBy("load_area").agg(
             *[
                 root_mean_square(f"if(split = '{s}', predicted_mw - mw, NULL)").alias(f"{s}_rmse")
                 for s in ("val", "test")
             ]
         )
-        report = areas.select("load_area")
-        for part in (self._areas, self.selection, errors):
-            report = report.join(part, "load_area", "left")
+        report = self.statuses(areas).join(self.selection, "load_area", "left")
+        return report.join(errors, "load_area", "left")
+
+    def statuses(self, areas: DataFrame) -> DataFrame:
+        """Per area: whether it can be trained, its split sizes, and `mean_rmse`."""
         blank = {"status": "no_features", "rows_train": 0, "rows_val": 0, "rows_test": 0}
-        return report.fillna(blank)
+        return areas.select("load_area").join(self._areas, "load_area", "left").fillna(blank)
 
     @cached_property
     def _examples(self) -> DataFrame:
@@ -122,21 +123,22 @@ class Training:
 
 
 def train(
-    training: Training,
-    areas: DataFrame,
-    workspace: Workspace,
-    replace_all: bool = True,
-    validate: bool = True,
+    training: Training, areas: DataFrame, workspace: Workspace, replace_all: bool = True
 ) -> DataFrame:
-    """Train the areas, store their models and importances, and return the stored report.
+    """Train the areas, store their models, importances and report, and return that report.
 
-    An area that cannot be trained is reported and stops nothing.
+    An area that cannot be trained is reported and stops nothing. Without `replace_all`, other areas
+    keep their models and their rows in the stored report.
     """
     training = training.only(areas)
-    workspace.training_report.overwrite(training.report(areas, validate))
+    report = materialize(training.report(areas))
+    if replace_all:
+        workspace.training_report.overwrite(report)
+    else:
+        workspace.training_report.replace_keys(report, report)
     write_importances(training.final_models.importances(), workspace.importances, replace_all)
     workspace.models.save(training.final_models, replace_all)
-    return workspace.training_report.read()
+    return report
 
 
 def store_history_models(workspace: Workspace) -> None:
@@ -158,7 +160,7 @@ def resume(
     if not force:
         pending = except_areas(pending, workspace.models.manifest())
         pending = pending if also_done is None else except_areas(pending, also_done)
-    report = train(training, materialize(pending), workspace, replace_all=force, validate=False)
+    report = train(training, materialize(pending), workspace, replace_all=force)
     return register.join(report, "load_area", "left").selectExpr(
         "load_area",
         "coalesce(status, 'skipped') AS status",

@@ -16,7 +16,7 @@ from morrowatt.sources.tables import no_rows
 LOAD_FILE_COLUMNS = ("datetime_beginning_utc", "datetime_beginning_ept", "zone", "load_area", "mw")
 _REQUIRED_LOAD_COLUMNS = {"datetime_beginning_utc", "load_area", "mw"}
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -26,18 +26,26 @@ _CSV_OPTIONS = {
 }
 
 
+def read_named_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Typed columns of CSV files, bound by header name. A missing or unreadable one is an error."""
+    rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=True).csv(path)
+    if missing := set(types).difference(rows.columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return rows.selectExpr(*(f"{types[name]}(nullif({name}, '')) AS {name}" for name in types))
+
+
 def write_area_files(rows: DataFrame, path: str, layout: Layout, replace_all: bool = False) -> None:
     """Write each area's rows as sorted CSV, with the area only in the path.
 
     Areas that are not in `rows` keep their files, unless `replace_all` is set.
     """
     placed = layout.with_folders(rows).drop("load_area")
-    layout.writer(placed, replace_all).options(**_CSV_OPTIONS).csv(path)
+    layout.writer(placed, replace_all).options(**CSV_OPTIONS).csv(path)
 
 
 def read_area_files(spark: SparkSession, path: str, definition: str) -> DataFrame:
     """Read what `write_area_files` wrote, with declared types and the area from the path."""
-    reader = spark.read.schema(f"{definition}, area string").options(**_CSV_OPTIONS)
+    reader = spark.read.schema(f"{definition}, area string").options(**CSV_OPTIONS)
     stored = reader.csv(path, mode="FAILFAST")
     return stored.selectExpr(f"{AREA_FROM_FOLDER} AS load_area", "* EXCEPT (area)")
 
@@ -66,7 +74,7 @@ def write_yearly_load_files(
     """Write readings as CSV under `file_year=<year>`, replacing the years that they cover."""
     named = readings.withColumnRenamed("ts", "datetime_beginning_utc")
     writer = named.select(*columns, "file_year").hint("rebalance").write.partitionBy("file_year")
-    writer = writer.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    writer = writer.options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
     writer.csv(path, mode="overwrite", timestampFormat=US_TIME_FORMAT)
 
 
@@ -75,12 +83,12 @@ def read_yearly_load_files(
 ) -> DataFrame:
     """Typed readings from each year's CSV file or folder, with columns bound by header name.
 
-    Years may order their columns differently; the files of one year must agree. An unreadable
-    time stops the job, as history must not shrink unnoticed. `multi_line` allows line breaks in
+    Years may order their columns differently; the files of one year must agree. An unreadable time
+    or load stops the job, as history must not shrink unnoticed. `multi_line` allows line breaks in
     quoted values, at the price that a file is no longer split over tasks.
     """
     as_text = ", ".join(f"{name} string" for name in LOAD_FILE_COLUMNS)
-    reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multi_line)
     years = [no_rows(spark, f"{as_text}, file_year int")]
     for year, path in paths.items():
         rows = reader.csv(path)
@@ -89,11 +97,12 @@ def read_yearly_load_files(
         known = [name for name in LOAD_FILE_COLUMNS if name in rows.columns]
         years.append(rows.selectExpr(*known, f"{year:d} AS file_year"))
     text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), years)
-    unreadable = F.expr("raise_error(concat_ws(' ', 'Unreadable time:', datetime_beginning_utc))")
+    bad_time = F.expr("raise_error(concat_ws(' ', 'Unreadable time:', datetime_beginning_utc))")
+    bad_load = "if(trim(mw) != '', raise_error('Unreadable load: ' || mw), NULL)"
     typed = {
-        "ts": F.coalesce(parse_instant("datetime_beginning_utc"), unreadable),
+        "ts": F.coalesce(parse_instant("datetime_beginning_utc"), bad_time),
         "load_area": F.expr("coalesce(load_area, '')"),
-        "mw": finite("try_cast(mw AS DOUBLE)"),
+        "mw": finite(f"coalesce(try_cast(mw AS DOUBLE), {bad_load})"),
     }
     return text.withColumns(typed).drop("datetime_beginning_utc")
 

@@ -10,7 +10,6 @@ from pyspark.errors import PySparkException
 
 from morrowatt.models.store import ModelStore
 from morrowatt.plans import feature_store, forecasting, ingest, tasks, training
-from morrowatt.plans import workspace as workspaces
 from morrowatt.plans.tasks import FULL_RUN, Run, run_tasks
 from morrowatt.plans.training import Training
 from morrowatt.plans.workspace import Workspace
@@ -19,7 +18,7 @@ from morrowatt.sources import files
 from morrowatt.sources.deliveries import RECENT_WEATHER
 from morrowatt.sources.inputs import Inputs
 from tests.grid import AREAS, AS_OF, SMALL_MODELS, grid_tables, new_workspace, true_load
-from tests.support import assert_matches_sql, column, data_files, to_pandas, utc
+from tests.support import assert_matches_sql, assert_same_rows, column, data_files, to_pandas, utc
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +29,8 @@ def finished(spark, tmp_path_factory):
     return workspace
 
 
-@pytest.fixture(params=[0, 1_000], ids=["shared folders", "a folder per area"])
-def awkward(request, spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(workspaces, "MAX_AREA_FOLDERS", request.param)
+@pytest.fixture
+def awkward(spark, awkward_dir, tmp_path):
     return Workspace(Inputs(spark, awkward_dir), str(tmp_path))
 
 
@@ -111,6 +109,11 @@ def test_a_day_without_weather_is_reported(finished, tmp_path):
     assert (east.status, east.hours, east.peak_hour) == ("no_rows", 0, None)
 
 
+def test_a_day_outside_the_modelled_years_is_refused(finished):
+    with pytest.raises(ValueError, match="2026-01-01 lies outside the modelled years"):
+        forecasting.prepare(finished, date(2025, 12, 31))
+
+
 def test_a_missing_model_is_an_error_that_names_the_area(finished):
     with pytest.raises(ValueError, match="No stored model.*NEW"):
         finished.models.load(["EAST", "NEW"])
@@ -138,6 +141,8 @@ def test_saving_replaces_models_and_a_stopped_save_changes_nothing(
 def test_resumed_training_fits_only_what_is_missing(finished, tmp_path):
     workspace = Workspace(finished.inputs, str(tmp_path))
     workspace.models.save(finished.models.load(["EAST"]))
+    earlier_report = finished.training_report.read().where("load_area != 'WEST'")
+    workspace.training_report.overwrite(earlier_report)
     steps = Training(finished.features.read(), settings=SMALL_MODELS)
 
     report = by_area(training.resume(steps, workspace))
@@ -145,6 +150,7 @@ def test_resumed_training_fits_only_what_is_missing(finished, tmp_path):
     unbroken = by_area(finished.training_report.read())
     assert report["WEST"].test_rmse == pytest.approx(unbroken["WEST"].test_rmse, rel=1e-12)
     assert column(workspace.models.manifest(), "saved_in", "load_area") == [1, 2]
+    assert_same_rows(*(each.training_report.read().toArrow() for each in (workspace, finished)))
 
     training.resume(steps, workspace, force=True)
     assert column(workspace.models.manifest(), "saved_in", "load_area") == [3, 3]
@@ -212,29 +218,42 @@ def test_a_resumed_build_redoes_half_written_areas(awkward):
     assert feature_store.resume(awkward).isEmpty()
 
 
+@pytest.fixture
+def never_applied(monkeypatch):
+    """Stop every merge before it records which files it applied, so the next one repeats it."""
+    add_mark = files.add_mark
+
+    def unless_applied(spark, folder, number):
+        if not folder.endswith(("/features", "/load", "/weather")):
+            add_mark(spark, folder, number)
+
+    monkeypatch.setattr(files, "add_mark", unless_applied)
+
+
+@pytest.mark.usefixtures("never_applied")
 def test_an_update_ends_like_a_rebuild_and_can_be_repeated(awkward):
     awkward.features.overwrite(feature_store.history_features(awkward.inputs))
     actions = set(column(feature_store.update(awkward), "action"))
     assert actions == {"inserted", "updated", "deleted"}
     assert feature_store.update(awkward).isEmpty()
     assert_matches_sql(awkward.features.read(), features_sql.STORED_FEATURES, awkward.inputs.folder)
+    run_tasks(["compact"], Run(awkward, AS_OF))
+    plain = awkward.spark.read.parquet(awkward.features.path).drop("area")
+    assert_matches_sql(plain, features_sql.STORED_FEATURES, awkward.inputs.folder)
 
 
-@pytest.mark.parametrize(("limit", "old"), [(99, "utc_month=2018-01"), (0, "utc_date=2025-11-19")])
-def test_merging_load_spares_other_folders_and_can_be_repeated(
-    spark, awkward_dir, tmp_path, monkeypatch, limit, old
-):
-    monkeypatch.setattr(workspaces, "MAX_AREAS_IN_MONTH_FOLDERS", limit)
-    workspace = Workspace(Inputs(spark, awkward_dir), str(tmp_path))
-    ingest.store_load_history(workspace)
-    untouched = data_files(workspace.load.path, old)
-    ingest.merge_fresh_load(workspace)
-    ingest.merge_fresh_load(workspace)
-    stored = workspace.load.read().drop("file_id", "line_no")
-    assert_matches_sql(stored, ingest_sql.MERGED_LOAD, awkward_dir)
-    assert untouched and data_files(workspace.load.path, old) == untouched
+@pytest.mark.usefixtures("never_applied")
+def test_merging_load_spares_the_stored_files_and_can_be_repeated(awkward):
+    ingest.store_load_history(awkward)
+    untouched = data_files(awkward.load.path)
+    ingest.merge_fresh_load(awkward)
+    ingest.merge_fresh_load(awkward)
+    stored = awkward.load.read().drop("file_id", "line_no")
+    assert_matches_sql(stored, ingest_sql.MERGED_LOAD, awkward.inputs.folder)
+    assert untouched and data_files(awkward.load.path) == untouched
 
 
+@pytest.mark.usefixtures("never_applied")
 def test_merging_weather_spares_other_areas_and_can_be_repeated(spark, awkward_dir, tmp_path):
     workspace = Workspace(Inputs(spark, awkward_dir), str(tmp_path))
     ingest.store_weather_history(workspace)

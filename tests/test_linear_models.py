@@ -125,3 +125,9 @@ def test_temperature_response(spark, folder):
         weights = np.linalg.lstsq(x, rows["mw"])[0]
         rmse = np.sqrt(np.mean((x @ weights - rows["mw"]) ** 2))
         assert fit.tolist() == pytest.approx([len(rows), *weights, rmse], rel=1e-7, abs=1e-6)
+
+
+def test_a_solver_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr(elastic_net, "_TOLERANCE", -1.0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        elastic_net.solve(np.eye(2), np.ones(2), np.full(1, 0.1), np.full(1, 0.1))

@@ -49,6 +49,9 @@ def test_faults_in_yearly_files_stop_the_job(spark, tmp_path):
     undated = {2019: "datetime_beginning_utc,load_area,mw\nsoon,A,1\n"}
     with pytest.raises(PySparkException, match="Unreadable time: soon"):
         read_years(spark, tmp_path, undated).collect()
+    junk = {2020: "datetime_beginning_utc,load_area,mw\n2020-01-01T05:00:00,A,lots\n"}
+    with pytest.raises(PySparkException, match="Unreadable load: lots"):
+        read_years(spark, tmp_path, junk).collect()
 
 
 @pytest.mark.parametrize(("with_header", "text"), [(False, "1,2\n"), (True, "a,b\n1,2\n")])
