@@ -60,6 +60,12 @@ def _import(options: argparse.Namespace) -> None:
     inputs = _inputs(options)
     if options.areas:
         csv_import.import_register(inputs, options.areas)
+    elif options.default_areas:
+        csv_import.import_default_register(inputs)
+    if options.postal_codes:
+        csv_import.import_postal_codes(inputs, options.postal_codes)
+    if options.peer_lines:
+        csv_import.import_peer_lines(inputs, options.peer_lines)
     if options.yearly_load:
         csv_import.import_load_history(inputs, options.yearly_load)
     if options.weather:
@@ -113,7 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("import", parents=[grid], help="make input tables from CSV files")
-    load.add_argument("--areas", help="CSV file with load_area, market_id and zips")
+    register = load.add_mutually_exclusive_group()
+    register.add_argument("--areas", help="CSV file with load_area, market_id and zips")
+    register.add_argument("--default-areas", action="store_true", help="use the 29 default areas")
+    load.add_argument("--postal-codes", help="CSV file with zip, place_name, latitude, longitude")
+    load.add_argument("--peer-lines", help="folder of other teams' <market_id>/<forecaster>.txt")
     load.add_argument("--yearly-load", help="path of the yearly load files, with {year} in it")
     load.add_argument("--weather", help="folder with each area's weather history")
     load.add_argument("--fresh-load", help="daily load files to add")

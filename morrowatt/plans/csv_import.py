@@ -1,10 +1,14 @@
 """Turning folders of plain CSV files into the input tables that the jobs read."""
 
+import csv
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.columns import WEATHER_MEASURES
 from morrowatt.functions.clock import hours_later
+from morrowatt.functions.numeric import finite
 from morrowatt.operators.skew import number_rows
 from morrowatt.operators.versions import latest_lines
 from morrowatt.sources import files
@@ -12,11 +16,13 @@ from morrowatt.sources.deliveries import accepted, parse_weather_files, rejected
 from morrowatt.sources.inputs import SCHEMAS, Inputs
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.tables import Table
-from morrowatt.sources.text_files import read_yearly_load_files
+from morrowatt.sources.text_files import read_named_columns, read_yearly_load_files
 
 # Yearly files do not say when a reading arrived, so the usual delay is assumed.
 METERING_DELAY_HOURS = 48
 
+_REGISTER_TYPES = {"load_area": "string", "market_id": "bigint", "zips": "string"}
+
 
 def create_missing_tables(inputs: Inputs) -> None:
     """Create empty tables for the inputs that there is no data for."""
@@ -26,11 +32,63 @@ def create_missing_tables(inputs: Inputs) -> None:
 
 
 def import_register(inputs: Inputs, path: str) -> None:
-    """From a CSV file with `load_area`, `market_id` and `zips`, the last separated by spaces."""
-    areas = inputs.spark.read.csv(path, header=True).selectExpr(
-        "load_area", "bigint(market_id) AS market_id", "split(zips, ' ') AS zips"
+    """From CSV files with `load_area`, `market_id` and `zips`, the last separated by semicolons."""
+    _store_register(inputs, read_named_columns(inputs.spark, path, _REGISTER_TYPES))
+
+
+def import_default_register(inputs: Inputs) -> None:
+    """The 29 areas of one market, from the file that comes with the package."""
+    shipped = resources.files("morrowatt").joinpath("data/areas.csv")
+    _, *areas = csv.reader(shipped.read_text().splitlines())
+    _store_register(inputs, inputs.spark.createDataFrame(areas, list(_REGISTER_TYPES)))
+
+
+def import_postal_codes(inputs: Inputs, path: str) -> None:
+    """From CSV files with `zip`, `place_name`, `latitude` and `longitude`."""
+    types = dict(column.split() for column in SCHEMAS["postal_codes"].split(","))
+    codes = read_named_columns(inputs.spark, path, types)
+    located = codes.withColumns({name: finite(name) for name in ("latitude", "longitude")})
+    _table(inputs, "postal_codes").overwrite(located)
+
+
+def import_peer_lines(inputs: Inputs, folder: str) -> None:
+    """Add the lines of other teams' text files that are not stored yet, valid or not.
+
+    A file is `<market_id>/<forecaster>.txt` or, for names that a path cannot hold, the only one in
+    `market_id=<market_id>/forecaster=@<URL-encoded name>/`. Later lines count as later submissions.
+    """
+    reader = inputs.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    plain, encoded = r"/(-?\d+)/([^/]*)\.txt$", r"/market_id=(-?\d+)/forecaster=@([^/]*)/[^/]+$"
+
+    def from_path(group: int) -> str:
+        # Spark escapes a folder's name once more when it writes it.
+        return f"""CASE
+            WHEN path RLIKE r'{plain}' THEN regexp_extract(path, r'{plain}', {group})
+            WHEN path RLIKE r'{encoded}'
+                THEN url_decode(replace(regexp_extract(path, r'{encoded}', {group}), '%25', '%'))
+            ELSE raise_error('No market and forecaster in ' || path)
+        END"""
+
+    lines = reader.load(folder).selectExpr(
+        f"bigint({from_path(1)}) AS market_id",
+        f"{from_path(2)} AS forecaster",
+        "modificationTime AS received_at",
+        r"posexplode(split(string(content), '\r?\n')) AS (at, line)",
     )
-    _table(inputs, "load_areas").overwrite(areas)
+    lines = lines.where("line != ''").selectExpr("*", "at + 1L AS line_no", "0 AS source")
+    stored = imported_lines(inputs)
+    (last_id,) = stored.read().selectExpr("coalesce(max(submission_id), 0)").first()
+    identity = ["market_id", "forecaster", "line_no", "line"]
+    new = materialize(lines.join(stored.read(), identity, "left_anti"))
+    some_files = "pmod(hash(market_id, forecaster), 4096)"
+    numbered = number_rows(new, "source", ", ".join(identity), block=some_files)
+    stored.append(numbered.withColumn("submission_id", F.col("position") + last_id))
+
+
+def imported_lines(inputs: Inputs) -> Table:
+    """The table `peer_submissions`, with the `line_no` that an imported line had in its file."""
+    definition = f"{SCHEMAS['peer_submissions']}, line_no bigint"
+    return Table(inputs.spark, inputs.path("peer_submissions"), definition)
 
 
 def import_load_history(inputs: Inputs, pattern: str) -> None:
@@ -80,5 +138,11 @@ def read_deliveries(spark: SparkSession, path: str, first_id: int = 1) -> DataFr
     return whole.join(ids, "file_name")
 
 
+def _store_register(inputs: Inputs, areas: DataFrame) -> None:
+    zips = "transform(split(zips, ';'), code -> nullif(code, '')) AS zips"
+    register = areas.selectExpr("load_area", "bigint(market_id) AS market_id", zips)
+    _table(inputs, "load_areas").overwrite(register)
+
+
 def _table(inputs: Inputs, name: str) -> Table:
     return Table(inputs.spark, inputs.path(name), SCHEMAS[name])

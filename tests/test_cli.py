@@ -14,7 +14,7 @@ from tests.support import column
 def csv_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("csv")
     tables = {name: pd.DataFrame(rows) for name, rows in grid_tables().items()}
-    tables["load_areas"].assign(zips="01001 02002").to_csv(folder / "areas.csv", index=False)
+    tables["load_areas"].assign(zips="01001;02002").to_csv(folder / "areas.csv", index=False)
     tables["metered_load"].to_csv(folder / "load_2025.csv", index=False)
     (folder / "weather").mkdir()
     for area, rows in tables["weather_hourly"].groupby("load_area"):
@@ -52,6 +52,32 @@ def test_a_delivered_file_is_imported_once(inputs, csv_folder, tmp_path):
     assert pq.read_table(tmp_path / "readings")["mw"].to_pylist() == [900]
 
 
+def test_text_files_lead_to_a_fetch_and_a_comparison(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("latitude,zip,longitude,place_name\n39.4,08401,-74.4,\n")
+    (tmp_path / "teams" / "1").mkdir(parents=True)
+
+    def submit(team, load):
+        with (tmp_path / "teams" / "1" / f"{team}.txt").open("a", newline="\r\n") as file:
+            print("2025-11-26", *[load] * (24 * 29), *[0] * (2 * 29), sep=",", file=file)
+
+    def report(name):
+        main(["report", name, inputs, f"--output={tmp_path}/{name}"])
+        return pq.read_table(tmp_path / name).to_pandas()
+
+    inputs, lines = f"--inputs={tmp_path}/inputs", f"--peer-lines={tmp_path}/teams"
+    submit("Team A", 100)
+    submit("team b", 500)
+    main(["import", inputs, lines, "--default-areas", f"--postal-codes={tmp_path}/codes.csv"])
+    submit("team b", 103)
+    main(["import", inputs, lines])
+
+    plan = report("weather_fetch_plan")
+    assert len(plan) == 29 and plan["load_area"][plan["action"] == "fetch"].tolist() == ["AECO"]
+    assert sorted(report("validate_submissions")["status"]) == ["current", "current", "superseded"]
+    differences = report("compare_submissions")
+    assert set(differences["abs_diff"]) == {0, 3} and set(differences["forecaster_a"]) == {"Team A"}
+
+
 def test_a_folder_with_other_files_is_not_used_as_a_workspace(inputs, csv_folder):
     folders = [f"--inputs={inputs}", f"--workspace={csv_folder}"]
     with pytest.raises(FileExistsError, match="neither empty nor a workspace"):
