@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from morrowatt.columns import WEATHER_MEASURES
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.functions.numeric import finite
+from morrowatt.sources.tables import Table
 
 MEASURE_COLUMNS = ", ".join(f"{measure} double" for measure in WEATHER_MEASURES)
 _DELIVERED_FILES = "file_id bigint, file_name string, received_at timestamp, content string"
@@ -20,6 +21,9 @@ SCHEMAS = {
     "fresh_load_files": _DELIVERED_FILES,
     "weather_hourly": f"obs_id bigint, load_area string, time timestamp, {MEASURE_COLUMNS}",
     "weather_files": _DELIVERED_FILES,
+    "weather_vintages": (
+        "obs_id bigint, load_area string, time timestamp, temp double, fetched_at timestamp"
+    ),
     "load_areas": "load_area string, market_id bigint, zips array<string>",
     "postal_codes": "zip string, place_name string, latitude double, longitude double",
     "peer_forecasts": (
@@ -50,6 +54,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return _normalize(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
+    def optional_table(self, name: str) -> DataFrame:
+        """Like `table`, but empty if the folder does not have it."""
+        return _normalize(Table(self.spark, self.path(name), SCHEMAS[name]).read())
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they appear."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
