@@ -1,8 +1,8 @@
 """A classifier for peak days: the days on which an area's load is among its month's highest.
 
 A day is described only by what is known the day before: its weather forecast against the past four
-weeks, load that is at least three days old, and the calendar. None of these depends on an area's
-size, so one logistic regression serves all areas.
+weeks, the load that had arrived by noon of that eve, and the calendar. None of these depends on an
+area's size, so one logistic regression serves all areas.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators.features import with_degrees
+from morrowatt.operators.hindsight import peaks_as_known
 from morrowatt.operators.peaks import PEAK_DAYS_PER_MONTH, with_place_in_month
-from morrowatt.operators.series import hours_ago, trailing, with_history
+from morrowatt.operators.series import trailing, with_history
+from morrowatt.operators.versions import load_or_weather_hours
 
 # In a month with fewer metered days, being among the highest says little.
 MIN_METERED_DAYS = 15
 
-_MEMORY_HOURS = 28 * 24
-_METERING_DELAY_HOURS = 72
+_MEMORY_DAYS = 28
+_MEMORY_HOURS = _MEMORY_DAYS * 24
 
 
 def _signals() -> dict[str, str]:
     """How each input of the classifier is computed from a day and its recent history."""
     signals = {
         "is_day_off": "double(weekday(local_date) >= 5 OR is_holiday)",
-        "latest_peak": "tanh(try_divide(peak_3_days_ago - usual_peak, 2 * peak_spread))",
+        "latest_peak": "tanh(try_divide(last_known_peak - usual_peak, 2 * peak_spread))",
         "week_ago_peak": "tanh(try_divide(peak_7_days_ago - usual_peak, 2 * peak_spread))",
     }
     for degrees in ("hdd", "cdd"):
@@ -38,18 +40,28 @@ def _signals() -> dict[str, str]:
     return signals
 
 
-def describe_days(hours: DataFrame, calendar: GridCalendar = EASTERN) -> DataFrame:
-    """One row per area and day with weather: the signals, and `is_peak_day` where it is known."""
-    dated = with_degrees(hours).withColumn("local_date", calendar.date())
-    days = dated.groupBy("load_area", "local_date").agg(
+def describe_days(
+    readings: DataFrame,
+    observations: DataFrame,
+    calendar: GridCalendar = EASTERN,
+    min_metered_days: int = MIN_METERED_DAYS,
+) -> DataFrame:
+    """One row per area and day with weather: the signals, and `is_peak_day` where it is known.
+
+    It is known for the metered days of months that have at least `min_metered_days` of them.
+    """
+    hours = with_degrees(load_or_weather_hours(readings, observations))
+    days = hours.groupBy("load_area", calendar.date().alias("local_date")).agg(
         F.expr("max(mw) AS peak_mw"), F.expr("avg(hdd) AS hdd"), F.expr("avg(cdd) AS cdd")
     )
-    history = {
-        "usual_peak": trailing("avg(peak_mw)", _MEMORY_HOURS, _METERING_DELAY_HOURS),
-        "peak_spread": trailing("stddev_pop(peak_mw)", _MEMORY_HOURS, _METERING_DELAY_HOURS),
-        "peak_3_days_ago": hours_ago("peak_mw", _METERING_DELAY_HOURS),
-        "peak_7_days_ago": hours_ago("peak_mw", 7 * 24),
-    }
+    known_peaks = peaks_as_known(readings, _MEMORY_DAYS, calendar)
+    recent = known_peaks.groupBy("load_area", "local_date").agg(
+        F.expr("avg(peak_mw) AS usual_peak"),
+        F.expr("stddev_pop(peak_mw) AS peak_spread"),
+        F.expr("min_by(peak_mw, days_ago) AS last_known_peak"),
+        F.expr("max(peak_mw) FILTER (WHERE days_ago = 7) AS peak_7_days_ago"),
+    )
+    days, history = days.join(recent, ["load_area", "local_date"], "left"), {}
     for degrees in ("hdd", "cdd"):
         history[f"usual_{degrees}"] = trailing(f"avg({degrees})", _MEMORY_HOURS, 24)
         history[f"record_{degrees}"] = trailing(f"max({degrees})", _MEMORY_HOURS, 24)
@@ -57,7 +69,7 @@ def describe_days(hours: DataFrame, calendar: GridCalendar = EASTERN) -> DataFra
     evenly = days.withColumn("ts", F.expr("timestamp_seconds(unix_date(local_date) * 86400L)"))
     ranked = with_place_in_month(with_history(evenly, history, _MEMORY_HOURS))
     metered_days = "count(peak_mw) OVER (PARTITION BY load_area, month_start)"
-    is_known = f"peak_mw IS NOT NULL AND {metered_days} >= {MIN_METERED_DAYS}"
+    is_known = f"peak_mw IS NOT NULL AND {metered_days} >= {min_metered_days:d}"
     described = ranked.withColumn("is_holiday", calendar.is_holiday("local_date")).selectExpr(
         "load_area",
         "local_date",

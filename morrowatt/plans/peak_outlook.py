@@ -2,41 +2,54 @@
 
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import peak_day_flag
-from morrowatt.models.peak_days import describe_days, fit_peak_days, with_peak_probability
+from morrowatt.models.peak_days import (
+    MIN_METERED_DAYS,
+    describe_days,
+    fit_peak_days,
+    with_peak_probability,
+)
 from morrowatt.operators.areas import of_areas
-from morrowatt.operators.versions import load_or_weather_hours
-from morrowatt.sources.inputs import Inputs
+from morrowatt.plans.workspace import Workspace
 from morrowatt.sources.scratch import materialize
 
 # One day in ten is a peak day, so a day is flagged when its odds are well above the usual.
 FLAG_PROBABILITY = 0.25
 
 
-def peak_outlook(inputs: Inputs, as_of: date, flag_from: float = FLAG_PROBABILITY) -> DataFrame:
+def peak_outlook(
+    workspace: Workspace,
+    as_of: date,
+    flag_from: float = FLAG_PROBABILITY,
+    min_metered_days: int = MIN_METERED_DAYS,
+) -> DataFrame:
     """Per area and day: the chance of a peak day, its flag, and the fixed rule's flag.
 
-    `coming` days lie after `as_of` and have a weather forecast; their model learns from all
-    earlier days. `holdout` days are the metered ones since the start of the month before; their
-    model learns only from older months, so they show what to expect of it.
+    `coming` days lie after `as_of` and have a weather forecast; their model learns from all load
+    received by then, and is stored in the workspace. `holdout` days are the metered ones since the
+    start of the month before; their model learns only from older months, so they show what to
+    expect of it.
     """
-    calendar = inputs.calendar
-    _, last_hour = calendar.day_bounds(as_of)
-    readings = inputs.load_history().where(F.col("ts") <= last_hour)
-    hours = load_or_weather_hours(readings, inputs.table("weather_hourly"))
-    days = materialize(describe_days(of_areas(hours, inputs.table("load_areas")), calendar))
+    inputs, register = workspace.inputs, workspace.inputs.table("load_areas")
+    _, last_hour = inputs.calendar.day_bounds(as_of)
+    received = inputs.load_history().where(F.greatest("ts", "received_at") <= last_hour)
+    tables = (of_areas(rows, register) for rows in (received, inputs.table("weather_hourly")))
+    days = materialize(describe_days(*tables, inputs.calendar, min_metered_days))
 
-    def assess(period: str, learn_from: Column, apply_to: Column) -> DataFrame:
-        chosen = days.where(apply_to).withColumn("period", F.lit(period))
-        return with_peak_probability(chosen, fit_peak_days(days.where(learn_from)))
+    def assess(period: str, chosen: Column, model: PipelineModel | None) -> DataFrame:
+        return with_peak_probability(days.where(chosen).withColumn("period", F.lit(period)), model)
 
     day, is_known = F.col("local_date"), F.col("is_peak_day").isNotNull()
     last_month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
-    holdout = assess("holdout", day < last_month, (day >= last_month) & is_known)
-    coming = assess("coming", day <= as_of, day > as_of)
+    older_model = fit_peak_days(days.where(day < last_month))
+    holdout = assess("holdout", (day >= last_month) & is_known, older_model)
+    if model := fit_peak_days(days.where(day <= as_of)):
+        model.write().overwrite().save(workspace.peak_day_model)
+    coming = assess("coming", day > as_of, model)
     return holdout.unionByName(coming).select(
         "load_area",
         "local_date",

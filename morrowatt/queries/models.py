@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from morrowatt.columns import HOUR_KEY
 from morrowatt.functions.numeric import root_mean_square
 from morrowatt.models import area_models, pooled
-from morrowatt.operators import areas
-from morrowatt.plans import backtest, forecasting, peak_outlook, training
+from morrowatt.operators import areas, drift
+from morrowatt.plans import backtest, contest, forecasting, peak_outlook, training
 from morrowatt.plans.tasks import FULL_RUN, Run, run_tasks
 from morrowatt.plans.training import Training
 from morrowatt.plans.workspace import Workspace
 from morrowatt.queries import DEFAULT_AS_OF
-from morrowatt.queries.features import training_features
+from morrowatt.queries.features import prediction_features, training_features
 from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
 from morrowatt.sources.text_files import write_importances
@@ -122,6 +122,19 @@ def pooled_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def best_model_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pick forest, ridge or pooled forest for each area by val error; refit, store and test it."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    return contest.hold_contest(Training.from_history(workspace.inputs), workspace)
+
+
+def scoring_input_drift(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Which of the next day's inputs were filled in, or lie outside those fitted on."""
+    steps = Training.from_history(Inputs(spark, sf_dir))
+    fitted = areas.of_areas(steps.rows("train", "val"), steps.trainable)
+    return drift.input_drift(prediction_features(spark, sf_dir, as_of), fitted, steps.calendar)
+
+
 def rolling_origin_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each past day's error and peak hour, had models been retrained every four weeks."""
     return backtest.daily_scores(backtest.replay(Inputs(spark, sf_dir)))
@@ -129,4 +142,4 @@ def rolling_origin_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def peak_day_model(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The learned chance that each coming or recent day is one of its month's three highest."""
-    return peak_outlook.peak_outlook(Inputs(spark, sf_dir), as_of)
+    return peak_outlook.peak_outlook(Workspace.scratch(spark, sf_dir), as_of)

@@ -9,7 +9,7 @@ from morrowatt.models import encoding, ridge, selection
 from morrowatt.operators import accuracy, splits
 from morrowatt.operators.examples import split_examples
 from morrowatt.plans.training import history_model_columns
-from morrowatt.plans.workspace import Workspace
+from morrowatt.plans.workspace import HOUR, Workspace
 from morrowatt.queries.features import training_features
 from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
@@ -49,11 +49,13 @@ def elastic_net_select(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each area's encoder, and show the size and the set indicators of each row's vector."""
-    examples = model_inputs(spark, sf_dir)
-    encoders = Workspace.scratch(spark, sf_dir).table("encoders", encoding.ENCODER_COLUMNS)
+    """Store each area's encoder and each row's vector, and show its size and set indicators."""
+    examples, workspace = model_inputs(spark, sf_dir), Workspace.scratch(spark, sf_dir)
+    encoders = workspace.table("encoders", encoding.ENCODER_COLUMNS)
     encoders.overwrite(encoding.fit_encoders(examples.where(_IS_TRAIN)))
-    return encoding.with_vector(examples, encoders.read()).selectExpr(
+    vectors = workspace.table("vectors", f"{HOUR}, split string, {encoding.VECTOR_COLUMNS}")
+    vectors.overwrite(encoding.with_vector(examples, encoders.read()))
+    return vectors.read().selectExpr(
         *HOUR_KEY, "split", "size(vector) AS vector_size", "one_positions", "one_names"
     )
 
@@ -66,9 +68,8 @@ def naive_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ridge_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hold-out error of a linear ridge model that is fitted on each area's train rows."""
     examples = model_inputs(spark, sf_dir)
-    encoded = encoding.with_vector(examples, encoding.fit_encoders(examples.where(_IS_TRAIN)))
-    models = ridge.fit_ridge(encoded.where(_IS_TRAIN))
-    predictions = ridge.predict_ridge(encoded.where(f"NOT {_IS_TRAIN}"), models)
+    models = ridge.RidgeModels.fit(examples.where(_IS_TRAIN))
+    predictions = models.predict(examples.where(f"NOT {_IS_TRAIN}"), "split", "mw")
     return predictions.groupBy("load_area", "split").agg(
         F.expr("count(*) AS row_count"), root_mean_square("predicted_mw - mw").alias("rmse")
     )

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from morrowatt.columns import CANDIDATE_LAGS, CATEGORICAL_INPUTS, WEATHER_INPUTS
-from morrowatt.queries import features_sql, models, patterns_sql, selection_sql, streams
+from morrowatt.plans import forecasting, training
+from morrowatt.plans.workspace import Workspace
+from morrowatt.queries import (
+    DEFAULT_AS_OF,
+    features_sql,
+    models,
+    patterns_sql,
+    selection_sql,
+    streams,
+)
 from tests.support import duck, to_pandas
 
 
@@ -96,6 +105,9 @@ def test_grouped_importances(spark, awkward_dir, importances):
     columns = importances["feature"].str.split("=").str[0]
     expected = importances.groupby(["load_area", columns])["importance"].agg(["size", "sum"])
     np.testing.assert_allclose(grouped[["features", "importance"]], expected)
+    for _, rows in grouped.groupby("load_area"):
+        ranked = rows.sort_values(["importance", "column_name"], ascending=[False, True])
+        assert ranked["place"].tolist() == list(range(1, len(rows) + 1))
 
 
 def test_reloaded_models_predict_as_before(spark, awkward_dir, trained):
@@ -148,15 +160,14 @@ def test_the_pooled_forest_scales_each_area_and_serves_short_ones(spark, awkward
     assert pooled.loc["NORTH", "test_rmse"] < 0.6 * pooled.loc["NORTH", "mean_rmse"]
 
 
-def test_the_backtest_scores_against_the_finally_metered_load(spark, awkward_dir):
-    days = to_pandas(models.rolling_origin_backtest(spark, awkward_dir))
-    assert days.notna().all(axis=None)
-    assert not days.duplicated(["load_area", "target_date"]).any()
-    metered = duck(awkward_dir).sql(patterns_sql.DAILY_PEAKS).to_arrow_table().to_pandas()
-    renamed = metered.rename(columns={"local_date": "target_date", "hours": "scored_hours"})
-    whole_days = days.merge(renamed, on=["load_area", "target_date", "scored_hours"])
-    assert len(whole_days) > 10
-    assert whole_days["actual_peak_hour"].tolist() == whole_days["peak_hour"].tolist()
+def test_the_backtest_reports_on_every_finally_metered_day(spark, awkward_dir):
+    days = to_pandas(models.rolling_origin_backtest(spark, awkward_dir), "load_area", "target_date")
+    forecast = days[days["status"] == "ok"]
+    assert len(forecast) > 10 and forecast.drop(columns="naive_rmse").notna().all(axis=None)
+    registered = f"FROM ({patterns_sql.DAILY_PEAKS}) SEMI JOIN load_areas USING (load_area)"
+    metered = duck(awkward_dir).sql(registered).select("load_area, local_date, hours, peak_hour")
+    found = days[["load_area", "target_date", "metered_hours", "actual_peak_hour"]]
+    assert list(found.itertuples(index=False, name=None)) == sorted(metered.fetchall())
 
 
 def test_peak_day_outcomes_are_the_highest_days_of_their_month(spark, awkward_dir):
@@ -173,6 +184,22 @@ def test_forests_clearly_beat_the_mean_on_held_out_hours(spark, sample_dir, quer
     assert (errors["test_rmse"] / errors["mean_rmse"]).median() < 0.6
 
 
+def test_sample_forests_rest_on_load_lags_and_stay_near_last_week(spark, sample_dir):
+    workspace = Workspace.scratch(spark, sample_dir)
+    training.store_history_models(workspace)
+    shares = to_pandas(workspace.models.load().importances())
+    shares["of_lags"] = shares["importance"] * shares["feature"].str.startswith("mw_lag_")
+    assert shares.groupby("load_area")["of_lags"].sum().median() >= 0.4
+
+    days = forecasting.forecast(workspace, DEFAULT_AS_OF)
+    whole = days.selectExpr("load_area", "posexplode(loads) AS (hour, predicted_mw)")
+    last_week = workspace.target_rows.read().where("mw_lag_168 > 0")
+    for hours in (workspace.hourly_forecasts.read(), whole):
+        both = hours.join(last_week, ["load_area", "hour"])
+        apart = to_pandas(both.selectExpr("load_area", "abs(predicted_mw / mw_lag_168 - 1) AS by"))
+        assert apart.groupby("load_area")["by"].mean().median() <= 0.1
+
+
 def test_learned_peak_days_beat_chance_on_held_out_months(spark, sample_dir):
     days = to_pandas(models.peak_day_model(spark, sample_dir))
     held_out = days[days["period"] == "holdout"]
@@ -188,6 +215,8 @@ def test_learned_peak_days_beat_chance_on_held_out_months(spark, sample_dir):
     [
         models.run_all_tasks,
         models.pooled_forest,
+        models.best_model_per_area,
+        models.scoring_input_drift,
         models.rolling_origin_backtest,
         models.peak_day_model,
         streams.stream_scoring,

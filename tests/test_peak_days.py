@@ -1,23 +1,61 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
 
-from morrowatt.models.peak_days import describe_days
-from tests.support import HOUR, frame, to_pandas, utc
+from morrowatt.models.peak_days import describe_days, with_peak_probability
+from morrowatt.plans.peak_outlook import peak_outlook
+from morrowatt.sources.scratch import materialize
+from tests.grid import AS_OF, grid_tables, new_workspace
+from tests.support import column, to_pandas
 
 
-def test_a_day_is_described_without_the_load_of_the_two_days_before(spark):
-    rng, start = np.random.default_rng(0), utc("2025-10-01 04:00")
-    hours = frame(
-        spark,
-        "load_area string, ts timestamp, mw double, temp double",
-        [("A", start + h * HOUR, rng.uniform(50, 99), rng.uniform(0, 30)) for h in range(45 * 24)],
+@pytest.fixture(scope="module")
+def workspace(spark, tmp_path_factory):
+    return new_workspace(spark, tmp_path_factory.mktemp("grid"), **grid_tables())
+
+
+@pytest.fixture(scope="module")
+def days(workspace):
+    inputs = workspace.inputs
+    return materialize(describe_days(inputs.load_history(), inputs.table("weather_hourly")))
+
+
+def first_changed_day(workspace, days, readings):
+    other = describe_days(readings, workspace.inputs.table("weather_hourly"))
+    before, after = (
+        to_pandas(rows.drop("is_peak_day"), "load_area", "local_date") for rows in (days, other)
     )
+    same = np.isclose(before.iloc[:, 2:], after.iloc[:, 2:], rtol=0, atol=1e-9).all(axis=1)
+    return before["local_date"][~same].min()
+
+
+def test_a_day_is_described_only_by_load_that_had_arrived_on_its_eve(workspace, days):
     # The load doubles from local November 1 on, just before the clocks go back.
-    doubled = hours.selectExpr("* EXCEPT (mw)", "if(ts >= '2025-11-01T04:00:00Z', 2, 1) * mw AS mw")
-    before, after = (
-        to_pandas(describe_days(rows).drop("is_peak_day"), "local_date")
-        for rows in (hours, doubled)
+    doubled = workspace.inputs.load_history().selectExpr(
+        "* EXCEPT (mw)", "if(ts >= '2025-11-01T04:00:00Z', 2, 1) * mw AS mw"
+    )
+    assert first_changed_day(workspace, days, doubled) == date(2025, 11, 1) + timedelta(days=3)
+
+
+def test_a_later_restatement_changes_no_earlier_day(workspace, days):
+    readings = workspace.inputs.load_history()
+    restated = readings.where("ts < '2025-11-05'").selectExpr(
+        "* EXCEPT (reading_id, mw, received_at)",
+        "reading_id + 1000000 AS reading_id",
+        "2 * mw AS mw",
+        "timestamp '2025-11-10 17:00:01Z' AS received_at",
+    )
+    assert first_changed_day(workspace, days, readings.unionByName(restated)) == date(2025, 11, 12)
+
+
+def test_coming_days_have_a_recent_peak_and_the_stored_model_scores_them(workspace, days):
+    coming = days.where(days["local_date"] > AS_OF)
+    assert coming.count() and coming.where("latest_peak = 0").isEmpty()
+    outlook = peak_outlook(workspace, AS_OF).where("period = 'coming'")
+    reloaded = with_peak_probability(coming, PipelineModel.load(workspace.peak_day_model))
+    expected, found = (
+        column(rows, "peak_probability", "load_area", "local_date") for rows in (outlook, reloaded)
     )
-    changed = before["local_date"][(before != after).any(axis=1)]
-    assert changed.min() == date(2025, 11, 1) + timedelta(days=3)
+    assert found == pytest.approx(expected)
