@@ -85,8 +85,10 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | None]:
         yield None
 
 
-def warc_record(record: ArcRecord, archive: str, original: Mapping[str, str] | None = None) -> bytes:
-    """The equivalent WARC record: a revisit, if the record_id, url and date of an original are given."""
+def warc_record(
+    record: ArcRecord, archive: str, original: Mapping[str, str] | None = None
+) -> bytes:
+    """The equivalent WARC record: a revisit, given an original's record_id, url and date."""
     kind, block = ("revisit", record.http_head) if original else (record.warc_type, record.block)
     fields = {
         "WARC-Type": kind,

@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,7 +55,8 @@ def convert_arc_files(
     blocks become warcinfo records, and content without an HTTP head becomes resource records.
 
     Returns per file its `source`, new `path`, and the numbers of `records`, `revisits` and
-    `damaged` stretches that were skipped. No files give no rows.
+    `damaged` stretches that were skipped. An empty payload is a response like any small one, and a
+    record that is repeated is written each time, under an id of its own. No files give no rows.
     """
     if names_in(spark, target):
         raise FileExistsError(f"{target} is not empty")
@@ -94,8 +95,10 @@ def convert_arc_files(
         counts = {"records": [written], "revisits": [len(original_at)], "damaged": [damaged]}
         return pa.table({"source": [path], "path": [converted], **counts})
 
-    by_file = (grouped_apart(side.repartition(tasks, "name"), "name") for side in (files, revisits))
-    return materialize(next(by_file).cogroup(next(by_file)).applyInArrow(convert, _MANIFEST))
+    def by_file(rows: DataFrame) -> GroupedData:
+        return grouped_apart(rows.repartition(tasks, "name"), "name")
+
+    return materialize(by_file(files).cogroup(by_file(revisits)).applyInArrow(convert, _MANIFEST))
 
 
 def list_arc_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +165,9 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 
 def _archive_files(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, int]:
     """The `path` of each matching file and its `name` below `folder`, and a task for each."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     name = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
-    files, measured = materialize_measured(reader.load(folder).select("path", name.alias("name")))
+    files, measured = materialize_measured(listed.select("path", name.alias("name")))
     return files, max(1, measured["size"])
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from morrowatt.llm.batches import slices
@@ -27,7 +27,7 @@ _SCORES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """`fit_rows` bounds the sample that scales the curves, `probes` the one that sets the window."""
+    """`fit_rows` bounds the sample that scales the curves, `probes` the one for the window."""
 
     curves: int = 16
     target_recall: float = 0.97
@@ -72,7 +72,7 @@ def nearest_neighbours(
     demand = materialize(visits.groupBy("page").agg(F.count("*").alias("members")))
     visits, copies = spread(visits, demand, "page", "vec_id", settings.page_rows)
 
-    def by_page(seats: DataFrame, vectors: DataFrame):
+    def by_page(seats: DataFrame, vectors: DataFrame) -> GroupedData:
         return grouped_apart(seats.join(vectors, "vec_id"), "page", "salt")
 
     def rerank(visitors: pa.Table, page: pa.Table) -> pa.Table:
@@ -102,8 +102,9 @@ def curve_places(queries: DataFrame, rows: DataFrame, curves: Curves) -> DataFra
         queries.withColumn("indexed", F.lit(False))
     )
     keys = materialize(both.mapInArrow(keyed, "curve long, key long, indexed boolean, vec_id long"))
-    place = f"before - curve * {rows.count()} AS place"
-    return with_weight_before(keys, order, "indexed").selectExpr("curve", "indexed", "vec_id", place)
+    return with_weight_before(keys, order, "indexed").selectExpr(
+        "curve", "indexed", "vec_id", f"before - curve * {rows.count()} AS place"
+    )
 
 
 def scanned_neighbours(probes: pa.Table, rows: DataFrame, k: int, width: int) -> DataFrame:

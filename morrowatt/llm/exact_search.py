@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from morrowatt.llm.joins import grouped_apart
@@ -67,7 +67,7 @@ def top_inner_products(
             found.append(np.array([query_ids[start + query], ids[row], scores], np.int64))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         return grouped_apart(copied, "block", "shard")

@@ -124,12 +124,13 @@ def _text_evidence(
     )
     tag = F.regexp_extract(lowered(declared), "[a-z]+", 0)
     known = F.lit([*(language.lower() for language in model.languages), UNDETERMINED])
+    tag_number = F.pmod(F.array_position(known, tag) - 1, F.size(known))
     narrow = rows.select(
         F.struct(*ids).alias("ids"),
         suffix.alias("suffix"),
         F.xxhash64(domain).alias("domain"),
         F.xxhash64(host).alias("host"),
-        F.when(tag != "", F.pmod(F.array_position(known, tag) - 1, F.size(known))).alias("declared"),
+        F.when(tag != "", tag_number).alias("declared"),
         whole_text(),
     )
     return map_column(narrow, "text", score, "trigrams long, likelihoods array<double>")

@@ -92,7 +92,7 @@ class LineIndex:
         return _drop_lines(documents, surplus, record)
 
     def surplus_lines(self, lines: DataFrame) -> DataFrame:
-        """The doc_id and `line` number of those stored `keyed_lines` that belong to another owner."""
+        """The doc_id and `line` number of those stored `keyed_lines` that have another owner."""
         lines = lines.select("key", F.struct("doc_id", "line").alias("place"), self._shard())
         demand = lines.groupBy("shard").agg(F.count("*").alias("members"))
         filters = materialize(self.filters.join(demand, "shard"))

@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# Zones: inside the page's article, outside it, anywhere on a page that marks no article, page
-# furniture, and furniture set into the article.
-ARTICLE, OUTSIDE, UNMARKED, FURNITURE, INSET = "article", "outside", "unmarked", "furniture", "inset"
+# The zones in which a token can stand.
+ARTICLE = "article"
+OUTSIDE = "outside"  # the page's article
+UNMARKED = "unmarked"  # on a page that marks no article
+FURNITURE = "furniture"
+INSET = "inset"  # furniture inside the article
 
 # Elements that end a block of text, that have no end tag, and that hold furniture.
 BLOCKS = frozenset(
@@ -22,9 +25,10 @@ _FURNITURE = frozenset("aside button dialog footer form header label menu nav se
 # Words by which a class, id or role announces furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share side sidebar social sponsor sponsored subscribe toolbar topbar""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
+    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share side sidebar social sponsor sponsored subscribe toolbar topbar
+    """.split()
 )
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _MARKUP = re.compile(

@@ -8,7 +8,8 @@
 
 First each document meets only the smallest member of its buckets, which joins a crowd of near
 copies at linear cost. Then all bucket mates meet that are still in different components. No
-bucket is capped, so the components are those that checking every two bucket mates would give.
+bucket is capped, so the components are those that checking every two bucket mates would give. Only
+a crowd that shares buckets without being linked still costs a tile for every two of its blocks.
 """
 
 from dataclasses import dataclass
@@ -77,7 +78,7 @@ def near_duplicate_classes(
         .agg(F.min("doc_id").alias("parent"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    copies = spread_join(linkable.select("doc_id", "fingerprint"), originals, "fingerprint", "doc_id")
+    copies = spread_join(linkable, originals, "fingerprint", by="doc_id")
     copies = materialize(copies.where("doc_id > parent").select("doc_id", "parent"))
     representatives = linkable.join(join_side(copies), "doc_id", "left_anti")
     roots = _components(representatives, texts, copies.toDF("node", "parent"), settings)
@@ -140,7 +141,9 @@ def _bucket_members(sketches: DataFrame, settings: NearSettings) -> DataFrame:
         for band in range(settings.bands)
     )
     banded = sketches.select("doc_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.expr("min(doc_id) AS pivot"), F.expr("count(*) AS size"))
+    buckets = banded.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.count("*").alias("size")
+    )
     shared = buckets.where("size > 1").withColumn("members", F.col("size"))
     return materialize(spread_join(banded, shared, "bucket", by="doc_id"))
 
@@ -188,7 +191,7 @@ def _unsettled_parties(members: DataFrame) -> DataFrame:
 def _seats_with_strangers(parties: DataFrame) -> DataFrame:
     """Seats at which bucket mates of different blocks and components meet.
 
-    Two parties meet only if one is strange, so an outsider among a million copies costs linear work.
+    Two parties meet only if one is strange, so an outsider among many copies costs linear work.
     """
     hosts = parties.where("strange").selectExpr("bucket", "block AS other", "only AS other_only")
     both_ways = "stack(2, block, other, other_only, other, block, only) AS (block, other, met)"

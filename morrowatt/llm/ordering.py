@@ -12,7 +12,7 @@ from morrowatt.sources.scratch import materialize
 
 
 def with_weight_before(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
-    """Add `before`: the sum of the whole-number column `weight` over all earlier rows in `order`."""
+    """Add `before`: the sum of the whole-number column `weight` over earlier rows in `order`."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0

@@ -1,5 +1,7 @@
 """What the queries with an exact result return, in plain DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 HIGHEST_INNER_PRODUCTS = """
 WITH whole AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
@@ -16,7 +18,7 @@ FROM scored
 QUALIFY rank <= 5
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 WORD_PAIR_DUPLICATES = rf"""
 WITH RECURSIVE words AS (
@@ -52,10 +54,12 @@ WITH lines AS (
         trim(unnest(string_split({_LOWERED}, chr(10))), E' \t\f\r' || chr(11)) AS key
     FROM documents
 ), judged AS (
-    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM lines
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM lines
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged
 GROUP BY doc_id
 """

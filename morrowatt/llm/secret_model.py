@@ -87,7 +87,9 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def labelled_samples(
-    documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, generated: int = GENERATED_SAMPLES
+    documents: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    generated: int = GENERATED_SAMPLES,
 ) -> DataFrame:
     """Training samples for a corpus in which nobody has labelled secrets.
 

@@ -27,7 +27,7 @@ from morrowatt.llm.merge_rounds import MergeTable, merge_words, pair_keys, searc
 
 SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " \u2047 "
-# A control id shows nothing but ends a run of bytes. UTF-8 uses neither this byte nor the one below.
+# A control id shows nothing but ends a run of bytes. UTF-8 uses neither 0xFF nor 0xFE.
 _CONTROL_BYTE = 0xFF
 _NORMALISER_PROBE = " A  \ufb01\te\u0301 "
 
@@ -127,12 +127,13 @@ def load_model(model_file: str) -> PieceModel:
     )
     pairs, merged = np.array(merges).T.copy()
     ranks = np.unique([-library.get_score(i) for i in every_id], return_inverse=True)[1]
+    surfaces = [_surface(library, i, opens_text) for opens_text in (False, True) for i in every_id]
     model = PieceModel(
         *np.array(characters, np.int32).T.copy(),
         byte_ids=np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]),
         neighbours=np.array(sorted(neighbours)),
         merges=MergeTable(pairs, merged.astype(np.int32), ranks[merged].astype(np.int32)),
-        surfaces=pa.array([_surface(library, i, first) for first in (False, True) for i in every_id]),
+        surfaces=pa.array(surfaces),
         is_control=np.array([library.is_control(i) for i in every_id]),
     )
     probe = _NORMALISER_PROBE + "".join(list(pieces)[::16])

@@ -26,8 +26,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """
     words, offsets = split_words(pc.ascii_lower(texts))
     spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).take(words.indices.to_numpy())
-    padded = np.insert(hashes, np.repeat(offsets[1:], size), 0)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+    padded = np.insert(hashes.take(words.indices.to_numpy()), np.repeat(offsets[1:], size), 0)
     runs = padded[:-size].copy()
     for place in range(1, size):
         runs = _mix(runs) + padded[place : place + len(runs)]

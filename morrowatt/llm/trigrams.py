@@ -32,7 +32,7 @@ class TrigramModel:
     log_ratios: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of trigrams, and a row of log-likelihoods that ends in noise's zero."""
+        """Each text's number of trigrams, and its log-likelihoods, ending in noise's zero."""
         buckets, offsets = trigram_buckets(texts)
         sums = [segment_sums(table.take(buckets), offsets, np.float64) for table in self.log_ratios]
         return np.diff(offsets), np.column_stack([*sums, np.zeros(len(texts))]) / _OVERLAP

@@ -33,7 +33,9 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("foreign") for name in (*names, "salt", "members")})
 
 
-def words(count: int, seed: int, syllables: str = "ba de fi go ku la me ni po ru sa te") -> list[str]:
+def words(
+    count: int, seed: int, syllables: str = "ba de fi go ku la me ni po ru sa te"
+) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices(syllables.split(), k=draw.randint(2, 4))) for _ in range(count)]
 

@@ -42,7 +42,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
         docs = materialize(stage(spark, docs, corpus))
         assert docs.dtypes == columns
         survivors.append([doc_id for (doc_id,) in tuples(docs, "doc_id")])
-    assert survivors == [[1, 1, 2, 3, 4, 5, 6, 10], [1, 1, 2, 4, 5, 6, 10], *[[1, 1, 2, 4, 6, 10]] * 2]
+    assert survivors == [
+        [1, 1, 2, 3, 4, 5, 6, 10],
+        [1, 1, 2, 4, 5, 6, 10],
+        [1, 1, 2, 4, 6, 10],
+        [1, 1, 2, 4, 6, 10],
+    ]
     texts = {1: TEXTS[1], 2: prose(60, 5), 4: STORY, 6: f"{prose(60, 6)} [SECRET]", 10: LONG}
     expected = {(doc_id, text, len(text), "foreign") for doc_id, text in texts.items()}
     assert set(tuples(docs, "doc_id", "text", "n_chars", "dropped")) == expected
@@ -51,7 +56,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, corpus, name, stage):
     rows = [(1, None, None, None, None), (2, "", None, None, 0), (None, "bade", None, None, None)]
-    assert tuples(stage(spark, frame(spark, DOCUMENTS, rows), corpus), "doc_id") == [(1,), (2,), (None,)]
+    kept = stage(spark, frame(spark, DOCUMENTS, rows), corpus)
+    assert tuples(kept, "doc_id") == [(1,), (2,), (None,)]
 
 
 def test_the_sample_keeps_most_documents(spark, tiny_dir):

@@ -16,7 +16,8 @@ COMMON = "stst"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [("de", f"{FIRST} {COMMON}"), ("fr", f"{SECOND} {COMMON}"), (None, "x"), ("es", None)]
+    labelled = [("de", f"{FIRST} {COMMON}"), ("fr", f"{SECOND} {COMMON}")]
+    labelled += [(None, "x"), ("es", None)]
     return fit_trigram_model(frame(spark, "lang string, text string", labelled))
 
 

@@ -1,7 +1,6 @@
 import itertools
 import random
 import re
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +56,9 @@ def test_sketches_merge_exactly(cut):
     assert (sketch_sets([ELEMENTS[:cut]], 64) == left).all()
 
 
-@pytest.mark.parametrize(("size", "start", "end"), [(9, 1, 10), (900, 100, 1000), (2000, 1500, 2300)])
+@pytest.mark.parametrize(
+    ("size", "start", "end"), [(9, 1, 10), (900, 100, 1000), (2000, 1500, 2300)]
+)
 def test_the_estimate_maximises_the_likelihood(size, start, end):
     one, other = sketch_sets([ELEMENTS[:size], ELEMENTS[start:end]], 4096)
     (estimate,) = estimate_similarity(one, size, other[None], np.array([end - start]))
@@ -69,7 +70,8 @@ def test_the_estimate_maximises_the_likelihood(size, start, end):
     grid = np.linspace(0, min(u / v, v / u), 5000)[1:-1]
     up, down = (-np.log1p(-x * (1 - 1 / BASE)) / np.log(BASE) for x in (u - v * grid, v - u * grid))
     counts = [(one > other).sum(), (one < other).sum(), (one == other).sum()]
-    assert estimate == pytest.approx(grid[(counts @ np.log([up, down, 1 - up - down])).argmax()], abs=2e-3)
+    log_likelihoods = counts @ np.log([up, down, 1 - up - down])
+    assert estimate == pytest.approx(grid[log_likelihoods.argmax()], abs=2e-3)
 
 
 def test_components_of_a_chain_and_a_hub_spread_over_tasks(spark):
@@ -102,7 +104,8 @@ def test_crowded_buckets_cut_into_small_blocks_lose_no_link(spark):
 def test_odd_and_repeated_rows(spark):
     long = prose(350_000, 1)
     texts = [*ODD_TEXTS, None, "THE  same\ntext", "A", long, f"{long} and a little more"]
-    rows = frame(spark, "doc_id long, text string", [*enumerate(texts), (10, texts[10]), (None, "a")])
+    listed = [*enumerate(texts), (10, texts[10]), (None, "a")]
+    rows = frame(spark, "doc_id long, text string", listed)
     found = tuples(near_duplicate_classes(with_clashing(rows, "block", "registers", "kept")))
     expected = brute_force(texts, 5)
     assert found == [*sorted([*expected, expected[10]]), (None, 1, None, True)]
@@ -110,7 +113,7 @@ def test_odd_and_repeated_rows(spark):
 
 def test_the_threshold_is_exact(spark):
     texts = ["a b c d", "a b c d e", "f g h", "f g h i"]
-    single_words = replace(NearSettings(), shingle_words=1)
+    single_words = NearSettings(shingle_words=1)
     found = near_duplicate_classes(documents(spark, texts), single_words)
     assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 

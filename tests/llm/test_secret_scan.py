@@ -45,7 +45,7 @@ def test_patterns_match_a_plain_scan(spark, model):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=150)) for _ in range(300))]
     texts += ["token: secret = abcdefghijklmnop", "é0123456789abcdef " * 20_000]
-    found = [[span for span in spans if span[0] != "random"] for spans in spans_in(spark, model, texts)]
+    found = [[s for s in spans if s[0] != "random"] for spans in spans_in(spark, model, texts)]
     assert found == [pattern_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == set(PATTERN_KINDS)
 
@@ -93,7 +93,7 @@ def test_an_empty_corpus_still_gives_a_model(spark):
     assert spans_in(spark, model, [KEY, "defaultRequestHandler"]) == [[("random", 0, 24)], []]
 
 
-def test_the_sample_report_matches_a_plain_scan_without_python_or_shuffle(spark, sample_dir, capsys):
+def test_the_sample_matches_a_plain_scan_without_python_or_shuffle(spark, sample_dir, capsys):
     expected = []
     for doc_id, text in tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text"):
         spans = pattern_spans(text)

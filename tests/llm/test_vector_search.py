@@ -69,7 +69,8 @@ def test_reading_stops_once_outsiders_cannot_qualify():
 
 
 def test_the_sample_inner_products_match_their_sql(spark, sample_dir):
-    assert_matches_sql(highest_inner_products(spark, sample_dir), HIGHEST_INNER_PRODUCTS, sample_dir)
+    found = highest_inner_products(spark, sample_dir)
+    assert_matches_sql(found, HIGHEST_INNER_PRODUCTS, sample_dir)
 
 
 def test_exact_search_over_odd_rows_in_many_tiles(spark):
@@ -83,7 +84,7 @@ def test_exact_search_over_odd_rows_in_many_tiles(spark):
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_an_empty_side_or_a_lone_vector_finds_nothing(spark, search):
     one, none = vectors(spark, TIED[:1]), vectors(spark, [])
-    assert search(one, none).isEmpty() and search(none, one).isEmpty() and search(one, one).isEmpty()
+    assert all(search(*sides).isEmpty() for sides in ((one, none), (none, one), (one, one)))
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (5, 2)])
