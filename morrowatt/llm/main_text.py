@@ -107,22 +107,19 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
 def _labelled_tokens(html: str, truth: str | None) -> Iterator[tuple[Feature, bool, int]]:
     tokens = tokenize(html)
     if truth is None:
-        ranges = [(first, last) for _, first, last in blocks(tokens) if _in_article(tokens[first])]
+        marked = [place for place, token in enumerate(tokens) if token.zone == ARTICLE]
     else:
         lines = set(truth.split("\n"))
-        ranges = [(first, last) for text, first, last in blocks(tokens) if text in lines]
-    for place, token in enumerate(tokens if ranges else []):
-        inside = ranges[0][0] <= place < ranges[-1][1]
+        own_tags = ((first - 1, last) for text, first, last in blocks(tokens) if text in lines)
+        marked = [place for tags in own_tags for place in tags]
+    for place, token in enumerate(tokens if marked else []):
+        inside = marked[0] <= place <= marked[-1]
         yield token.feature, inside, token.count
         if token.zone == ARTICLE:
             # An article also shows what running text looks like on pages that do not mark theirs.
             yield (UNMARKED, *token.feature[1:]), inside, token.count
 
 
-def _in_article(token: Token) -> bool:
-    return token.zone in (ARTICLE, INSET)
-
-
 def _weight(feature: Feature, inside: int, seen: int) -> float:
     zone, is_tag, element = feature
     if zone != UNMARKED:
