@@ -2,7 +2,8 @@
 
 The rule (Csirik et al., 2006) puts each piece where the sum, over all gap sizes, of the squared
 number of open sequences with that gap becomes smallest. It so keeps gaps of many sizes in stock,
-and most later pieces find one that they fill exactly.
+and most later pieces find one that they fill exactly. As all pieces are known beforehand, the
+longest go first and a sequence is opened only when none has room.
 """
 
 import zlib
@@ -109,20 +110,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each length, placed in turn. Ties go to the tightest gap."""
     open_with: list[list[int]] = [[] for _ in range(capacity + 1)]
-    # How the sum of squares changes when a sequence leaves, or comes to, each gap. New sequences
-    # are always at hand and full ones do not count, so the two ends cost nothing.
+    # How the sum of squares changes when a sequence leaves, or comes to, each gap. Full sequences
+    # do not count.
     leaving = np.full(capacity + 1, np.inf)
     arriving = np.ones(capacity + 1)
-    leaving[capacity] = arriving[0] = 0
+    arriving[0] = 0
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
     opened = 0
     for item, length in enumerate(lengths.tolist()):
-        rest = int((leaving[length:] + arriving[: capacity + 1 - length]).argmin())
-        gap = rest + length
-        if gap == capacity:
-            sequence, opened = opened, opened + 1
-        else:
+        gap = length + int((leaving[length:] + arriving[: capacity + 1 - length]).argmin())
+        if open_with[gap]:
             sequence = open_with[gap].pop()
+        else:
+            gap, sequence, opened = capacity, opened, opened + 1
+        rest = gap - length
         open_with[rest].append(sequence)
         for changed in (gap, rest):
             if 0 < changed < capacity:

@@ -83,7 +83,8 @@ def test_every_placement_minimises_the_sum_of_squares(lengths):
 
     gaps = {}
     for length, sequence, offset in zip(lengths, *place_by_sum_of_squares(np.array(lengths), 12)):
-        options = {s: g - length for s, g in (gaps | {len(gaps): 12}).items() if g >= length}
+        options = {s: gap - length for s, gap in gaps.items() if gap >= length}
+        options = options or {len(gaps): 12 - length}
         outcomes = {s: squares(gaps | {s: rest}) for s, rest in options.items()}
         assert outcomes[sequence] == min(outcomes.values())
         assert offset == 12 - gaps.get(sequence, 12)
