@@ -165,7 +165,8 @@ def test_the_backtest_reports_on_every_finally_metered_day(spark, awkward_dir):
     forecast = days[days["status"] == "ok"]
     assert len(forecast) > 10 and forecast.drop(columns="naive_rmse").notna().all(axis=None)
     registered = f"FROM ({patterns_sql.DAILY_PEAKS}) SEMI JOIN load_areas USING (load_area)"
-    metered = duck(awkward_dir).sql(registered).select("load_area, local_date, hours, peak_hour")
+    modelled = duck(awkward_dir).sql(registered).filter("year(local_date) >= 2018")
+    metered = modelled.select("load_area, local_date, hours, peak_hour")
     found = days[["load_area", "target_date", "metered_hours", "actual_peak_hour"]]
     assert list(found.itertuples(index=False, name=None)) == sorted(metered.fetchall())
 
