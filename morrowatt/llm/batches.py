@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 # Bytes of text, or list elements, that a task works on at once. A longer value goes alone.
 SLICE_SIZE = 2 << 20
+# Bytes that Spark hands to Python at once. Both sides keep several copies of a batch off the heap.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -53,7 +56,18 @@ def map_column(
         for part in slices(batches, column, row_cost):
             yield pa.record_batch([*part.select(kept_names).columns, *compute(part[column])], names)
 
-    return rows.mapInArrow(task, StructType(kept + new.fields))
+    return map_batches(rows, task, StructType(kept + new.fields))
+
+
+def map_batches(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for long values. Sets the session's batch size, unless the caller has."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
 
 
 def slices(
@@ -67,6 +81,7 @@ def slices(
         starts = np.flatnonzero(np.diff(before // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from morrowatt.llm.batches import owners_of, slices, whole_text
+from morrowatt.llm.batches import map_batches, owners_of, slices, whole_text
 from morrowatt.llm.cuckoo import BUCKETS, SLOTS, CuckooFilter
 from morrowatt.llm.expressions import bind, columns_of
 from morrowatt.llm.joins import grouped_apart, join_by_id, spread, spread_join, without_ids
@@ -202,7 +202,7 @@ def keyed_lines(documents: DataFrame) -> DataFrame:
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
-    return texts.mapInArrow(split, "key binary, doc_id long, line int")
+    return map_batches(texts, split, "key binary, doc_id long, line int")
 
 
 def _counted(references: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.batches import map_column, slices, whole_text
+from morrowatt.llm.batches import map_batches, map_column, slices, whole_text
 from morrowatt.llm.joins import bounded_sample
 from morrowatt.llm.markup import ARTICLE, INSET, UNMARKED, Token, blocks, tokenize
 
@@ -81,13 +81,9 @@ def fit_token_weights(
         if counts:
             yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], names)
 
-    totals = (
-        sample.mapInArrow(
-            tally, "zone string, is_tag boolean, element string, inside boolean, tokens long"
-        )
-        .groupBy("zone", "is_tag", "element")
-        .agg(F.expr("sum(if(inside, tokens, 0))"), F.sum("tokens"))
-    )
+    columns = "zone string, is_tag boolean, element string, inside boolean, tokens long"
+    kinds = map_batches(sample, tally, columns).groupBy("zone", "is_tag", "element")
+    totals = kinds.agg(F.expr("sum(if(inside, tokens, 0))"), F.sum("tokens"))
     return TokenWeights({row[:3]: _weight(row[:3], *row[3:]) for row in totals.collect()})
 
 

@@ -25,6 +25,7 @@ from morrowatt.llm.batches import (
     map_column,
     offsets_of,
     segment_sums,
+    slices,
     text_bytes,
     whole_text,
 )
@@ -207,11 +208,9 @@ def _seats_with_strangers(parties: DataFrame) -> DataFrame:
 
 def _link_tile(tile: pa.Table, settings: NearSettings) -> pa.Table:
     """Confirmed links that join the components present in a tile: fewer than it has documents."""
-    sets = shingle_sets(tile["text"].combine_chunks(), settings.shingle_words)
+    sets, distinct = _numbered_shingles(tile, settings.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
-    numbered = pa.array(np.concatenate(sets)).dictionary_encode()
-    sets = np.split(numbered.indices.to_numpy(), offsets_of(sizes)[1:-1])
-    present = np.zeros(len(numbered.dictionary), np.uint8)
+    present = np.zeros(distinct, np.uint8)
 
     sketches = text_bytes(tile["registers"].combine_chunks())[0].view("<u2").reshape(len(sets), -1)
     mates = np.zeros((len(sets), len(sets)), bool)
@@ -238,3 +237,12 @@ def _link_tile(tile: pa.Table, settings: NearSettings) -> pa.Table:
         links += [(component, smallest) for component in joined]
         components[np.isin(components, joined)] = smallest
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
+
+
+def _numbered_shingles(tile: pa.Table, words: int) -> tuple[list[np.ndarray], int]:
+    """Each text's set, with the tile's distinct shingles numbered from 0, and how many they are."""
+    parts = slices(tile.to_batches(), "text")
+    sets = [shingles for part in parts for shingles in shingle_sets(part["text"], words)]
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = offsets_of([len(shingles) for shingles in sets])[1:-1]
+    return np.split(numbers.astype(np.int32), ends), len(distinct)

@@ -15,13 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.batches import list_array, offsets_of, owners_of, per_worker, slices, whole_text
+from morrowatt.llm.batches import (
+    BATCH_BYTES,
+    list_array,
+    map_batches,
+    offsets_of,
+    owners_of,
+    per_worker,
+    slices,
+    whole_text,
+)
 from morrowatt.llm.word_tokens import TextEncoder
 from morrowatt.sources.scratch import materialize_measured
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 100_000
-_TEXT_BYTES_AT_ONCE = 6 << 20
 
 
 def pack_documents(
@@ -51,7 +59,7 @@ def cut_documents(
     encoder = per_worker(documents.sparkSession, TextEncoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", size=_TEXT_BYTES_AT_ONCE):
+        for part in slices(batches, "text", size=BATCH_BYTES):
             ids, offsets = encoder().encode(part["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
             offsets = offsets + np.arange(len(offsets))
@@ -70,7 +78,7 @@ def cut_documents(
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
+    return map_batches(texts, cut, schema + (", ids array<int>" if with_ids else ""))
 
 
 def pack_pieces(

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.batches import segment_sums, slices, text_bytes, whole_text
+from morrowatt.llm.batches import map_batches, segment_sums, slices, text_bytes, whole_text
 from morrowatt.llm.joins import bounded_sample
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ def fit_trigram_model(
                 columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
                 yield pa.record_batch(columns, ["lang", "bucket", "count"])
 
-    partial = sample.mapInArrow(tally, "lang string, bucket long, count long")
+    partial = map_batches(sample, tally, "lang string, bucket long, count long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages, rows = np.unique(totals["lang"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), BUCKETS))
