@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.batches import map_batches, map_column, slices, whole_text
 from morrowatt.llm.joins import bounded_sample
-from morrowatt.llm.markup import ARTICLE, INSET, UNMARKED, Token, blocks, tokenize
+from morrowatt.llm.markup import ARTICLE, INSET, UNMARKED, blocks, tokenize
 
 SAMPLE_PAGES = 2000
 # What a tag that is never part of the main text costs, in words.
