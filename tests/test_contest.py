@@ -18,6 +18,9 @@ def workspace(spark, tmp_path, monkeypatch):
     steps = {"STEP_UP": 50, "STEP_DOWN": -50}
     monkeypatch.setattr(grid, "AREAS", grid.AREAS | dict.fromkeys(["FLAT", *steps], (3, 0.0, 70)))
     tables = grid.grid_tables()
+    # In whole degrees, so that the bins of a forest can have their edges right at the steps.
+    for row in tables["weather_hourly"]:
+        row["temp"] = round(row["temp"]) if row["load_area"] in steps else row["temp"]
     temps = {(row["load_area"], row["time"]): row["temp"] for row in tables["weather_hourly"]}
     for row in tables["metered_load"]:
         if (area := row["load_area"]) in steps:
