@@ -78,7 +78,9 @@ class _Tally:
         fits = int((draws @ np.abs(units)).max()) < 2 ** (63 - 2 * self.bits)
         self.shift = 2 * self.bits if fits else 0
         counts, sums = (draws << self.bits) + (draws > 0), draws * units << self.shift
-        self.amounts = (counts + sums)[None] if fits else np.stack([counts, sums])
+        lanes = (counts + sums)[None] if fits else np.stack([counts, sums])
+        # Unpickled arrays pass on a copy of their dtype, with which `add.at` is ten times slower.
+        self.amounts = lanes.view(np.int64)
 
     def unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct rows, the draws and the units."""
