@@ -112,15 +112,16 @@ class Grower:
         """The tree, input, value, child and gain of the nodes, one level of all trees at a time.
 
         A node is open if it has enough rows to be split. For each sampled row that is still in an
-        open node, `node` tells in which of them.
+        open node, `node` tells in which of them. Of two children only the smaller one's rows are
+        added up; the other's sums are what remains of their parent's.
         """
         scale, least = self.scale, self.settings.min_leaf_rows
         node, row = np.nonzero(tally.amounts[0])
         amount, total = np.ascontiguousarray(tally.amounts[:, node, row]), tally.amounts.sum(axis=2)
         tree = open_nodes = np.arange(total.shape[1])
         made, step = 0, max(1, _BATCH_CELLS // len(scale.value))
+        left = self._left_sums(node, row, amount, total)
         for level in range(depth + 1):
-            left = self._left_sums(node, row, amount, total[:, open_nodes])
             best, best_gain = np.zeros(len(open_nodes), np.intp), np.zeros(len(open_nodes))
             for some in (slice(at, at + step) for at in range(0, len(open_nodes), step)):
                 sums = map(tally.unpack, (left[:, some], total[:, open_nodes[some], None]))
@@ -141,12 +142,18 @@ class Grower:
             to_left = left[:, splits, chosen]
             total = np.stack([to_left, total[:, parents] - to_left], -1).reshape(len(total), -1)
             tree = np.repeat(tree[parents], 2)
-            open_nodes = np.flatnonzero(tally.unpack(total)[0] >= 2 * least)
-            next_node = np.full(2 * len(best), -1)
-            next_node[2 * splits[open_nodes // 2] + open_nodes % 2] = np.arange(len(open_nodes))
-            node = next_node[2 * node + self._goes_right(node, row, best)]
-            kept = np.flatnonzero(node >= 0)
-            node, row, amount = node[kept], row[kept], amount.take(kept, 1)
+            sizes = tally.unpack(total)[0]
+            open_nodes = np.flatnonzero(sizes >= 2 * least)
+            pairs = np.flatnonzero(np.bincount(open_nodes // 2))
+            smaller = 2 * pairs + (sizes[2 * pairs + 1] < sizes[2 * pairs])
+            branch = 2 * node + self._goes_right(node, row, best)
+            moved = (branch, row, amount, splits, len(best))
+            counted = self._left_sums(*_rows_of(smaller, *moved), total[:, smaller])
+            node, row, amount = _rows_of(open_nodes, *moved)
+            left = left.take(splits[open_nodes // 2], 1)
+            left[:, open_nodes.searchsorted(smaller ^ 1)] -= counted
+            is_open = sizes[smaller] >= 2 * least
+            left[:, open_nodes.searchsorted(smaller[is_open])] = counted[:, is_open]
 
     def _left_sums(self, node, row, amount, total) -> np.ndarray:
         """For each lane, node and candidate split, the sum of the amounts that would go left."""
@@ -186,6 +193,15 @@ def best_splits(left, total, least_rows: int, unit: float) -> tuple[np.ndarray,
     return scores.argmax(axis=1), scores.max(axis=1) * total[1][:, 0] * unit**2
 
 
+def _rows_of(children, branch, row, amount, splits, nodes: int) -> tuple[np.ndarray, ...]:
+    """The rows whose `branch` leads to one of the `children`: which one, the row and its amount."""
+    places = np.full(2 * nodes, -1)
+    places[2 * splits[children // 2] + children % 2] = np.arange(len(children))
+    place = places.take(branch)
+    kept = np.flatnonzero(place >= 0)
+    return place.take(kept), row.take(kept), amount.take(kept, 1)
+
+
 def _tree_by_tree(tree, column, value, child, gain) -> Trees:
     """Reorder nodes that were made level by level, and number children within their tree."""
     order = np.argsort(tree, kind="stable")
