@@ -2,46 +2,80 @@
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 NO_MERGE = np.iinfo(np.int32).max
 # A word takes as many rounds as it has merges, so a longer one would cost quadratic time.
 LONGEST_IN_ROUNDS = 512
+# Symbols that go through the rounds together; few enough to stay in the processor's cache.
+SYMBOLS_AT_ONCE = 1 << 16
+
+
+class KeyIndex:
+    """A hash table with linear probing over a fixed, non-empty array of distinct integers."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys.astype(np.int64)
+        self._bits = (8 * len(keys)).bit_length()
+        homes = self._homes(self.keys)
+        order, counting = np.argsort(homes), np.arange(len(keys))
+        # In order of their homes, keys take their home or else the slot after the key before.
+        slots = np.maximum.accumulate(homes[order] - counting) + counting
+        self._places = np.full((1 << self._bits) + len(keys), -1, np.int32)
+        self._places[slots] = order
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place in the array, and whether it really is there."""
+        slots = self._homes(keys)
+        places = self._places.take(slots).astype(np.intp)
+        probing = np.flatnonzero((places >= 0) & (self.keys.take(places) != keys))
+        while len(probing):
+            slots[probing] += 1
+            places[probing] = met = self._places.take(slots[probing])
+            probing = probing[(met >= 0) & (self.keys.take(met) != keys[probing])]
+        return places, places >= 0
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> (64 - self._bits)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Sorted `pairs` of symbols, what each merges into, and how early: low ranks go first."""
+    """The `pairs` of symbols, what each merges into, and how early: low ranks go first."""
 
-    pairs: np.ndarray
+    pairs: KeyIndex
     merged: np.ndarray
     ranks: np.ndarray
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each pair, or NO_MERGE, and the symbol that it merges into."""
-        places, found = search(self.pairs, pair_keys(left, right))
-        return np.where(found, self.ranks[places], NO_MERGE), self.merged[places]
+        places, found = self.pairs.find(pair_keys(left, right))
+        return np.where(found, self.ranks.take(places), NO_MERGE), self.merged.take(places)
+
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def search(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's place in a sorted array, and whether it really is there."""
-    if 8 * len(keys) > len(known):
-        # For so many keys, building a hash table costs less than a binary search for each.
-        places = pc.index_in(keys, pa.array(known)).fill_null(0).to_numpy()
-    else:
-        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return places, known[places] == keys
-
-
 def merge_words(symbols: np.ndarray, opens_word: np.ndarray, table: MergeTable) -> np.ndarray:
     """Merge until no pair remains. Each final symbol is at the place of its first part, else -1."""
+    result = np.full(len(symbols), -1, np.int32)
+    starts = np.flatnonzero(opens_word)
+    cuts = starts[np.diff(starts // SYMBOLS_AT_ONCE, prepend=-1) > 0]
+    for start, end in pairwise([*cuts, len(symbols)]):
+        result[start:end] = _merge_in_rounds(symbols[start:end], opens_word[start:end], table)
+    return result
+
+
+def _merge_in_rounds(symbols: np.ndarray, opens_word: np.ndarray, table: MergeTable) -> np.ndarray:
     result = np.full(len(symbols), -1, np.int32)
     starts = np.flatnonzero(opens_word)
     lengths = np.diff(starts, append=len(symbols))
@@ -50,32 +84,32 @@ def merge_words(symbols: np.ndarray, opens_word: np.ndarray, table: MergeTable)
         result[start:end] = _merge_overlong(symbols[start:end].tolist(), table)
 
     places = np.flatnonzero(np.repeat(~overlong, lengths))
-    symbols, lengths = symbols[places], lengths[~overlong]
+    symbols, lengths, counting = symbols[places], lengths[~overlong], np.arange(len(places))
     ranks, merged = table.find(symbols, np.roll(symbols, -1))
     while len(lengths):
         ends = np.cumsum(lengths)
         ranks[ends - 1] = NO_MERGE
         # With the position below the rank, a word's minimum is its leftmost best pair.
-        best = np.minimum.reduceat(pair_keys(ranks, np.arange(len(ranks))), ends - lengths)
+        best = np.minimum.reduceat(pair_keys(ranks, counting[: len(ranks)]), ends - lengths)
         merging = best >> 32 != NO_MERGE
         at = best[merging] & 0xFFFFFFFF
         stays = np.repeat(merging, lengths)
-        result[places[~stays]] = symbols[~stays]
+        finished = np.flatnonzero(~stays)
+        result[places.take(finished)] = symbols.take(finished)
 
-        symbols[at] = merged[at]
-        ranks[at], merged[at] = table.find(symbols[at], symbols.take(at + 2, mode="wrap"))
-        ranks[at - 1], merged[at - 1] = table.find(symbols[at - 1], symbols[at])
+        symbols[at] = new = merged.take(at)
+        ranks[at], merged[at] = table.find(new, symbols.take(at + 2, mode="wrap"))
+        ranks[at - 1], merged[at - 1] = table.find(symbols.take(at - 1), new)
         stays[at + 1] = False
         kept = np.flatnonzero(stays)
-        symbols, places, ranks, merged = symbols[kept], places[kept], ranks[kept], merged[kept]
+        symbols, places, ranks, merged = (a.take(kept) for a in (symbols, places, ranks, merged))
         lengths = lengths[merging] - 1
     return result
 
 
 def _merge_overlong(symbols: list[int], table: MergeTable) -> list[int]:
     """The same merges in the same order for one word, drawn from a heap."""
-    merges = dict(zip(table.pairs.tolist(), zip(table.ranks.tolist(), table.merged.tolist())))
-    size = len(symbols)
+    merges, size = table.by_pair, len(symbols)
     following, preceding = list(range(1, size + 1)), list(range(-1, size))
 
     def merge_at(left: int) -> tuple[int, int] | None:

@@ -23,7 +23,7 @@ from morrowatt.llm.batches import (
     text_bytes,
     whole_text,
 )
-from morrowatt.llm.merge_rounds import MergeTable, merge_words, pair_keys, search
+from morrowatt.llm.merge_rounds import KeyIndex, MergeTable, merge_words, pair_keys
 
 SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " \u2047 "
@@ -36,10 +36,10 @@ _NORMALISER_PROBE = " A  \ufb01\te\u0301 "
 class PieceModel:
     """A BPE vocabulary as arrays. Use `load_model` to get one."""
 
-    characters: np.ndarray  # sorted code points that are pieces
+    characters: KeyIndex  # code points that are pieces
     character_ids: np.ndarray
     byte_ids: np.ndarray
-    neighbours: np.ndarray  # sorted pairs of code points that stand side by side in some piece
+    neighbours: KeyIndex  # pairs of code points that stand side by side in some piece
     merges: MergeTable
     surfaces: pa.Array  # the bytes of each id, and then those of each id at the start of a text
     is_control: np.ndarray
@@ -77,9 +77,9 @@ class PieceModel:
         marked = data.tobytes().decode().replace(" ", SPACE_MARK)
         points = np.frombuffer(marked.encode("utf-32-le"), np.int32)
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-        places, known = search(self.characters, points)
+        places, known = self.characters.find(points)
         # No merge can join characters that are neighbours in no piece, so words are cut there.
-        opens_word = ~search(self.neighbours, pair_keys(np.roll(points, 1), points))[1]
+        opens_word = ~self.neighbours.find(pair_keys(np.roll(points, 1), points))[1]
         opens_word[np.searchsorted(first_bytes, byte_offsets[:-1])] = True
 
         ids = np.full(len(data), -1, np.int32)
@@ -117,7 +117,7 @@ def load_model(model_file: str) -> PieceModel:
     every_id = range(library.vocab_size())
     special = (library.is_control, library.is_unknown, library.is_byte)
     pieces = {library.id_to_piece(i): i for i in every_id if not any(test(i) for test in special)}
-    characters = sorted((ord(piece), i) for piece, i in pieces.items() if len(piece) == 1)
+    characters = {ord(piece): i for piece, i in pieces.items() if len(piece) == 1}
     neighbours = {ord(a) << 32 | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}
     merges = sorted(
         (pieces[piece[:cut]] << 32 | pieces[piece[cut:]], i)
@@ -129,10 +129,11 @@ def load_model(model_file: str) -> PieceModel:
     ranks = np.unique([-library.get_score(i) for i in every_id], return_inverse=True)[1]
     surfaces = [_surface(library, i, opens_text) for opens_text in (False, True) for i in every_id]
     model = PieceModel(
-        *np.array(characters, np.int32).T.copy(),
+        characters=KeyIndex(np.array(list(characters))),
+        character_ids=np.array(list(characters.values()), np.int32),
         byte_ids=np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]),
-        neighbours=np.array(sorted(neighbours)),
-        merges=MergeTable(pairs, merged.astype(np.int32), ranks[merged].astype(np.int32)),
+        neighbours=KeyIndex(np.array(list(neighbours))),
+        merges=MergeTable(KeyIndex(pairs), merged.astype(np.int32), ranks[merged].astype(np.int32)),
         surfaces=pa.array(surfaces),
         is_control=np.array([library.is_control(i) for i in every_id]),
     )

@@ -1,11 +1,13 @@
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from morrowatt.llm import merge_rounds
 from morrowatt.llm.queries import PIECE_TOKENIZER, piece_round_trip, read_table, tokenizer_file
 from morrowatt.llm.sentence_pieces import decode_ids, encode_texts, load_model
 from tests.llm.support import ODD_TEXTS, documents, prose, tuples, with_clashing
@@ -46,6 +48,20 @@ def test_long_runs_without_a_break(library, model, unit, repeats):
     assert model.encode(pa.array([text]))[0].as_py() == library.encode(text)
 
 
+@pytest.mark.parametrize("symbols", [1, 7, 600])
+def test_ids_do_not_depend_on_how_many_symbols_merge_at_once(library, model, monkeypatch, symbols):
+    monkeypatch.setattr(merge_rounds, "SYMBOLS_AT_ONCE", symbols)
+    texts = [*filter(None, ODD_TEXTS), "the" * 300, prose(200, 2)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("size", [1, 2, 50_000])
+def test_the_key_index_finds_exactly_its_keys(size):
+    keys = np.random.default_rng(size).choice(1 << 50, size + 1_000, replace=False)
+    places, found = merge_rounds.KeyIndex(keys[:size]).find(keys)
+    assert np.flatnonzero(found).tolist() == places[found].tolist() == list(range(size))
+
+
 def test_null_lists_decode_to_nothing_and_foreign_ids_are_refused(model):
     assert model.decode(pa.array([None], pa.list_(pa.int32()))).to_pylist() == [""]
     with pytest.raises(ValueError, match="outside the vocabulary"):
