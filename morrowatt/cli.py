@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.plans import csv_import
@@ -88,10 +88,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     report = REPORTS[options.name]
-    dated = {"as_of": options.as_of} if options.as_of else {}
-    if dated and "as_of" not in inspect.signature(report).parameters:
+    accepted = inspect.signature(report).parameters
+    if options.as_of and "as_of" not in accepted:
         raise SystemExit(f"{options.name} does not depend on --as-of")
-    rows = report(build_session(), options.inputs, **dated)
+    given = {"as_of": options.as_of, "calendar": _calendar(options), "recent": options.recent}
+    settings = {name: value for name, value in given.items() if value and name in accepted}
+    rows = report(build_session(), options.inputs, **settings)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -104,13 +106,20 @@ def _list_reports(_: argparse.Namespace) -> None:
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
-    return Inputs(build_session(), options.inputs, GridCalendar(options.zone, *options.years))
+    return Inputs(build_session(), options.inputs, _calendar(options))
+
+
+def _calendar(options: argparse.Namespace) -> GridCalendar:
+    return GridCalendar(options.zone, *options.years)
+
+
+def _utc_midnight(day: str) -> datetime:
+    return datetime.combine(date.fromisoformat(day), time(), UTC)
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--inputs", required=True, help="folder of the input tables")
-    grid = argparse.ArgumentParser(add_help=False, parents=[tables])
+    grid = argparse.ArgumentParser(add_help=False)
+    grid.add_argument("--inputs", required=True, help="folder of the input tables")
     grid.add_argument("--zone", default=EASTERN.zone, help="time zone in which days are cut")
     modelled = (EASTERN.first_year, EASTERN.last_year)
     grid.add_argument("--years", nargs=2, type=int, default=modelled, metavar=("FIRST", "LAST"))
@@ -138,9 +147,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--print", action="store_true", help="print the submission lines")
     run.set_defaults(command=_run)
 
-    report = commands.add_parser("report", parents=[tables], help="show or save one report")
+    report = commands.add_parser("report", parents=[grid], help="show or save one report")
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("--as-of", type=date.fromisoformat, help="today, as yyyy-mm-dd")
+    report.add_argument(
+        "--recent",
+        nargs=2,
+        type=_utc_midnight,
+        metavar=("FROM", "UNTIL"),
+        help="UTC dates between which fetched weather counts",
+    )
     report.add_argument("--output", help="new folder to write Parquet to, instead of showing rows")
     report.set_defaults(command=_report)
 

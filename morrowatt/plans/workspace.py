@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from morrowatt.columns import FEATURE_TYPES, HOUR_KEY
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.models.store import ModelStore
 from morrowatt.sources import files
 from morrowatt.sources.inputs import MEASURE_COLUMNS, Inputs
@@ -81,9 +82,11 @@ class Workspace:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession, inputs_folder: str) -> "Workspace":
+    def scratch(
+        cls, spark: SparkSession, inputs_folder: str, calendar: GridCalendar = EASTERN
+    ) -> "Workspace":
         """A new workspace that lasts as long as the Spark application."""
-        return cls(Inputs(spark, inputs_folder), scratch_path(spark))
+        return cls(Inputs(spark, inputs_folder, calendar), scratch_path(spark))
 
     def table(
         self, name: str, definition: str, layout: Layout = FLAT, keys: Sequence[str] = ()

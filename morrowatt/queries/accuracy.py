@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators import accuracy, submissions
 from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
@@ -12,23 +13,29 @@ def forecast_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accuracy.errors_by_area(_scored_forecasts(spark, sf_dir))
 
 
-def forecast_error_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forecast_error_breakdown(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each forecaster's error by local hour and type of day, with subtotals."""
-    return accuracy.errors_by_hour_and_day_type(_scored_forecasts(spark, sf_dir))
+    return accuracy.errors_by_hour_and_day_type(_scored_forecasts(spark, sf_dir), calendar)
 
 
-def approx_error_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_error_bands(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each forecaster's relative error quantiles per local hour, for prediction bands."""
-    return accuracy.error_bands(_scored_forecasts(spark, sf_dir))
+    return accuracy.error_bands(_scored_forecasts(spark, sf_dir), calendar)
 
 
-def score_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_submissions(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each current submission line scored on its hourly loads and on its peak hours."""
-    inputs = Inputs(spark, sf_dir)
+    inputs = Inputs(spark, sf_dir, calendar)
     register = inputs.table("load_areas")
     checked = submissions.check_submissions(inputs.table("peer_submissions"), register)
     days = materialize(submissions.submitted_days(checked, register))
-    return accuracy.submission_scores(days, inputs.table("metered_load"))
+    return accuracy.submission_scores(days, inputs.table("metered_load"), calendar)
 
 
 def _scored_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators import areas, submissions
 from morrowatt.sources.inputs import Inputs
 
@@ -23,17 +24,22 @@ def pending_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     return areas.unfinished_areas(inputs.table("load_areas"), inputs.table("stored_files"))
 
 
-def weather_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weather_coverage(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Whether each area's weather reaches from the first to the last modelled year."""
-    inputs = Inputs(spark, sf_dir)
-    extent = areas.weather_extent(inputs.table("weather_hourly"))
+    inputs = Inputs(spark, sf_dir, calendar)
+    extent = areas.weather_extent(inputs.table("weather_hourly"), calendar)
     covered = inputs.table("load_areas").select("load_area").join(extent, "load_area", "left")
     return covered.fillna({"hours": 0, "usable": False})
 
 
-def weather_fetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weather_fetch_plan(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Per area, whether its weather cache serves, or else what to fetch for which coordinates."""
-    inputs = Inputs(spark, sf_dir)
-    usable = areas.weather_extent(inputs.table("weather_hourly")).where("usable")
+    inputs = Inputs(spark, sf_dir, calendar)
+    usable = areas.weather_extent(inputs.table("weather_hourly"), calendar).where("usable")
     on_disk = areas.areas_with_file(inputs.table("stored_files"), areas.WEATHER_FILE)
-    return areas.plan_weather_fetches(geocode_areas(spark, sf_dir), areas.of_areas(on_disk, usable))
+    cached = areas.of_areas(on_disk, usable)
+    return areas.plan_weather_fetches(geocode_areas(spark, sf_dir), cached, calendar)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.columns import WEATHER_MEASURES
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators import audits, series, versions
 from morrowatt.sources.inputs import Inputs
 
@@ -18,9 +19,11 @@ def approx_distinct_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.estimate_distinct_hours(Inputs(spark, sf_dir).table("metered_load"))
 
 
-def normalize_local_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+def normalize_local_times(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each reading's wall-clock text, parsed and checked against its UTC key."""
-    return audits.check_wall_clocks(Inputs(spark, sf_dir).table("metered_load"))
+    return audits.check_wall_clocks(Inputs(spark, sf_dir).table("metered_load"), calendar)
 
 
 def load_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,9 +36,11 @@ def load_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.revisions(Inputs(spark, sf_dir).table("metered_load"))
 
 
-def load_delivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_delivery_delays(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """How late each area's load arrives per month, and how often too late for the shortest lag."""
-    return audits.delivery_delays(Inputs(spark, sf_dir).table("metered_load"))
+    return audits.delivery_delays(Inputs(spark, sf_dir).table("metered_load"), calendar)
 
 
 def suspect_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,6 +54,8 @@ def weather_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.measure_completeness(versions.current_weather(observations, WEATHER_MEASURES))
 
 
-def validate_forecast_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_forecast_batches(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Whether each delivered forecast batch holds one area and covers one local day."""
-    return audits.check_batches(Inputs(spark, sf_dir).table("peer_forecasts"))
+    return audits.check_batches(Inputs(spark, sf_dir).table("peer_forecasts"), calendar)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.columns import HOUR_KEY
-from morrowatt.functions.clock import EASTERN, day_after
+from morrowatt.functions.clock import EASTERN, GridCalendar, day_after
 from morrowatt.operators import features, fills, series, splits, versions
 from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
@@ -29,23 +29,27 @@ def join_weather_outer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versions.load_or_weather_hours(readings, observations)
 
 
-def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def calendar_features(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The local hour, weekday, month, weekend and daylight-saving flags of every load hour."""
-    return features.with_calendar(_load_hours(spark, sf_dir)).drop("local_date")
+    return features.with_calendar(_load_hours(spark, sf_dir), calendar).drop("local_date")
 
 
-def holiday_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+def holiday_flags(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """Every load hour flagged as holiday, Thanksgiving, its eve or Black Friday."""
-    dated = _load_hours(spark, sf_dir).withColumn("local_date", EASTERN.date())
-    return features.with_holiday_flags(dated)
+    dated = _load_hours(spark, sf_dir).withColumn("local_date", calendar.date())
+    return features.with_holiday_flags(dated, calendar)
 
 
-def holiday_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+def holiday_calendar(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The holidays of the modelled years, with the number of metered area-hours on each."""
-    dated = _load_hours(spark, sf_dir).withColumn("holiday_date", EASTERN.date())
-    on_holidays = dated.where(EASTERN.is_holiday("holiday_date")).groupBy("holiday_date")
+    dated = _load_hours(spark, sf_dir).withColumn("holiday_date", calendar.date())
+    on_holidays = dated.where(calendar.is_holiday("holiday_date")).groupBy("holiday_date")
     counts = on_holidays.agg(F.expr("count(*) AS area_hours"))
-    return features.holiday_table(spark).join(counts, "holiday_date", "left").fillna(0)
+    return features.holiday_table(spark, calendar).join(counts, "holiday_date", "left").fillna(0)
 
 
 def degree_days(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,23 +72,31 @@ def fallback_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fills.cascade(features.with_lags_and_means(_all_hours(spark, sf_dir))).drop("mw", "temp")
 
 
-def point_in_time_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
+def point_in_time_lags(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Every past hour's load lags as they were known the day before, for honest backtests."""
-    return features.lags_known_the_day_before(Inputs(spark, sf_dir).table("metered_load"))
+    return features.lags_known_the_day_before(Inputs(spark, sf_dir).table("metered_load"), calendar)
 
 
 def target_day_slice(
-    spark: SparkSession, sf_dir: str, as_of: date = BEFORE_CLOCKS_GO_BACK
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = BEFORE_CLOCKS_GO_BACK,
+    calendar: GridCalendar = EASTERN,
 ) -> DataFrame:
     """The load and weather hours of the local day after `as_of`."""
-    rows = features.with_calendar(series.local_day(_all_hours(spark, sf_dir), day_after(as_of)))
+    hours = series.local_day(_all_hours(spark, sf_dir), day_after(as_of), calendar)
+    rows = features.with_calendar(hours, calendar)
     return rows.selectExpr(*HOUR_KEY, "local_date AS target_date", "ts_local", "hour", "mw", "temp")
 
 
-def forward_back_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forward_back_fill(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Missing load and temperature filled from neighbouring hours of the same local day."""
     values = ["mw", "temp"]
-    dated = _all_hours(spark, sf_dir).withColumn("local_date", EASTERN.date())
+    dated = _all_hours(spark, sf_dir).withColumn("local_date", calendar.date())
     marked = dated.selectExpr("*", *[f"{name} IS NULL AS {name}_missing" for name in values])
     return fills.fill_from_neighbours(marked, values).selectExpr(
         *HOUR_KEY,
@@ -94,28 +106,35 @@ def forward_back_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def fill_remaining_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fill_remaining_nulls(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Load hours with missing numbers set to the day's median, and missing zones named so."""
     load = versions.current_load(Inputs(spark, sf_dir).table("metered_load"), ["mw", "zone"])
     hours = load.join(_temperatures(spark, sf_dir), HOUR_KEY, "left")
-    dated = hours.select(*HOUR_KEY, EASTERN.date().alias("local_date"), "mw", "temp", "zone")
+    dated = hours.select(*HOUR_KEY, calendar.date().alias("local_date"), "mw", "temp", "zone")
     return fills.fill_with_defaults(dated, ["mw", "temp"], ["zone"])
 
 
 def exclude_period(
-    spark: SparkSession, sf_dir: str, period: splits.Period | None = splits.LOCKDOWN
+    spark: SparkSession,
+    sf_dir: str,
+    period: splits.Period | None = splits.LOCKDOWN,
+    calendar: GridCalendar = EASTERN,
 ) -> DataFrame:
     """Every load series without a period, by default the lockdown months of 2020."""
     load = versions.current_load(Inputs(spark, sf_dir).table("metered_load"))
-    kept = splits.without_period(load, period)
-    return kept.select(*HOUR_KEY, EASTERN.wall_clock().alias("ts_local"), "mw")
+    kept = splits.without_period(load, period, calendar)
+    return kept.select(*HOUR_KEY, calendar.wall_clock().alias("ts_local"), "mw")
 
 
-def gapped_time_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gapped_time_split(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each area's metered hours labelled train, val or test, with week-long gaps between them."""
     load = materialize(versions.metered_hours(Inputs(spark, sf_dir).table("metered_load")))
-    labelled = splits.with_split(load).where("split != 'excluded'")
-    return labelled.select(*HOUR_KEY, EASTERN.wall_clock().alias("ts_local"), "mw", "split")
+    labelled = splits.with_split(load, calendar=calendar).where("split != 'excluded'")
+    return labelled.select(*HOUR_KEY, calendar.wall_clock().alias("ts_local"), "mw", "split")
 
 
 def _load_hours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.columns import HOUR_KEY, WEATHER_MEASURES
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators import series, versions
 from morrowatt.operators.areas import choose_areas, of_areas
 from morrowatt.plans import ingest
@@ -15,65 +16,84 @@ from morrowatt.sources.inputs import Inputs
 from morrowatt.sources.scratch import materialize
 
 
-def ingest_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_fresh_load(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The typed readings of the daily load files, one per readable line, as stored."""
-    return ingest.read_fresh_load(Workspace.scratch(spark, sf_dir))
+    return ingest.read_fresh_load(Workspace.scratch(spark, sf_dir, calendar))
 
 
-def quarantine_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_fresh_load(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The lines of the daily load files that cannot be read, each with its reason."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     ingest.read_fresh_load(workspace)
     return workspace.load_quarantine.read()
 
 
 def ingest_weather_files(
-    spark: SparkSession, sf_dir: str, within: TimeRange = RECENT_WEATHER
+    spark: SparkSession,
+    sf_dir: str,
+    recent: TimeRange = RECENT_WEATHER,
+    calendar: GridCalendar = EASTERN,
 ) -> DataFrame:
     """The typed lines of the fetched weather files, with the area taken from the file name."""
-    return ingest.read_fetched_weather(Workspace.scratch(spark, sf_dir), within)
+    return ingest.read_fetched_weather(Workspace.scratch(spark, sf_dir, calendar), recent)
 
 
-def union_load_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def union_load_batches(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """History and fresh readings appended without merging, showing where they overlap."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     fresh = ingest.read_fresh_load(workspace)
     return versions.append_batches(workspace.inputs.load_history(), fresh)
 
 
-def upsert_fresh_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_fresh_load(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The stored load after merging the daily files, with what the merge did to each hour."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     ingest.store_load_history(workspace)
     ingest.merge_fresh_load(workspace)
     return workspace.load.read().drop("file_id", "line_no")
 
 
 def upsert_weather_files(
-    spark: SparkSession, sf_dir: str, within: TimeRange = RECENT_WEATHER
+    spark: SparkSession,
+    sf_dir: str,
+    recent: TimeRange = RECENT_WEATHER,
+    calendar: GridCalendar = EASTERN,
 ) -> DataFrame:
     """The stored weather after merging the fetched files, with what the merge did to each hour."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     ingest.store_weather_history(workspace)
-    ingest.merge_fetched_weather(workspace, within)
+    ingest.merge_fetched_weather(workspace, recent)
     return workspace.weather.read().drop("file_id", "line_no")
 
 
-def weather_cache_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weather_cache_roundtrip(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The per-area CSV weather cache as read back after it was filled and then refreshed."""
     observations = Inputs(spark, sf_dir).table("weather_hourly")
     weather = materialize(versions.current_weather(observations, WEATHER_MEASURES))
-    cache = Workspace.scratch(spark, sf_dir).weather_cache
+    cache = Workspace.scratch(spark, sf_dir, calendar).weather_cache
     text_files.write_weather_cache(weather, cache)
     text_files.write_weather_cache(weather, cache)
     return text_files.read_weather_cache(spark, cache)
 
 
 def area_load_series(
-    spark: SparkSession, sf_dir: str, areas: Collection[str] | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    areas: Collection[str] | None = None,
+    calendar: GridCalendar = EASTERN,
 ) -> DataFrame:
     """The numbered load history of all registered areas, or of some; other codes are refused."""
-    inputs = Inputs(spark, sf_dir)
+    inputs = Inputs(spark, sf_dir, calendar)
     wanted = choose_areas(inputs.table("load_areas"), areas)
     load = materialize(of_areas(versions.current_load(inputs.load_history()), wanted))
     numbered = series.in_time_order(load).withColumn("ts_local", inputs.calendar.wall_clock())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.columns import HOUR_KEY
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.functions.numeric import root_mean_square
 from morrowatt.models import area_models, pooled
 from morrowatt.operators import areas, drift
@@ -23,52 +24,66 @@ from morrowatt.sources.text_files import write_importances
 SAME_PREDICTION = 1e-9
 
 
-def train_all_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_all_areas(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Store the history's features, run the task `train` and return its report on every area."""
-    workspace = Workspace.scratch(spark, sf_dir)
-    workspace.features.overwrite(training_features(spark, sf_dir))
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
+    workspace.features.overwrite(training_features(spark, sf_dir, calendar))
     run_tasks(["train"], Run(workspace, DEFAULT_AS_OF))
     return workspace.training_report.read()
 
 
-def resume_training(spark: SparkSession, sf_dir: str, force: bool = False) -> DataFrame:
+def resume_training(
+    spark: SparkSession, sf_dir: str, force: bool = False, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Train just those areas for which the file listing shows no model, or with `force` all."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     inputs = workspace.inputs
     listed = areas.areas_with_file(inputs.table("stored_files"), areas.MODEL_FILE)
     return training.resume(Training.from_history(inputs), workspace, listed, force)
 
 
-def forest_holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forest_holdout_predictions(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Every val and test hour as predicted by a forest that was not fitted on it."""
-    steps = Training.from_history(Inputs(spark, sf_dir))
+    steps = Training.from_history(Inputs(spark, sf_dir, calendar))
     return steps.val_predictions().unionByName(steps.test_predictions())
 
 
-def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Every encoded input of each area's stored forest with its importance, also written as CSV."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     training.store_history_models(workspace)
     importances = materialize(workspace.models.load().importances())
     write_importances(importances, workspace.importances)
     return importances
 
 
-def top_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_importances(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The twenty most important encoded inputs of each area's forest."""
-    models = Training.from_history(Inputs(spark, sf_dir)).final_models
+    models = Training.from_history(Inputs(spark, sf_dir, calendar)).final_models
     return area_models.leading_features(models.importances())
 
 
-def grouped_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
+def grouped_importances(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each area's importances summed over the indicators of each original column."""
-    models = Training.from_history(Inputs(spark, sf_dir)).final_models
+    models = Training.from_history(Inputs(spark, sf_dir, calendar)).final_models
     return area_models.importance_by_column(models.importances())
 
 
-def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def model_store_roundtrip(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Save and reload each area's model, and count the test predictions that this changes."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     steps, store = Training.from_history(workspace.inputs), workspace.models
     before = steps.test_predictions().withColumnRenamed("predicted_mw", "before_mw")
     store.save(steps.final_models)
@@ -86,31 +101,37 @@ def model_store_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return register.join(described, "load_area", "left").fillna({"status": "missing"})
 
 
-def score_hourly(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def score_hourly(
+    spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The next day's unrounded hourly forecast from each area's stored model."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     training.store_history_models(workspace)
     return forecasting.score(workspace, as_of)
 
 
-def forecast_all_areas(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def forecast_all_areas(
+    spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Run the task `predictions`: each area's 24 loads, peak hour and peak-day flag."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     training.store_history_models(workspace)
     run_tasks(["predictions"], Run(workspace, as_of))
     return forecasting.of_target_day(workspace.day_forecasts, as_of).read()
 
 
-def run_all_tasks(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def run_all_tasks(
+    spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Run `rawdata`, `train` and `predictions` in turn and return each market's submission line."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     run_tasks(FULL_RUN, Run(workspace, as_of))
     return forecasting.of_target_day(workspace.submissions, as_of).read()
 
 
-def pooled_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pooled_forest(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """Fit and store one forest for all areas, and give its test error in each."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     steps, path = Training.from_history(workspace.inputs), workspace.pooled_model
     pooled.fit_pooled(steps.rows("train", "val")).save(path)
     predictions = pooled.PooledModel.load(spark, path).predict(steps.rows("test"), "mw")
@@ -122,24 +143,33 @@ def pooled_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def best_model_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:
+def best_model_per_area(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Pick forest, ridge or pooled forest for each area by val error; refit, store and test it."""
-    workspace = Workspace.scratch(spark, sf_dir)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     return contest.hold_contest(Training.from_history(workspace.inputs), workspace)
 
 
-def scoring_input_drift(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def scoring_input_drift(
+    spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Which of the next day's inputs were filled in, or lie outside those fitted on."""
-    steps = Training.from_history(Inputs(spark, sf_dir))
+    steps = Training.from_history(Inputs(spark, sf_dir, calendar))
     fitted = areas.of_areas(steps.rows("train", "val"), steps.trainable)
-    return drift.input_drift(prediction_features(spark, sf_dir, as_of), fitted, steps.calendar)
+    coming = prediction_features(spark, sf_dir, as_of, calendar=calendar)
+    return drift.input_drift(coming, fitted, calendar)
 
 
-def rolling_origin_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each past day's error and peak hour, had models been retrained every four weeks."""
-    return backtest.daily_scores(backtest.replay(Inputs(spark, sf_dir)))
+    return backtest.daily_scores(backtest.replay(Inputs(spark, sf_dir, calendar)))
 
 
-def peak_day_model(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def peak_day_model(
+    spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The learned chance that each coming or recent day is one of its month's three highest."""
-    return peak_outlook.peak_outlook(Workspace.scratch(spark, sf_dir), as_of)
+    return peak_outlook.peak_outlook(Workspace.scratch(spark, sf_dir, calendar), as_of)

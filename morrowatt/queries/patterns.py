@@ -2,43 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowatt.functions.clock import peak_day_flag
+from morrowatt.functions.clock import EASTERN, GridCalendar, peak_day_flag
 from morrowatt.functions.numeric import whole_megawatts
 from morrowatt.operators import patterns, peaks, versions
 from morrowatt.queries.hourly import join_weather_left
 from morrowatt.sources.inputs import Inputs
 
 
-def seasonal_naive_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def seasonal_naive_peaks(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """When and how high each area peaks each day, if last week's load is the forecast."""
-    days = peaks.day_forecasts(peaks.repeat_last_week(_load(spark, sf_dir)))
+    days = peaks.day_forecasts(peaks.repeat_last_week(_load(spark, sf_dir)), calendar=calendar)
     return days.withColumn("peak_mw", whole_megawatts("peak_mw")).select(
         "load_area", "target_date", "hours", "peak_hour", "peak_mw", "peak_day"
     )
 
 
-def top_peak_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_peak_days(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """Each area's three highest days per month, and whether the fixed rule flags them."""
-    days = peaks.with_place_in_month(peaks.summarize_days(_load(spark, sf_dir)))
+    days = peaks.with_place_in_month(peaks.summarize_days(_load(spark, sf_dir), calendar=calendar))
     highest = days.where(f"place <= {peaks.PEAK_DAYS_PER_MONTH}")
     return highest.withColumn("peak_day", peak_day_flag("local_date")).select(
         "load_area", "month_start", "place", "local_date", "peak_mw", "peak_hour", "peak_day"
     )
 
 
-def market_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def market_peaks(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """Each market's daily energy and the hour in which its areas together draw the most."""
-    return peaks.coincident_peaks(_load(spark, sf_dir), Inputs(spark, sf_dir).table("load_areas"))
+    register = Inputs(spark, sf_dir).table("load_areas")
+    return peaks.coincident_peaks(_load(spark, sf_dir), register, calendar)
 
 
-def approx_load_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_load_quantiles(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Estimated points of each area's yearly load-duration curve."""
-    return patterns.duration_curve(_load(spark, sf_dir))
+    return patterns.duration_curve(_load(spark, sf_dir), calendar=calendar)
 
 
-def holiday_load_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+def holiday_load_effect(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """How each holiday changes an area's load against the same hours a week earlier."""
-    return patterns.holiday_effects(_load(spark, sf_dir))
+    return patterns.holiday_effects(_load(spark, sf_dir), calendar)
 
 
 def temperature_response(spark: SparkSession, sf_dir: str) -> DataFrame:

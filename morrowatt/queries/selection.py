@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.columns import HOUR_KEY
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.functions.numeric import root_mean_square
 from morrowatt.models import encoding, ridge, selection
 from morrowatt.operators import accuracy, splits
@@ -17,40 +18,53 @@ from morrowatt.sources.scratch import materialize
 _IS_TRAIN = "split = 'train'"
 
 
-def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """Each area's time bounds, cut-offs and row counts for the split of its feature rows."""
-    return splits.summarize_split(materialize(training_features(spark, sf_dir).select(*HOUR_KEY)))
+    hours = materialize(training_features(spark, sf_dir, calendar).select(*HOUR_KEY))
+    return splits.summarize_split(hours, calendar=calendar)
 
 
-def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def model_inputs(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """The labelled train, val and test rows with just the columns that models may use."""
-    examples = split_examples(history_model_columns(Inputs(spark, sf_dir)))
+    features = history_model_columns(Inputs(spark, sf_dir, calendar))
+    examples = split_examples(features, calendar=calendar)
     return examples.where("split IN ('train', 'val', 'test')")
 
 
-def standardize_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
+def standardize_lags(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The candidate lags of the train rows as z-scores within each area."""
-    return selection.standardize(_train_rows(spark, sf_dir))
+    return selection.standardize(_train_rows(spark, sf_dir, calendar))
 
 
-def top_correlated_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_correlated_lags(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each area's two lags most correlated with load, used when selection keeps none."""
-    return selection.most_correlated(_train_rows(spark, sf_dir))
+    return selection.most_correlated(_train_rows(spark, sf_dir, calendar))
 
 
-def elastic_net_cv_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def elastic_net_cv_errors(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each area's cross-validated elastic-net error at all 300 points of the penalty grid."""
-    return _with_exact_ratio(selection.cross_validate(_train_rows(spark, sf_dir)))
+    return _with_exact_ratio(selection.cross_validate(_train_rows(spark, sf_dir, calendar)))
 
 
-def elastic_net_select(spark: SparkSession, sf_dir: str) -> DataFrame:
+def elastic_net_select(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Each area's lag weights at its best penalty, and which lags it keeps."""
-    return _with_exact_ratio(selection.select_lags(_train_rows(spark, sf_dir)))
+    return _with_exact_ratio(selection.select_lags(_train_rows(spark, sf_dir, calendar)))
 
 
-def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def encode_features(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Store each area's encoder and each row's vector, and show its size and set indicators."""
-    examples, workspace = model_inputs(spark, sf_dir), Workspace.scratch(spark, sf_dir)
+    examples = model_inputs(spark, sf_dir, calendar)
+    workspace = Workspace.scratch(spark, sf_dir, calendar)
     encoders = workspace.table("encoders", encoding.ENCODER_COLUMNS)
     encoders.overwrite(encoding.fit_encoders(examples.where(_IS_TRAIN)))
     vectors = workspace.table("vectors", f"{HOUR}, split string, {encoding.VECTOR_COLUMNS}")
@@ -60,14 +74,16 @@ def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def naive_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def naive_baseline_rmse(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """The hold-out error of repeating the load of three or seven days earlier."""
-    return accuracy.naive_errors(model_inputs(spark, sf_dir))
+    return accuracy.naive_errors(model_inputs(spark, sf_dir, calendar))
 
 
-def ridge_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ridge_baseline(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """The hold-out error of a linear ridge model that is fitted on each area's train rows."""
-    examples = model_inputs(spark, sf_dir)
+    examples = model_inputs(spark, sf_dir, calendar)
     models = ridge.RidgeModels.fit(examples.where(_IS_TRAIN))
     predictions = models.predict(examples.where(f"NOT {_IS_TRAIN}"), "split", "mw")
     return predictions.groupBy("load_area", "split").agg(
@@ -75,8 +91,8 @@ def ridge_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _train_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return model_inputs(spark, sf_dir).where(_IS_TRAIN)
+def _train_rows(spark: SparkSession, sf_dir: str, calendar: GridCalendar) -> DataFrame:
+    return model_inputs(spark, sf_dir, calendar).where(_IS_TRAIN)
 
 
 def _with_exact_ratio(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.functions.numeric import whole_megawatts
 from morrowatt.operators import comparisons, peaks, submissions, versions
 from morrowatt.operators.submissions import SUBMISSION_KEY
@@ -19,28 +20,33 @@ def round_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecasts.withColumn("rounded_mw", whole_megawatts("predicted_mw"))
 
 
-def forecast_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forecast_peaks(spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN) -> DataFrame:
     """The peak and the peak-day flag of each forecast area-day."""
-    return _forecast_days(spark, sf_dir).drop("loads")
+    return _forecast_days(spark, sf_dir, calendar).drop("loads")
 
 
-def area_forecast_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def area_forecast_lines(
+    spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Write one text record per forecast area-day: date, 24 loads, peak hour and flag."""
-    days = _forecast_days(spark, sf_dir)
+    days = _forecast_days(spark, sf_dir, calendar)
     lines = materialize(days.select(*_FORECAST_DAY, submissions.area_line().alias("line")))
-    write_lines(lines, Workspace.scratch(spark, sf_dir).submission_text)
+    write_lines(lines, Workspace.scratch(spark, sf_dir, calendar).submission_text)
     return lines
 
 
-def submission_lines(spark: SparkSession, sf_dir: str, with_header: bool = False) -> DataFrame:
+def submission_lines(
+    spark: SparkSession, sf_dir: str, with_header: bool = False, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Write the wide submission line of each forecaster, market and day."""
     register = Inputs(spark, sf_dir).table("load_areas")
-    lines = submissions.forecaster_lines(materialize(_forecast_days(spark, sf_dir)), register)
+    days = materialize(_forecast_days(spark, sf_dir, calendar))
+    lines = submissions.forecaster_lines(days, register)
     key = ["forecaster", "market_id", "target_date"]
     stored = materialize(
         lines.selectExpr(*key, "forecast_areas AS areas_forecast", "field_count", "header", "line")
     )
-    write_lines(stored, Workspace.scratch(spark, sf_dir).submission_text, with_header)
+    write_lines(stored, Workspace.scratch(spark, sf_dir, calendar).submission_text, with_header)
     return stored
 
 
@@ -64,21 +70,25 @@ def parse_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def compare_submissions(spark: SparkSession, sf_dir: str, baseline: str | None = None) -> DataFrame:
+def compare_submissions(
+    spark: SparkSession, sf_dir: str, baseline: str | None = None, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Field-by-field differences between teams' lines; invalid ones are set aside with a reason."""
-    inputs = Inputs(spark, sf_dir)
+    inputs = Inputs(spark, sf_dir, calendar)
     register = inputs.table("load_areas")
     checked = submissions.check_submissions(inputs.table("peer_submissions"), register)
     invalid = checked.where("status NOT IN ('current', 'superseded')")
-    Workspace.scratch(spark, sf_dir).invalid_submissions.overwrite(invalid)
+    Workspace.scratch(spark, sf_dir, calendar).invalid_submissions.overwrite(invalid)
     days = materialize(submissions.submitted_days(checked, register))
     return comparisons.compare_fields(days, baseline)
 
 
-def compare_forecasts(spark: SparkSession, sf_dir: str, baseline: str | None = None) -> DataFrame:
+def compare_forecasts(
+    spark: SparkSession, sf_dir: str, baseline: str | None = None, calendar: GridCalendar = EASTERN
+) -> DataFrame:
     """Hour-by-hour differences between forecasters, and the hours that only one of two covers."""
     forecasts = versions.usable_forecasts(Inputs(spark, sf_dir).table("peer_forecasts"))
-    return comparisons.compare_hours(forecasts, baseline)
+    return comparisons.compare_hours(forecasts, baseline, calendar)
 
 
 def forecast_consensus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,6 +97,6 @@ def forecast_consensus(spark: SparkSession, sf_dir: str) -> DataFrame:
     return comparisons.consensus(forecasts)
 
 
-def _forecast_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _forecast_days(spark: SparkSession, sf_dir: str, calendar: GridCalendar) -> DataFrame:
     forecasts = versions.usable_forecasts(Inputs(spark, sf_dir).table("peer_forecasts"))
-    return peaks.day_forecasts(forecasts, ["forecaster", "load_area"])
+    return peaks.day_forecasts(forecasts, ["forecaster", "load_area"], calendar)

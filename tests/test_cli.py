@@ -7,7 +7,7 @@ import pytest
 from morrowatt.cli import main
 from morrowatt.queries.ingest import area_load_series
 from tests.grid import grid_tables
-from tests.support import column
+from tests.support import HOUR, column, utc, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,26 @@ def test_text_files_lead_to_a_fetch_and_a_comparison(spark, tmp_path):
     assert set(differences["abs_diff"]) == {0, 3} and set(differences["forecaster_a"]) == {"Team A"}
 
 
+def test_reports_follow_the_given_zone_years_and_weather_range(spark, tmp_path):
+    hours = [utc("2026-07-04 00:00") + step * HOUR for step in range(48)]
+    content = "time,temp\n" + "".join(f"{hour:%Y-%m-%d %H:%M:%S},20\n" for hour in hours)
+    folder = write_inputs(
+        tmp_path / "inputs",
+        load_areas=[{"load_area": "WEST", "market_id": 1}],
+        weather_files=[(1, "data/weather/WEST.csv", utc("2026-07-03 12:00"), content)],
+    )
+    command = ["report", "prediction_features", f"--inputs={folder}", "--as-of=2026-07-03"]
+    with pytest.raises(ValueError, match="after the recent weather"):
+        main(command)
+    command += ["--recent", "2026-06-01", "2026-08-01"]
+    with pytest.raises(ValueError, match="outside the modelled years"):
+        main(command)
+    command += ["--zone=America/Los_Angeles", "--years", "2024", "2026"]
+    main([*command, f"--output={tmp_path}/rows"])
+    rows = pq.read_table(tmp_path / "rows").sort_by("ts")
+    assert rows["ts"].to_pylist() == hours[7:31] and all(rows["is_holiday"].to_pylist())
+
+
 def test_a_folder_with_other_files_is_not_used_as_a_workspace(inputs, csv_folder):
     folders = [f"--inputs={inputs}", f"--workspace={csv_folder}"]
     with pytest.raises(FileExistsError, match="neither empty nor a workspace"):
