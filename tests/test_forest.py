@@ -115,3 +115,16 @@ def test_a_crowded_node_without_a_split_is_the_same_leaf(train, inputs, depth):
     assert len(cut) == 4_000
     np.testing.assert_allclose(cut["prediction"], whole["prediction"], rtol=1e-13)
     assert cut["prediction"].mean() == pytest.approx(cut["label"].mean(), rel=0.01)
+
+
+def test_a_row_is_sent_once_per_bundle_instead_of_once_per_tree(train, monkeypatch):
+    sent, cut = [], cells._pieces
+
+    def watched(*arguments):
+        sent.append(cut(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(cells, "_pieces", watched)
+    fit(train, replace(CRAMPED, trees=100))
+    copies = sum(pieces.groupBy().sum("row_count").first()[0] for pieces in sent) / 4_000
+    assert 1 <= copies < 5
