@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
-from morrowatt.models import cells, forest
+from morrowatt.models import cells, forest, growth
 from morrowatt.models.forest import fit_forests
 from morrowatt.models.trees import ForestSettings
 from morrowatt.operators import skew
@@ -128,3 +128,14 @@ def test_a_row_is_sent_once_per_bundle_instead_of_once_per_tree(train, monkeypat
     fit(train, replace(CRAMPED, trees=100))
     copies = sum(pieces.groupBy().sum("row_count").first()[0] for pieces in sent) / 4_000
     assert 1 <= copies < 5
+
+
+@pytest.mark.parametrize("settings", [replace(SETTINGS, seed=7, min_leaf_rows=3), CRAMPED])
+def test_java_grows_the_very_trees_that_numpy_does(spark, train, monkeypatch, settings):
+    def trees():
+        return fit(train, settings).trees.orderBy("load_area", "tree", "cell").collect()
+
+    assert growth.has_java_function(spark)
+    in_java = trees()
+    monkeypatch.setattr(growth, "has_java_function", lambda _: False)
+    assert in_java == trees()
