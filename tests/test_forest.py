@@ -139,3 +139,10 @@ def test_java_grows_the_very_trees_that_numpy_does(spark, train, monkeypatch, se
     in_java = trees()
     monkeypatch.setattr(growth, "has_java_function", lambda _: False)
     assert in_java == trees()
+
+
+def test_importances_of_whole_trees_are_not_shuffled_tree_by_tree(forests, capsys):
+    importances = forests.importances()
+    assert sum(row.importance for row in importances.collect()) == pytest.approx(2)
+    importances.explain()
+    assert "tree#" not in capsys.readouterr().out.partition("== Initial Plan ==")[0]
