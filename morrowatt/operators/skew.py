@@ -5,12 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrowatt.sources.files import input_bytes
 from morrowatt.sources.scratch import materialize_measured
 
 # The widest table that is looked up has rows of some 600 bytes, so at most 180 MB is broadcast.
 MAX_BROADCAST_ROWS = 300_000
 SALTS = 32
 
+# Hourly rows take some twenty times more room in a task's memory than in Parquet.
+FILE_BYTES_PER_TASK = 2_000_000
+_FEW_TASKS = 8
+# Beyond this many partitions Spark sorts each task's output in memory, so the session must ask.
+_MOST_TASKS = 200
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` into as many tasks as the input files call for; leave small ones be."""
+    tasks = input_bytes(rows) // FILE_BYTES_PER_TASK
+    if tasks <= _FEW_TASKS:
+        return rows
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(tasks, max(configured, _MOST_TASKS)), *keys)
+
 
 def lookup(
     rows: DataFrame,

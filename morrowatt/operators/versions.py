@@ -1,22 +1,36 @@
 """Choosing the current version among repeated, restated and freshly delivered rows.
 
-Versions are resolved by aggregation instead of a window, so copies collapse before the shuffle.
+Versions are resolved by aggregation instead of a window, so copies of an hour collapse as they are
+read. As most hours occur only once, large inputs are first dealt out over many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.columns import HOUR_KEY
+from morrowatt.operators.skew import spread
 
 FORECAST_KEY = ["forecaster", *HOUR_KEY]
 _ABOVE_ALL_IDS = 2**63 - 1
+# Neighbouring hours travel together, which lets a shuffle compress them.
+_FORTNIGHT = f"unix_seconds(ts) DIV {14 * 86400}"
+_MOST_SEPARATE_VALUES = 3
+
+
+def per_hour(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by `keys`, among them area and hour, without a task holding all that it scans."""
+    dealt = spread(rows.withColumn("fortnight", F.expr(_FORTNIGHT)), "load_area", "fortnight")
+    return dealt.groupBy(*keys, "fortnight").agg(*aggregates).drop("fortnight")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the highest version, even if they are null."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"max_by({v}, {version}) AS {v}") for v in values])
+    if len(values) <= _MOST_SEPARATE_VALUES:
+        return per_hour(rows, keys, *[F.expr(f"max_by({v}, {version}) AS {v}") for v in values])
+    newest = F.expr(f"max_by(struct({', '.join(values)}), {version}) AS newest")
+    return per_hour(rows, keys, newest).select(*keys, "newest.*")
 
 
 def current_load(readings: DataFrame, values: Sequence[str] = ("mw",)) -> DataFrame:
@@ -70,7 +84,7 @@ def current_of_both(versions: DataFrame) -> DataFrame:
         "max(obs_id) AS obs_id",
         "max_by(temp, obs_id) AS temp",
     ]
-    return versions.groupBy(*HOUR_KEY).agg(*map(F.expr, newest))
+    return per_hour(versions, HOUR_KEY, *map(F.expr, newest))
 
 
 def load_or_weather_hours(readings: DataFrame, observations: DataFrame) -> DataFrame:

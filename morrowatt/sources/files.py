@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MEASURED_FILES = 32
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -22,6 +26,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from; of many, judged by some of them."""
+    paths = [] if rows.isStreaming else sorted(map(unquote, rows.inputFiles()))
+    some = [hadoop_path(rows.sparkSession, p) for p in paths[:: 1 + len(paths) // _MEASURED_FILES]]
+    sizes = [system.getFileStatus(at).getLen() for system, at in some if system.exists(at)]
+    return sum(sizes) * len(paths) // max(len(sizes), 1)
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or no as a file of one byte or none, which cannot be half written."""
     system, location = hadoop_path(spark, path)

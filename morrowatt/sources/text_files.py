@@ -34,13 +34,15 @@ def read_named_columns(spark: SparkSession, path: str, types: Mapping[str, str])
     return rows.selectExpr(*(f"{types[name]}(nullif({name}, '')) AS {name}" for name in types))
 
 
-def write_area_files(rows: DataFrame, path: str, layout: Layout, replace_all: bool = False) -> None:
+def write_area_files(
+    rows: DataFrame, path: str, layout: Layout, replace_all: bool = False, compression: str = "none"
+) -> None:
     """Write each area's rows as sorted CSV, with the area only in the path.
 
     Areas that are not in `rows` keep their files, unless `replace_all` is set.
     """
     placed = layout.with_folders(rows).drop("load_area")
-    layout.writer(placed, replace_all).options(**CSV_OPTIONS).csv(path)
+    layout.writer(placed, replace_all).options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_area_files(spark: SparkSession, path: str, definition: str) -> DataFrame:
@@ -50,10 +52,10 @@ def read_area_files(spark: SparkSession, path: str, definition: str) -> DataFram
     return stored.selectExpr(f"{AREA_FROM_FOLDER} AS load_area", "* EXCEPT (area)")
 
 
-def write_weather_cache(weather: DataFrame, path: str) -> None:
-    """Store hourly weather per area, in time order."""
+def write_weather_cache(weather: DataFrame, path: str, compression: str = "none") -> None:
+    """Store hourly weather per area, in time order. Reading detects a `compression` like gzip."""
     rows = weather.selectExpr("load_area", "ts AS time", *WEATHER_MEASURES)
-    write_area_files(rows, path, by_area_in_time_order("time"))
+    write_area_files(rows, path, by_area_in_time_order("time"), compression=compression)
 
 
 def read_weather_cache(spark: SparkSession, path: str) -> DataFrame:
