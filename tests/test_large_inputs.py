@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from morrowatt.operators import skew
+from morrowatt.operators import hindsight, skew
 from morrowatt.queries import (
     audits,
     audits_sql,
@@ -16,7 +16,7 @@ from morrowatt.queries import (
     ingest_sql,
 )
 from morrowatt.sources.files import input_bytes
-from tests.support import assert_matches_sql
+from tests.support import HOUR, assert_matches_sql, column, frame, utc
 
 TASKS = 11
 
@@ -59,3 +59,17 @@ def test_the_weather_cache_is_compressed(spark, awkward_dir, large):
     cached = ingest.weather_cache_roundtrip(spark, awkward_dir)
     assert {name[-7:] for name in cached.inputFiles()} == {".csv.gz"}
     assert_matches_sql(cached, ingest_sql.CACHED_WEATHER, awkward_dir)
+
+
+def test_known_peaks_follow_restatements_in_one_shuffle(spark, large, capsys):
+    midnight = utc("2025-01-10 05:00")
+    noon, in_time = midnight + 12 * HOUR, midnight + 30 * HOUR
+    readings = [(at, "A", midnight + at * HOUR, 1.0, in_time) for at in range(24)]
+    for reading_id, mw, days_late in ((30, 9.0, 1), (30, 9.0, 1), (50, 5.0, 2), (40, 7.0, 3)):
+        readings.append((reading_id, "A", noon, mw, in_time + days_late * 24 * HOUR))
+    readings.append((60, "A", noon, None, in_time + 4 * 24 * HOUR))
+    columns = "reading_id bigint, load_area string, ts timestamp, mw double, received_at timestamp"
+    peaks = hindsight.peaks_as_known(frame(spark, columns, readings), 6)
+    assert shuffle_widths(peaks, capsys) == [TASKS]
+    assert column(peaks, "days_ago", "days_ago") == [2, 3, 4, 5, 6]
+    assert column(peaks, "peak_mw", "days_ago") == [1, 9, 5, 5, 1]
