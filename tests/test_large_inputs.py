@@ -73,3 +73,18 @@ def test_known_peaks_follow_restatements_in_one_shuffle(spark, large, capsys):
     assert shuffle_widths(peaks, capsys) == [TASKS]
     assert column(peaks, "days_ago", "days_ago") == [2, 3, 4, 5, 6]
     assert column(peaks, "peak_mw", "days_ago") == [1, 9, 5, 5, 1]
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (hourly.point_in_time_lags, hourly_sql.POINT_IN_TIME_LAGS),
+        (hourly.fallback_cascade, hourly_sql.CASCADED_LAGS),
+        (hourly.time_lags, hourly_sql.TIME_LAGS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_windows_are_dealt_out_by_input_size(spark, awkward_dir, large, capsys, query, statement):
+    rows = query(spark, awkward_dir)
+    assert shuffle_widths(rows, capsys) == [TASKS, TASKS]
+    assert_matches_sql(rows, statement, awkward_dir)
