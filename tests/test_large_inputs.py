@@ -81,6 +81,7 @@ def test_known_peaks_follow_restatements_in_one_shuffle(spark, large, capsys):
         (hourly.point_in_time_lags, hourly_sql.POINT_IN_TIME_LAGS),
         (hourly.fallback_cascade, hourly_sql.CASCADED_LAGS),
         (hourly.time_lags, hourly_sql.TIME_LAGS),
+        (hourly.forward_back_fill, hourly_sql.NEIGHBOUR_FILLS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
