@@ -77,7 +77,7 @@ def upsert_weather_files(
 def weather_cache_roundtrip(
     spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
 ) -> DataFrame:
-    """The per-area gzipped CSV weather cache as read back after it was filled and then refreshed."""
+    """The per-area gzipped CSV weather cache as read back after it was filled and refreshed."""
     observations = Inputs(spark, sf_dir).table("weather_hourly")
     weather = materialize(versions.current_weather(observations, WEATHER_MEASURES))
     cache = Workspace.scratch(spark, sf_dir, calendar).weather_cache
