@@ -4,7 +4,7 @@ from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from morrowatt.models.binning import Scale, value_counts
-from morrowatt.models.trees import LEAF, ForestSettings, Grower
+from morrowatt.models.trees import LEAF, ForestSettings, Grower, Trees
 
 FIRST_CATEGORY = 2
 
@@ -104,3 +104,14 @@ def test_trees_draw_independent_bootstrap_samples():
     assert draws.mean() == pytest.approx(1, abs=0.01)
     assert (draws == 0).mean() == pytest.approx(1 / np.e, abs=0.01)
     np.testing.assert_allclose(np.cov(draws), np.eye(4), atol=0.03)
+
+
+@pytest.mark.parametrize(("least", "depth"), [(30, 18), (3, 18), (30, 0)])
+def test_many_rows_get_the_same_votes_without_walking_one_by_one(monkeypatch, least, depth):
+    grower = grower_for(*make_rows(0, 500), ForestSettings(min_leaf_rows=least))
+    ((_, grown),) = grower.grow(range(40), depth)
+    inputs, _ = make_rows(1, 1_100)
+    inputs[:3] = [[np.nan, 1, 2], [1, np.inf, 9], [1, 1, np.nan]]
+    walked = np.hstack([grown.votes(few, FIRST_CATEGORY) for few in np.split(inputs, 11)])
+    monkeypatch.delattr(Trees, "_walk")
+    assert np.array_equal(grown.votes(inputs, FIRST_CATEGORY), walked)
