@@ -35,3 +35,9 @@ def test_resuming_stores_the_rows_of_just_the_pending_areas_once(spark, workspac
     report = training.resume(steps, workspace, frame(spark, "load_area string", [("WEST",)]))
     assert column(report.where("status = 'trained'"), "load_area", "load_area") == ["EAST"]
     assert len(written(scratch, "mw_lag_72")) == steps.features.where("load_area != 'WEST'").count()
+
+
+def test_trees_grow_straight_into_the_model_store(workspace, scratch):
+    training.store_history_models(workspace)
+    assert workspace.models.load().forests.trees.count() == 2 * 300
+    assert not written(scratch, "tree")
