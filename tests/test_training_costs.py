@@ -8,6 +8,7 @@ import pytest
 
 from morrowatt.plans import training
 from morrowatt.plans.training import Training
+from morrowatt.queries import models
 from morrowatt.sources.scratch import scratch_path, scratch_scope
 from tests import grid
 from tests.support import column, frame
@@ -41,3 +42,11 @@ def test_trees_grow_straight_into_the_model_store(workspace, scratch):
     training.store_history_models(workspace)
     assert workspace.models.load().forests.trees.count() == 2 * 300
     assert not written(scratch, "tree")
+
+
+def test_importances_are_summed_as_the_trees_grow(spark, workspace, scratch, capsys):
+    leading = models.top_importances(spark, workspace.inputs.folder)
+    leading.explain()
+    assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
+    assert column(leading, "place", "load_area", "place") == 2 * list(range(1, 21))
+    assert not written(scratch, "tree")
