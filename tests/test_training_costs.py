@@ -50,3 +50,12 @@ def test_importances_are_summed_as_the_trees_grow(spark, workspace, scratch, cap
     assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
     assert column(leading, "place", "load_area", "place") == 2 * list(range(1, 21))
     assert not written(scratch, "tree")
+
+
+def test_the_forests_for_validation_are_grown_once_and_never_stored(workspace, scratch, capsys):
+    steps = Training.from_history(workspace.inputs)
+    predictions = steps.val_predictions()
+    predictions.explain()
+    assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
+    assert predictions.dropna().count() == steps.rows("val").count() > 0
+    assert not written(scratch, "tree")
