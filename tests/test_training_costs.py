@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from morrowatt.plans import training
+from morrowatt.plans import backtest, training
 from morrowatt.plans.training import Training
 from morrowatt.queries import models
 from morrowatt.sources.scratch import scratch_path, scratch_scope
@@ -59,3 +59,9 @@ def test_the_forests_for_validation_are_grown_once_and_never_stored(workspace, s
     assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
     assert predictions.dropna().count() == steps.rows("val").count() > 0
     assert not written(scratch, "tree")
+
+
+def test_a_backtest_stores_no_copy_of_the_history_per_origin(workspace, scratch):
+    settings = backtest.BacktestSettings(retrain_days=3, training=grid.SMALL_MODELS)
+    replayed = backtest.replay(workspace.inputs, settings)
+    assert len(written(scratch, "mw_lag_72")) <= 3 * replayed.count()
