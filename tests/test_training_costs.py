@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from morrowatt.models.selection import select_lags
 from morrowatt.plans import backtest, training
 from morrowatt.plans.training import Training
 from morrowatt.queries import models
@@ -65,3 +66,9 @@ def test_a_backtest_stores_no_copy_of_the_history_per_origin(workspace, scratch)
     settings = backtest.BacktestSettings(retrain_days=3, training=grid.SMALL_MODELS)
     replayed = backtest.replay(workspace.inputs, settings)
     assert len(written(scratch, "mw_lag_72")) <= 3 * replayed.count()
+
+
+def test_selecting_lags_shuffles_only_their_moments(workspace, capsys):
+    select_lags(Training.from_history(workspace.inputs).rows("train")).explain()
+    below_moments = capsys.readouterr().out.partition(" MapInArrow ")[2]
+    assert "Scan" in below_moments and "hashpartitioning" not in below_moments
