@@ -16,6 +16,7 @@ from morrowatt.queries import (
     ingest_sql,
 )
 from morrowatt.sources.files import input_bytes
+from morrowatt.sources.layouts import BY_AREA, Layout
 from tests.support import HOUR, assert_matches_sql, column, frame, utc
 
 TASKS = 11
@@ -89,3 +90,27 @@ def test_windows_are_dealt_out_by_input_size(spark, awkward_dir, large, capsys,
     rows = query(spark, awkward_dir)
     assert shuffle_widths(rows, capsys) == [TASKS, TASKS]
     assert_matches_sql(rows, statement, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (features.rebuild_feature_store, features_sql.STORED_FEATURES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_features_are_stored_by_the_tasks_that_derive_them(
+    spark, awkward_dir, large, monkeypatch, capsys, query, statement
+):
+    later_shuffles, make_writer = [], Layout.writer
+
+    def watched(layout, *arguments, **options):
+        writer = make_writer(layout, *arguments, **options)
+        if layout == BY_AREA:
+            writer._df.explain()
+            later_shuffles.append(capsys.readouterr().out.partition("Window")[0].count("Exchange"))
+        return writer
+
+    monkeypatch.setattr(Layout, "writer", watched)
+    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+    assert later_shuffles == [0]
