@@ -96,6 +96,7 @@ def test_windows_are_dealt_out_by_input_size(spark, awkward_dir, large, capsys,
     ("query", "statement"),
     [
         (features.rebuild_feature_store, features_sql.STORED_FEATURES),
+        (features.incremental_feature_update, features_sql.FEATURE_CHANGES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
