@@ -17,6 +17,8 @@ ENCODER_COLUMNS = (
 )
 VECTOR_COLUMNS = "vector array<double>, one_positions array<int>, one_names array<string>"
 
+_LEVELS = 32
+
 
 def text_array(names: list[str]) -> str:
     """SQL for an array of column names."""
@@ -80,18 +82,27 @@ def with_vector(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     The encoders are those fitted without a selection. An unseen value sets no indicator.
     """
     numeric, categorical = present(rows, NUMERIC_INPUTS), present(rows, CATEGORICAL_INPUTS)
-    parts, positions, names = [f"array({', '.join(numeric)})"], [], []
+    places, parts, positions, names = [], [f"array({', '.join(numeric)})"], [], []
     before = str(len(numeric) - 1)
+    # A long block of indicators is a slice of this constant: a one between zeros, and then nulls.
+    # Flags use a lambda, which also keeps Spark from fusing a method too long for the JIT compiler.
+    zeros = f"array_repeat(0D, {_LEVELS})"
+    lone_one = f"concat({zeros}, array(1D), {zeros}, array_repeat(NULL, {_LEVELS}))"
     for at, name in enumerate(categorical):
-        seen, level = f"levels[{at}]", f"int({name})"
-        parts.append(f"transform({seen}, level -> double(level = {level}))")
-        positions.append(f"{before} + int(nullif(array_position({seen}, {level}), 0))")
-        label = indicator_name(repr(name), level)
-        names.append(f"if(array_contains({seen}, {level}), {label}, NULL)")
+        seen, level, place = f"levels[{at}]", f"int({name})", f"place_{at}"
+        places.append(f"int(array_position({seen}, {level})) AS {place}")
+        start = f"coalesce({_LEVELS + 2} - {place}, {2 * _LEVELS + 2})"
+        if name in CALENDAR_INPUTS:
+            parts.append(f"slice({lone_one}, {start}, size({seen}))")
+        else:
+            parts.append(f"transform({seen}, level -> double(level = {level}))")
+        positions.append(f"if({place} > 0, {before} + {place}, -1)")
+        names.append(f"if({place} > 0, {indicator_name(repr(name), level)}, '')")
         before += f" + size({seen})"
-    return lookup(rows, encoders.select("load_area", "levels")).selectExpr(
-        "* EXCEPT (levels)",
+    placed = lookup(rows, encoders.select("load_area", "levels")).selectExpr("*", *places)
+    return placed.selectExpr(
+        *rows.columns,
         f"concat({', '.join(parts)}) AS vector",
-        f"array_compact(array({', '.join(positions)})) AS one_positions",
-        f"array_compact(array({', '.join(names)})) AS one_names",
+        f"array_remove(array({', '.join(positions)}), -1) AS one_positions",
+        f"array_remove(array({', '.join(names)}), '') AS one_names",
     )

@@ -24,3 +24,17 @@ def test_inputs_are_picked_without_interpreted_lambdas(spark, rows, capsys):
     encoded.explain()
     assert "lambda" not in capsys.readouterr().out.partition("Join")[0]
     assert column(encoded, "inputs") == [[1, 7, 0], [3, 23, 0], [5, 9, 1], [7, None, 0]]
+
+
+def test_only_the_indicators_of_flags_are_interpreted(rows, capsys):
+    encoded = encoding.with_vector(rows, encoding.fit_encoders(rows.where("ts < 2")))
+    encoded.explain()
+    assert capsys.readouterr().out.partition("Join")[0].count("transform(") == 1
+    assert column(encoded, "vector") == [
+        [1, 2, 1, 0, 1],
+        [3, None, 0, 1, 1],
+        [5, 6, 0, 0, 0],
+        [7, 8, None, None, 1],
+    ]
+    assert column(encoded, "one_positions") == [[2, 4], [3, 4], [], [4]]
+    assert column(encoded, "one_names")[1:3] == [["hour=23", "is_holiday=False"], []]
