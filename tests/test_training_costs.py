@@ -1,5 +1,6 @@
 """Training writes to the scratch space only what it reads again."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from morrowatt.plans.training import Training
 from morrowatt.queries import models
 from morrowatt.sources.scratch import scratch_path, scratch_scope
 from tests import grid
-from tests.support import column, frame
+from tests.support import column, frame, session_settings
 
 
 @pytest.fixture
@@ -72,3 +73,11 @@ def test_selecting_lags_shuffles_only_their_moments(workspace, capsys):
     select_lags(Training.from_history(workspace.inputs).rows("train")).explain()
     below_moments = capsys.readouterr().out.partition(" MapInArrow ")[2]
     assert "Scan" in below_moments and "hashpartitioning" not in below_moments
+
+
+def test_rows_reach_the_trees_through_code_that_the_jvm_compiles(spark, workspace, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fitted = Training.from_history(workspace.inputs).fit_final(single_use=True)
+        fitted.forests.trees.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
