@@ -1,6 +1,7 @@
 """Training writes to the scratch space only what it reads again."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from morrowatt.models.selection import select_lags
-from morrowatt.plans import backtest, training
+from morrowatt.plans import backtest, contest, training
 from morrowatt.plans.training import Training
 from morrowatt.queries import models
 from morrowatt.sources.scratch import scratch_path, scratch_scope
@@ -81,3 +82,10 @@ def test_rows_reach_the_trees_through_code_that_the_jvm_compiles(spark, workspac
         fitted.forests.trees.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000
+
+
+def test_a_contest_keeps_no_scratch_copy_of_the_forests_of_areas(workspace, scratch):
+    steps = replace(Training.from_history(workspace.inputs), settings=grid.SMALL_MODELS)
+    contest.hold_contest(steps, workspace)
+    stored = [set(pq.read_schema(file).names) for file in scratch.rglob("*.parquet")]
+    assert stored and not any(names >= {"load_area", "tree"} for names in stored)
