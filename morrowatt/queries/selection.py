@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowatt.columns import HOUR_KEY
+from morrowatt.columns import CANDIDATE_LAGS, HOUR_KEY
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.functions.numeric import root_mean_square
 from morrowatt.models import encoding, ridge, selection
@@ -35,7 +35,9 @@ def standardize_lags(
     spark: SparkSession, sf_dir: str, calendar: GridCalendar = EASTERN
 ) -> DataFrame:
     """The candidate lags of the train rows as z-scores within each area."""
-    return selection.standardize(_train_rows(spark, sf_dir, calendar))
+    features = training_features(spark, sf_dir, calendar)
+    lags = materialize(features.select(*HOUR_KEY, "mw", *CANDIDATE_LAGS))
+    return selection.standardize(split_examples(lags, calendar=calendar).where(_IS_TRAIN))
 
 
 def top_correlated_lags(

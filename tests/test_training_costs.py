@@ -11,7 +11,7 @@ import pytest
 from morrowatt.models.selection import select_lags
 from morrowatt.plans import backtest, contest, training
 from morrowatt.plans.training import Training
-from morrowatt.queries import models
+from morrowatt.queries import models, selection
 from morrowatt.sources.scratch import scratch_path, scratch_scope
 from tests import grid
 from tests.support import column, frame, session_settings
@@ -89,3 +89,8 @@ def test_a_contest_keeps_no_scratch_copy_of_the_forests_of_areas(workspace, scra
     contest.hold_contest(steps, workspace)
     stored = [set(pq.read_schema(file).names) for file in scratch.rglob("*.parquet")]
     assert stored and not any(names >= {"load_area", "tree"} for names in stored)
+
+
+def test_standardizing_stores_no_input_but_the_lags(spark, workspace, scratch):
+    selection.standardize_lags(spark, workspace.inputs.folder)
+    assert written(scratch, "mw_lag_72") and not written(scratch, "temp_rolling_24")
