@@ -68,10 +68,8 @@ def solve(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, l2: np.ndarray)
     """
     solved, pending = np.zeros((len(l1), len(target))), np.arange(len(l1))
     for _ in range(_MAX_PASSES):
-        weights, lasso, ridge = solved[pending], l1[pending], l2[pending]
-        for j in list(range(len(target))) * _SWEEPS_PER_PASS:
-            pull = target[j] - weights @ gram[j] + weights[:, j] * gram[j, j]
-            weights[:, j] = (pull - pull.clip(-lasso, lasso)) / (gram[j, j] + ridge)
+        lasso, ridge = l1[pending], l2[pending]
+        weights = _descend(gram, target, lasso, ridge, solved[pending])
         solved[pending] = weights = _settle(gram, target, lasso, ridge, weights)
 
         slope = target - weights @ gram - ridge[:, None] * weights
@@ -82,6 +80,17 @@ def solve(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, l2: np.ndarray)
     raise ArithmeticError(f"The elastic net did not converge in {_MAX_PASSES} passes")
 
 
+def _descend(gram, target, lasso, ridge, weights) -> np.ndarray:
+    """Some sweeps of coordinate descent, with each lag's weights side by side in memory."""
+    by_lag, least = weights.T.copy(), -lasso
+    others, curvatures = gram - np.diag(gram.diagonal()), gram.diagonal()[:, None] + ridge
+    lags = list(zip(by_lag, target, others, curvatures))
+    for own, aim, overlap, curvature in lags * _SWEEPS_PER_PASS:
+        pull = aim - overlap.dot(by_lag)
+        np.divide(pull - np.minimum(np.maximum(pull, least), lasso), curvature, out=own)
+    return by_lag.T.copy()
+
+
 def _settle(gram, target, lasso, ridge, weights) -> np.ndarray:
     """Move to the optimum for the current signs, stopping early where a weight reaches zero."""
     signs = np.sign(weights)

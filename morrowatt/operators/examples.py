@@ -15,7 +15,13 @@ from morrowatt.columns import (
 )
 from morrowatt.functions.clock import EASTERN, GridCalendar
 from morrowatt.operators.fills import fill_from_neighbours
-from morrowatt.operators.splits import STANDARD_SPLIT, SplitRule, with_split
+from morrowatt.operators.splits import (
+    STANDARD_SPLIT,
+    SplitRule,
+    split_by_clock,
+    with_clock,
+    with_split,
+)
 from morrowatt.sources.scratch import materialize
 
 # An error message names at most this many offenders.
@@ -74,8 +80,8 @@ def stored_examples(
     filled = " AND ".join(f"{name} IS NOT NULL" for name in columns.columns)
     numbers = [name for name, kind in columns.dtypes if kind in ("float", "double")]
     complete = filled + "".join(f" AND NOT isnan({name})" for name in numbers)
-    stored = materialize(columns.withColumn("complete", F.expr(complete)))
-    labelled = with_split(stored, rule, calendar).where("complete")
+    clocked = with_clock(columns.withColumn("complete", F.expr(complete)), rule, calendar)
+    labelled = split_by_clock(materialize(clocked), rule).where("complete")
     return labelled.selectExpr(*HOUR_KEY, "split", "* EXCEPT (load_area, ts, split, complete)")
 
 

@@ -53,7 +53,20 @@ def with_split(
 
     `rows` is read twice, once for the bounds of each area.
     """
-    return _labelled(rows, rule, calendar).drop(*_BOUNDS)
+    return split_by_clock(with_clock(rows, rule, calendar), rule)
+
+
+def with_clock(
+    rows: DataFrame, rule: SplitRule = STANDARD_SPLIT, calendar: GridCalendar = EASTERN
+) -> DataFrame:
+    """Add the `clock` that splits go by: wall-clock microseconds, null in the excluded period."""
+    counted = ~_in_period(rule.excluded, calendar)
+    return rows.withColumn("clock", F.when(counted, calendar.wall_micros()))
+
+
+def split_by_clock(clocked: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
+    """Replace each row's `clock` by its `split`. `clocked` is read twice."""
+    return _labelled(clocked, rule).drop(*_BOUNDS)
 
 
 def summarize_split(
@@ -62,7 +75,8 @@ def summarize_split(
     """Per area: the time bounds, the cut-offs and the number of rows under each label."""
     labels = ["train", "val", "test", "gap", "excluded"]
     counts = [F.expr(f"count_if(split = '{label}') AS rows_{label}") for label in labels]
-    areas = _labelled(rows, rule, calendar).groupBy("load_area", *_BOUNDS).agg(*counts)
+    labelled = _labelled(with_clock(rows, rule, calendar), rule)
+    areas = labelled.groupBy("load_area", *_BOUNDS).agg(*counts)
     return areas.withColumns({name: wall_clock_from_micros(name) for name in _BOUNDS}).selectExpr(
         "load_area",
         "train_last IS NULL AS too_short",
@@ -72,10 +86,8 @@ def summarize_split(
     )
 
 
-def _labelled(rows: DataFrame, rule: SplitRule, calendar: GridCalendar) -> DataFrame:
+def _labelled(clocked: DataFrame, rule: SplitRule) -> DataFrame:
     """Add `split` and the area's bounds, in wall-clock microseconds."""
-    counted = ~_in_period(rule.excluded, calendar)
-    clocked = rows.withColumn("clock", F.when(counted, calendar.wall_micros()))
     label = f"""CASE
         WHEN clock IS NULL THEN 'excluded'
         WHEN train_last IS NULL THEN 'too_short'

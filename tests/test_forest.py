@@ -141,6 +141,21 @@ def test_java_grows_the_very_trees_that_numpy_does(spark, train, monkeypatch, se
     assert in_java == trees()
 
 
+def test_java_and_numpy_agree_where_a_spike_outgrows_one_integer(spark, monkeypatch):
+    count = 2**17 - 1
+    rows = spark.range(count).selectExpr(
+        "'A' AS load_area",
+        "timestamp_seconds(id * 3600) AS ts",
+        "if(id = 0, 1e12, id % 20 + 8 * int(id % 7 = 3)) AS label",
+        "array(double(id % 20), double(id % 7)) AS inputs",
+    )
+    settings = ForestSettings(trees=12, rows_per_task=count)
+    assert growth.has_java_function(spark)
+    in_java = fit(rows, settings).trees.orderBy("tree").collect()
+    monkeypatch.setattr(growth, "has_java_function", lambda _: False)
+    assert in_java == fit(rows, settings).trees.orderBy("tree").collect()
+
+
 def test_importances_of_whole_trees_are_not_shuffled_tree_by_tree(forests, capsys):
     importances = forests.importances()
     assert sum(row.importance for row in importances.collect()) == pytest.approx(2)

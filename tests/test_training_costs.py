@@ -94,3 +94,9 @@ def test_a_contest_keeps_no_scratch_copy_of_the_forests_of_areas(workspace, scra
 def test_standardizing_stores_no_input_but_the_lags(spark, workspace, scratch):
     selection.standardize_lags(spark, workspace.inputs.folder)
     assert written(scratch, "mw_lag_72") and not written(scratch, "temp_rolling_24")
+
+
+def test_rereading_the_training_rows_converts_no_time_zone(workspace, capsys):
+    Training.from_history(workspace.inputs).rows("train").explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "from_utc_timestamp" not in plan
