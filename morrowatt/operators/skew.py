@@ -15,17 +15,21 @@ SALTS = 32
 # Hourly rows take some twenty times more room in a task's memory than in Parquet.
 FILE_BYTES_PER_TASK = 2_000_000
 _FEW_TASKS = 8
-# Beyond this many partitions Spark sorts each task's output in memory, so the session must ask.
-_MOST_TASKS = 200
+# Beyond this many partitions Spark sorts each task's output in memory. So unless the session asks
+# for more, tasks first grow to their largest size, about a gigabyte in memory.
+_UNSORTED_TASKS = 200
+MAX_FILE_BYTES_PER_TASK = 40_000_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` into as many tasks as the input files call for; leave small ones be."""
-    tasks = input_bytes(rows) // FILE_BYTES_PER_TASK
+    size = input_bytes(rows)
+    tasks = size // FILE_BYTES_PER_TASK
     if tasks <= _FEW_TASKS:
         return rows
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(tasks, max(configured, _MOST_TASKS)), *keys)
+    most = max(configured, _UNSORTED_TASKS, size // MAX_FILE_BYTES_PER_TASK)
+    return rows.repartition(min(tasks, most), *keys)
 
 
 def lookup(

@@ -17,7 +17,7 @@ from morrowatt.queries import (
 )
 from morrowatt.sources.files import input_bytes
 from morrowatt.sources.layouts import BY_AREA, Layout
-from tests.support import HOUR, assert_matches_sql, column, frame, utc
+from tests.support import HOUR, assert_matches_sql, assert_same_rows, column, frame, utc
 
 TASKS = 11
 
@@ -115,3 +115,26 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
     monkeypatch.setattr(Layout, "writer", watched)
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
     assert later_shuffles == [0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.weather_completeness,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_huge_input_gets_more_tasks_not_larger_ones(spark, awkward_dir, monkeypatch, query):
+    small = query(spark, awkward_dir)
+    widths, repartition = [], type(small).repartition
+
+    def watched(rows, first, *keys):
+        if isinstance(first, int):
+            widths.append(first)
+            first = TASKS
+        return repartition(rows, first, *keys)
+
+    monkeypatch.setattr(type(small), "repartition", watched)
+    monkeypatch.setattr(skew, "input_bytes", lambda _: 40_000_000_000)
+    assert_same_rows(query(spark, awkward_dir).toArrow(), small.toArrow())
+    assert set(widths) == {1_000}
