@@ -14,6 +14,7 @@ from morrowatt.queries import (
     hourly_sql,
     ingest,
     ingest_sql,
+    patterns,
 )
 from morrowatt.sources.files import input_bytes
 from morrowatt.sources.layouts import BY_AREA, Layout
@@ -121,6 +122,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
     "query",
     [
         audits.weather_completeness,
+        patterns.temperature_response,
     ],
     ids=lambda query: query.__name__,
 )
