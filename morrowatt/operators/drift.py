@@ -11,6 +11,9 @@ from morrowatt.operators.examples import scoring_examples
 RANGE_MARGIN = 1e-9
 CONSTANT_WITHIN = 1e-6
 
+_INPUTS = [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS]
+_VALUES = f"array({', '.join(f'double({name})' for name in _INPUTS)})"
+
 
 def input_drift(
     features: DataFrame, fitted: DataFrame, calendar: GridCalendar = EASTERN
@@ -20,23 +23,15 @@ def input_drift(
     `features` are that day's rows before gaps are filled. `mean_shift` is in standard deviations of
     the `fitted` rows. For a category, outside means never seen, and there is no range or shift.
     """
-    numbers = [f"min({x}), max({x}), avg({x}), stddev_pop({x}), int(NULL)" for x in NUMERIC_INPUTS]
-    # Every level is below 32, so the set of those seen fits in the bits of one integer.
-    levels = [f"{'double(NULL), ' * 4}bit_or(shiftleft(1, int({x})))" for x in CATEGORICAL_INPUTS]
-    known = "struct<low: double, high: double, mean: double, deviation: double, seen: int>"
-    summaries = ", ".join(f"CAST(struct({fields}) AS {known})" for fields in numbers + levels)
-    fits = fitted.groupBy("load_area").agg(F.expr(f"array({summaries}) AS fits"))
-
-    names = [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS]
     gaps = [f"{name} IS NULL" for name in NUMERIC_INPUTS] + ["false"] * len(CATEGORICAL_INPUTS)
     hours = scoring_examples(features, calendar).join(
         features.selectExpr(*HOUR_KEY, f"array({', '.join(gaps)}) AS gaps"), HOUR_KEY
     )
-    scored = F.array(*(F.col(name).cast("double") for name in names))
-    columns = (F.lit(names), scored, "gaps", "fits")
-    values = hours.join(fits, "load_area").select(
-        "load_area", F.inline(F.arrays_zip(*columns)).alias("input_name", "value", "filled", "fit")
-    )
+    columns = (F.lit(list(range(len(_INPUTS)))), F.lit(_INPUTS), F.expr(_VALUES), "gaps")
+    values = hours.select(
+        "load_area",
+        F.inline(F.arrays_zip(*columns)).alias("input_no", "input_name", "value", "filled"),
+    ).join(_fits(fitted), ["load_area", "input_no"])
     outside = f"""coalesce(
         getbit(fit.seen, if(fit.seen IS NULL, 0, int(value))) = 0,
         greatest(fit.low - value, value - fit.high) > {RANGE_MARGIN}
@@ -50,3 +45,24 @@ def input_drift(
         F.expr("max(fit.high) AS fitted_max"),
         F.expr(f"avg({shift}) AS mean_shift"),
     )
+
+
+def _fits(fitted: DataFrame) -> DataFrame:
+    """Per area and `input_no`, the `fit`: a number's range and moments, or a category's levels.
+
+    The inputs are stacked, as Spark does not compile an aggregation of all of them side by side.
+    """
+    stacked = fitted.selectExpr("load_area", f"posexplode({_VALUES}) AS (input_no, value)")
+    is_number = f"input_no < {len(NUMERIC_INPUTS)}"
+    kinds = stacked.selectExpr(
+        "load_area",
+        "input_no",
+        f"if({is_number}, value, NULL) AS number",
+        f"if({is_number}, NULL, int(value)) AS level",
+    )
+    # Every level is below 32, so the set of those seen fits in the bits of one integer.
+    fit = """struct(
+        min(number) AS low, max(number) AS high, avg(number) AS mean,
+        stddev_pop(number) AS deviation, bit_or(shiftleft(1, level)) AS seen
+    ) AS fit"""
+    return kinds.groupBy("load_area", "input_no").agg(F.expr(fit))

@@ -1,5 +1,7 @@
 """Choosing among models, and comparing tomorrow's inputs with those fitted."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from morrowatt.plans.training import Training, history_model_columns
 from morrowatt.queries import features_sql, models, selection_sql
 from morrowatt.queries.selection import ridge_baseline
 from tests import grid
-from tests.support import column, duck, to_pandas
+from tests.support import column, duck, session_settings, to_pandas
 
 
 @pytest.fixture
@@ -68,3 +70,10 @@ def test_drift_equals_a_direct_comparison(spark, awkward_dir):
             shift = (day.mean() - fit.mean()) / fit.std(ddof=0) if high - low >= 1e-6 else np.nan
             expected = [filled, (~day.between(low - 1e-9, high + 1e-9)).sum(), low, high, shift]
         assert found == pytest.approx([len(day), *expected], abs=1e-6, nan_ok=True)
+
+
+def test_drift_sums_up_the_fitted_rows_in_compiled_code(spark, workspace, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        models.scoring_input_drift(spark, workspace.inputs.folder).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "partial_stddev_pop" in line]
+    assert steps and all(re.search(r"\*\(\d+\) HashAggregate", step) for step in steps)
