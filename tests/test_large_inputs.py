@@ -124,6 +124,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
         audits.weather_completeness,
         patterns.temperature_response,
         hourly.fallback_cascade,
+        hourly.time_lags,
     ],
     ids=lambda query: query.__name__,
 )
