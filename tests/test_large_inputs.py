@@ -125,6 +125,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
         patterns.temperature_response,
         hourly.fallback_cascade,
         hourly.time_lags,
+        hourly.join_weather_left,
     ],
     ids=lambda query: query.__name__,
 )
