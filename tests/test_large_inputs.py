@@ -126,6 +126,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
         hourly.fallback_cascade,
         hourly.time_lags,
         hourly.join_weather_left,
+        hourly.join_weather_outer,
     ],
     ids=lambda query: query.__name__,
 )
