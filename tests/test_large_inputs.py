@@ -127,6 +127,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
         hourly.time_lags,
         hourly.join_weather_left,
         hourly.join_weather_outer,
+        features.incomplete_rows_report,
     ],
     ids=lambda query: query.__name__,
 )
