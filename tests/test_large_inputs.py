@@ -15,6 +15,7 @@ from morrowatt.queries import (
     ingest,
     ingest_sql,
     patterns,
+    selection,
 )
 from morrowatt.sources.files import input_bytes
 from morrowatt.sources.layouts import BY_AREA, Layout
@@ -128,6 +129,7 @@ def test_features_are_stored_by_the_tasks_that_derive_them(
         hourly.join_weather_left,
         hourly.join_weather_outer,
         features.incomplete_rows_report,
+        selection.model_inputs,
     ],
     ids=lambda query: query.__name__,
 )
