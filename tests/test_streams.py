@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morrowatt.models.area_models import AreaModels
 from morrowatt.plans import forecasting
 from morrowatt.plans.feature_store import history_features
 from morrowatt.plans.training import Training
@@ -96,3 +97,25 @@ def test_live_forecasts_follow_the_newest_weather_file(spark, tmp_path):
     assert live.selectExpr("min(temp)", "max(temp) < 35", "count(*)").first() == (-20, True, 48)
     batch = forecasting.score(workspace, AS_OF).select("load_area", "ts", "predicted_mw")
     assert_same_rows(live.drop("temp").toArrow(), batch.toArrow())
+
+
+@pytest.mark.parametrize("time", [f"{AS_OF} 12:00:00", "never"], ids=["readable", "rejected"])
+def test_catching_up_scores_each_area_once(spark, tmp_path, monkeypatch, time):
+    workspace = new_workspace(spark, tmp_path, **grid_tables())
+    features = history_features(workspace.inputs)
+    workspace.models.save(Training(features, settings=SMALL_MODELS).final_models)
+    # The file and its unreadable time are made up for this test.
+    landed = (1, "weather/EAST.csv", utc(f"{AS_OF} 12:00"), f"time,temp\n{time},-20")
+    land(workspace.inputs.folder, "weather_files", [landed])
+    batch = forecasting.score(workspace, AS_OF).select("load_area", "ts", "predicted_mw").toArrow()
+    scored, predict = [], AreaModels.predict
+
+    def watched(models, rows, *kept):
+        scored.extend(column(rows, "load_area"))
+        return predict(models, rows, *kept)
+
+    monkeypatch.setattr(AreaModels, "predict", watched)
+    for starts in (1, 2):
+        live = deliveries.live_forecasts(workspace, AS_OF).result()
+        assert sorted(scored) == sorted(24 * starts * ["EAST", "NEW", "WEST"])
+        assert_same_rows(live.drop("temp").toArrow(), batch)
