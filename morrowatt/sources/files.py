@@ -1,10 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections import defaultdict
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MEASURED_FILES = 32
+_FEW_FILES = 32
+# The end of a path: any `name=value` folders, and the file's name.
+_PLACE_IN_TABLE = re.compile(r"(/[^/=]*=[^/]*)*/[^/]*$")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -27,11 +32,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that `rows` are read from; of many, judged by some of them."""
-    paths = [] if rows.isStreaming else sorted(map(unquote, rows.inputFiles()))
-    some = [hadoop_path(rows.sparkSession, p) for p in paths[:: 1 + len(paths) // _MEASURED_FILES]]
-    sizes = [system.getFileStatus(at).getLen() for system, at in some if system.exists(at)]
-    return sum(sizes) * len(paths) // max(len(sizes), 1)
+    """The size of the files that `rows` are read from, however unevenly they share it."""
+    tables = defaultdict(list)
+    for path in [] if rows.isStreaming else map(unquote, rows.inputFiles()):
+        tables[_PLACE_IN_TABLE.sub("", path)].append(path)
+    return sum(_table_bytes(rows.sparkSession, paths) for paths in tables.values())
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
@@ -58,3 +63,12 @@ def add_mark(spark: SparkSession, folder: str, number: int) -> None:
 def last_mark(spark: SparkSession, folder: str) -> int:
     """The highest number that `add_mark` has recorded there; 0 before the first."""
     return max(map(int, names_in(spark, f"{folder}/_complete")), default=0)
+
+
+def _table_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Many files are measured in one call, as all that their common folder holds."""
+    if len(paths) > _FEW_FILES:
+        paths = [commonprefix(paths).rpartition("/")[0] + "/"]
+    places = [hadoop_path(spark, path) for path in paths]
+    contents = [system.getContentSummary(at) for system, at in places if system.exists(at)]
+    return sum(content.getLength() for content in contents)

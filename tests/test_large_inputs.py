@@ -1,7 +1,10 @@
 """With the size limit lowered, small tables take the paths that are meant for large ones."""
 
 import re
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from morrowatt.operators import hindsight, skew
@@ -147,3 +150,42 @@ def test_a_huge_input_gets_more_tasks_not_larger_ones(spark, awkward_dir, monkey
     monkeypatch.setattr(skew, "input_bytes", lambda _: 40_000_000_000)
     assert_same_rows(query(spark, awkward_dir).toArrow(), small.toArrow())
     assert set(widths) == {1_000}
+
+
+@pytest.mark.parametrize("name", ["part-{:02}.parquet", "day={:02}/part.parquet"])
+@pytest.mark.parametrize("large_file", [0, 1])
+def test_input_size_counts_one_large_file_among_many(spark, tmp_path, name, large_file):
+    files = [tmp_path / "a b%20c" / name.format(at) for at in range(40)]
+    for at, file in enumerate(files):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"id": range(50_000 if at == large_file else 1)}), file)
+    rows = spark.read.parquet(str(tmp_path / "a b%20c"))
+    assert input_bytes(rows) == sum(file.stat().st_size for file in files)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        patterns.temperature_response,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_history_among_small_files_is_dealt_out(spark, awkward_dir, tmp_path, monkeypatch, query):
+    small, size = query(spark, awkward_dir), 0
+    uneven = shutil.copytree(awkward_dir, tmp_path / "uneven")
+    for table in (uneven / "metered_load.parquet", uneven / "weather_hourly.parquet"):
+        no_rows = pq.read_table(table).slice(0, 0)
+        for day in range(21):
+            pq.write_table(no_rows, table / f"0-day-{day}.parquet")
+        size += sum(file.stat().st_size for file in table.iterdir())
+    widths, repartition = [], type(small).repartition
+
+    def watched(rows, first, *keys):
+        if isinstance(first, int):
+            widths.append(first)
+        return repartition(rows, first, *keys)
+
+    monkeypatch.setattr(type(small), "repartition", watched)
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_TASK", size // TASKS)
+    assert_same_rows(query(spark, str(uneven)).toArrow(), small.toArrow())
+    assert set(widths) == {TASKS}
