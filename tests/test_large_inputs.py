@@ -168,6 +168,7 @@ def test_input_size_counts_one_large_file_among_many(spark, tmp_path, name, larg
     [
         patterns.temperature_response,
         hourly.fallback_cascade,
+        hourly.time_lags,
     ],
     ids=lambda query: query.__name__,
 )
